@@ -219,6 +219,7 @@ class BreakageForecaster:
             self.forest.with_probabilities(running)
             .withColumn("forecast_hours", F.expr(f"hours_remaining * (({step}) / {self.STEPS})"))
             .withColumn("forecast_usd", F.expr("forecast_hours * price_per_hour_usd"))
+            .drop("probabilities")
         )
 
 
@@ -235,7 +236,7 @@ class LastDayRisk:
     def predict(self, running: DataFrame) -> DataFrame:
         """Add `last_day_probability` to `running_cycles`."""
         scored = self.forest.with_probabilities(running)
-        return scored.withColumn("last_day_probability", F.col("probabilities")[1])
+        return scored.selectExpr(*running.columns, "probabilities[1] AS last_day_probability")
 
 
 def _features() -> Column:

@@ -6,8 +6,8 @@ There are three, and they differ in what a snapshot may see:
 * `rolling_backtest` retrains at several snapshots. Each sees up to 00:00 of its day, scores only
   cycles in which hours were bought, and rounds nothing.
 * `point_in_time_backtest` is the rolling one without hindsight. The first two know all payments,
-  so they score cycles that had not started and know when each will end. This one sees only the
-  rows that had been loaded by the snapshot.
+  so they know when each cycle will end, and unless `started_only` is set they also score cycles
+  that had not started. This one sees only the rows that had been loaded by the snapshot.
 
 Snapshots are a column, not a loop: however many there are, the lessons are joined the same number
 of times. Only students in the students table train or are scored.
@@ -41,6 +41,7 @@ from unspent.operators.usage import (
     cycle_usage,
     hours_left,
     measure_usage,
+    started_by,
 )
 from unspent.settings import AS_OF, BACKTEST_DAY, BACKTEST_SNAPSHOTS, SEGMENTS
 from unspent.sources.raw import Tables
@@ -51,7 +52,10 @@ ERROR_FLOOR_USD = 1e-6
 
 
 def day_backtest(
-    tables: Tables, backtest_day: date = BACKTEST_DAY, dataset_end: date = AS_OF
+    tables: Tables,
+    backtest_day: date = BACKTEST_DAY,
+    dataset_end: date = AS_OF,
+    started_only: bool = False,
 ) -> DataFrame:
     """Each strategy's estimate beside the final breakage, as one column per strategy.
 
@@ -60,9 +64,10 @@ def day_backtest(
     """
     usage = cycle_usage(tables.payments, tables.lessons, backtest_day).drop(*SUCCESSOR_COLUMNS)
     usage = materialize(of_known_students(usage.where(closed_by(dataset_end)), tables.students))
-    rated = with_cohort_rates(
-        with_progress(usage.where("NOT is_closed")), exact_cohort_rates(usage, [backtest_day])
-    )
+    scored = usage.where("NOT is_closed")
+    if started_only:
+        scored = scored.where(started_by(backtest_day))
+    rated = with_cohort_rates(with_progress(scored), exact_cohort_rates(usage, [backtest_day]))
     level = (
         F.when(F.col("specific_rate").isNotNull(), "specific")
         .when(F.col("country_rate").isNotNull(), "country")
@@ -112,6 +117,7 @@ def rolling_backtest(
     snapshot_days: Sequence[date] = BACKTEST_SNAPSHOTS,
     dataset_end: date = AS_OF,
     strategies: Sequence[str] = tuple(STRATEGIES),
+    started_only: bool = False,
 ) -> DataFrame:
     """One row per snapshot, strategy and scorable cycle, with the estimate and its error.
 
@@ -119,8 +125,10 @@ def rolling_backtest(
     """
     check_strategies(strategies)
     usage = rolling_usage(tables, snapshot_days, dataset_end)
-    rates = unrounded_cohort_rates(usage, snapshot_days)
-    return _predict(usage.where("NOT is_closed"), rates, strategies)
+    scored = usage.where("NOT is_closed")
+    if started_only:
+        scored = scored.where("cycle_start_ts <= cutoff_ts")
+    return _predict(scored, unrounded_cohort_rates(usage, snapshot_days), strategies)
 
 
 def point_in_time_backtest(

@@ -55,10 +55,9 @@ class Cycles:
         )
         grid = TimeGrid.fit(timed)
         # Outside crowded cells the calendar bounds a student's payments, so only those count.
-        crowded = grid.crowded_payments()
         long_histories = None
-        if crowded is not None:
-            long_histories = oversized_keys(crowded, ["student_id"], F.sum("payment_count"))
+        if grid.crowded is not None:
+            long_histories = oversized_keys(grid.crowded, ["student_id"], F.sum("payment_count"))
         frame = (
             with_successor(
                 timed, [*scenario, "student_id"], ["payment_ts", "payment_id"], long_histories

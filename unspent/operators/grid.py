@@ -8,7 +8,6 @@ the cycles of its own cell. A cell in which many cycles start is cut again, unti
 The cuts only decide where rows meet. The exact time test still decides what matches.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -25,14 +24,21 @@ MAX_STARTS_PER_CELL = 64
 STARTS_PER_PART = 2
 MAX_PARTS = 65_536
 
+# Payments without a student meet no lesson, and of simultaneous ones only one has a cycle to meet.
+NEEDS_CUT = "student_id IS NOT NULL AND _first < _last"
 SPLIT_COLUMNS = ("_starts", "_first", "_last", "_width")
 
 
 @dataclass(frozen=True)
 class TimeGrid:
-    """The cells of all students' timelines: one table of crowded cells per level of cutting."""
+    """The cells of all students' timelines.
+
+    `splits` has one table of crowded cells per level of cutting. `crowded` lists the crowded
+    top-level cells, even those that need no cut, by `student_id` and `payment_count`.
+    """
 
     splits: tuple[DataFrame, ...] = ()
+    crowded: DataFrame | None = None
 
     @classmethod
     def fit(cls, payments: DataFrame) -> "TimeGrid":
@@ -40,57 +46,54 @@ class TimeGrid:
         starts = payments.select(
             "student_id", "payment_ts", block_of("payment_ts", CELL_DAYS).alias("_cell_0")
         )
+        top = crowded = lookup_table(_crowded_cells(starts, 0))
+        if top is None:
+            return cls()
         splits: list[DataFrame] = []
-        crowded = lookup_table(_crowded_cells(starts, 0))
-        while crowded is not None:
+        while crowded is not None and not (split := crowded.where(NEEDS_CUT)).isEmpty():
             level = len(splits)
-            splits.append(crowded)
-            # Simultaneous payments cannot be parted, but all except one have empty cycles.
-            starts = (
-                starts.join(crowded, _keys(level))
-                .where("_first < _last")
-                .withColumn(f"_cell_{level + 1}", _part("payment_ts"))
-                .drop(*SPLIT_COLUMNS)
-            )
+            splits.append(split)
+            starts = _descend(starts, split, level, _part("payment_ts"), "inner")
             crowded = lookup_table(_crowded_cells(starts, level + 1))
-        return cls(tuple(splits))
+        return cls(tuple(splits), top.selectExpr("student_id", "_starts AS payment_count"))
+
+    @property
+    def keys(self) -> list[str]:
+        """The columns that identify a cell."""
+        return _keys(len(self.splits))
 
-    def crowded_payments(self) -> DataFrame | None:
-        """`student_id` and `payment_count` of each crowded top-level cell; None without any."""
-        if not self.splits:
-            return None
-        return self.splits[0].select("student_id", F.col("_starts").alias("payment_count"))
+    def locate(self, lessons: DataFrame) -> DataFrame:
+        """Each lesson that has a student and a time, with the `keys` of its cell."""
+        rows = lessons.where("student_id IS NOT NULL AND booking_ts IS NOT NULL")
+        rows = rows.withColumn("_cell_0", block_of("booking_ts", CELL_DAYS))
+        for level, split in enumerate(self.splits):
+            rows = _descend(rows, split, level, _part("booking_ts"))
+        return rows
+
+    def cover(self, cycles: DataFrame) -> DataFrame:
+        """Each cycle that can hold a lesson, once for the `keys` of every cell that it touches."""
+        bounds = ("cycle_start_ts", "cycle_end_ts")
+        rows = cycles.where("student_id IS NOT NULL AND cycle_start_ts < cycle_end_ts")
+        rows = rows.withColumn("_cell_0", _span(*(block_of(bound, CELL_DAYS) for bound in bounds)))
+        for level, split in enumerate(self.splits):
+            rows = _descend(rows, split, level, _span(*map(_part, bounds)))
+        return rows
 
     def join(self, lessons: DataFrame, cycles: DataFrame, how: str = "inner") -> DataFrame:
-        """Join lessons with the same student's cycles that hold their `booking_ts`.
+        """Join located lessons with the same student's cycles that hold their `booking_ts`.
 
-        A cycle includes its start and excludes its end. Lessons without a student or a time are
-        left out. Lessons that still pile up in one cell, such as copies of one booking, are on
-        the side that adaptive execution splits.
+        A cycle includes its start and excludes its end. Lessons that still pile up in one cell,
+        such as copies of one booking, are on the side that adaptive execution splits.
         """
-        points = lessons.where("student_id IS NOT NULL AND booking_ts IS NOT NULL").withColumn(
-            "_cell_0", block_of("booking_ts", CELL_DAYS)
-        )
-        pieces = cycles.where("student_id IS NOT NULL AND cycle_start_ts < cycle_end_ts")
-        pieces = pieces.withColumn(
-            "_cell_0",
-            _span(block_of("cycle_start_ts", CELL_DAYS), block_of("cycle_end_ts", CELL_DAYS)),
-        )
-        for level, split in enumerate(self.splits):
-            points = _descend(points, split, level, _part("booking_ts"))
-            pieces = _descend(
-                pieces, split, level, _span(_part("cycle_start_ts"), _part("cycle_end_ts"))
-            )
-
-        keys = _keys(len(self.splits))
-        theirs = {key: f"_piece_{key}" for key in keys}
-        same_cell = " AND ".join(f"{key} = {other}" for key, other in theirs.items())
-        holds = F.expr(f"{same_cell} AND cycle_start_ts <= booking_ts AND booking_ts < cycle_end_ts")
-        joined = points.join(pieces.withColumnsRenamed(theirs), holds, how)
-        return joined.drop(*keys[1:], *theirs.values())
+        theirs = {key: f"_piece_{key}" for key in self.keys}
+        tests = [f"{key} = {other}" for key, other in theirs.items()]
+        tests += ["cycle_start_ts <= booking_ts", "booking_ts < cycle_end_ts"]
+        pieces = self.cover(cycles).withColumnsRenamed(theirs)
+        joined = self.locate(lessons).join(pieces, F.expr(" AND ".join(tests)), how)
+        return joined.drop(*self.keys[1:], *theirs.values())
 
 
-def _keys(level: int) -> Sequence[str]:
+def _keys(level: int) -> list[str]:
     return ["student_id", *(f"_cell_{n}" for n in range(level + 1))]
 
 
@@ -120,6 +123,9 @@ def _span(first: Column, last: Column) -> Column:
     return F.explode(F.sequence(first, last))
 
 
-def _descend(rows: DataFrame, split: DataFrame, level: int, cell: Column) -> DataFrame:
-    joined = rows.join(split, _keys(level), "left")
+def _descend(
+    rows: DataFrame, split: DataFrame, level: int, cell: Column, how: str = "left"
+) -> DataFrame:
+    """Add the next level's cell column, which may read the split that the row's cell has."""
+    joined = rows.join(split, _keys(level), how)
     return joined.withColumn(f"_cell_{level + 1}", cell).drop(*SPLIT_COLUMNS)

@@ -32,18 +32,18 @@ def unexpected_segment_values(spark: SparkSession, source: str) -> DataFrame:
 
 def uncovered_payments(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """Payments that have no row in the revenue mart, and why."""
-    tables = Tables.from_folder(spark, source)
+    tables = Tables.read(spark, source)
     return source_audits.uncovered_payments(tables.payments, breakage_revenue(tables, as_of))
 
 
 def source_rule_violations(spark: SparkSession, source: str) -> DataFrame:
     """Payments and lessons with unknown students, impossible times or unusable amounts."""
-    return source_audits.rule_violations(Tables.from_folder(spark, source))
+    return source_audits.rule_violations(Tables.read(spark, source))
 
 
 def late_arrival_profile(spark: SparkSession, source: str) -> DataFrame:
     """How late raw rows are loaded, per table and month."""
-    return source_audits.late_arrivals(Tables.from_folder(spark, source))
+    return source_audits.late_arrivals(Tables.read(spark, source))
 
 
 def daily_volume_anomalies(spark: SparkSession, source: str) -> DataFrame:

@@ -17,7 +17,7 @@ from unspent.sources.raw import Tables
 
 def cohort_rates(spark: SparkSession, source: str, as_of: date = BACKTEST_DAY) -> DataFrame:
     """The unbooked rates of the specific, country and global cohorts."""
-    tables = Tables.from_folder(spark, source)
+    tables = Tables.read(spark, source)
     usage = of_known_students(closed_usage(tables.payments, tables.lessons, as_of), tables.students)
     return exact_cohort_rates(usage, [as_of]).select(
         "cohort_level",
@@ -29,13 +29,13 @@ def cohort_rates(spark: SparkSession, source: str, as_of: date = BACKTEST_DAY) -
 
 def strategy_predictions(spark: SparkSession, source: str, as_of: date = BACKTEST_DAY) -> DataFrame:
     """For each cycle open on the backtest day, the three estimates beside its final breakage."""
-    predictions = backtest.day_backtest(Tables.from_folder(spark, source), as_of)
+    predictions = backtest.day_backtest(Tables.read(spark, source), as_of)
     return predictions.withColumns(as_doubles(*(f"{name}_estimated_usd" for name in STRATEGIES)))
 
 
 def backtest_scorecard(spark: SparkSession, source: str, as_of: date = BACKTEST_DAY) -> DataFrame:
     """The three strategies on one past day, ranked by weighted absolute error."""
-    return scorecards.day_scorecard(backtest.day_backtest(Tables.from_folder(spark, source), as_of))
+    return scorecards.day_scorecard(backtest.day_backtest(Tables.read(spark, source), as_of))
 
 
 def rolling_backtest_predictions(spark: SparkSession, source: str) -> DataFrame:
@@ -59,12 +59,12 @@ def backtest_run_counts(
     spark: SparkSession, source: str, as_of: date = date(2026, 2, 28)
 ) -> DataFrame:
     """Control figures for one snapshot: input sizes, training cycles, rate and scorable cycles."""
-    return backtest.run_counts(Tables.from_folder(spark, source), as_of)
+    return backtest.run_counts(Tables.read(spark, source), as_of)
 
 
 def point_in_time_backtest(spark: SparkSession, source: str) -> DataFrame:
     """Each strategy's score at each snapshot, from only the rows that had arrived by then."""
-    predictions = backtest.point_in_time_backtest(Tables.from_folder(spark, source))
+    predictions = backtest.point_in_time_backtest(Tables.read(spark, source))
     return scorecards.score(predictions, "as_of_date", "cohort_strategy")
 
 
@@ -80,7 +80,7 @@ def guard_effect_backtest(spark: SparkSession, source: str) -> DataFrame:
 
 def cohort_definition_search(spark: SparkSession, source: str) -> DataFrame:
     """The pooled score of every possible cohort definition, with and without a minimum size."""
-    return backtest_studies.cohort_search(Tables.from_folder(spark, source))
+    return backtest_studies.cohort_search(Tables.read(spark, source))
 
 
 def wape_confidence_intervals(spark: SparkSession, source: str) -> DataFrame:
@@ -89,4 +89,4 @@ def wape_confidence_intervals(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _rolling(spark: SparkSession, source: str) -> DataFrame:
-    return backtest.rolling_backtest(Tables.from_folder(spark, source))
+    return backtest.rolling_backtest(Tables.read(spark, source))

@@ -97,7 +97,7 @@ def breakage_actual(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Store the final breakage of every closed cycle."""
-    tables = Tables.from_folder(spark, source)
+    tables = Tables.read(spark, source)
     closed = with_segments(usage.closed_usage(tables.payments, tables.lessons, as_of), tables.students)
     return store(Warehouse.at(spark, target), models.ACTUAL, mart.actual_breakage(closed))
 
@@ -106,7 +106,7 @@ def breakage_estimated(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Store the estimated breakage of every open cycle of a known student."""
-    rated = mart.rated_usage(Tables.from_folder(spark, source), as_of)
+    rated = mart.rated_usage(Tables.read(spark, source), as_of)
     return store(Warehouse.at(spark, target), models.ESTIMATED, mart.estimated_breakage(rated))
 
 
@@ -114,7 +114,7 @@ def breakage_revenue_mart(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Publish the mart, one row of actual or predicted revenue per payment, from the raw tables."""
-    rows = mart.breakage_revenue(Tables.from_folder(spark, source), as_of)
+    rows = mart.breakage_revenue(Tables.read(spark, source), as_of)
     return store(Warehouse.at(spark, target), models.MART, rows)
 
 
@@ -123,7 +123,7 @@ def build_all_layers(
 ) -> DataFrame:
     """Build all six documented tables and describe what is stored."""
     warehouse = Warehouse.at(spark, target)
-    build(Tables.from_folder(spark, source), warehouse, as_of)
+    build(Tables.read(spark, source), warehouse, as_of)
     return summarize(warehouse)
 
 
@@ -132,5 +132,5 @@ def quality_report(
 ) -> DataFrame:
     """Build all tables, then run the 13 key, domain and coverage checks on them."""
     warehouse = Warehouse.at(spark, target)
-    build(Tables.from_folder(spark, source), warehouse, as_of)
+    build(Tables.read(spark, source), warehouse, as_of)
     return run_checks(warehouse).rows

@@ -17,14 +17,14 @@ CAUTIOUS_QUANTILE = 0.2
 
 def pace_aware_estimate(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """Running cycles estimated from how much of what was left on their cycle day used to break."""
-    return pace.pace_aware_estimate(Tables.from_folder(spark, source), as_of)
+    return pace.pace_aware_estimate(Tables.read(spark, source), as_of)
 
 
 def bayes_student_estimate(
     spark: SparkSession, source: str, prior_weight: float = 2, as_of: date = AS_OF
 ) -> DataFrame:
     """Open cycles estimated with the global rate, updated by the student's own closed cycles."""
-    return student_prior.bayes_estimate(Tables.from_folder(spark, source), prior_weight, as_of)
+    return student_prior.bayes_estimate(Tables.read(spark, source), prior_weight, as_of)
 
 
 def fit_student_prior(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
@@ -39,7 +39,7 @@ def fit_student_prior(spark: SparkSession, source: str, as_of: date = AS_OF) ->
 
 def bayes_portfolio_forecast(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """The expected total breakage of all open cycles, with a 90% credible range."""
-    posteriors = portfolio.cycle_posteriors(Tables.from_folder(spark, source), as_of)
+    posteriors = portfolio.cycle_posteriors(Tables.read(spark, source), as_of)
     return portfolio.credible_total(posteriors).select(F.lit(as_of).alias("as_of_date"), "*")
 
 
@@ -47,12 +47,12 @@ def fit_segment_effects(
     spark: SparkSession, source: str, penalty: float = 50, as_of: date = AS_OF
 ) -> DataFrame:
     """The separate effects of country, channel, persona and subject on the unbooked rate."""
-    return segment_effects.fit_effects(Tables.from_folder(spark, source), penalty, as_of)
+    return segment_effects.fit_effects(Tables.read(spark, source), penalty, as_of)
 
 
 def lifetime_breakage_by_state(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """A year's expected breakage per subscriber, by persona and current usage band."""
-    return lifetime.lifetime_breakage(Tables.from_folder(spark, source), as_of=as_of)
+    return lifetime.lifetime_breakage(Tables.read(spark, source), as_of=as_of)
 
 
 def booking_style_clusters(
@@ -107,7 +107,7 @@ def _train(
     day: date,
 ) -> DataFrame:
     """Train on what was known on `day`, and return its running cycles that have closed since."""
-    tables = Tables.from_folder(spark, source)
+    tables = Tables.read(spark, source)
     cycles = forecast.cycles_with_history(tables.payments, tables.lessons, day)
     model.train(cycles)
     return forecast.running_cycles(cycles, tables.students).where(closed_by(AS_OF))

@@ -59,7 +59,7 @@ def payments_merge(spark: SparkSession, source: str, target: str | None = None)
 
 def mart_incremental_refresh(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """Advance the mart of a week earlier by the rows loaded since, and show both values."""
-    raw = Tables.from_folder(spark, source)
+    raw = Tables.read(spark, source)
     earlier_day = as_of - timedelta(days=7)
     arrived = Load(before=start_of_day(earlier_day + timedelta(days=1)))
     mart = IncrementalMart(Warehouse.at(spark))
@@ -74,7 +74,7 @@ def mart_incremental_refresh(spark: SparkSession, source: str, as_of: date = AS_
 def mart_backfill(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the mart for each past month end that is missing, and describe what is stored."""
     snapshots = MartSnapshots(Warehouse.at(spark, target))
-    snapshots.backfill(Tables.from_folder(spark, source), MONTH_END_CLOSES)
+    snapshots.backfill(Tables.read(spark, source), MONTH_END_CLOSES)
     return summarize_snapshots(snapshots.table.read())
 
 
@@ -83,5 +83,5 @@ def estimate_history(
 ) -> DataFrame:
     """Merge five weekly runs into a versioned history of each payment's breakage."""
     history = EstimateHistory(Warehouse.at(spark, target))
-    history.record(Tables.from_folder(spark, source), every(7, as_of - timedelta(weeks=4), as_of))
+    history.record(Tables.read(spark, source), every(7, as_of - timedelta(weeks=4), as_of))
     return history.table.read()

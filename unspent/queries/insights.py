@@ -17,7 +17,7 @@ PLAN_LENGTHS = (14, 21, 28, 30, 35)
 
 def revenue_by_period(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """Actual and predicted breakage revenue by day, month, quarter and year."""
-    return dashboard.revenue_by_period(breakage_revenue(Tables.from_folder(spark, source), as_of))
+    return dashboard.revenue_by_period(breakage_revenue(Tables.read(spark, source), as_of))
 
 
 def revenue_by_segment(
@@ -27,7 +27,7 @@ def revenue_by_segment(
 
     `filters` are the `segments`, `paid_from` and `paid_through` of `dashboard.filter_mart`.
     """
-    mart = breakage_revenue(Tables.from_folder(spark, source), as_of)
+    mart = breakage_revenue(Tables.read(spark, source), as_of)
     return dashboard.revenue_by_segment(mart, **filters)
 
 
@@ -38,18 +38,18 @@ def revenue_dashboard_cube(
     table = Warehouse.at(spark, target).table(
         "mart", "revenue_dashboard_cube", description="Monthly revenue per combination of filters."
     )
-    table.replace(dashboard.revenue_cube(breakage_revenue(Tables.from_folder(spark, source), as_of)))
+    table.replace(dashboard.revenue_cube(breakage_revenue(Tables.read(spark, source), as_of)))
     return table.read()
 
 
 def estimate_evolution(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """The unbooked rate and the actual and predicted breakage, day by day."""
-    return finance.estimate_evolution(Tables.from_folder(spark, source), as_of)
+    return finance.estimate_evolution(Tables.read(spark, source), as_of)
 
 
 def estimate_true_up(spark: SparkSession, source: str) -> DataFrame:
     """Each month end's change in reported breakage: new payments, true-ups and re-estimates."""
-    return finance.estimate_true_up(Tables.from_folder(spark, source), MONTH_END_CLOSES)
+    return finance.estimate_true_up(Tables.read(spark, source), MONTH_END_CLOSES)
 
 
 def prepaid_balance_rollforward(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
@@ -59,7 +59,7 @@ def prepaid_balance_rollforward(spark: SparkSession, source: str, as_of: date =
 
 def cycle_length_sensitivity(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """Actual and predicted breakage under other plan lengths."""
-    return finance.cycle_length_sensitivity(Tables.from_folder(spark, source), PLAN_LENGTHS, as_of)
+    return finance.cycle_length_sensitivity(Tables.read(spark, source), PLAN_LENGTHS, as_of)
 
 
 def payment_update_restatement(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
@@ -75,7 +75,7 @@ def late_booking_restatement(spark: SparkSession, source: str, as_of: date = AS_
 
 def top_breakage_students(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """The ten students of each country who left the most prepaid value unbooked."""
-    return customers.top_students(Tables.from_folder(spark, source), as_of=as_of)
+    return customers.top_students(Tables.read(spark, source), as_of=as_of)
 
 
 def breakage_concentration(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
@@ -85,7 +85,7 @@ def breakage_concentration(spark: SparkSession, source: str, as_of: date = AS_OF
 
 def join_cohort_breakage(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """Each sign-up month's retention and breakage in its first, second and later cycles."""
-    return customers.join_cohorts(Tables.from_folder(spark, source), as_of)
+    return customers.join_cohorts(Tables.read(spark, source), as_of)
 
 
 def renewal_by_utilization(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
@@ -105,7 +105,7 @@ def booking_pace_curve(spark: SparkSession, source: str, as_of: date = AS_OF) ->
 
 def last_day_bookings(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """Bookings in a cycle's last 24 hours, and the breakage that they take away."""
-    return booking_habits.last_day_bookings(Tables.from_folder(spark, source), as_of)
+    return booking_habits.last_day_bookings(Tables.read(spark, source), as_of)
 
 
 def overbooked_cycles(spark: SparkSession, source: str) -> DataFrame:
@@ -115,7 +115,7 @@ def overbooked_cycles(spark: SparkSession, source: str) -> DataFrame:
 
 def unbooked_rate_drift(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """Each country's recent unbooked rate against the all-history rate, week by week."""
-    return booking_habits.rate_drift(Tables.from_folder(spark, source), as_of)
+    return booking_habits.rate_drift(Tables.read(spark, source), as_of)
 
 
 def approx_active_students(spark: SparkSession, source: str) -> DataFrame:

@@ -4,70 +4,52 @@ A job stops after every load and resumes from its checkpoint for the next.
 """
 
 from datetime import date
-from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from unspent.operators.cycles import Cycles
-from unspent.operators.rates import global_rate
-from unspent.operators.usage import measure_usage
 from unspent.settings import AS_OF, LOAD_CUTS
-from unspent.sources.raw import loads_cut_at, payments_and_lessons, read_raw
+from unspent.sources.raw import loads_cut_at, read_raw
 from unspent.sources.scratch import new_folder
 from unspent.sources.warehouse import Warehouse
-from unspent.streaming.breakage import CycleClose, OpenEstimates, PaceAlerts
-from unspent.streaming.ingest import DailyBookings, LessonVersions
-from unspent.streaming.job import StreamJob
-from unspent.streaming.subscriptions import IdlePayments, SubscriptionSpells
+from unspent.streaming.launch import create_job
 
 
 def stream_lessons_dedup(spark: SparkSession, source: str) -> DataFrame:
     """The booking stream without repeated deliveries, but with corrections."""
-    return _replay(LessonVersions(*_new_site(spark)), source)
+    return _replay("lesson_versions", spark, source)
 
 
 def stream_daily_bookings(spark: SparkSession, source: str) -> DataFrame:
     """Live booked hours per day and country, with very late rows set aside."""
-    return _replay(DailyBookings(*_new_site(spark), read_raw(spark, source, "raw_students")), source)
+    return _replay("daily_bookings", spark, source)
 
 
 def stream_cycle_close(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """Actual breakage from the payment and booking streams, revised as late rows arrive."""
-    return _replay(CycleClose(*_new_site(spark), as_of), source)
+    return _replay("cycle_close", spark, source, as_of)
 
 
 def stream_open_estimates(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """Every open cycle's estimated breakage, updated as bookings come in."""
-    cycles, rate = _cycles_and_rate(spark, source, as_of)
-    students = read_raw(spark, source, "raw_students")
-    return _replay(OpenEstimates(*_new_site(spark), cycles, students, rate, as_of), source)
+    return _replay("open_estimates", spark, source, as_of)
 
 
 def stream_pace_alerts(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """The moment at which each cycle's bookings pass the historical booking share."""
-    return _replay(PaceAlerts(*_new_site(spark), *_cycles_and_rate(spark, source, as_of)), source)
+    return _replay("pace_alerts", spark, source, as_of)
 
 
 def stream_idle_payments(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """Payments after which the student books nothing for a week."""
-    return _replay(IdlePayments(*_new_site(spark), as_of), source)
+    return _replay("idle_payments", spark, source, as_of)
 
 
 def stream_subscription_spells(spark: SparkSession, source: str) -> DataFrame:
     """The payment stream grouped into each student's unbroken subscription spells."""
-    return _replay(SubscriptionSpells(*_new_site(spark)), source)
+    return _replay("subscription_spells", spark, source)
 
 
-def _new_site(spark: SparkSession) -> tuple[Warehouse, str]:
-    return Warehouse.at(spark), new_folder(spark, "landing")
-
-
-def _cycles_and_rate(spark: SparkSession, source: str, as_of: date) -> tuple[Cycles, Decimal | None]:
-    payments, lessons = payments_and_lessons(spark, source)
-    cycles = Cycles.of(payments)
-    return cycles, global_rate(measure_usage(cycles, lessons, as_of)).first().avg_pct_unbooked
-
-
-def _replay(job: StreamJob, source: str) -> DataFrame:
-    tables = {name: read_raw(job.warehouse.spark, source, name) for name in job.inputs}
+def _replay(name: str, spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+    job = create_job(name, Warehouse.at(spark), new_folder(spark, "landing"), source, as_of)
+    tables = {table: read_raw(spark, source, table) for table in job.inputs}
     return job.replay(tables, loads_cut_at(LOAD_CUTS))

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from unspent.functions.times import instant
 
+CATALOG_PREFIX = "catalog:"
+
 SCHEMAS = {
     "raw_students": (
         "student_id bigint, join_ts timestamp_ntz, country_code string,"
@@ -35,9 +37,15 @@ SCHEMAS = {
 }
 
 
-def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet file or folder `<folder>/<name>.parquet`, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+def read_raw(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """A raw table by name.
+
+    `source` is a folder that holds `<name>.parquet`, which is read with its declared schema, or
+    `catalog:<namespace>` for a table of any format and compatible types in the session's catalog.
+    """
+    if str(source).startswith(CATALOG_PREFIX):
+        return spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}")
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{source}/{name}.parquet")
 
 
 class Tables(NamedTuple):
@@ -48,19 +56,14 @@ class Tables(NamedTuple):
     lessons: DataFrame
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> "Tables":
-        """The three raw Parquet tables of a folder."""
-        return cls(*(read_raw(spark, folder, f"raw_{name}") for name in cls._fields))
-
-    @classmethod
-    def from_catalog(cls, spark: SparkSession, namespace: str) -> "Tables":
-        """The three raw tables of a catalog namespace, whatever their format."""
-        return cls(*(spark.table(f"{namespace}.raw_{name}") for name in cls._fields))
+    def read(cls, spark: SparkSession, source: str) -> "Tables":
+        """The three raw tables of a source."""
+        return cls(*(read_raw(spark, source, f"raw_{name}") for name in cls._fields))
 
 
-def payments_and_lessons(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The two event tables of a folder, for jobs that need no student attributes."""
-    return read_raw(spark, folder, "raw_payments"), read_raw(spark, folder, "raw_lessons")
+def payments_and_lessons(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
+    """The two event tables of a source, for jobs that need no student attributes."""
+    return read_raw(spark, source, "raw_payments"), read_raw(spark, source, "raw_lessons")
 
 
 class Load(NamedTuple):
