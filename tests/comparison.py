@@ -26,7 +26,7 @@ def expected(name: str, folder: str) -> pa.Table:
 
 
 def assert_same(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> None:
-    """Equal column names, types and rows. Only doubles may differ, and only in their last digits."""
+    """Equal column names, types and rows. Only doubles may differ, in their last digits."""
     actual, wanted = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, wanted))
     assert _columns(actual) == _columns(wanted)
     assert actual.num_rows == wanted.num_rows, f"{actual.num_rows} rows, not {wanted.num_rows}"

@@ -47,7 +47,8 @@ def test_heavy_bookers(spark, odd_source):
     ids = run_sql("SELECT student_id FROM raw_lessons WHERE student_id IS NOT NULL", odd_source)
     counts, total = Counter(ids["student_id"].to_pylist()), ids.num_rows
     found = insights.approx_heavy_bookers(spark, odd_source).collect()
-    assert {key for key, rows in counts.items() if rows >= 0.002 * total} <= {row[0] for row in found}
+    heavy = {key for key, rows in counts.items() if rows >= 0.002 * total}
+    assert heavy <= {row.student_id for row in found}
     for student_id, estimate, total_rows in found:
         assert total_rows == total and counts[student_id] >= 0.001 * total
         assert abs(estimate - counts[student_id]) <= 0.001 * total

@@ -92,7 +92,8 @@ def test_a_mart_that_fails_its_checks_is_not_published(spark, warehouse, clean):
 def test_a_delivery_is_screened_and_each_reason_is_kept(warehouse, delivery):
     assert publish_delivery(delivery, warehouse, AS_OF).passed
     assert by_key(MART.table(warehouse).read(), "payment_id", "revenue") == {1: 30}
-    assert by_key(warehouse.table("quarantine", "payments_rows").read(), "payment_id", "reason") == {
+    payments = warehouse.table("quarantine", "payments_rows").read()
+    assert by_key(payments, "payment_id", "reason") == {
         2: "unknown student",
         3: "missing time",
         None: "missing id",
@@ -136,11 +137,11 @@ def test_a_file_split_among_tasks_loses_only_its_first_line(warehouse, tmp_path,
     }
 
 
-def test_command_line_builds_from_the_catalog_and_reports_failed_checks(spark, warehouse, odd_tables):
+def test_command_line_builds_from_a_catalog_and_fails_on_checks(spark, warehouse, odd_tables):
     for name, rows in odd_tables._asdict().items():
         rows.createOrReplaceGlobalTempView(f"raw_{name}")
-    target = ["--target", warehouse.root]
-    assert cli.main(["build", "--source", "catalog:global_temp", *target, "--as-of", "2026-03-01"]) == 0
+    source, target = ["--source", "catalog:global_temp"], ["--target", warehouse.root]
+    assert cli.main(["build", *source, *target, "--as-of", "2026-03-01"]) == 0
     assert MART.table(warehouse).read().first().as_of_date == date(2026, 3, 1)
     assert cli.main(["check", *target, "--only", STG_STUDENTS.name]) == 0
     assert cli.main(["check", *target, "--only", "stg_lessons"]) == 1

@@ -1,4 +1,4 @@
-"""Incremental jobs end where a full rebuild would, however they are stopped, repeated or ordered."""
+"""Incremental jobs end where a full rebuild would, even if stopped, repeated or reordered."""
 
 from datetime import date, datetime
 
@@ -20,7 +20,7 @@ def files_of(table, containing=""):
 
 
 def test_a_window_reload_touches_only_its_days(spark, warehouse, stopped_before):
-    first = [(1, 1, "2026-01-01", 1), (2, 1, "2026-01-02", 1), (3, 1, "2026-01-03", 1), (4, 1, None, 1)]
+    first = [(n, 1, f"2026-01-0{n}", 1) for n in (1, 2, 3)] + [(4, 1, None, 1)]
     later = frame(spark, "raw_lessons", [(5, 1, "2026-01-01", 1), (6, 1, "2026-01-03 23:59:59", 1)])
     staged = DailyLessons(warehouse)
     staged.build(frame(spark, "raw_lessons", first))
@@ -34,7 +34,9 @@ def test_a_window_reload_touches_only_its_days(spark, warehouse, stopped_before)
     assert files_of(staged.table, "2026-01-01") == untouched
 
 
-def test_lesson_loads_merge_in_any_order_and_only_once(warehouse, odd_source, odd_tables, stopped_before):
+def test_lesson_loads_merge_in_any_order_and_only_once(
+    warehouse, odd_source, odd_tables, stopped_before
+):
     with stopped_before("lessons", nth=2):
         LatestLessons(warehouse).merge(odd_tables.lessons, reversed(LOADS))
     lessons = LatestLessons(warehouse)
@@ -89,7 +91,9 @@ def test_a_refresh_recounts_only_affected_cycles(spark, warehouse):
     assert files_of(mart.mart, "2026-01-01") == january
 
 
-def test_a_backfill_resumes_with_the_missing_snapshots(warehouse, odd_tables, stopped_before, monkeypatch):
+def test_a_backfill_resumes_with_the_missing_snapshots(
+    warehouse, odd_tables, stopped_before, monkeypatch
+):
     monkeypatch.setattr(history, "SNAPSHOTS_PER_STEP", 1)
     days = [date(2026, 1, 31), date(2026, 2, 28)]
     snapshots = history.MartSnapshots(warehouse)

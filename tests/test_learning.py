@@ -1,7 +1,5 @@
 """Fitted models reach their optimum, and forecasts hold up on cycles that they have not seen."""
 
-from datetime import date
-
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,12 +7,15 @@ import pytest
 from tests.comparison import assert_same, run_sql
 from tests.rows import by_key, student, tables
 from unspent.learning import forecast, portfolio, segment_effects
+from unspent.learning.comparison import as_dated_by
 from unspent.learning.student_prior import StudentPrior, fit_prior
 from unspent.learning.styles import SHARES, quarter_shares
-from unspent.operators.usage import closed_usage, cycle_usage, dated_by
+from unspent.operators.usage import closed_usage, cycle_usage
 from unspent.queries import forecasts
+from unspent.session import side_by_side
 from unspent.settings import BACKTEST_DAY, SEGMENTS
 from unspent.sources.raw import Tables
+from unspent.sources.scratch import materialize
 
 TRAINING = "-- uses: usage\nSELECT * FROM usage WHERE is_closed AND hours_purchased > 0"
 HELD_OUT = """-- uses: backtest_day as runs, usage, rates, bookings
@@ -43,13 +44,6 @@ def beside_outcomes(spark, medium_source):
     return run
 
 
-def known_by(raw: Tables, day: date) -> Tables:
-    return raw._replace(
-        payments=raw.payments.where(dated_by("payment_ts", day)),
-        lessons=raw.lessons.where(dated_by("booking_ts", day)),
-    )
-
-
 def test_student_prior_maximizes_the_full_likelihood(spark, odd_source):
     cycles = run_sql(TRAINING, odd_source).to_pandas()
     histories = [group.to_numpy() for _, group in cycles.groupby("student_id").pct_unbooked]
@@ -91,8 +85,8 @@ def test_segment_effects_match_a_ridge_regression_on_single_cycles(spark, odd_so
     effects = np.linalg.solve(gram, design.T @ (cycles.pct_unbooked - overall))
     found = forecasts.fit_segment_effects(spark, odd_source).collect()
     assert {f"{row.dimension} {row.segment!r}": row[2:] for row in found} == {
-        level: pytest.approx((members.sum(), cycles.pct_unbooked[members > 0].mean(), overall + effect))
-        for (level, members), effect in zip(design.items(), effects)
+        level: pytest.approx((has.sum(), cycles.pct_unbooked[has > 0].mean(), overall + effect))
+        for (level, has), effect in zip(design.items(), effects)
     }
 
 
@@ -146,20 +140,25 @@ def test_later_rows_change_no_forecast_and_a_stored_model_scores_alike(odd_table
         scored = forecaster.predict(forecast.running_cycles(cycles, raw.students))
         return by_key(scored, "payment_id", "forecast_hours")
 
-    blind = predict(known_by(odd_tables, BACKTEST_DAY), train=True)
+    blind = predict(as_dated_by(odd_tables, BACKTEST_DAY), train=True)
     with_hindsight = predict(odd_tables, train=True)
     assert blind and blind.items() <= with_hindsight.items()
     assert predict(odd_tables, train=False) == with_hindsight
 
 
-@pytest.mark.parametrize("day", [date(2025, 9, 15), date(2025, 12, 15), date(2026, 3, 15)])
-def test_credible_range_holds_the_later_outcome(spark, medium_source, day):
+def test_a_90_percent_range_misses_at_most_one_of_nine_later_outcomes(spark, medium_source):
     raw = Tables.read(spark, medium_source)
-    posteriors = portfolio.cycle_posteriors(known_by(raw, day), day)
-    total = portfolio.credible_total(posteriors).first()
-    outcomes = cycle_usage(raw.payments, raw.lessons).join(posteriors, "payment_id", "semi")
-    assert total.low_usd <= outcomes.selectExpr("sum(breakage_usd)").first()[0] <= total.high_usd
-    assert total.high_usd - total.low_usd < 0.6 * total.expected_usd
+    outcomes = by_key(cycle_usage(raw.payments, raw.lessons), "payment_id", "breakage_usd")
+
+    def holds(day):
+        posteriors = materialize(portfolio.cycle_posteriors(as_dated_by(raw, day), day))
+        total = portfolio.credible_total(posteriors).first()
+        assert total.high_usd - total.low_usd < 0.6 * total.expected_usd
+        outcome = sum(outcomes[row.payment_id] for row in posteriors.collect())
+        return total.low_usd <= outcome <= total.high_usd
+
+    months = pd.date_range("2025-07-01", "2026-03-01", freq="MS")
+    assert sum(side_by_side(spark, holds, [month.date().replace(day=15) for month in months])) >= 8
 
 
 def test_a_quarter_includes_its_start(spark):
@@ -171,7 +170,8 @@ def test_a_quarter_includes_its_start(spark):
 
 
 def test_booking_styles_are_tight_ordered_and_stored(spark, medium_source, warehouse):
-    rows = forecasts.booking_style_clusters(spark, medium_source, warehouse.root).toArrow().to_pandas()
+    clusters = forecasts.booking_style_clusters(spark, medium_source, warehouse.root)
+    rows = clusters.toArrow().to_pandas()
     points = rows[list(SHARES)].to_numpy()
     centres = rows.groupby("style_cluster")[list(SHARES)].mean()
     assert list(centres.index) == [0, 1, 2] and centres.share_q4.is_monotonic_increasing

@@ -1,5 +1,6 @@
 """Very large accounts are split among tasks, and splitting them changes no result."""
 
+import math
 import random
 from bisect import bisect_right
 from datetime import datetime, timedelta
@@ -40,14 +41,21 @@ def bursty_times(rng: random.Random, count: int) -> list[datetime]:
     return [START + timedelta(microseconds=rng.randrange(rng.choice(scales))) for _ in range(count)]
 
 
+def cycles_of_one_account(spark, times: list[datetime]) -> Cycles:
+    payments = [(n, 1, ts, 4, 10) for n, ts in enumerate(times)]
+    return Cycles.of(frame(spark, "raw_payments", payments))
+
+
 @pytest.mark.parametrize("max_broadcast_rows", [scratch.MAX_BROADCAST_ROWS, 0])
-def test_bursts_of_payments_match_a_binary_search(spark, many_tasks, monkeypatch, max_broadcast_rows):
+def test_bursts_of_payments_match_a_binary_search(
+    spark, many_tasks, monkeypatch, max_broadcast_rows
+):
     monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", max_broadcast_rows)
     monkeypatch.setattr(ordered, "MAX_WINDOW_ROWS", 100)
     rng = random.Random(1)
     paid = sorted([datetime(1950, 1, 1), *bursty_times(rng, 1500)])
     booked = [*bursty_times(rng, 1500), *paid[::7], datetime(1900, 1, 1), datetime(2100, 1, 1)]
-    cycles = Cycles.of(frame(spark, "raw_payments", [(n, 1, ts, 4, 10) for n, ts in enumerate(paid)]))
+    cycles = cycles_of_one_account(spark, paid)
     assert len(cycles.grid.splits) > 1 and cycles.long_histories is not None
 
     lessons = frame(spark, "raw_lessons", [(n, 1, ts, 1) for n, ts in enumerate(booked)])
@@ -60,7 +68,7 @@ def test_bursts_of_payments_match_a_binary_search(spark, many_tasks, monkeypatch
 
 def test_no_lesson_meets_more_than_a_few_cycles(spark):
     paid = bursty_times(random.Random(2), 3000)
-    cycles = Cycles.of(frame(spark, "raw_payments", [(n, 1, ts, 4, 10) for n, ts in enumerate(paid)]))
+    cycles = cycles_of_one_account(spark, paid)
     cells = cycles.grid.cover(cycles.frame).groupBy(*cycles.grid.keys).count()
     fullest, pieces = cells.agg(F.max("count"), F.sum("count")).first()
     assert fullest <= grid.MAX_STARTS_PER_CELL + 2
@@ -70,7 +78,7 @@ def test_no_lesson_meets_more_than_a_few_cycles(spark):
 def test_sliced_windows_equal_plain_ones(spark, many_tasks):
     rng = random.Random(3)
     keys = [rng.choice([None, 1, 1, 2]) for _ in range(600)]
-    values = [rng.choice([None, Decimal(rng.randrange(-(10**10), 10**10)).scaleb(-9)]) for _ in keys]
+    values = [rng.choice([None, Decimal(f"{rng.uniform(-10, 10):.9f}")]) for _ in keys]
     columns = {"key": keys, "n": range(600), "value": pa.array(values, pa.decimal128(28, 9))}
     rows = spark.createDataFrame(pa.table(columns))
     oversized = rows.select("key").where("key IS DISTINCT FROM 2").distinct()
@@ -89,7 +97,9 @@ def test_sliced_windows_equal_plain_ones(spark, many_tasks):
 @pytest.mark.parametrize(
     "name", ["unused_cycle_streaks", "overbooked_cycles", "payment_update_restatement"]
 )
-def test_queries_are_unchanged_when_accounts_are_sliced(spark, odd_source, many_tasks, monkeypatch, name):
+def test_queries_are_unchanged_when_accounts_are_sliced(
+    spark, odd_source, many_tasks, monkeypatch, name
+):
     monkeypatch.setattr(ordered, "MAX_WINDOW_ROWS", 3)
     assert_same(catalog()[name](spark, odd_source), expected(name, odd_source))
 
@@ -106,7 +116,7 @@ def test_spark_can_split_copies_of_one_booking_and_one_students_cycles(
     )
     copies = spark.range(0, 400_000, 1, 8).selectExpr(
         "id AS payment_id",
-        "1L AS student_id",
+        "IF(id >= 0, 1L, id) AS student_id",
         "TIMESTAMP_NTZ '2026-01-02' AS booking_ts",
         "1.00 AS hours_booked",
     )
@@ -130,9 +140,10 @@ def test_exact_percentile_matches_a_sort(spark, percent):
         "wide": [rng.randrange(-(2**45), 2**45) for _ in range(301)],
     }
     rows = [{"name": name, "value": value} for name, values in groups.items() for value in values]
-    found = exact_percentile(spark.createDataFrame(pa.Table.from_pylist(rows)), ["name"], "value", percent)
-    assert by_key(found, "name", "value") == {
-        name: sorted(values)[-(-len(values) * percent // 100) - 1] for name, values in groups.items()
+    table = spark.createDataFrame(pa.Table.from_pylist(rows))
+    assert by_key(exact_percentile(table, ["name"], "value", percent), "name", "value") == {
+        name: sorted(values)[math.ceil(len(values) * percent / 100) - 1]
+        for name, values in groups.items()
     }
 
 

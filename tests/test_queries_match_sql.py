@@ -1,6 +1,7 @@
 """Every query that plain SQL can state returns what that SQL does, odd rows included."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -10,9 +11,24 @@ from unspent.queries import catalog, sql
 SLOW_OPERATORS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow")
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, odd_source):
+    """The selected queries, run a few at a time, since one alone leaves most cores idle."""
+
+    def run(name):
+        result = catalog()[name](spark, odd_source)
+        return result, result.toArrow()
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = [item.callspec.params["name"] for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", sql.names())
-def test_query_matches_its_sql(spark, odd_source, capsys, name):
-    result = catalog()[name](spark, odd_source)
-    assert_same(result, expected(name, odd_source))
+def test_query_matches_its_sql(results, odd_source, capsys, name):
+    result, rows = results[name].result()
+    assert_same(rows, expected(name, odd_source))
     result.explain()
     assert not SLOW_OPERATORS.search(capsys.readouterr().out)

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from tests.rows import by_key, frame, student, tables
-from unspent.functions.amounts import at_least_zero, ratio, smaller
+from unspent.functions.amounts import at_least_zero, ratio, rounded_quotient, smaller
 from unspent.operators.backtest import day_backtest
 from unspent.operators.cycles import Cycles
 from unspent.operators.mart import breakage_revenue, estimated_breakage, rated_usage
@@ -36,7 +36,7 @@ def test_only_the_last_cycle_has_the_plan_length_and_its_days_have_24_hours(spar
 
 def test_guard_is_strict_and_an_unknown_utilization_takes_the_global_rate(spark):
     payments = [(1, 1, "2026-01-01", 4, 10)]
-    payments += [(n, n, "2026-04-10", hours, 10) for n, hours in [(2, 4), (3, 4), (4, 0), (5, None)]]
+    payments += [(n, n, "2026-04-10", hours, 10) for n, hours in enumerate([4, 4, 0, None], 2)]
     lessons = [(1, 1, "2026-01-02", 3), (2, 2, "2026-04-11", 3), (3, 3, "2026-04-11", 3.01)]
     rated = rated_usage(tables(spark, [student(n) for n in range(1, 6)], payments, lessons))
     columns = ("is_above_booking_pace", "estimation_method", "estimated_breakage_usd")
@@ -97,6 +97,20 @@ def test_ratios_round_half_away_from_zero(spark, part, whole, wanted):
     assert row.select(ratio("part", "whole")).first()[0] == (wanted and Decimal(wanted))
 
 
+@pytest.mark.parametrize(
+    ("part", "whole", "wanted"),
+    [
+        ("0.014999999", "3", "0.00"),
+        ("0.015", "3", "0.01"),
+        ("-0.015", "3", "-0.01"),
+        ("1", "0", None),
+    ],
+)
+def test_quotients_are_rounded_only_once(spark, part, whole, wanted):
+    found = spark.range(1).select(rounded_quotient(part, whole, 2)).first()[0]
+    assert found == (wanted and Decimal(wanted))
+
+
 def test_unknown_amounts_stay_unknown(spark):
     row = spark.sql("SELECT CAST(NULL AS int) AS unknown")
-    assert tuple(row.select(at_least_zero("unknown"), smaller("unknown", "1")).first()) == (None, None)
+    assert row.select(at_least_zero("unknown"), smaller("unknown", "1")).first() == (None, None)

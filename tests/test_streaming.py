@@ -35,6 +35,7 @@ def test_newest_rows_first_and_a_stop_inside_a_batch(
     inputs = {table: read_raw(spark, odd_source, table) for table in job.inputs}
     with stopped_before(last_table, nth=2):
         job.replay(inputs, [NEWER, OLDER])
+    job = create_job(name, warehouse, job.landing, odd_source)
     job.catch_up()
     assert_same(job.result(), expected(query, odd_source))
     if name == "daily_bookings":
@@ -42,7 +43,7 @@ def test_newest_rows_first_and_a_stop_inside_a_batch(
         assert counted + job.table("set_aside").read().count() == inputs["raw_lessons"].count()
 
 
-def test_csv_files_are_ingested_exactly_once(spark, warehouse, odd_source, tmp_path, stopped_before):
+def test_csv_files_are_taken_exactly_once(spark, warehouse, odd_source, tmp_path, stopped_before):
     job = LessonCsvIngest(warehouse, str(tmp_path / "landing"))
     restore_files(read_raw(spark, odd_source, "lessons_csv"), LESSONS, job.landing)
     with stopped_before("quarantine", nth=2):
@@ -55,7 +56,7 @@ def test_csv_files_are_ingested_exactly_once(spark, warehouse, odd_source, tmp_p
     assert job.table("quarantine").read().count() == sum(log["rejected_lines"].to_pylist())
 
 
-def test_an_early_lesson_counts_and_a_late_payment_withdraws_a_closed_cycle(spark, warehouse, tmp_path):
+def test_an_early_lesson_counts_and_a_late_payment_withdraws_a_cycle(spark, warehouse, tmp_path):
     job = CycleClose(warehouse, str(tmp_path / "landing"), date(2026, 4, 17))
 
     def deliver(payments=(), lessons=()):
@@ -77,6 +78,7 @@ def test_a_late_payment_joins_two_spells(spark, warehouse, tmp_path):
     inputs = {"raw_payments": frame(spark, "raw_payments", payments)}
     job = SubscriptionSpells(warehouse, str(tmp_path / "landing"))
     assert job.replay(inputs, [OLDER]).count() == 2
-    assert by_key(job.replay(inputs, [NEWER]), "student_id", "payment_count", "paid_usd") == {1: (3, 70)}
+    spells = job.replay(inputs, [NEWER])
+    assert by_key(spells, "student_id", "payment_count", "paid_usd") == {1: (3, 70)}
     with pytest.raises(ValueError, match="gap_days"):
         SubscriptionSpells(warehouse, job.landing, gap_days=10)

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.rows import by_key
-from unspent.sources.scratch import materialize, shared_folder
+from unspent.sources.scratch import materialize, self_contained_step, shared_folder
 
 JANUARY, FEBRUARY, MARCH = (date(2026, month, 1) for month in (1, 2, 3))
 
@@ -25,7 +25,7 @@ def test_a_failed_or_unpublished_write_leaves_the_earlier_table(warehouse, rows)
     table = warehouse.table("layer", "things")
     table.replace(rows({1: JANUARY}), {"step": 1})
     with pytest.raises(Exception, match="lost"):
-        table.replace(warehouse.spark.range(2).selectExpr("IF(id = 0, 0, raise_error('lost')) AS key"))
+        table.replace(warehouse.spark.range(2).where("IF(id = 0, true, raise_error('lost'))"))
     table.draft(rows({2: FEBRUARY}), {"step": 2})
 
     reopened = warehouse.table("layer", "things")
@@ -64,6 +64,24 @@ def test_an_emptied_table_keeps_its_columns_and_an_unbuilt_one_says_so(warehouse
     assert (table.read().columns, table.read().count()) == (["key", "month"], 0)
 
 
+def test_compaction_keeps_rows_and_progress_and_frees_the_old_folders(warehouse, rows):
+    table = warehouse.table("layer", "things", "month")
+    for key in range(3):
+        table.append(rows({key: JANUARY}), {"step": key})
+    warehouse.table("layer", "things").compact()
+    assert by_key(table.read(), "key", "month") == dict.fromkeys(range(3), JANUARY)
+    assert (len(table.read().inputFiles()), table.progress()) == (1, {"step": 2})
+    assert len(table.unused_folders()) == 3
+
+
+def test_a_step_removes_only_its_own_intermediate_results(spark):
+    outer = materialize(spark.range(3))
+    with self_contained_step():
+        inner = materialize(spark.range(3)).inputFiles()
+    assert not any(Path(name.removeprefix("file://")).exists() for name in inner)
+    assert outer.count() == 3
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = Path(shared_folder(spark).removeprefix("file:"))
     assert all(str(shared) in name for name in materialize(spark.range(3)).inputFiles())

@@ -145,7 +145,7 @@ def test_day_backtest(example, day, started_only, wanted):
 
 
 def test_rolling_backtest_skips_a_snapshot_without_training_and_pools_the_others(example):
-    predictions = rolling_backtest(example, [date(2026, 3, 15), date(2026, 1, 15), date(2026, 2, 15)])
+    predictions = rolling_backtest(example, [date(2026, month, 15) for month in (3, 1, 2)])
     key = F.concat_ws(" ", "as_of_date", "cohort_strategy")
     found = by_key(both_scorecards(predictions).withColumn("key", key), "key", *SCORES)
     wanted = {

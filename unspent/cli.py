@@ -62,6 +62,9 @@ OPTIONS = {
     },
     "--every": {"help": "keep running, a batch this often (default: stop once caught up)"},
     "--quantile": {"type": float, "default": 0.5, "help": "lower is more cautious"},
+    "--compact": {"action": "store_true", "help": "first rewrite the table into few files"},
+    "layer": {},
+    "table": {},
     "job": {"choices": list(JOBS)},
     "name": {"choices": list(catalog()), "metavar": "name", "help": "see `unspent list`"},
 }
@@ -166,6 +169,14 @@ def score(spark: SparkSession, args: Namespace) -> Outcome:
     )
 
 
+def tidy(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders that a stored table no longer needs. Run it while no job writes to it."""
+    table = Warehouse(spark, args.target).table(args.layer, args.table)
+    if args.compact:
+        table.compact()
+    print(*table.unused_folders(), sep="\n")
+
+
 def query(spark: SparkSession, args: Namespace) -> Outcome:
     """Run one of the ready-made queries with its defaults."""
     return catalog()[args.name](spark, args.source)
@@ -186,6 +197,7 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], Outcome], Sequence[str]] = {
     stream: ("job", "--landing", "--source", "--target", "--as-of", "--every"),
     train: ("--source", "--target", "--as-of"),
     score: ("--source", "--target", "--as-of", "--quantile", "--output"),
+    tidy: ("layer", "table", "--target", "--compact"),
     query: ("name", "--source", "--output"),
 }
 

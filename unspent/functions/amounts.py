@@ -5,6 +5,8 @@ decimals. The widths are chosen so that Spark keeps nine fraction digits in prod
 quotients; it would cut wider operands to six. A text argument is a SQL expression.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,6 +56,16 @@ def ratio(part: Expression, whole: Expression) -> Column:
     return amount(F.try_divide(as_column(part), as_column(whole)))
 
 
+def rounded_quotient(part: Expression, whole: Expression, places: int) -> Column:
+    """One amount over another, rounded half away from zero to a few places; null if over 0.
+
+    The quotient is first cut, not rounded, one place further, so it is rounded only once.
+    """
+    scaled = amount(part) * F.lit(Decimal(10 ** (places + 1)))
+    cut = F.call_function("div", scaled, F.nullif(amount(whole), F.lit(0)))
+    return (cut * F.lit(Decimal(1).scaleb(-places - 1))).cast(f"decimal(28,{places})")
+
+
 def fraction(part: Expression, whole: Expression) -> Column:
     """An unrounded floating-point quotient; null if the divisor is 0."""
     return F.try_divide(as_column(part).cast("double"), as_column(whole).cast("double"))

@@ -34,7 +34,7 @@ def split_fields(line: Column) -> Column:
 
 
 def field_text(field: Column, kind: str) -> Column:
-    """A field without its quotes, and without surrounding spaces unless it is text; empty is null."""
+    """A field without its quotes and, unless it is text, its outer spaces. Empty is null."""
     inner = field.substr(F.lit(2), F.length(field) - 2)
     text = F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
     return F.nullif(text if kind == "string" else F.trim(text), F.lit(""))

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from unspent.functions.amounts import or_zero, ratio
 from unspent.functions.draws import choice
 from unspent.functions.times import days
-from unspent.operators.cycles import Cycles
-from unspent.operators.mart import SUCCESSOR_COLUMNS
+from unspent.operators.cycles import SUCCESSOR_COLUMNS, Cycles
 from unspent.operators.rates import with_global_rate
 from unspent.operators.usage import dated_by, hours_left, hours_where, measure_usage, started_by
 from unspent.settings import CYCLE_DAYS
@@ -55,7 +54,7 @@ def cycles_with_history(payments: DataFrame, lessons: DataFrame, day: date) -> D
     plan unless the next payment has been made. The other usage columns hold the eventual outcome.
     """
     plan_end = F.col("cycle_start_ts") + days(CYCLE_DAYS)
-    known_end = F.when(dated_by("next_payment_ts", day), F.col("next_payment_ts")).otherwise(plan_end)
+    known_end = F.when(dated_by("next_payment_ts", day), F.col("cycle_end_ts")).otherwise(plan_end)
     cycles = (
         Cycles.of(payments)
         .where(started_by(day) & (F.col("hours_purchased") > 0))

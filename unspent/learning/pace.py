@@ -6,12 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unspent.functions.amounts import as_doubles, fraction, or_zero
-from unspent.operators.cycles import Cycles
-from unspent.operators.mart import SUCCESSOR_COLUMNS
-from unspent.operators.usage import hours_left, hours_through, measure_usage, started_by
-from unspent.settings import AS_OF, CYCLE_DAYS
-from unspent.sources.raw import Tables
-from unspent.sources.scratch import materialize
+from unspent.operators.cycles import SUCCESSOR_COLUMNS, Cycles
+from unspent.operators.usage import hours_left, hours_through, measure_usage
+from unspent.settings import CYCLE_DAYS
 
 
 def usage_by_day(payments: DataFrame, lessons: DataFrame, as_of: date) -> DataFrame:
@@ -37,33 +34,32 @@ def days_elapsed() -> Column:
     return F.expr(f"least(datediff(as_of_date, date(cycle_start_ts)), {CYCLE_DAYS - 1})")
 
 
-def pace_aware_estimate(tables: Tables, as_of: date = AS_OF) -> DataFrame:
-    """Estimate known students' running cycles from their cycle day.
+def pace_aware_estimate(usage: DataFrame, students: DataFrame) -> DataFrame:
+    """Estimate known students' running cycles from a materialized `usage_by_day`.
 
     A day's `break_rate` is the part of the hours still unbooked on that day that closed cycles
     went on to lose.
     """
-    usage = materialize(usage_by_day(tables.payments, tables.lessons, as_of))
     # One row per day of a cycle.
     rates = F.broadcast(
         replay_closed(usage)
         .groupBy("days_elapsed")
         .agg(fraction("sum(hours_unbooked)", "sum(hours_remaining)").alias("break_rate"))
     )
+    remaining = hours_left("hours_booked_to_as_of_date")
+    rate = F.least(or_zero("break_rate"), F.lit(1.0))
     return (
-        usage.where(~F.col("is_closed") & started_by(as_of))
-        .join(tables.students, "student_id", "semi")
-        .withColumn("days_elapsed", days_elapsed())
+        usage.withColumn("days_elapsed", days_elapsed())
+        .where("NOT is_closed AND days_elapsed >= 0")
+        .join(students, "student_id", "semi")
         .join(rates, "days_elapsed", "left")
         .select(
             "payment_id",
             "student_id",
             "days_elapsed",
-            hours_left("hours_booked_to_as_of_date").alias("hours_remaining"),
-            F.least(or_zero("break_rate"), F.lit(1.0)).alias("break_rate"),
-            "price_per_hour_usd",
+            remaining.alias("hours_remaining"),
+            rate.alias("break_rate"),
+            (remaining * rate).alias("estimated_unbooked_hours"),
+            (remaining * rate * F.col("price_per_hour_usd")).alias("estimated_breakage_usd"),
         )
-        .withColumn("estimated_unbooked_hours", F.expr("hours_remaining * break_rate"))
-        .withColumn("estimated_breakage_usd", F.expr("estimated_unbooked_hours * price_per_hour_usd"))
-        .drop("price_per_hour_usd")
     )

@@ -7,8 +7,9 @@ Belief about a cycle's final unbooked share is a normal distribution that is nar
 3. The bookings so far update it. Closed cycles show, per cycle day, how the share still unbooked
    on that day relates to the final one; that is the likelihood of what has been booked.
 
-Students' errors largely cancel in the total, but a good or bad month moves all of them together.
-That common swing is measured from past months and keeps the range honest at any size.
+Students' errors largely cancel in the total, but holidays and seasons move all of them together.
+That common swing hits the bookings still to come, so none of the three steps reduces it. It is
+learned from past months, and it sets the width of the range for a large portfolio.
 """
 
 from datetime import date
@@ -31,6 +32,9 @@ from unspent.sources.scratch import materialize
 COHORT = ["persona", "acquisition_channel"]
 # A cohort's own mean counts as much as the global rate once it has this many cycles.
 COHORT_PRIOR_CYCLES = 50
+# How far a month's mean share is believed to stray before any is seen, and that belief's weight.
+PRIOR_SWING = 0.05
+PRIOR_SWING_MONTHS = 3
 # Without history, all shares are equally likely: mean 1/2 and variance 1/12, split evenly.
 UNINFORMED = StudentPrior(0, 0, 1 / 2, 1 / 24, 1 / 24, 1)
 
@@ -48,7 +52,7 @@ def cycle_posteriors(tables: Tables, as_of: date = AS_OF) -> DataFrame:
 
     gain = or_zero(fraction("slope * variance", "slope * slope * variance + noise"))
     surprise = or_zero("remaining_share - intercept - slope * mean")
-    # What remains of the uncertainty, and of any error in the prior, after the bookings so far.
+    # What remains of the uncertainty after the bookings so far.
     unresolved = 1 - gain * or_zero("slope")
     mean = F.greatest(F.lit(0.0), F.least(F.col("mean") + gain * surprise, "remaining_share"))
     # No distribution between 0 and the remaining share can vary more than this.
@@ -70,7 +74,7 @@ def cycle_posteriors(tables: Tables, as_of: date = AS_OF) -> DataFrame:
             "remaining_share",
             mean.alias("share_mean"),
             F.sqrt(F.least(F.col("variance") * F.abs(unresolved), most_variance)).alias("share_sd"),
-            (unresolved * _monthly_swing(usage)).alias("common_sd"),
+            F.least("remaining_share", _monthly_swing(usage)).alias("common_sd"),
         )
     )
 
@@ -119,8 +123,8 @@ def _with_student_belief(usage: DataFrame, prior: StudentPrior) -> DataFrame:
     )
     return (
         usage.where("NOT is_closed AND price_per_hour_usd IS NOT NULL")
-        .join(student_histories(usage), "student_id", "left")
-        .join(cohorts, COHORT, "left")
+        .join(materialize(student_histories(usage)), "student_id", "left")
+        .join(materialize(cohorts), COHORT, "left")
         .withColumns({"mean": mean, "variance": within + between * within / evidence})
     )
 
@@ -141,11 +145,12 @@ def _daily_likelihood(usage: DataFrame) -> DataFrame:
 
 
 def _monthly_swing(usage: DataFrame) -> Column:
-    """The standard deviation of the months' mean shares, each month weighted by its cycles."""
+    """The standard deviation of the months' mean shares, near the prior while months are few."""
     months = (
         training_cycles(usage)
         .groupBy(month_of("cycle_end_ts"))
         .agg(F.count("*").alias("n"), F.expr("avg(double(pct_unbooked)) AS rate"))
     )
     variance = "sum(n * rate * rate) / sum(n) - pow(sum(n * rate) / sum(n), 2)"
-    return months.selectExpr(f"sqrt(greatest(0, {variance}))").scalar()
+    squares = F.expr(f"greatest(0, {variance}) * count(*)") + PRIOR_SWING**2 * PRIOR_SWING_MONTHS
+    return months.select(F.sqrt(squares / (F.count("*") + PRIOR_SWING_MONTHS))).scalar()

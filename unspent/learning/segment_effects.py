@@ -65,9 +65,8 @@ def fit_effects(tables: Tables, penalty: float = 50, as_of: date = AS_OF) -> Dat
 
 
 def _levels_of_cell() -> Column:
-    return F.array(
-        *(F.struct(F.lit(name).alias("dimension"), F.col(name).alias("segment")) for name in SEGMENTS)
-    )
+    levels = (f"struct('{name}' AS dimension, {name} AS segment)" for name in SEGMENTS)
+    return F.array(*map(F.expr, levels))
 
 
 def _overlaps(cells: DataFrame, levels: DataFrame) -> DataFrame:
@@ -98,7 +97,11 @@ def _solve_iteratively(equations: DataFrame, overlaps: DataFrame) -> DataFrame:
     """Conjugate gradients, preconditioned by the diagonal, with one row of state per level."""
     overlaps = materialize(overlaps)
     state = equations.selectExpr(
-        "level_id", "diagonal", "0D AS effect", "target AS residual", "target / diagonal AS direction"
+        "level_id",
+        "diagonal",
+        "0D AS effect",
+        "target AS residual",
+        "target / diagonal AS direction",
     )
     error = first_error = _sum(state, "residual * residual / diagonal")
     for _ in range(MAX_ITERATIONS):

@@ -1,7 +1,6 @@
-"""Letting a student's own history count against the global rate, and learning how much it should."""
+"""Weighing a student's own history against the global rate, and learning the right weight."""
 
 import math
-from datetime import date
 from typing import NamedTuple
 
 import numpy as np
@@ -11,9 +10,7 @@ from pyspark.sql import functions as F
 
 from unspent.functions.amounts import or_zero, smaller
 from unspent.operators.rates import training_cycles, with_global_rate
-from unspent.operators.usage import cycle_usage, hours_left
-from unspent.settings import AS_OF
-from unspent.sources.raw import Tables
+from unspent.operators.usage import hours_left
 from unspent.sources.scratch import materialize
 
 # The ratios of the variance between students to that within one at which the search starts.
@@ -47,14 +44,14 @@ def student_histories(usage: DataFrame) -> DataFrame:
     )
 
 
-def bayes_estimate(tables: Tables, prior_weight: float = 2, as_of: date = AS_OF) -> DataFrame:
-    """Estimate known students' open cycles with a rate of their own.
+def bayes_estimate(usage: DataFrame, students: DataFrame, prior_weight: float = 2) -> DataFrame:
+    """Estimate known students' open cycles with a rate of their own, from materialized `usage`.
 
     The rate is the mean share of their closed cycles and `prior_weight` more at the global rate.
     """
     if prior_weight <= 0:
         raise ValueError(f"the prior must weigh more than 0 cycles, not {prior_weight}")
-    usage = materialize(cycle_usage(tables.payments, tables.lessons, as_of))
+    known = students.select("student_id").join(student_histories(usage), "student_id", "left")
     cycles = or_zero("history_cycles")
     prior = F.col("unbooked_rate").cast("double") * prior_weight
     rate = (prior + or_zero("history_shares")) / (cycles + prior_weight)
@@ -63,8 +60,7 @@ def bayes_estimate(tables: Tables, prior_weight: float = 2, as_of: date = AS_OF)
     return (
         with_global_rate(usage)
         .where("NOT is_closed AND hours_purchased > 0")
-        .join(tables.students, "student_id", "semi")
-        .join(student_histories(usage), "student_id", "left")
+        .join(materialize(known), "student_id")
         .select(
             "payment_id",
             "student_id",

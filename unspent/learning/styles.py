@@ -24,7 +24,7 @@ MAX_ITERATIONS = 200
 def quarter_shares(
     payments: DataFrame, lessons: DataFrame, as_of: date = AS_OF, min_lessons: int = 5
 ) -> DataFrame:
-    """Per student with enough lessons, the share of their hours in each quarter of closed cycles."""
+    """Per student with enough lessons, the share of hours in each quarter of closed cycles."""
     cycles = (
         Cycles.of(payments)
         .where(closed_by(as_of))

@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from unspent.functions.amounts import amount, as_doubles, fraction
 from unspent.functions.times import instant, start_of_day
-from unspent.operators.cycles import Cycles
+from unspent.operators.cycles import SUCCESSOR_COLUMNS, Cycles
 from unspent.operators.estimates import estimated_hours, exact_value, with_progress
 from unspent.operators.joins import of_known_students
-from unspent.operators.mart import SUCCESSOR_COLUMNS
 from unspent.operators.rates import (
+    COHORT_KEYS,
     STRATEGIES,
     check_strategies,
     exact_cohort_rates,
@@ -43,13 +43,16 @@ from unspent.operators.usage import (
     measure_usage,
     started_by,
 )
-from unspent.settings import AS_OF, BACKTEST_DAY, BACKTEST_SNAPSHOTS, SEGMENTS
+from unspent.settings import AS_OF, BACKTEST_DAY, BACKTEST_SNAPSHOTS
 from unspent.sources.raw import Tables
 from unspent.sources.scratch import materialize
 
 # Floating-point errors below this many dollars are exact hits.
 ERROR_FLOOR_USD = 1e-6
 
+# A snapshot so late that it knows every row. It yields the outcomes in the same pass as the others.
+HINDSIGHT = date.max
+
 
 def day_backtest(
     tables: Tables,
@@ -142,13 +145,15 @@ def point_in_time_backtest(
     The tables need their `loaded_ts`. Only estimates whose final breakage is known are returned.
     """
     check_strategies(strategies)
-    usage = materialize(_usage_as_known(tables, Snapshots.on(snapshot_days, start_of_day)))
-    ended = Cycles.of(tables.payments).where(_ends_by_start_of(dataset_end))
+    snapshots = Snapshots.on([*snapshot_days, HINDSIGHT], start_of_day)
+    usage = materialize(_usage_as_known(tables, snapshots))
+    in_hindsight = F.col("as_of_date") == HINDSIGHT
     actuals = (
-        measure_usage(ended, tables.lessons)
-        .where("breakage_usd IS NOT NULL")
-        .selectExpr("payment_id", "double(breakage_usd) AS actual_usd")
+        usage.where(in_hindsight & _ends_by_start_of(dataset_end))
+        .selectExpr("payment_id", "hours_unbooked * price_per_hour_usd AS actual_usd")
+        .where("actual_usd IS NOT NULL")
     )
+    usage = usage.where(~in_hindsight)
     scored = usage.where("NOT is_closed").join(actuals, "payment_id")
     return _predict(scored, unrounded_cohort_rates(usage, snapshot_days), strategies)
 
@@ -185,7 +190,7 @@ def _usage_as_known(tables: Tables, snapshots: Snapshots) -> DataFrame:
     cycles = Cycles.of(payments, scenario=["snapshot_no"]).where("hours_purchased > 0")
     lessons = tables.lessons.withColumn("known_ts", F.greatest("booking_ts", "loaded_ts"))
     totals = cycles.with_totals(lessons, hours_seen=snapshots.hours_seen("known_ts"))
-    students = tables.students.select("student_id", *SEGMENTS, "loaded_ts")
+    students = tables.students.select("student_id", *COHORT_KEYS, "loaded_ts")
     # A snapshot knows no later lesson, so what remains of a closed cycle is what went unbooked.
     left = hours_left("hours_booked_to_as_of_date").cast("double")
     return (
@@ -195,12 +200,13 @@ def _usage_as_known(tables: Tables, snapshots: Snapshots) -> DataFrame:
         .select(
             "as_of_date",
             "payment_id",
+            "cycle_end_ts",
             "is_closed",
             "hours_purchased",
             F.col("price_per_hour_usd").cast("double"),
             left.alias("hours_unbooked"),
             left.alias("hours_remaining"),
-            *SEGMENTS,
+            *COHORT_KEYS,
         )
     )
 

@@ -22,8 +22,8 @@ def assign_lessons(cycles: Cycles, lessons: DataFrame, as_of: date = AS_OF) -> D
     funded = cycles.match(lessons).select(
         *lessons.columns, F.lit("in_cycle").alias("status"), "payment_id", "cycle_day"
     )
-    first_starts = cycles.frame.groupBy("student_id").agg(
-        F.min("cycle_start_ts").alias("first_start_ts")
+    first_starts = materialize(
+        cycles.frame.groupBy("student_id").agg(F.min("cycle_start_ts").alias("first_start_ts"))
     )
     unfunded = (
         cycles.grid.join(lessons, cycles.frame, "anti")
@@ -38,9 +38,8 @@ def assign_lessons(cycles: Cycles, lessons: DataFrame, as_of: date = AS_OF) -> D
     incomplete = lessons.where("student_id IS NULL OR booking_ts IS NULL").withColumn(
         "status", F.lit("incomplete")
     )
-    return funded.unionByName(unfunded.unionByName(incomplete), allowMissingColumns=True).withColumn(
-        "seen_at_snapshot", dated_by("booking_ts", as_of)
-    )
+    assigned = funded.unionByName(unfunded.unionByName(incomplete), allowMissingColumns=True)
+    return assigned.withColumn("seen_at_snapshot", dated_by("booking_ts", as_of))
 
 
 def first_crossings(bookings: DataFrame, level: Column) -> DataFrame:

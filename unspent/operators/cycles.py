@@ -13,7 +13,8 @@ from unspent.operators.ordered import oversized_keys, with_running_totals, with_
 from unspent.settings import CYCLE_DAYS
 from unspent.sources.scratch import materialize
 
-INTERVAL = ("student_id", "cycle_start_ts", "cycle_end_ts")
+SUCCESSOR_COLUMNS = ("next_payment_id", "next_payment_ts")
+INTERVAL = ("payment_id", "student_id", "cycle_start_ts", "cycle_end_ts")
 
 
 @dataclass(frozen=True)
@@ -106,9 +107,8 @@ class Cycles:
             # Scenarios mostly agree, so the lessons meet each distinct interval only once.
             keys = list(INTERVAL)
             cycles = self.transform(lambda frame: frame.select(keys).distinct())
-        totals = cycles.match(lessons).groupBy(keys).agg(
-            *(aggregate.alias(name) for name, aggregate in aggregates.items())
-        )
+        named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+        totals = cycles.match(lessons).groupBy(keys).agg(*named)
         return self.frame.join(totals, keys, "left")
 
     def with_history(self, rows: DataFrame, totals: Mapping[str, Column]) -> DataFrame:

@@ -3,6 +3,9 @@
 None of them hints a broadcast: both sides grow with the data, so Spark decides by size. The side
 that a pooled account can dominate is always on the left, where adaptive execution may split an
 oversized partition for every join type used here.
+
+It only does so if both sides come straight from a shuffle. Wherever the library joins such a side
+with an aggregate by the same key, it therefore materializes the aggregate first.
 """
 
 from collections.abc import Sequence

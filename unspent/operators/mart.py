@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unspent.functions.amounts import as_doubles
-from unspent.operators.cycles import Cycles
+from unspent.operators.cycles import SUCCESSOR_COLUMNS, Cycles
 from unspent.operators.estimates import with_estimate
 from unspent.operators.joins import with_segments
 from unspent.operators.rates import global_rates, with_global_rate
@@ -29,7 +29,6 @@ CYCLE_COLUMNS = (
     "date(cycle_end_ts) AS cycle_end_date",
     "as_of_date",
 )
-SUCCESSOR_COLUMNS = ("next_payment_id", "next_payment_ts")
 
 
 def rated_usage(tables: Tables, as_of: date = AS_OF, cycle_days: int = CYCLE_DAYS) -> DataFrame:

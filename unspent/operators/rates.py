@@ -83,13 +83,13 @@ def cohort_totals(usage: DataFrame, share: Column, snapshot_days: Sequence[date]
         .when(F.grouping("country_code") == 0, "country")
         .otherwise("global")
     )
-    has_null_segment = " OR ".join(f"(grouping({key}) = 0 AND {key} IS NULL)" for key in COHORT_KEYS)
+    null_tests = (f"(grouping({key}) = 0 AND {key} IS NULL)" for key in COHORT_KEYS)
     return (
         cells.unionByName(empty_cells, allowMissingColumns=True)
         .groupingSets(levels, "as_of_date", *COHORT_KEYS)
         .agg(
             level.alias("cohort_level"),
-            F.expr(has_null_segment).alias("has_null_segment"),
+            F.expr(" OR ".join(null_tests)).alias("has_null_segment"),
             F.sum("cycle_count").alias("cycle_count"),
             F.sum("share_sum").alias("share_sum"),
         )

@@ -9,6 +9,9 @@ from unspent.operators.joins import join_null_safe
 from unspent.settings import CYCLE_DAYS
 from unspent.sources.scratch import materialize
 
+# The most student ids to broadcast, 16 MB of them.
+MAX_BROADCAST_STUDENTS = 2_000_000
+
 
 def affected_cycles(
     stored: DataFrame,
@@ -33,9 +36,19 @@ def affected_cycles(
     )
 
 
-def lessons_during(cycles: Cycles, lessons: DataFrame) -> DataFrame:
-    """The lessons within the cycles' overall time span, as a filter that scans can skip files by."""
-    first, last = cycles.frame.agg(F.min("cycle_start_ts"), F.max("cycle_end_ts")).first()
-    if first is None:
+def lessons_near(cycles: Cycles, lessons: DataFrame) -> DataFrame:
+    """Thin the lessons, before they are shuffled, to those that might fall in the cycles.
+
+    The cycles' overall time span lets the scan skip files. If the cycles are counted as few, their
+    students are broadcast as a filter too; otherwise the join itself does that work.
+    """
+    count, first, last = cycles.frame.selectExpr(
+        "count(*)", "string(min(cycle_start_ts))", "string(max(cycle_end_ts))"
+    ).first()
+    if count == 0:
         return lessons.where(F.lit(False))
-    return lessons.where(F.col("booking_ts").between(instant(first), instant(last)))
+    lessons = lessons.where(F.col("booking_ts").between(instant(first), instant(last)))
+    if count > MAX_BROADCAST_STUDENTS:
+        return lessons
+    students = F.broadcast(cycles.frame.select("student_id").distinct())
+    return lessons.join(students, "student_id", "semi")

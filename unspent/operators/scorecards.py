@@ -7,7 +7,15 @@ absolute percentage error, is the sum of absolute errors over the sum of actuals
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from unspent.functions.amounts import CENTS, Expression, amount, as_column, fraction, or_zero
+from unspent.functions.amounts import (
+    CENTS,
+    Expression,
+    amount,
+    as_column,
+    fraction,
+    or_zero,
+    rounded_quotient,
+)
 from unspent.operators.rates import STRATEGIES
 
 # The rolling scorecards divide by at least this many dollars, so that WAPE is never null.
@@ -28,11 +36,7 @@ def prediction_errors(predictions: DataFrame) -> DataFrame:
 
 def day_scorecard(predictions: DataFrame) -> DataFrame:
     """Score and rank the strategies of `day_backtest`. Rounding happens only at the end."""
-
-    def mean(value: str) -> Column:
-        return F.try_divide(F.sum(F.expr(value)), F.count("error_usd")).cast(CENTS)
-
-    wape = F.try_divide(amount("sum(abs(error_usd))"), amount("sum(actual_breakage_usd)"))
+    wape = rounded_quotient("sum(abs(error_usd))", "sum(actual_breakage_usd)", 4)
     scores = (
         prediction_errors(predictions)
         .groupBy("backtest_as_of_date", "cohort_strategy")
@@ -41,9 +45,9 @@ def day_scorecard(predictions: DataFrame) -> DataFrame:
             F.sum("estimated_usd").cast(CENTS).alias("total_estimated_usd"),
             F.sum("actual_breakage_usd").cast(CENTS).alias("total_actual_usd"),
             F.sum("error_usd").cast(CENTS).alias("total_error_usd"),
-            mean("error_usd").alias("mean_error_usd"),
-            mean("abs(error_usd)").alias("mae_usd"),
-            wape.cast("decimal(28,4)").alias("wape"),
+            rounded_quotient("sum(error_usd)", "count(error_usd)", 2).alias("mean_error_usd"),
+            rounded_quotient("sum(abs(error_usd))", "count(error_usd)", 2).alias("mae_usd"),
+            wape.alias("wape"),
             F.count_if(F.col("error_usd") > 0).alias("overestimate_count"),
             F.count_if(F.col("error_usd") < 0).alias("underestimate_count"),
         )

@@ -26,6 +26,7 @@ from unspent.settings import CYCLE_DAYS
 from unspent.sources.raw import Tables
 from unspent.sources.warehouse import Warehouse
 
+ALL_MODELS = tuple(MODELS.values())
 KEY_COLUMNS = {STG_STUDENTS: "student_id", STG_LESSONS: "lesson_id"}
 MONEY_COLUMNS = {ACTUAL: "breakage_usd", ESTIMATED: "estimated_breakage_usd", MART: "revenue"}
 
@@ -42,7 +43,7 @@ def build(
     warehouse: Warehouse,
     as_of: date,
     cycle_days: int = CYCLE_DAYS,
-    models: Collection[Model] = tuple(MODELS.values()),
+    models: Collection[Model] = ALL_MODELS,
 ) -> None:
     """Build `models`, layer by layer, each from the stored tables of the layer before.
 
@@ -80,7 +81,7 @@ def mart_of_stored_inputs(warehouse: Warehouse) -> DataFrame:
     return union_mart(ACTUAL.table(warehouse).read(), ESTIMATED.table(warehouse).read())
 
 
-def summarize(warehouse: Warehouse, models: Collection[Model] = tuple(MODELS.values())) -> DataFrame:
+def summarize(warehouse: Warehouse, models: Collection[Model] = ALL_MODELS) -> DataFrame:
     """One row per stored model: its rows, distinct keys, described columns and dollar total."""
 
     def summary(model: Model) -> DataFrame:

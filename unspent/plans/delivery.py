@@ -7,7 +7,7 @@ those three names to a file, folder or glob each.
 import logging
 from collections.abc import Mapping
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,7 +64,7 @@ def screen_rows(rows: DataFrame, feed: Feed, students: DataFrame | None = None)
     """
     key = feed.id_column
     distinct = materialize(rows.groupBy(*feed.columns).agg(F.count("*").alias("copies")))
-    screened = distinct.join(repeated_values(distinct, key), key, "left")
+    screened = distinct.join(materialize(repeated_values(distinct, key)), key, "left")
     reason = F.when(F.col(key).isNull(), "missing id").when(
         F.col("row_count").isNotNull(), "conflicting id"
     )
@@ -82,18 +82,18 @@ def publish_delivery(
 ) -> QualityReport:
     """Load a delivery, quarantine what cannot be trusted, and publish its mart if it checks out."""
 
+    def load(feed: Feed) -> tuple[str, DataFrame]:
+        return feed.name, load_feed(warehouse, feed, feed_path(delivery, feed))
+
     def trusted(feed: Feed, students: DataFrame | None = None) -> DataFrame:
         screened = materialize(screen_rows(loaded[feed.name], feed, students))
         quarantine = warehouse.table("quarantine", f"{feed.name}_rows")
         quarantine.replace(screened.where("reason IS NOT NULL"))
         return accepted_rows(screened, feed)
 
-    def load(feed: Feed) -> tuple[str, DataFrame]:
-        return feed.name, load_feed(warehouse, feed, feed_path(delivery, feed))
-
     loaded = dict(side_by_side(warehouse.spark, load, FEEDS))
     students = trusted(STUDENTS)
-    events = side_by_side(warehouse.spark, lambda feed: trusted(feed, students), (PAYMENTS, LESSONS))
+    events = side_by_side(warehouse.spark, partial(trusted, students=students), (PAYMENTS, LESSONS))
     return publish_if_checked(Tables(students, *events), warehouse, as_of, cycle_days)
 
 

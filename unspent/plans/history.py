@@ -20,7 +20,13 @@ class MartSnapshots:
     """A copy of the whole mart for each of many snapshot days."""
 
     def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.table("history", "mart_snapshots", "as_of_date", self.__doc__)
+        self.table = warehouse.table(
+            "history",
+            "mart_snapshots",
+            "as_of_date",
+            description="The revenue mart as of each of many days.",
+            gather=False,
+        )
 
     def built(self) -> set[date]:
         """The snapshot days that are stored, including any without rows."""
@@ -61,7 +67,11 @@ class EstimateHistory:
 
     def __init__(self, warehouse: Warehouse):
         self.table = warehouse.table(
-            "history", "estimate_versions", "valid_to", "Versions of each payment's breakage."
+            "history",
+            "estimate_versions",
+            "valid_to",
+            description="Versions of each payment's breakage.",
+            gather=False,
         )
 
     def record(self, tables: Tables, run_days: Iterable[date]) -> None:

@@ -27,7 +27,7 @@ class DailyLessons:
 
     def __init__(self, warehouse: Warehouse):
         self.table = warehouse.table(
-            "stg", "stg_lessons_by_day", "booking_date", STG_LESSONS.description
+            "stg", "stg_lessons_by_day", "booking_date", description=STG_LESSONS.description
         )
 
     def build(self, raw_lessons: DataFrame) -> None:
@@ -49,7 +49,9 @@ class LatestLessons:
     """The latest version of each lesson, with when it first came and how often it was delivered."""
 
     def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.table("current", "lessons", "booking_month", self.__doc__)
+        self.table = warehouse.table(
+            "current", "lessons", "booking_month", description="The latest version of each lesson."
+        )
 
     def read(self) -> DataFrame:
         """One row per `lesson_id`."""
@@ -91,7 +93,9 @@ class CorrectedPayments:
     """The payments after corrections and voids. Per payment, the highest `update_id` decides."""
 
     def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.table("current", "payments", "payment_month", self.__doc__)
+        self.table = warehouse.table(
+            "current", "payments", "payment_month", description="Payments after all updates."
+        )
         # A voided payment has no row, so this log is what stops an older update from reviving it.
         self.decisions = warehouse.table("current", "payment_decisions")
 

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from unspent.functions.amounts import UNIT
 from unspent.functions.times import instant, month_of
-from unspent.operators.cycles import Cycles
+from unspent.operators.cycles import SUCCESSOR_COLUMNS, Cycles
 from unspent.operators.joins import with_segments
-from unspent.operators.mart import SUCCESSOR_COLUMNS, mart_rows
+from unspent.operators.mart import mart_rows
 from unspent.operators.rates import global_rate
-from unspent.operators.revision import affected_cycles, lessons_during
+from unspent.operators.revision import affected_cycles, lessons_near
 from unspent.operators.usage import closed_by, dated_by, measure_usage
 from unspent.plans.models import MART, described
 from unspent.settings import CYCLE_DAYS
@@ -34,7 +34,9 @@ class IncrementalMart:
     def __init__(self, warehouse: Warehouse, cycle_days: int = CYCLE_DAYS):
         self.cycle_days = cycle_days
         self.usage = warehouse.table("incremental", "cycle_usage", "payment_month")
-        self.mart = warehouse.table("incremental", MART.name, "payment_month", MART.description)
+        self.mart = warehouse.table(
+            "incremental", MART.name, "payment_month", description=MART.description
+        )
 
     def refresh(self, raw: Tables, as_of: date) -> None:
         """Take in the rows loaded since the last refresh and move the snapshot to `as_of`."""
@@ -61,7 +63,7 @@ class IncrementalMart:
                 raw.lessons.where(_loaded_after(seen, "lessons") | changes_side),
                 self.cycle_days,
             )
-            lessons = lessons_during(cycles, raw.lessons)
+            lessons = lessons_near(cycles, raw.lessons)
         else:
             cycles, lessons = Cycles.of(raw.payments, self.cycle_days), raw.lessons
         revision = seen.get("revision", 0) + 1

@@ -15,6 +15,11 @@ def off_cycle_payments(spark: SparkSession, source: str) -> DataFrame:
     return source_audits.off_cycle_payments(read_raw(spark, source, "raw_payments"))
 
 
+def double_charges(spark: SparkSession, source: str) -> DataFrame:
+    """Payments that were charged again within the hour, and the breakage that this invents."""
+    return source_audits.double_charges(*payments_and_lessons(spark, source))
+
+
 def duplicate_lesson_ids(spark: SparkSession, source: str) -> DataFrame:
     """Lesson ids that occur more than once, as plain repeats or in conflicting versions."""
     return source_audits.duplicate_lessons(read_raw(spark, source, "raw_lessons"))

@@ -38,10 +38,29 @@ def backtest_scorecard(spark: SparkSession, source: str, as_of: date = BACKTEST_
     return scorecards.day_scorecard(backtest.day_backtest(Tables.read(spark, source), as_of))
 
 
+def backtest_errors(spark: SparkSession, source: str, as_of: date = BACKTEST_DAY) -> DataFrame:
+    """The rows behind the scorecard: each strategy's estimate and error for every cycle."""
+    return scorecards.prediction_errors(backtest.day_backtest(Tables.read(spark, source), as_of))
+
+
+def started_cycles_scorecard(
+    spark: SparkSession, source: str, as_of: date = BACKTEST_DAY
+) -> DataFrame:
+    """The scorecard without the cycles that had not been paid for on the backtest day."""
+    predictions = backtest.day_backtest(Tables.read(spark, source), as_of, started_only=True)
+    return scorecards.day_scorecard(predictions)
+
+
 def rolling_backtest_predictions(spark: SparkSession, source: str) -> DataFrame:
     """Every estimate of each strategy at nine past snapshots, against the final breakage."""
     return _rolling(spark, source).select(
-        "as_of_date", "payment_id", "cohort_strategy", "estimated_usd", "actual_usd", "err", "abs_err"
+        "as_of_date",
+        "payment_id",
+        "cohort_strategy",
+        "estimated_usd",
+        "actual_usd",
+        "err",
+        "abs_err",
     )
 
 

@@ -58,7 +58,8 @@ def cycle_preview(spark: SparkSession, source: str, count: int = 5) -> DataFrame
     cycles = payment_cycles(spark, source).select(
         "payment_id", "student_id", "cycle_start_ts", "cycle_end_ts", "hours_purchased"
     )
-    return first_rows(cycles, count, [F.asc_nulls_last("student_id"), "cycle_start_ts", "payment_id"])
+    order = [F.asc_nulls_last("student_id"), "cycle_start_ts", "payment_id"]
+    return first_rows(cycles, count, order)
 
 
 def cycle_usage(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
@@ -97,8 +98,8 @@ def breakage_actual(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Store the final breakage of every closed cycle."""
-    tables = Tables.read(spark, source)
-    closed = with_segments(usage.closed_usage(tables.payments, tables.lessons, as_of), tables.students)
+    students, payments, lessons = Tables.read(spark, source)
+    closed = with_segments(usage.closed_usage(payments, lessons, as_of), students)
     return store(Warehouse.at(spark, target), models.ACTUAL, mart.actual_breakage(closed))
 
 

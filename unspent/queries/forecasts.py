@@ -5,10 +5,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unspent.learning import forecast, lifetime, pace, portfolio, segment_effects, student_prior, styles
-from unspent.operators.usage import closed_by, closed_usage
+from unspent.learning import (
+    comparison,
+    forecast,
+    lifetime,
+    pace,
+    portfolio,
+    segment_effects,
+    student_prior,
+    styles,
+)
+from unspent.operators.usage import closed_by, closed_usage, cycle_usage
 from unspent.settings import AS_OF, BACKTEST_DAY
 from unspent.sources.raw import Tables, payments_and_lessons
+from unspent.sources.scratch import materialize
 from unspent.sources.warehouse import Warehouse
 
 # The cautious forecast aims to be too high for at most this share of the cycles.
@@ -17,14 +27,23 @@ CAUTIOUS_QUANTILE = 0.2
 
 def pace_aware_estimate(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """Running cycles estimated from how much of what was left on their cycle day used to break."""
-    return pace.pace_aware_estimate(Tables.read(spark, source), as_of)
+    students, payments, lessons = Tables.read(spark, source)
+    usage = materialize(pace.usage_by_day(payments, lessons, as_of))
+    return pace.pace_aware_estimate(usage, students)
 
 
 def bayes_student_estimate(
     spark: SparkSession, source: str, prior_weight: float = 2, as_of: date = AS_OF
 ) -> DataFrame:
     """Open cycles estimated with the global rate, updated by the student's own closed cycles."""
-    return student_prior.bayes_estimate(Tables.read(spark, source), prior_weight, as_of)
+    students, payments, lessons = Tables.read(spark, source)
+    usage = materialize(cycle_usage(payments, lessons, as_of))
+    return student_prior.bayes_estimate(usage, students, prior_weight)
+
+
+def estimator_comparison(spark: SparkSession, source: str, as_of: date = BACKTEST_DAY) -> DataFrame:
+    """The production, pace-aware and per-student estimates of a past day, scored side by side."""
+    return comparison.compare_estimators(Tables.read(spark, source), as_of)
 
 
 def fit_student_prior(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
@@ -82,7 +101,8 @@ def cautious_breakage_forecast(
 ) -> DataFrame:
     """A past day's low forecast, which is rarely too high, beside the outcome."""
     forecaster = forecast.BreakageForecaster(Warehouse.at(spark, target))
-    return forecaster.predict(_train(forecaster, spark, source, as_of), CAUTIOUS_QUANTILE).selectExpr(
+    running = _train(forecaster, spark, source, as_of)
+    return forecaster.predict(running, CAUTIOUS_QUANTILE).selectExpr(
         "payment_id",
         "forecast_hours AS cautious_unbooked_hours",
         "forecast_usd AS cautious_breakage_usd",

@@ -25,7 +25,7 @@ def staging_window_reload(
     end_date: date = date(2026, 1, 31),
     first_load_before: datetime = datetime(2026, 2, 1),
 ) -> DataFrame:
-    """Stage the first load of lessons, reload one window of days, and count what each day gained."""
+    """Stage a first load of lessons, reload a window of days, and count what each day gained."""
     raw = read_raw(spark, source, "raw_lessons")
     staged = DailyLessons(Warehouse.at(spark))
     staged.build(Load(before=first_load_before).of(raw))

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from unspent.operators.mart import breakage_revenue
+from unspent.operators.mart import breakage_revenue, estimated_breakage, rated_usage
 from unspent.plans.sampling import sample_students
 from unspent.reports import booking_habits, customers, dashboard, finance, restatements, sketches
 from unspent.settings import AS_OF, MONTH_END_CLOSES
@@ -42,6 +42,12 @@ def revenue_dashboard_cube(
     return table.read()
 
 
+def closing_schedule(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+    """The weeks in which predicted breakage will become actual, and the most that it can be."""
+    rated = rated_usage(Tables.read(spark, source), as_of)
+    return finance.closing_schedule(estimated_breakage(rated))
+
+
 def estimate_evolution(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """The unbooked rate and the actual and predicted breakage, day by day."""
     return finance.estimate_evolution(Tables.read(spark, source), as_of)

@@ -1,5 +1,6 @@
 -- uses: cycles, bookings
-SELECT CASE WHEN hours <= 4 THEN 'small' WHEN hours <= 12 THEN 'medium' ELSE 'large' END AS plan_size,
+SELECT CASE WHEN hours <= 4 THEN 'small' WHEN hours <= 12 THEN 'medium' ELSE 'large' END
+    AS plan_size,
     cycle_day, count(*) AS cycle_count, avg(booked / hours) AS avg_utilization,
     avg((booked >= hours)::INT) AS fully_booked_share
 FROM (

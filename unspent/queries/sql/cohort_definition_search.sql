@@ -24,7 +24,8 @@ scored AS (
 )
 SELECT
     if(len(picked) = 0, 'global', array_to_string(
-        list_select(['acquisition_channel', 'country_code', 'first_subject', 'persona'], picked), '+'
+        list_select(['acquisition_channel', 'country_code', 'first_subject', 'persona'], picked),
+        '+'
     )) AS cohort_keys,
     min_cycles, count(*) AS payment_count,
     sum(estimated_usd) AS total_estimated_usd, sum(actual_usd) AS total_actual_usd,

@@ -18,5 +18,6 @@ SELECT d.source_table, d.event_date, d.row_count,
     END AS status
 FROM daily d
 LEFT JOIN daily earlier
-    ON earlier.source_table = d.source_table AND d.event_date - earlier.event_date IN (7, 14, 21, 28)
+    ON earlier.source_table = d.source_table
+    AND d.event_date - earlier.event_date IN (7, 14, 21, 28)
 GROUP BY d.source_table, d.event_date, d.row_count

@@ -1,6 +1,7 @@
 -- uses: usage, bookings
 WITH calendar AS (
-    SELECT unnest(generate_series(min(payment_date), DATE '2026-04-17', INTERVAL 1 DAY))::DATE AS day
+    SELECT unnest(generate_series(min(payment_date), DATE '2026-04-17', INTERVAL 1 DAY))::DATE
+        AS day
     FROM usage
 ),
 settled AS (

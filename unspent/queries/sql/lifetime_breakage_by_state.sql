@@ -23,5 +23,6 @@ SELECT o.persona, o.usage_band, count(*) AS cycle_count, avg(breakage_usd) AS me
     count(next_band) / count(*) AS continue_rate, max(expected) AS expected_breakage_usd
 FROM observed o
 JOIN horizons h
-    ON h.persona IS NOT DISTINCT FROM o.persona AND h.usage_band = o.usage_band AND cycles_ahead = 13
+    ON h.persona IS NOT DISTINCT FROM o.persona AND h.usage_band = o.usage_band
+    AND cycles_ahead = 13
 GROUP BY ALL

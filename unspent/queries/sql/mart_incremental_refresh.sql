@@ -14,7 +14,8 @@ WITH first_usage AS (
     GROUP BY ALL
 ),
 first_rate AS (
-    SELECT (2 * sum((2 * (greatest(0, hours - booked) * 1000000000)::HUGEINT + hours) // (2 * hours))
+    SELECT (2 * sum((2 * (greatest(0, hours - booked) * 1000000000)::HUGEINT + hours)
+        // (2 * hours))
         + count(*)) // nullif(2 * count(*), 0) / 1e9 AS rate
     FROM first_usage
     WHERE is_closed AND hours > 0
@@ -28,6 +29,7 @@ first_mart AS (
         ) AS previous_revenue
     FROM first_usage, first_rate
     WHERE is_closed
-        OR student_id IN (SELECT student_id FROM raw_students WHERE loaded_ts < TIMESTAMP '2026-04-11')
+        OR student_id IN (SELECT student_id FROM raw_students
+            WHERE loaded_ts < TIMESTAMP '2026-04-11')
 )
 SELECT * FROM published_mart LEFT JOIN first_mart USING (payment_id)

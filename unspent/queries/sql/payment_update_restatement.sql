@@ -2,7 +2,8 @@
 WITH old_side AS (SELECT payment_id, breakage_usd FROM usage WHERE is_closed),
 new_side AS (
     SELECT payment_id,
-        ((hours - least(hours, coalesce(sum(hours_booked), 0))) * price_per_hour_usd)::DECIMAL(28, 9)
+        ((hours - least(hours, coalesce(sum(hours_booked), 0))) * price_per_hour_usd)::DECIMAL(28,
+            9)
             AS breakage_usd
     FROM (
         SELECT *, lead(payment_ts, 1, payment_ts + INTERVAL 28 DAY)

@@ -15,7 +15,8 @@ SELECT feed, line_id, column_name,
     END AS typed,
     content IS NOT NULL AND typed IS NULL AS is_invalid
 FROM (
-    SELECT feed, line_id, unnest(names) AS column_name, unnest(kinds) AS kind, unnest(fields) AS field
+    SELECT feed, line_id, unnest(names) AS column_name, unnest(kinds) AS kind,
+    unnest(fields) AS field
     FROM csv_lines
     WHERE fields IS NOT NULL
 )

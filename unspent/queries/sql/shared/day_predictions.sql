@@ -1,6 +1,6 @@
 -- One row per scored cycle and strategy of the single backtest.
 -- uses: day_cohorts
-SELECT payment_id, as_of_date, cohort_strategy, breakage_usd,
+SELECT payment_id, payment_date, as_of_date, cohort_strategy, breakage_usd,
     coalesce(s.cohort_level, c.cohort_level, 'global') AS hierarchy_level,
     CASE cohort_strategy
         WHEN 'hierarchy' THEN coalesce(s.rate, c.rate, g.rate)

@@ -13,7 +13,8 @@ SELECT cutoff_ts::DATE AS as_of_date, r.*, cohort_strategy,
 FROM (
     SELECT *,
         avg(share) FILTER (trains AND country_code || persona || acquisition_channel IS NOT NULL)
-            OVER (PARTITION BY cutoff_ts, country_code, persona, acquisition_channel) AS specific_rate,
+            OVER (PARTITION BY cutoff_ts, country_code, persona, acquisition_channel)
+                AS specific_rate,
         avg(share) FILTER (trains AND country_code IS NOT NULL)
             OVER (PARTITION BY cutoff_ts, country_code) AS country_rate,
         avg(share) FILTER (trains) OVER (PARTITION BY cutoff_ts) AS global_rate

@@ -7,7 +7,8 @@ FROM (
     SELECT *,
         cycle_number - row_number() OVER (PARTITION BY student_id ORDER BY cycle_number) AS streak
     FROM usage
-    WHERE student_id IS NOT NULL AND is_closed AND hours_purchased > 0 AND hours_booked_in_cycle <= 0
+    WHERE student_id IS NOT NULL AND is_closed AND hours_purchased > 0
+    AND hours_booked_in_cycle <= 0
 )
 GROUP BY student_id, streak
 HAVING count(*) >= 2

@@ -77,9 +77,8 @@ def cohort_search(
             F.sum(F.abs("price_per_hour_usd")).alias("abs_price"),
         )
     )
-    subsets = [
-        subset for size in range(len(SEGMENTS) + 1) for subset in combinations(sorted(SEGMENTS), size)
-    ]
+    sizes = range(len(SEGMENTS) + 1)
+    subsets = [subset for size in sizes for subset in combinations(sorted(SEGMENTS), size)]
     names = F.lit(["+".join(subset) or "global" for subset in subsets])
     hours = capped_hours(F.expr("IF(cohort.cycles >= min_cycles, cohort.rate, cohorts[0].rate)"))
     actual = F.expr("sum(hours_unbooked * price)")
@@ -122,7 +121,7 @@ def _cohorts_of_cells(usage: DataFrame, subsets: Sequence[Sequence[str]]) -> Dat
     per_subset = F.sort_array(F.collect_list(F.struct("subset_no", "cycles", "rate")))
     return (
         members.drop("cycles", "shares")
-        .join(totals, cohort, "left")
+        .join(materialize(totals), cohort, "left")
         .groupBy(cell)
         .agg(per_subset.alias("cohorts"))
         .where("cohorts[0].cycles > 0")

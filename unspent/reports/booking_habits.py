@@ -56,7 +56,8 @@ def last_day_bookings(tables: Tables, as_of: date = AS_OF) -> DataFrame:
     cycles = _finished_plans(tables.payments, as_of).with_columns(
         last_day_ts=F.col("cycle_end_ts") - days(1)
     )
-    usage = measure_usage(cycles, tables.lessons, as_of, late=hours_where("booking_ts >= last_day_ts"))
+    late = hours_where("booking_ts >= last_day_ts")
+    usage = measure_usage(cycles, tables.lessons, as_of, late=late)
     without_last_day = hours_left("hours_booked_in_cycle - coalesce(late, 0)")
     return (
         with_segments(usage, tables.students)
@@ -80,8 +81,9 @@ def overbooked_cycles(payments: DataFrame, lessons: DataFrame) -> DataFrame:
     usage = measure_usage(cycles, lessons).select(*cycles.frame.columns, "hours_booked_in_cycle")
     overbooked = materialize(usage.where("hours_booked_in_cycle > hours_purchased"))
     bookings = cycles.restricted_to(overbooked).match(lessons)
+    crossings = first_crossings(bookings, F.col("hours_purchased"))
     excess = amount("hours_booked_in_cycle - hours_purchased")
-    return overbooked.join(first_crossings(bookings, F.col("hours_purchased")), "payment_id").select(
+    return overbooked.join(crossings, "payment_id").select(
         "payment_id",
         "student_id",
         "hours_purchased",

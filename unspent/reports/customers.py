@@ -51,9 +51,8 @@ def concentration(
     """Cut students into equally large bands, largest breakage first, with the cumulative share."""
     totals = student_totals(payments, lessons, as_of).select("student_id", "breakage_usd")
     totals = materialize(totals)
-    ranked = with_position(
-        totals.withColumn("descending", -F.col("breakage_usd")), ["descending", "student_id"], "rank"
-    )
+    negated = totals.withColumn("negated", -F.col("breakage_usd"))
+    ranked = with_position(negated, ["negated", "student_id"], "rank")
     band = F.expr(f"int(1 + {int(bands)} * (rank - 1) div {max(totals.count(), 1)}) AS band")
     per_band = ranked.groupBy(band).agg(
         F.count("*").alias("student_count"),
@@ -109,7 +108,8 @@ def renewal_by_utilization(
     renewed = F.count_if(is_renewed(renewal_days))
     return (
         measure_usage(cycles, lessons, as_of)
-        .groupBy(month_of("cycle_start_ts").alias("payment_month"), usage_band().alias("usage_band"))
+        .withColumns({"payment_month": month_of("cycle_start_ts"), "usage_band": usage_band()})
+        .groupBy("payment_month", "usage_band")
         .agg(
             F.count("*").alias("cycle_count"),
             renewed.alias("renewed_count"),

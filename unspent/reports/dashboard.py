@@ -107,7 +107,7 @@ def _sum_payments(mart: DataFrame, *keys: str) -> DataFrame:
 
 
 def _roll_up(cells: GroupedData) -> DataFrame:
-    return cells.agg(F.sum("payment_count").alias("payment_count"), F.sum("revenue").alias("revenue"))
+    return cells.agg(*(F.sum(name).alias(name) for name in ("payment_count", "revenue")))
 
 
 def _check_names(names: Sequence[str], allowed: Sequence[str]) -> None:

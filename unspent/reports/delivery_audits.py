@@ -9,7 +9,7 @@ from unspent.sources.scratch import materialize
 
 
 def type_profile(parsed: DataFrame, feed: Feed) -> DataFrame:
-    """Per column, how many values of the well-formed lines are null, invalid, valid and distinct."""
+    """Per column, the null, invalid, valid and distinct values in the well-formed lines."""
     profiled = F.expr("is_well_formed AND NOT is_skipped")
 
     def profile(name: str) -> Column:
@@ -43,7 +43,9 @@ def delivery_audit(parsed: DataFrame, feed: Feed) -> DataFrame:
         .count()
         .groupBy(feed.id_column)
         .agg(F.sum("count").alias("rows"), F.count("*").alias("versions"))
-        .selectExpr("count_if(rows > 1) AS repeated_ids", "count_if(versions > 1) AS conflicting_ids")
+        .selectExpr(
+            "count_if(rows > 1) AS repeated_ids", "count_if(versions > 1) AS conflicting_ids"
+        )
     )
     outcomes = lines.selectExpr(
         "count(DISTINCT file_name) AS file_count",

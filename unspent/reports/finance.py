@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from unspent.functions.amounts import amount, as_doubles, at_least_zero, mean_rate, or_zero, total
-from unspent.functions.times import day_of, days, month_of
+from unspent.functions.times import day_of, days, month_of, period_start
 from unspent.operators.cycles import Cycles
 from unspent.operators.estimates import is_above_pace, with_progress
 from unspent.operators.joins import with_segments
@@ -44,13 +44,13 @@ def prepaid_rollforward(payments: DataFrame, lessons: DataFrame, as_of: date = A
             F.when(F.col("is_closed"), month_of("cycle_end_ts")).alias("settled_in"),
         )
         .agg(total(priced("hours_purchased")).alias("value"), total("breakage_usd").alias("broken"))
-        .selectExpr("*", "stack(2, bought_in, true, settled_in, false) AS (month_start, is_purchase)")
+        .selectExpr("*", "stack(2, bought_in, true, settled_in, false) AS (month_start, is_inflow)")
         .where("month_start IS NOT NULL")
         .groupBy("month_start")
         .agg(
-            total("IF(is_purchase, value, NULL)").alias("purchased_usd"),
-            total("IF(is_purchase, NULL, value - broken)").alias("booked_usd"),
-            total("IF(is_purchase, NULL, broken)").alias("breakage_usd"),
+            total("IF(is_inflow, value, NULL)").alias("purchased_usd"),
+            total("IF(is_inflow, NULL, value - broken)").alias("booked_usd"),
+            total("IF(is_inflow, NULL, broken)").alias("breakage_usd"),
         )
     )
     months = fill_calendar(flows, "month_start", "month", through=as_of).fillna(0)
@@ -66,6 +66,20 @@ def prepaid_rollforward(payments: DataFrame, lessons: DataFrame, as_of: date = A
     )
 
 
+def closing_schedule(estimated: DataFrame) -> DataFrame:
+    """By week, when the open cycles of `estimated_breakage` will close and turn into actuals.
+
+    `at_most_usd` is the value of their remaining hours: the breakage if nobody books again.
+    """
+    weeks = estimated.groupBy(period_start("cycle_end_date", "week").alias("closing_week")).agg(
+        F.count("*").alias("cycle_count"),
+        total(priced("hours_remaining")).alias("at_most_usd"),
+        or_zero("sum(estimated_breakage_usd)").alias("predicted_usd"),
+    )
+    so_far = F.sum("predicted_usd").over(Window.orderBy("closing_week"))
+    return weeks.withColumn("cumulative_predicted_usd", so_far)
+
+
 def estimate_evolution(tables: Tables, last_day: date = AS_OF) -> DataFrame:
     """The rate and the actual and predicted breakage on every day, counting started cycles only.
 

@@ -26,13 +26,13 @@ def by_payment_updates(
         updates.select("payment_id", F.lit(True).alias("directly_updated")).distinct()
     )
     old_owners = payments.join(updated, "payment_id", "semi").select("student_id")
-    students = old_owners.union(updates.select("student_id")).distinct()
+    students = materialize(old_owners.union(updates.select("student_id")).distinct())
     histories = (
         uncorrected(payments)
         .withColumn("is_new", F.lit(False))
         .unionByName(apply_updates(payments, updates).withColumn("is_new", F.lit(True)))
     )
-    histories = materialize(join_null_safe(histories, materialize(students), ["student_id"], "semi"))
+    histories = materialize(join_null_safe(histories, students, ["student_id"], "semi"))
     cycles = Cycles.of(histories, scenario=["is_new"]).where(closed_by(as_of))
     return (
         measure_usage(cycles, lessons, as_of)

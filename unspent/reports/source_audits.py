@@ -11,9 +11,12 @@ from unspent.functions.times import MICROS_PER_HOUR, day_of, micros_between, mon
 from unspent.operators import checks
 from unspent.operators.cycles import Cycles
 from unspent.operators.ranking import exact_percentile
+from unspent.operators.revision import lessons_near
 from unspent.operators.series import fill_calendar
+from unspent.operators.usage import measure_usage, priced
 from unspent.settings import ACCEPTED_SEGMENT_VALUES, CYCLE_DAYS
 from unspent.sources.raw import Tables
+from unspent.sources.scratch import materialize
 
 # A day's volume is compared with that of the same weekday in the four weeks before.
 BASELINE_LAG_DAYS = (7, 14, 21, 28)
@@ -48,10 +51,37 @@ def off_cycle_payments(payments: DataFrame, cycle_days: int = CYCLE_DAYS) -> Dat
     )
 
 
+def double_charges(payments: DataFrame, lessons: DataFrame, within_minutes: int = 60) -> DataFrame:
+    """Payments that the student's next one repeats, in hours and price, within a short time.
+
+    The repeat ends the first payment's cycle at once, so the mart reports nearly all of its
+    `charged_usd` as `breakage_usd`. That money is more likely a refund owed than revenue earned.
+    """
+    soon = F.expr(f"next_payment_ts <= cycle_start_ts + INTERVAL {int(within_minutes)} MINUTES")
+    repeats = payments.selectExpr(
+        "payment_id AS next_payment_id", "hours AS hours_purchased", "price_per_hour_usd"
+    )
+    cycles = Cycles.of(payments.where("student_id IS NOT NULL"))
+    doubled = cycles.frame.where(soon & (F.col("hours_purchased") > 0))
+    doubled = materialize(doubled.join(repeats, repeats.columns, "semi"))
+    cycles = cycles.restricted_to(doubled)
+    return measure_usage(cycles, lessons_near(cycles, lessons)).select(
+        "payment_id",
+        "student_id",
+        F.col("cycle_start_ts").alias("payment_ts"),
+        F.col("next_payment_id").alias("repeat_payment_id"),
+        F.col("next_payment_ts").alias("repeat_ts"),
+        priced("hours_purchased").alias("charged_usd"),
+        "breakage_usd",
+    )
+
+
 def duplicate_lessons(lessons: DataFrame) -> DataFrame:
     """Lesson ids on several rows. A `version_count` of 1 means the same booking came again."""
     versions = lessons.groupBy("lesson_id", "student_id", "booking_ts", "hours_booked").agg(
-        F.count("*").alias("rows"), F.min("loaded_ts").alias("first"), F.max("loaded_ts").alias("last")
+        F.count("*").alias("rows"),
+        F.min("loaded_ts").alias("first"),
+        F.max("loaded_ts").alias("last"),
     )
     return (
         versions.groupBy("lesson_id")
@@ -114,7 +144,7 @@ def rule_violations(tables: Tables) -> DataFrame:
 
 
 def late_arrivals(tables: Tables) -> DataFrame:
-    """Per table and event month, how long rows took to be loaded, with the exact 99th percentile."""
+    """Per table and event month, how late rows were loaded, with the exact 99th percentile."""
     sign_ups = tables.students.selectExpr(
         "'raw_students' AS source_table", "join_ts AS event_ts", "loaded_ts"
     )

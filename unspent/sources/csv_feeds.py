@@ -43,7 +43,7 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Add to each `line_text` the feed's typed columns and the `reason` to reject it, if any.
 
     `is_well_formed` says that the quotes and the number of fields are right. In such a line each
-    field is judged alone: `<column>_is_invalid` tells a value that fails its type from an empty one.
+    field is judged alone: `<column>_is_invalid` tells an unreadable value from an empty one.
     """
     split = lines.withColumn("_fields", split_fields(F.col("line_text"))).withColumn(
         "is_well_formed", F.array_size("_fields").eqNullSafe(len(feed.columns))

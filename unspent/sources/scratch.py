@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +14,8 @@ from unspent.sources.files import Folder
 # The most rows of fixed-width columns that `lookup_table` will broadcast, a few megabytes.
 MAX_BROADCAST_ROWS = 100_000
 
+_made_in_step: ContextVar[list[Folder]] = ContextVar("made_in_step")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -34,15 +39,33 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Use it before reading an expensive result more than once. It cuts the lineage, lets each
     reader prune columns, and shows the planner the true size when it weighs a broadcast.
-    The files go when the application ends.
+    The files go when the application, or an enclosing `self_contained_step`, ends.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "intermediate")
     rows.write.parquet(path)
-    Folder(spark, path).remove_at_exit()
+    folder = Folder(spark, path)
+    folder.remove_at_exit()
+    _made_in_step.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def self_contained_step() -> Iterator[None]:
+    """Remove what is materialized within the block at its end, so endless jobs don't fill the disk.
+
+    No DataFrame that is made in the block may be used after it.
+    """
+    made: list[Folder] = []
+    token = _made_in_step.set(made)
+    try:
+        yield
+    finally:
+        _made_in_step.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def lookup_table(rows: DataFrame) -> DataFrame | None:
     """Compute a usually tiny join side once; None if it is empty, so the join can be left out.
 

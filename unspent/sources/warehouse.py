@@ -36,12 +36,17 @@ class Version:
     number: int
     schema: dict
     description: str
+    partition_by: str | None
     folders: list[str]
     progress: dict[str, Any]
 
 
 class Table:
-    """A stored table, optionally partitioned by one date column."""
+    """A stored table, optionally partitioned by one date column.
+
+    Rows are shuffled by partition before a write, which gives a small partition one file and
+    spreads a large one over many tasks. `gather=False` saves that where writes fill few partitions.
+    """
 
     def __init__(
         self,
@@ -49,11 +54,13 @@ class Table:
         path: str,
         partition_by: str | None = None,
         description: str = "",
+        gather: bool = True,
     ):
         self.spark = spark
         self.path = path
         self._partition_by = partition_by
         self._description = description
+        self._gather = gather
         self._folder = Folder(spark, path)
         self._latest: Version | None = None
 
@@ -101,6 +108,7 @@ class Table:
             number=number,
             schema=rows.schema.toNullable().jsonValue(),
             description=self._description,
+            partition_by=self._partition_by,
             folders=[*keep, *self._write(rows, f"write=v{number}-{uuid.uuid4().hex}")],
             progress={**(previous.progress if previous else {}), **(progress or {})},
         )
@@ -145,12 +153,19 @@ class Table:
         kept = stored.where(self._in_partitions(values)).join(keys, keys.columns, "anti")
         self.replace_partitions(rows.unionByName(kept), values, progress)
 
+    def compact(self) -> None:
+        """Rewrite the many small files that appends leave. Rows, layout and progress stay."""
+        rows, version = self.read(), self.latest()
+        same_table = Table(self.spark, self.path, version.partition_by, version.description)
+        same_table.replace(rows if version.partition_by else rows.hint("rebalance"))
+
     def unused_folders(self) -> list[str]:
-        """Writes that the published version no longer needs, for a retention job to remove."""
+        """The folders that the published version does not need, for a retention job to remove."""
         version = self.latest()
-        used = {name.split("/")[0] for name in version.folders} if version else set()
-        unused = set(self._folder.names("data")) - used
-        return [f"{self.path}/data/{name}" for name in sorted(unused)]
+        used = set(version.folders) if version else set()
+        writes = self._folder.names("data")
+        written = (leaf for name in writes for leaf in self._leaves(name) or [name])
+        return sorted(f"{self.path}/data/{name}" for name in written if name not in used)
 
     def _partitions_of(self, rows: DataFrame) -> list[date | None]:
         """The distinct partition values of `rows`: at most one per calendar day."""
@@ -166,10 +181,15 @@ class Table:
         if column is None:
             rows.write.parquet(path)
             return [name]
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
-        parts = self._folder.names(f"data/{name}")
-        return [f"{name}/{part}" for part in sorted(parts) if part.startswith(f"{column}=")]
+        if self._gather:
+            rows = rows.hint("rebalance", column)
+        rows.write.partitionBy(column).parquet(path)
+        return self._leaves(name)
+
+    def _leaves(self, name: str) -> list[str]:
+        """The partition folders of one write."""
+        entries = self._folder.names(f"data/{name}")
+        return sorted(f"{name}/{entry}" for entry in entries if "=" in entry)
 
 
 def _version_file(number: int) -> str:
@@ -189,7 +209,7 @@ class Warehouse:
         return cls(spark, root or new_folder(spark, "warehouse"))
 
     def table(
-        self, layer: str, name: str, partition_by: str | None = None, description: str = ""
+        self, layer: str, name: str, partition_by: str | None = None, **options: Any
     ) -> Table:
-        """The table `name` of a layer, built or not."""
-        return Table(self.spark, f"{self.root}/{layer}/{name}", partition_by, description)
+        """The table `name` of a layer, built or not. `options` are those of `Table`."""
+        return Table(self.spark, f"{self.root}/{layer}/{name}", partition_by, **options)

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from unspent.functions.amounts import UNIT, amount
 from unspent.functions.times import month_of
 from unspent.operators.bookings import first_crossings
-from unspent.operators.cycles import Cycles, cycle_day
+from unspent.operators.cycles import SUCCESSOR_COLUMNS, Cycles, cycle_day
 from unspent.operators.estimates import with_estimate
-from unspent.operators.mart import SUCCESSOR_COLUMNS
-from unspent.operators.revision import affected_cycles, lessons_during
+from unspent.operators.revision import affected_cycles, lessons_near
 from unspent.operators.usage import closed_by, dated_by, measure_usage
 from unspent.settings import AS_OF
 from unspent.sources.scratch import materialize
@@ -50,7 +49,7 @@ class CycleClose(StreamJob):
             self.closed.replace(self._count(Cycles.of(payments), lessons), progress)
             return
         cycles = affected_cycles(self.closed.read(), payments, new_payments, new_lessons)
-        rows = self._count(cycles, lessons_during(cycles, lessons))
+        rows = self._count(cycles, lessons_near(cycles, lessons))
         self.closed.upsert(rows, cycles.frame.select("payment_id"), progress)
 
     def result(self) -> DataFrame:
@@ -163,11 +162,11 @@ class PaceAlerts(StreamJob):
         self.bookings = self.table("bookings", "payment_month")
         self.alerts = self.table("alerts", "payment_month")
         self.expected_share = (1 - F.lit(rate).cast(UNIT)).cast(UNIT)
-        self.cycles = (
-            cycles.where("hours_purchased > 0")
-            .with_columns(payment_month=month_of("cycle_start_ts"))
-            .transform(lambda frame: materialize(frame.drop(*SUCCESSOR_COLUMNS)))
-        )
+        watched = self.table("cycles")
+        if not watched.exists():
+            rows = cycles.frame.where("hours_purchased > 0").drop(*SUCCESSOR_COLUMNS)
+            watched.replace(rows.withColumn("payment_month", month_of("cycle_start_ts")))
+        self.cycles = cycles.restricted_to(watched.read())
 
     def apply(self, batch: Batch) -> None:
         matched = self.cycles.match(batch.of("raw_lessons")).select(
@@ -183,7 +182,7 @@ class PaceAlerts(StreamJob):
             return
         logged = self.bookings.read().where(F.col("batch") == batch.number)
         touched = materialize(logged.select("payment_id", "payment_month").distinct())
-        history = self.bookings.read_partitions(touched).join(touched, "payment_id", "semi")
+        history = self.bookings.read_partitions(touched).join(touched, touched.columns, "semi")
         crossings = first_crossings(history, amount("hours_purchased") * self.expected_share)
         alerts = crossings.join(self.cycles.frame, "payment_id").select(
             "payment_id",

@@ -105,21 +105,19 @@ class DailyBookings(StreamJob):
         totals = self.table("totals")
         if not batch.is_new_to(totals):
             return
-        counts = with_segments(lessons.where(in_time), self.students).select(
-            day_of("booking_ts").alias("booking_date"),
-            "country_code",
-            F.lit(1).alias("lesson_count"),
-            "hours_booked",
+        # Summing before the join leaves a pooled account with one row per day.
+        per_student = (
+            lessons.where(in_time)
+            .groupBy("student_id", day_of("booking_ts").alias("booking_date"))
+            .agg(F.count("*").alias("lesson_count"), F.sum("hours_booked").alias("hours_booked"))
         )
+        counts = with_segments(per_student, self.students)
         if totals.exists():
-            counts = self._sum(counts).unionByName(totals.read())
-        totals.replace(self._sum(counts), batch.progress)
+            counts = counts.unionByName(totals.read(), allowMissingColumns=True)
+        updated = counts.groupBy("booking_date", "country_code").agg(
+            F.sum("lesson_count").alias("lesson_count"), total("hours_booked").alias("hours_booked")
+        )
+        totals.replace(updated, batch.progress)
 
     def result(self) -> DataFrame:
         return self.table("totals").read()
-
-    @staticmethod
-    def _sum(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("booking_date", "country_code").agg(
-            F.sum("lesson_count").alias("lesson_count"), total("hours_booked").alias("hours_booked")
-        )

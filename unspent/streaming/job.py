@@ -15,8 +15,11 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from unspent.sources.files import Folder
 from unspent.sources.raw import SCHEMAS, Load
+from unspent.sources.scratch import self_contained_step
 from unspent.sources.warehouse import Progress, Table, Warehouse
 
+SETTINGS_FILE = "settings.json"
+
 
 class Batch:
     """One micro-batch. After a stop, Spark offers the last one again with the same rows and number.
@@ -88,7 +91,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.source(reader)
-            .writeStream.foreachBatch(lambda rows, number: self.apply(Batch(rows, number)))
+            .writeStream.foreachBatch(self._take)
             .option("checkpointLocation", f"{self.warehouse.root}/{self.layer}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -109,15 +112,29 @@ class StreamJob(ABC):
             self.catch_up()
         return self.result()
 
+    def table(self, name: str, partition_by: str | None = None) -> Table:
+        """One of the job's tables."""
+        return self.warehouse.table(self.layer, name, partition_by)
+
+    @classmethod
+    def stored_settings(cls, warehouse: Warehouse) -> dict[str, str | None]:
+        """The settings, as text, that the job was first started with; empty if it never was."""
+        folder = cls._folder(warehouse)
+        return json.loads(folder.read_text(SETTINGS_FILE)) if folder.has(SETTINGS_FILE) else {}
+
     def keep_settings(self, **settings: object) -> None:
         """Record what the stored state depends on, and refuse to go on with other values."""
-        folder = Folder(self.warehouse.spark, f"{self.warehouse.root}/{self.layer}")
-        wanted = json.dumps(settings, default=str, sort_keys=True)
-        if not folder.has("settings.json"):
-            folder.create_text("settings.json", wanted)
-        elif (stored := folder.read_text("settings.json")) != wanted:
+        wanted = {name: None if value is None else str(value) for name, value in settings.items()}
+        stored = self.stored_settings(self.warehouse)
+        if not stored:
+            self._folder(self.warehouse).create_text(SETTINGS_FILE, json.dumps(wanted))
+        elif stored != wanted:
             raise ValueError(f"{self.layer} was started with {stored}; {wanted} needs a new target")
 
-    def table(self, name: str, partition_by: str | None = None) -> Table:
-        """One of the job's tables."""
-        return self.warehouse.table(self.layer, name, partition_by)
+    @classmethod
+    def _folder(cls, warehouse: Warehouse) -> Folder:
+        return Folder(warehouse.spark, f"{warehouse.root}/{cls.layer}")
+
+    def _take(self, rows: DataFrame, number: int) -> None:
+        with self_contained_step():
+            self.apply(Batch(rows, number))

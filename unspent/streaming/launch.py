@@ -1,6 +1,7 @@
 """Setting up a streaming job by name, with the fixed tables that it needs."""
 
 from datetime import date
+from decimal import Decimal
 
 from unspent.operators.cycles import Cycles
 from unspent.operators.rates import global_rate
@@ -31,7 +32,10 @@ JOBS: dict[str, type[StreamJob]] = {
 def create_job(
     name: str, warehouse: Warehouse, landing: str, source: str, as_of: date = AS_OF
 ) -> StreamJob:
-    """The job `name`. Its students, fixed payments and rate come from the raw tables at `source`."""
+    """The job `name`, with its students, fixed payments and rate from the raw tables at `source`.
+
+    A job that has run before goes on with the rate that it was started with.
+    """
     spark, job = warehouse.spark, JOBS[name]
     if job in (CycleClose, IdlePayments):
         return job(warehouse, landing, as_of)
@@ -39,9 +43,13 @@ def create_job(
         return job(warehouse, landing, read_raw(spark, source, "raw_students"))
     if job not in (OpenEstimates, PaceAlerts):
         return job(warehouse, landing)
+
     payments, lessons = payments_and_lessons(spark, source)
     cycles = Cycles.of(payments)
-    rate = global_rate(measure_usage(cycles, lessons, as_of)).first().avg_pct_unbooked
+    if stored := job.stored_settings(warehouse):
+        rate = stored["rate"] and Decimal(stored["rate"])
+    else:
+        rate = global_rate(measure_usage(cycles, lessons, as_of)).first().avg_pct_unbooked
     if job is PaceAlerts:
         return job(warehouse, landing, cycles, rate)
     return job(warehouse, landing, cycles, read_raw(spark, source, "raw_students"), rate, as_of)

@@ -36,7 +36,7 @@ class IdlePayments(StreamJob):
         self.idle = self.table("idle_payments")
 
     def apply(self, batch: Batch) -> None:
-        bookings = batch.of("raw_lessons").where("student_id IS NOT NULL AND booking_ts IS NOT NULL")
+        bookings = batch.of("raw_lessons").dropna(subset=["student_id", "booking_ts"])
         new_activity = self._per_block(
             bookings.selectExpr("student_id", "booking_ts AS first_ts", "booking_ts AS last_ts")
         )
@@ -70,9 +70,10 @@ class IdlePayments(StreamJob):
         )
 
     def _not_cleared(self, payments: DataFrame, activity: DataFrame) -> DataFrame:
-        """A block's last booking can clear that block's payments, and its first the block's before."""
+        """Hold payments against their own block's last booking and the next block's first."""
         clearing = activity.selectExpr(
-            "student_id AS booker_id", "stack(2, block, last_ts, block - 1, first_ts) AS (block, ts)"
+            "student_id AS booker_id",
+            "stack(2, block, last_ts, block - 1, first_ts) AS (block, ts)",
         )
         clears = (F.col("block") == block_of("payment_ts", self.idle_days)) & F.expr(
             "booker_id = student_id AND payment_ts <= ts AND ts < deadline_ts"
