@@ -43,6 +43,12 @@ def test_sketches_hold_beyond_their_exact_range(spark):
     assert (days[27].daily_students, days[28].students_28_days) == (0, 0)
 
 
+def test_heavy_bookers_with_empty_tasks_and_tables(odd_tables, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    assert heavy_bookers(odd_tables.lessons).collect()
+    assert not heavy_bookers(odd_tables.lessons.where("student_id < 0")).collect()
+
+
 def test_heavy_bookers(spark, odd_source):
     ids = run_sql("SELECT student_id FROM raw_lessons WHERE student_id IS NOT NULL", odd_source)
     counts, total = Counter(ids["student_id"].to_pylist()), ids.num_rows

@@ -45,6 +45,7 @@ def test_newest_rows_first_and_a_stop_inside_a_batch(
 
 def test_csv_files_are_taken_exactly_once(spark, warehouse, odd_source, tmp_path, stopped_before):
     job = LessonCsvIngest(warehouse, str(tmp_path / "landing"))
+    assert job.result().count() == 0
     restore_files(read_raw(spark, odd_source, "lessons_csv"), LESSONS, job.landing)
     with stopped_before("quarantine", nth=2):
         job.catch_up(max_files=2)

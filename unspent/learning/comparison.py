@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 from unspent.functions.amounts import fraction
 from unspent.learning.pace import pace_aware_estimate, usage_by_day
 from unspent.learning.student_prior import bayes_estimate
-from unspent.operators.joins import with_segments
-from unspent.operators.mart import estimated_breakage
-from unspent.operators.rates import with_global_rate
+from unspent.operators.mart import estimated_breakage, with_rate_and_segments
 from unspent.operators.scorecards import score
 from unspent.operators.usage import closed_usage, dated_by
 from unspent.settings import AS_OF
@@ -36,7 +34,7 @@ def compare_estimators(tables: Tables, day: date, dataset_end: date = AS_OF) ->
     students, payments, lessons = as_dated_by(tables, day)
     usage = materialize(usage_by_day(payments, lessons, day))
     estimators = {
-        "production": estimated_breakage(with_segments(with_global_rate(usage), students)),
+        "production": estimated_breakage(with_rate_and_segments(usage, students)),
         "pace_aware": pace_aware_estimate(usage, students),
         "student_prior": bayes_estimate(usage, students),
     }

@@ -10,6 +10,7 @@ from unspent.functions.amounts import UNIT, Expression
 from unspent.functions.times import day_of, days, whole
 from unspent.operators.grid import TimeGrid
 from unspent.operators.ordered import oversized_keys, with_running_totals, with_successor
+from unspent.operators.ranking import first_rows
 from unspent.settings import CYCLE_DAYS
 from unspent.sources.scratch import materialize
 
@@ -54,11 +55,11 @@ class Cycles:
             "CAST(hours AS bigint) AS hours_purchased",
             f"CAST(price_per_hour_usd AS {UNIT}) AS price_per_hour_usd",
         )
-        grid = TimeGrid.fit(timed)
+        grid = TimeGrid(timed)
         # Outside crowded cells the calendar bounds a student's payments, so only those count.
         long_histories = None
         if grid.crowded is not None:
-            long_histories = oversized_keys(grid.crowded, ["student_id"], F.sum("payment_count"))
+            long_histories = oversized_keys(grid.crowded, ["student_id"], F.sum("start_count"))
         frame = (
             with_successor(
                 timed, [*scenario, "student_id"], ["payment_ts", "payment_id"], long_histories
@@ -119,6 +120,20 @@ class Cycles:
         return with_running_totals(rows, keys, order, totals, self.long_histories)
 
 
+def first_cycles(payments: DataFrame, count: int, cycle_days: int = CYCLE_DAYS) -> DataFrame:
+    """The first `count` cycles by student and time, numbered in `row_no`.
+
+    Their ends depend on one more payment at most, so the others are never shuffled.
+    """
+
+    def order(time: str) -> list[Column | str]:
+        return [F.asc_nulls_last("student_id"), time, "payment_id"]
+
+    timed = payments.where("payment_ts IS NOT NULL")
+    needed = materialize(first_rows(timed, count + 1, order("payment_ts")))
+    return first_rows(Cycles.of(needed, cycle_days).frame, count, order("cycle_start_ts"))
+
+
 def cycle_day(moment: str) -> Column:
     """1 plus the whole 24-hour days from the cycle's start to a time."""
     return (whole(days(1), "cycle_start_ts", moment) + 1).cast("int")

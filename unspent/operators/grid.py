@@ -8,7 +8,7 @@ the cycles of its own cell. A cell in which many cycles start is cut again, unti
 The cuts only decide where rows meet. The exact time test still decides what matches.
 """
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,36 +26,36 @@ MAX_PARTS = 65_536
 
 # Payments without a student meet no lesson, and of simultaneous ones only one has a cycle to meet.
 NEEDS_CUT = "student_id IS NOT NULL AND _first < _last"
-SPLIT_COLUMNS = ("_starts", "_first", "_last", "_width")
+SPLIT_COLUMNS = ("start_count", "_first", "_last", "_width")
 
 
-@dataclass(frozen=True)
 class TimeGrid:
-    """The cells of all students' timelines.
+    """The cells of all students' timelines, cut to suit a table of payments.
 
-    `splits` has one table of crowded cells per level of cutting. `crowded` lists the crowded
-    top-level cells, even those that need no cut, by `student_id` and `payment_count`.
+    Each level of cutting costs one narrow aggregate over the payments, and is only worked out when
+    it is first needed.
     """
 
-    splits: tuple[DataFrame, ...] = ()
-    crowded: DataFrame | None = None
-
-    @classmethod
-    def fit(cls, payments: DataFrame) -> "TimeGrid":
-        """Cut the timelines to suit these payments, with one narrow aggregate per level."""
-        starts = payments.select(
+    def __init__(self, payments: DataFrame):
+        self._starts = payments.select(
             "student_id", "payment_ts", block_of("payment_ts", CELL_DAYS).alias("_cell_0")
         )
-        top = crowded = lookup_table(_crowded_cells(starts, 0))
-        if top is None:
-            return cls()
+
+    @cached_property
+    def crowded(self) -> DataFrame | None:
+        """The crowded top-level cells, with `student_id` and `start_count`; None without any."""
+        return lookup_table(_crowded_cells(self._starts, 0))
+
+    @cached_property
+    def splits(self) -> list[DataFrame]:
+        """For each level, the cells that are cut further."""
         splits: list[DataFrame] = []
+        starts, crowded = self._starts, self.crowded
         while crowded is not None and not (split := crowded.where(NEEDS_CUT)).isEmpty():
-            level = len(splits)
+            starts = _descend(starts, split, len(splits), _part("payment_ts"), "inner")
             splits.append(split)
-            starts = _descend(starts, split, level, _part("payment_ts"), "inner")
-            crowded = lookup_table(_crowded_cells(starts, level + 1))
-        return cls(tuple(splits), top.selectExpr("student_id", "_starts AS payment_count"))
+            crowded = lookup_table(_crowded_cells(starts, len(splits)))
+        return splits
 
     @property
     def keys(self) -> list[str]:
@@ -99,15 +99,15 @@ def _keys(level: int) -> list[str]:
 
 def _crowded_cells(starts: DataFrame, level: int) -> DataFrame:
     """Each crowded cell with the span of its starts and the width of its parts in microseconds."""
-    parts = F.least(F.col("_starts") / STARTS_PER_PART, F.lit(MAX_PARTS))
+    parts = F.least(F.col("start_count") / STARTS_PER_PART, F.lit(MAX_PARTS))
     return (
         starts.groupBy(*_keys(level))
         .agg(
-            F.count("payment_ts").alias("_starts"),
+            F.count("payment_ts").alias("start_count"),
             F.min("payment_ts").alias("_first"),
             F.max("payment_ts").alias("_last"),
         )
-        .where(F.col("_starts") > MAX_STARTS_PER_CELL)
+        .where(F.col("start_count") > MAX_STARTS_PER_CELL)
         .withColumn("_width", F.floor(micros_between("_first", "_last") / parts) + 1)
     )
 

@@ -31,11 +31,15 @@ CYCLE_COLUMNS = (
 )
 
 
+def with_rate_and_segments(usage: DataFrame, students: DataFrame) -> DataFrame:
+    """Turn usage into rated usage."""
+    return with_segments(with_global_rate(usage), students)
+
+
 def rated_usage(tables: Tables, as_of: date = AS_OF, cycle_days: int = CYCLE_DAYS) -> DataFrame:
     """Rated usage at one snapshot. The lessons are read once, however often the result is."""
     usage = cycle_usage(tables.payments, tables.lessons, as_of, cycle_days)
-    usage = materialize(usage.drop(*SUCCESSOR_COLUMNS))
-    return with_segments(with_global_rate(usage), tables.students)
+    return with_rate_and_segments(materialize(usage.drop(*SUCCESSOR_COLUMNS)), tables.students)
 
 
 def rated_usage_at(

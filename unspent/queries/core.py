@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from unspent.functions.amounts import as_doubles
 from unspent.operators import mart, usage
 from unspent.operators.bookings import assign_lessons
-from unspent.operators.cycles import Cycles
+from unspent.operators.cycles import Cycles, first_cycles
 from unspent.operators.joins import with_segments
-from unspent.operators.ranking import first_rows
 from unspent.operators.rates import global_rate
 from unspent.operators.staging import stage_lessons, stage_payments, stage_students
 from unspent.plans import models
@@ -55,11 +54,9 @@ def payment_cycles(spark: SparkSession, source: str, cycle_days: int = CYCLE_DAY
 
 def cycle_preview(spark: SparkSession, source: str, count: int = 5) -> DataFrame:
     """The first few cycles in a stable order, for a look at a run."""
-    cycles = payment_cycles(spark, source).select(
-        "payment_id", "student_id", "cycle_start_ts", "cycle_end_ts", "hours_purchased"
+    return first_cycles(read_raw(spark, source, "raw_payments"), count).select(
+        "row_no", "payment_id", "student_id", "cycle_start_ts", "cycle_end_ts", "hours_purchased"
     )
-    order = [F.asc_nulls_last("student_id"), "cycle_start_ts", "payment_id"]
-    return first_rows(cycles, count, order)
 
 
 def cycle_usage(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:

@@ -84,11 +84,12 @@ def heavy_bookers(lessons: DataFrame, min_share: float = 0.002) -> DataFrame:
             F.count("*").alias("rows"),
             F.expr(f"approx_top_k_accumulate(student_id, {counters}) AS sketch"),
         )
+        # Ungrouped, a task without rows would emit an empty sketch, which Spark cannot serialize.
+        .groupBy(F.lit("all"))
         .agg(
             F.sum("rows").alias("total_rows"),
             F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
         )
-        .where("total_rows > 0")
         .selectExpr("total_rows", f"inline(approx_top_k_estimate(sketch, {int(2 / min_share)}))")
         .where(F.col("count") >= F.col("total_rows") * cut)
         .selectExpr("item AS student_id", "count AS estimated_rows", "total_rows")

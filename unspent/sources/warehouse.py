@@ -89,7 +89,7 @@ class Table:
             raise FileNotFoundError(f"table {self.path} has not been built")
         schema = StructType.fromJson(version.schema)
         if not version.folders:
-            return self.spark.read.schema(schema).parquet()
+            return empty_frame(self.spark, schema)
         data = f"{self.path}/data"
         reader = self.spark.read.schema(schema).option("basePath", data)
         return reader.parquet(*(f"{data}/{name}" for name in version.folders)).select(schema.names)
@@ -192,6 +192,11 @@ class Table:
         return sorted(f"{name}/{entry}" for entry in entries if "=" in entry)
 
 
+def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table without rows, as a scan of no files."""
+    return spark.read.schema(schema).parquet()
+
+
 def _version_file(number: int) -> str:
     return f"versions/{number:010d}.json"
 

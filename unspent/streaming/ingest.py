@@ -9,9 +9,14 @@ from unspent.functions.times import day_of, days, month_of
 from unspent.operators.joins import join_null_safe, with_segments
 from unspent.operators.staging import LESSON_COLUMNS, stage_lessons
 from unspent.sources.csv_feeds import LESSONS, accepted_rows, data_lines, rejected_lines, scan_lines
-from unspent.sources.warehouse import Warehouse
+from unspent.sources.warehouse import Warehouse, empty_frame
 from unspent.streaming.job import Batch, StreamJob
 
+FILE_LOG_SCHEMA = (
+    "file_name string, accepted_rows bigint, rejected_lines bigint, hours_booked decimal(28,9),"
+    " first_booking_ts timestamp_ntz, last_booking_ts timestamp_ntz"
+)
+
 
 class LessonCsvIngest(StreamJob):
     """Load lesson CSV files as they land, each exactly once.
@@ -40,17 +45,14 @@ class LessonCsvIngest(StreamJob):
 
     def result(self) -> DataFrame:
         """One row per file name. A file that came in parts is logged once per batch."""
-        return (
-            self.table("file_log")
-            .read()
-            .groupBy("file_name")
-            .agg(
-                F.sum("accepted_rows").alias("accepted_rows"),
-                F.sum("rejected_lines").alias("rejected_lines"),
-                total("hours_booked").alias("hours_booked"),
-                F.min("first_booking_ts").alias("first_booking_ts"),
-                F.max("last_booking_ts").alias("last_booking_ts"),
-            )
+        table = self.table("file_log")
+        log = table.read() if table.exists() else empty_frame(self.warehouse.spark, FILE_LOG_SCHEMA)
+        return log.groupBy("file_name").agg(
+            F.sum("accepted_rows").alias("accepted_rows"),
+            F.sum("rejected_lines").alias("rejected_lines"),
+            total("hours_booked").alias("hours_booked"),
+            F.min("first_booking_ts").alias("first_booking_ts"),
+            F.max("last_booking_ts").alias("last_booking_ts"),
         )
 
 

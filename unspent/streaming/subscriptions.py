@@ -33,7 +33,7 @@ class IdlePayments(StreamJob):
         self.as_of = as_of
         self.idle_days = idle_days
         self.activity = self.table("activity")
-        self.idle = self.table("idle_payments")
+        self.idle = self.table("idle_payments", "payment_month")
 
     def apply(self, batch: Batch) -> None:
         bookings = batch.of("raw_lessons").dropna(subset=["student_id", "booking_ts"])
@@ -52,24 +52,31 @@ class IdlePayments(StreamJob):
                 "payment_ts",
                 (F.col("payment_ts") + days(self.idle_days)).alias("deadline_ts"),
                 amount(PAYMENT_VALUE).alias("value_usd"),
+                month_of("payment_ts").alias("payment_month"),
             )
         )
-        theirs = self.activity.read().join(watched.select("student_id").distinct(), "student_id")
-        idle = self._not_cleared(watched, self._per_block(theirs))
-        if self.idle.exists():
-            idle = idle.unionByName(self._not_cleared(self.idle.read(), new_activity))
-        self.idle.replace(idle, batch.progress)
+        theirs = (
+            self.activity.read()
+            .where(F.col("last_ts") >= watched.agg(F.min("payment_ts")).scalar())
+            .join(watched.select("student_id").distinct(), "student_id", "semi")
+        )
+        flagged = self._match(watched, self._per_block(theirs), "anti")
+        if not self.idle.exists():
+            self.idle.replace(flagged, batch.progress)
+            return
+        cleared = self._match(self.idle.read(), new_activity, "semi").select("payment_id")
+        self.idle.upsert(flagged, materialize(cleared), batch.progress)
 
     def result(self) -> DataFrame:
         """The idle payments whose deadline has come by the snapshot day."""
-        return self.idle.read().where(dated_by("deadline_ts", self.as_of))
+        return self.idle.read().where(dated_by("deadline_ts", self.as_of)).drop("payment_month")
 
     def _per_block(self, spans: DataFrame) -> DataFrame:
         return spans.groupBy("student_id", block_of("first_ts", self.idle_days).alias("block")).agg(
             F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
         )
 
-    def _not_cleared(self, payments: DataFrame, activity: DataFrame) -> DataFrame:
+    def _match(self, payments: DataFrame, activity: DataFrame, how: str) -> DataFrame:
         """Hold payments against their own block's last booking and the next block's first."""
         clearing = activity.selectExpr(
             "student_id AS booker_id",
@@ -78,7 +85,7 @@ class IdlePayments(StreamJob):
         clears = (F.col("block") == block_of("payment_ts", self.idle_days)) & F.expr(
             "booker_id = student_id AND payment_ts <= ts AND ts < deadline_ts"
         )
-        return payments.join(clearing, clears, "anti")
+        return payments.join(clearing, clears, how)
 
 
 class SubscriptionSpells(StreamJob):
