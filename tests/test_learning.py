@@ -49,11 +49,12 @@ def test_student_prior_maximizes_the_full_likelihood(spark, odd_source):
     histories = [group.to_numpy() for _, group in cycles.groupby("student_id").pct_unbooked]
 
     def deviance(rate, between, within):
-        covariances = [between + within * np.eye(len(shares)) for shares in histories]
-        return sum(
-            np.linalg.slogdet(matrix)[1] + (shares - rate) @ np.linalg.solve(matrix, shares - rate)
-            for shares, matrix in zip(histories, covariances)
-        )
+        total = 0
+        for shares in histories:
+            root = np.linalg.cholesky(between + within * np.eye(len(shares)))
+            standardized = np.linalg.solve(root, shares - rate)
+            total += 2 * np.log(root.diagonal()).sum() + standardized @ standardized
+        return total
 
     prior = StudentPrior(*forecasts.fit_student_prior(spark, odd_source).first())
     assert prior[:2] == (len(histories), sum(map(len, histories)))
