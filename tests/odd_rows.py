@@ -157,4 +157,5 @@ def add_to(source: str, target: Path) -> None:
     for name, rows in extra.items():
         added = arrow_table(name, rows)
         given = pq.read_table(Path(source, f"{name}.parquet")).cast(added.schema)
-        pq.write_table(pa.concat_tables([given, added]), target / f"{name}.parquet")
+        both = pa.concat_tables([given, added])
+        pq.write_table(both, target / f"{name}.parquet", row_group_size=1000)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same, expected
 from tests.rows import by_key, frame
-from unspent.operators import grid, ordered
+from unspent.operators import grid, ordered, salting
 from unspent.operators.cycles import Cycles
 from unspent.operators.joins import with_segments
 from unspent.operators.ranking import exact_percentile
@@ -22,6 +22,7 @@ from unspent.queries import catalog
 from unspent.sources import scratch
 
 START = datetime(2026, 1, 1)
+COPIES = 400_000
 
 
 @pytest.fixture
@@ -35,6 +36,25 @@ def many_tasks(configure):
     )
 
 
+@pytest.fixture
+def eager_salting(monkeypatch):
+    """Treat every key with more than a few rows as hot."""
+    monkeypatch.setattr(salting, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(salting, "SAMPLE_FRACTION", 0.5)
+    monkeypatch.setattr(salting, "ROWS_PER_SALT", 10)
+
+
+@pytest.fixture
+def copies(spark):
+    """One student's booking, many times over. The key is computed so that it is not folded away."""
+    return spark.range(0, COPIES, 1, 64).selectExpr(
+        "id AS payment_id",
+        "IF(id >= 0, 1L, id) AS student_id",
+        "TIMESTAMP_NTZ '2026-01-02' AS booking_ts",
+        "1.00 AS hours_booked",
+    )
+
+
 def bursty_times(rng: random.Random, count: int) -> list[datetime]:
     """Times that bunch up at every scale from years down to a single instant."""
     scales = [1, 10**3, 10**8, 10**12, 10**14]
@@ -95,18 +115,34 @@ def test_sliced_windows_equal_plain_ones(spark, many_tasks):
 
 
 @pytest.mark.parametrize(
-    "name", ["unused_cycle_streaks", "overbooked_cycles", "payment_update_restatement"]
+    "name",
+    [
+        "unused_cycle_streaks",
+        "overbooked_cycles",
+        "payment_update_restatement",
+        "lesson_cycle_assignment",
+        "source_rule_violations",
+    ],
 )
-def test_queries_are_unchanged_when_accounts_are_sliced(
-    spark, odd_source, many_tasks, monkeypatch, name
+def test_queries_are_unchanged_when_accounts_are_sliced_and_salted(
+    spark, odd_source, many_tasks, eager_salting, configure, monkeypatch, name
 ):
     monkeypatch.setattr(ordered, "MAX_WINDOW_ROWS", 3)
+    configure({"spark.sql.files.maxPartitionBytes": "16k"})
     assert_same(catalog()[name](spark, odd_source), expected(name, odd_source))
 
 
-def test_spark_can_split_copies_of_one_booking_and_one_students_cycles(
-    spark, odd_tables, many_tasks, configure, capsys
+def test_copies_of_one_booking_are_spread_over_tasks(odd_tables, copies, many_tasks, eager_salting):
+    matched = Cycles.of(odd_tables.payments).match(copies.drop("payment_id"))
+    tasks = matched.withColumn("task", F.spark_partition_id()).groupBy("task").count()
+    rows_per_task = by_key(tasks, "task", "count").values()
+    assert sum(rows_per_task) == COPIES and max(rows_per_task) <= COPIES / 4
+
+
+def test_spark_can_split_the_joins_that_are_not_salted(
+    odd_tables, copies, many_tasks, configure, capsys, monkeypatch
 ):
+    monkeypatch.setattr(salting, "ROWS_PER_SALT", 10 * COPIES)
     configure(
         {
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -114,18 +150,12 @@ def test_spark_can_split_copies_of_one_booking_and_one_students_cycles(
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         }
     )
-    copies = spark.range(0, 400_000, 1, 8).selectExpr(
-        "id AS payment_id",
-        "IF(id >= 0, 1L, id) AS student_id",
-        "TIMESTAMP_NTZ '2026-01-02' AS booking_ts",
-        "1.00 AS hours_booked",
-    )
     usage = cycle_usage(odd_tables.payments, copies.drop("payment_id"))
     for result in (
         usage.agg(F.sum("hours_booked_in_cycle")),
         with_segments(copies, odd_tables.students).selectExpr("count(payment_id, country_code)"),
     ):
-        assert result.collect()[0][0] == 400_000
+        assert result.collect()[0][0] == COPIES
         result.explain()
         assert "skew=true" in capsys.readouterr().out
 

@@ -16,17 +16,21 @@ from unspent.sources.scratch import materialize
 def assign_lessons(cycles: Cycles, lessons: DataFrame, as_of: date = AS_OF) -> DataFrame:
     """Every lesson row once, with the `payment_id` that funds it or the `status` that says why not.
 
-    The few lessons outside all cycles are set apart first, so that only they need a second join
-    to find out on which side of the student's cycles they lie.
+    The few lessons outside all cycles are set apart, so that only they need a second join to find
+    out on which side of the student's cycles they lie.
     """
-    funded = cycles.match(lessons).select(
+    joined = cycles.grid.join(lessons, cycles.frame, "left")
+    joined = materialize(
+        joined.select(*lessons.columns, "payment_id", cycle_day("booking_ts").alias("cycle_day"))
+    )
+    funded = joined.where("payment_id IS NOT NULL").select(
         *lessons.columns, F.lit("in_cycle").alias("status"), "payment_id", "cycle_day"
     )
     first_starts = materialize(
         cycles.frame.groupBy("student_id").agg(F.min("cycle_start_ts").alias("first_start_ts"))
     )
     unfunded = (
-        cycles.grid.join(lessons, cycles.frame, "anti")
+        joined.where("payment_id IS NULL")
         .join(first_starts, "student_id", "left")
         .selectExpr(
             *lessons.columns,

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unspent.functions.times import block_of, micros_between
+from unspent.operators.salting import salt_hot_keys
 from unspent.sources.scratch import lookup_table
 
 # Longer than a usual cycle, so that one touches at most two cells.
@@ -83,14 +84,14 @@ class TimeGrid:
         """Join located lessons with the same student's cycles that hold their `booking_ts`.
 
         A cycle includes its start and excludes its end. Lessons that still pile up in one cell,
-        such as copies of one booking, are on the side that adaptive execution splits.
+        such as copies of one booking, are salted.
         """
-        theirs = {key: f"_piece_{key}" for key in self.keys}
+        located, pieces, keys = salt_hot_keys(self.locate(lessons), self.cover(cycles), self.keys)
+        theirs = {key: f"_piece_{key}" for key in keys}
         tests = [f"{key} = {other}" for key, other in theirs.items()]
         tests += ["cycle_start_ts <= booking_ts", "booking_ts < cycle_end_ts"]
-        pieces = self.cover(cycles).withColumnsRenamed(theirs)
-        joined = self.locate(lessons).join(pieces, F.expr(" AND ".join(tests)), how)
-        return joined.drop(*self.keys[1:], *theirs.values())
+        joined = located.join(pieces.withColumnsRenamed(theirs), F.expr(" AND ".join(tests)), how)
+        return joined.drop(*keys[1:], *theirs.values())
 
 
 def _keys(level: int) -> list[str]:

@@ -1,0 +1,51 @@
+"""Spreading a join key that holds too many rows over several tasks.
+
+Adaptive execution finds skew by compressed bytes. Copies of one row compress so well that it
+notices them only when a task already holds hundreds of millions. So the joins that raw lessons
+take part in look for hot keys by row count themselves.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from unspent.operators.joins import join_null_safe
+from unspent.sources.scratch import lookup_table
+
+# A key gets one salt for every so many of its rows, as estimated from a sample.
+ROWS_PER_SALT = 250_000
+SAMPLE_FRACTION = 0.001
+# An input of at most this many bytes fits one task whole, so it is not searched.
+SMALL_INPUT_BYTES = 16 * 2**20
+
+SALT = "_salt"
+
+
+def salt_hot_keys(
+    large: DataFrame, other: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Prepare a join of `large` with `other`: both sides and the keys to join them on.
+
+    Each row of `large` under a hot key gets one of that key's salts, and the key's rows of `other`
+    get all of them. The sample only chooses which keys are salted, so it cannot change the result.
+    `large` is scanned once more for it, and must be the join's left side.
+    """
+    hot = _hot_keys(large, keys)
+    if hot is None:
+        return large, other, list(keys)
+    salts = F.coalesce("_salts", F.lit(1))
+    # Copies differ only in where they are read. Unlike a random salt, that is the same on a retry.
+    one_salt = F.spark_partition_id() % salts
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    large = join_null_safe(large, hot, keys, "left").withColumn(SALT, one_salt)
+    other = join_null_safe(other, hot, keys, "left").withColumn(SALT, every_salt)
+    return large.drop("_salts"), other.drop("_salts"), [*keys, SALT]
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= SMALL_INPUT_BYTES:
+        return None
+    salts = F.ceil(F.count("*") / (SAMPLE_FRACTION * ROWS_PER_SALT)).cast("int").alias("_salts")
+    sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0)
+    return lookup_table(sample.groupBy(*keys).agg(salts).where("_salts > 1"))
