@@ -14,7 +14,6 @@ from unspent.operators.scorecards import score
 from unspent.operators.usage import closed_usage, dated_by
 from unspent.settings import AS_OF
 from unspent.sources.raw import Tables
-from unspent.sources.scratch import materialize
 
 
 def as_dated_by(tables: Tables, day: date) -> Tables:
@@ -32,7 +31,7 @@ def compare_estimators(tables: Tables, day: date, dataset_end: date = AS_OF) ->
     `estimate_ratio` above 1 means that revenue would have been overstated.
     """
     students, payments, lessons = as_dated_by(tables, day)
-    usage = materialize(usage_by_day(payments, lessons, day))
+    usage = usage_by_day(payments, lessons, day)
     estimators = {
         "production": estimated_breakage(with_rate_and_segments(usage, students)),
         "pace_aware": pace_aware_estimate(usage, students),

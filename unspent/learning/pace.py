@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unspent.functions.amounts import as_doubles, fraction, or_zero
-from unspent.operators.cycles import SUCCESSOR_COLUMNS, Cycles
-from unspent.operators.usage import hours_left, hours_through, measure_usage
+from unspent.operators.cycles import Cycles
+from unspent.operators.usage import hours_left, hours_through, materialize_usage, measure_usage
 from unspent.settings import CYCLE_DAYS
 
 
@@ -15,7 +15,7 @@ def usage_by_day(payments: DataFrame, lessons: DataFrame, as_of: date) -> DataFr
     """The usage of cycles with hours, plus `booked`: the hours through each calendar day of it."""
     cycles = Cycles.of(payments).where("hours_purchased > 0")
     booked = hours_through("days_since_start", range(CYCLE_DAYS))
-    return measure_usage(cycles, lessons, as_of, booked=booked).drop(*SUCCESSOR_COLUMNS)
+    return materialize_usage(measure_usage(cycles, lessons, as_of, booked=booked))
 
 
 def replay_closed(usage: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def days_elapsed() -> Column:
 
 
 def pace_aware_estimate(usage: DataFrame, students: DataFrame) -> DataFrame:
-    """Estimate known students' running cycles from a materialized `usage_by_day`.
+    """Estimate known students' running cycles from the result of `usage_by_day`.
 
     A day's `break_rate` is the part of the hours still unbooked on that day that closed cycles
     went on to lose.

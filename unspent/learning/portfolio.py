@@ -22,7 +22,6 @@ from unspent.functions.amounts import fraction, or_zero
 from unspent.functions.times import month_of
 from unspent.learning.pace import days_elapsed, replay_closed, usage_by_day
 from unspent.learning.student_prior import StudentPrior, fit_prior, student_histories
-from unspent.operators.joins import with_segments
 from unspent.operators.rates import training_cycles
 from unspent.operators.usage import hours_left
 from unspent.settings import AS_OF
@@ -46,9 +45,9 @@ def cycle_posteriors(tables: Tables, as_of: date = AS_OF) -> DataFrame:
     `remaining_share`. `common_sd` is how far a typical month's swing would move it.
     """
     usage = usage_by_day(tables.payments, tables.lessons, as_of)
-    usage = materialize(with_segments(usage, tables.students))
-    prior = fit_prior(usage)
-    believed = _with_student_belief(usage, UNINFORMED if prior.prior_rate is None else prior)
+    fitted = fit_prior(usage)
+    prior = UNINFORMED if fitted.prior_rate is None else fitted
+    believed = _with_student_belief(usage, tables.students, prior)
 
     gain = or_zero(fraction("slope * variance", "slope * slope * variance + noise"))
     surprise = or_zero("remaining_share - intercept - slope * mean")
@@ -108,23 +107,23 @@ def credible_total(posteriors: DataFrame, credibility: float = 0.9) -> DataFrame
     )
 
 
-def _with_student_belief(usage: DataFrame, prior: StudentPrior) -> DataFrame:
+def _with_student_belief(usage: DataFrame, students: DataFrame, prior: StudentPrior) -> DataFrame:
     """The open cycles with the `mean` and `variance` of their share before any booking."""
-    shares = F.sum("pct_unbooked").cast("double") + prior.prior_rate * COHORT_PRIOR_CYCLES
-    cohorts = (
-        training_cycles(usage)
-        .groupBy(COHORT)
-        .agg((shares / (F.count("*") + COHORT_PRIOR_CYCLES)).alias("cohort_rate"))
+    histories = materialize(
+        students.select("student_id", *COHORT).join(student_histories(usage), "student_id", "full")
     )
+    shares = or_zero("sum(history_shares)") + prior.prior_rate * COHORT_PRIOR_CYCLES
+    cycles = or_zero("sum(history_cycles)") + COHORT_PRIOR_CYCLES
+    cohorts = materialize(histories.groupBy(COHORT).agg((shares / cycles).alias("cohort_rate")))
+
     between, within = prior.between_variance, prior.within_variance
+    centre = F.coalesce("cohort_rate", F.lit(prior.prior_rate))
     evidence = or_zero("history_cycles") * between + within
-    mean = (F.coalesce("cohort_rate", F.lit(prior.prior_rate)) * within) / evidence + (
-        or_zero("history_shares") * between / evidence
-    )
+    mean = (centre * within + or_zero("history_shares") * between) / evidence
     return (
         usage.where("NOT is_closed AND price_per_hour_usd IS NOT NULL")
-        .join(materialize(student_histories(usage)), "student_id", "left")
-        .join(materialize(cohorts), COHORT, "left")
+        .join(histories, "student_id", "left")
+        .join(cohorts, COHORT, "left")
         .withColumns({"mean": mean, "variance": within + between * within / evidence})
     )
 

@@ -40,6 +40,7 @@ from unspent.operators.usage import (
     closed_by,
     cycle_usage,
     hours_left,
+    materialize_usage,
     measure_usage,
     started_by,
 )
@@ -65,8 +66,8 @@ def day_backtest(
     One row per cycle that was open on `backtest_day` and had closed by `dataset_end`.
     `hierarchy_level` names the narrowest cohort that had a rate for it.
     """
-    usage = cycle_usage(tables.payments, tables.lessons, backtest_day).drop(*SUCCESSOR_COLUMNS)
-    usage = materialize(of_known_students(usage.where(closed_by(dataset_end)), tables.students))
+    usage = cycle_usage(tables.payments, tables.lessons, backtest_day).where(closed_by(dataset_end))
+    usage = materialize_usage(of_known_students(usage, tables.students))
     scored = usage.where("NOT is_closed")
     if started_only:
         scored = scored.where(started_by(backtest_day))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unspent.functions.times import block_of, micros_between
-from unspent.operators.salting import salt_hot_keys
+from unspent.operators.salting import hot_keys, salted
 from unspent.sources.scratch import lookup_table
 
 # Longer than a usual cycle, so that one touches at most two cells.
@@ -86,7 +86,8 @@ class TimeGrid:
         A cycle includes its start and excludes its end. Lessons that still pile up in one cell,
         such as copies of one booking, are salted.
         """
-        located, pieces, keys = salt_hot_keys(self.locate(lessons), self.cover(cycles), self.keys)
+        hot = hot_keys(lessons, self.keys, self.locate)
+        located, pieces, keys = salted(self.locate(lessons), self.cover(cycles), self.keys, hot)
         theirs = {key: f"_piece_{key}" for key in keys}
         tests = [f"{key} = {other}" for key, other in theirs.items()]
         tests += ["cycle_start_ts <= booking_ts", "booking_ts < cycle_end_ts"]

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unspent.functions.amounts import as_doubles
-from unspent.operators.cycles import SUCCESSOR_COLUMNS, Cycles
+from unspent.operators.cycles import Cycles
 from unspent.operators.estimates import with_estimate
 from unspent.operators.joins import with_segments
 from unspent.operators.rates import global_rates, with_global_rate
-from unspent.operators.usage import Snapshots, cycle_usage
+from unspent.operators.usage import Snapshots, cycle_usage, materialize_usage
 from unspent.settings import AS_OF, CYCLE_DAYS, SEGMENTS
 from unspent.sources.raw import Tables
 from unspent.sources.scratch import materialize
@@ -39,7 +39,7 @@ def with_rate_and_segments(usage: DataFrame, students: DataFrame) -> DataFrame:
 def rated_usage(tables: Tables, as_of: date = AS_OF, cycle_days: int = CYCLE_DAYS) -> DataFrame:
     """Rated usage at one snapshot. The lessons are read once, however often the result is."""
     usage = cycle_usage(tables.payments, tables.lessons, as_of, cycle_days)
-    return with_rate_and_segments(materialize(usage.drop(*SUCCESSOR_COLUMNS)), tables.students)
+    return with_rate_and_segments(materialize_usage(usage), tables.students)
 
 
 def rated_usage_at(
@@ -48,7 +48,7 @@ def rated_usage_at(
     """Rated usage at several snapshots. Rows multiply only after all the large joins."""
     snapshots = Snapshots.on(snapshot_days)
     measured = snapshots.measure(Cycles.of(tables.payments, cycle_days), tables.lessons)
-    measured = materialize(with_segments(measured.drop(*SUCCESSOR_COLUMNS), tables.students))
+    measured = materialize_usage(with_segments(measured, tables.students))
     usage = snapshots.expand(measured)
     return usage.join(F.broadcast(materialize(global_rates(usage))), "as_of_date", "left")
 

@@ -5,7 +5,7 @@ notices them only when a task already holds hundreds of millions. So the joins t
 take part in look for hot keys by row count themselves.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,16 +22,31 @@ SMALL_INPUT_BYTES = 16 * 2**20
 SALT = "_salt"
 
 
-def salt_hot_keys(
-    large: DataFrame, other: DataFrame, keys: Sequence[str]
+def hot_keys(
+    rows: DataFrame,
+    keys: Sequence[str],
+    add_keys: Callable[[DataFrame], DataFrame] = lambda sample: sample,
+) -> DataFrame | None:
+    """The keys that need more than one task, with their number of salts; None if there are none.
+
+    They are found in a sample, to which `add_keys` adds any key columns that must be worked out.
+    The sample only chooses which keys are salted, so it cannot change a result.
+    """
+    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= SMALL_INPUT_BYTES:
+        return None
+    salts = F.ceil(F.count("*") / (SAMPLE_FRACTION * ROWS_PER_SALT)).cast("int").alias("_salts")
+    sample = add_keys(rows.sample(SAMPLE_FRACTION, seed=0))
+    return lookup_table(sample.groupBy(*keys).agg(salts).where("_salts > 1"))
+
+
+def salted(
+    large: DataFrame, other: DataFrame, keys: Sequence[str], hot: DataFrame | None
 ) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Prepare a join of `large` with `other`: both sides and the keys to join them on.
+    """Both sides of a join of `large`, on the left, with `other`, and the keys to join them on.
 
-    Each row of `large` under a hot key gets one of that key's salts, and the key's rows of `other`
-    get all of them. The sample only chooses which keys are salted, so it cannot change the result.
-    `large` is scanned once more for it, and must be the join's left side.
+    Each row of `large` under one of its `hot_keys` gets one of that key's salts, and the key's rows
+    of `other` get all of them.
     """
-    hot = _hot_keys(large, keys)
     if hot is None:
         return large, other, list(keys)
     salts = F.coalesce("_salts", F.lit(1))
@@ -41,11 +56,3 @@ def salt_hot_keys(
     large = join_null_safe(large, hot, keys, "left").withColumn(SALT, one_salt)
     other = join_null_safe(other, hot, keys, "left").withColumn(SALT, every_salt)
     return large.drop("_salts"), other.drop("_salts"), [*keys, SALT]
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= SMALL_INPUT_BYTES:
-        return None
-    salts = F.ceil(F.count("*") / (SAMPLE_FRACTION * ROWS_PER_SALT)).cast("int").alias("_salts")
-    sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0)
-    return lookup_table(sample.groupBy(*keys).agg(salts).where("_salts > 1"))

@@ -16,8 +16,9 @@ from unspent.functions.amounts import (
     ratio,
 )
 from unspent.functions.times import days, end_of_day, instant
-from unspent.operators.cycles import Cycles
+from unspent.operators.cycles import SUCCESSOR_COLUMNS, Cycles
 from unspent.settings import AS_OF, CYCLE_DAYS, RENEWAL_DAYS
+from unspent.sources.scratch import materialize
 
 
 def dated_by(moment: str, day: date) -> Column:
@@ -87,6 +88,15 @@ def with_breakage(usage: DataFrame) -> DataFrame:
     )
 
 
+def materialize_usage(usage: DataFrame) -> DataFrame:
+    """Write usage out, so that it can be read many times for one pass over the lessons.
+
+    The breakage columns cost less to work out again than to write. The successor's are dropped.
+    """
+    derived = ("hours_unbooked", "pct_unbooked", "breakage_usd")
+    return with_breakage(materialize(usage.drop(*derived, *SUCCESSOR_COLUMNS)))
+
+
 def measure_usage(
     cycles: Cycles, lessons: DataFrame, as_of: date = AS_OF, **aggregates: Column
 ) -> DataFrame:

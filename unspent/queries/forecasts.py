@@ -15,10 +15,9 @@ from unspent.learning import (
     student_prior,
     styles,
 )
-from unspent.operators.usage import closed_by, closed_usage, cycle_usage
+from unspent.operators.usage import closed_by, closed_usage, cycle_usage, materialize_usage
 from unspent.settings import AS_OF, BACKTEST_DAY
 from unspent.sources.raw import Tables, payments_and_lessons
-from unspent.sources.scratch import materialize
 from unspent.sources.warehouse import Warehouse
 
 # The cautious forecast aims to be too high for at most this share of the cycles.
@@ -28,8 +27,7 @@ CAUTIOUS_QUANTILE = 0.2
 def pace_aware_estimate(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """Running cycles estimated from how much of what was left on their cycle day used to break."""
     students, payments, lessons = Tables.read(spark, source)
-    usage = materialize(pace.usage_by_day(payments, lessons, as_of))
-    return pace.pace_aware_estimate(usage, students)
+    return pace.pace_aware_estimate(pace.usage_by_day(payments, lessons, as_of), students)
 
 
 def bayes_student_estimate(
@@ -37,7 +35,7 @@ def bayes_student_estimate(
 ) -> DataFrame:
     """Open cycles estimated with the global rate, updated by the student's own closed cycles."""
     students, payments, lessons = Tables.read(spark, source)
-    usage = materialize(cycle_usage(payments, lessons, as_of))
+    usage = materialize_usage(cycle_usage(payments, lessons, as_of))
     return student_prior.bayes_estimate(usage, students, prior_weight)
 
 

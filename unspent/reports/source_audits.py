@@ -12,7 +12,7 @@ from unspent.operators import checks
 from unspent.operators.cycles import Cycles
 from unspent.operators.ranking import exact_percentile
 from unspent.operators.revision import lessons_near
-from unspent.operators.salting import salt_hot_keys
+from unspent.operators.salting import hot_keys, salted
 from unspent.operators.series import fill_calendar
 from unspent.operators.usage import measure_usage, priced
 from unspent.settings import ACCEPTED_SEGMENT_VALUES, CYCLE_DAYS
@@ -133,7 +133,8 @@ def rule_violations(tables: Tables) -> DataFrame:
     """Per payment or lesson id and broken rule, the number of rows that break it."""
     students = tables.students.selectExpr("student_id", "join_ts", "true AS is_known_student")
     events = _events(tables.payments, tables.lessons)
-    events, students, keys = salt_hot_keys(events, students, ["student_id"])
+    hot = hot_keys(events, ["student_id"])
+    events, students, keys = salted(events, students, ["student_id"], hot)
     broken = (F.when(F.expr(test), name) for name, test in SOURCE_RULES.items())
     return (
         events.join(students, keys, "left")
