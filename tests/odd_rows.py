@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tests import random_rows
 from tests.rows import arrow_table, student
 
 STUDENTS = [
@@ -145,13 +146,14 @@ LINES = {
 
 
 def add_to(source: str, target: Path) -> None:
-    """Copy the raw tables of `source` to `target`, with the odd rows added."""
+    """Copy the raw tables of `source` to `target`, with these and some random odd rows added."""
     extra = {
         "raw_students": STUDENTS,
         "raw_payments": PAYMENTS,
         "raw_lessons": LESSONS,
         "payment_updates": UPDATES,
     }
+    extra = {name: extra[name] + rows for name, rows in random_rows.generate(seed=0).items()}
     for name, lines in LINES.items():
         extra[name] = [(-n, "_odd +%20=é.csv", n, line) for n, line in enumerate(lines, start=1)]
     for name, rows in extra.items():

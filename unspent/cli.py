@@ -63,8 +63,10 @@ OPTIONS = {
     "--every": {"help": "keep running, a batch this often (default: stop once caught up)"},
     "--quantile": {"type": float, "default": 0.5, "help": "lower is more cautious"},
     "--compact": {"action": "store_true", "help": "first rewrite the table into few files"},
-    "layer": {},
-    "table": {},
+    "--day": {"type": date.fromisoformat, "help": "as_of day (default: the query's own)"},
+    "--store-in": {"help": "target warehouse for the query's tables (default: a new one)"},
+    "layer": {"help": "the table's layer, such as mart"},
+    "table": {"help": "the table's name"},
     "job": {"choices": list(JOBS)},
     "name": {"choices": list(catalog()), "metavar": "name", "help": "see `unspent list`"},
 }
@@ -178,8 +180,13 @@ def tidy(spark: SparkSession, args: Namespace) -> None:
 
 
 def query(spark: SparkSession, args: Namespace) -> Outcome:
-    """Run one of the ready-made queries with its defaults."""
-    return catalog()[args.name](spark, args.source)
+    """Run one of the ready-made queries."""
+    run = catalog()[args.name]
+    given = {"as_of": args.day, "target": args.store_in}
+    given = {name: value for name, value in given.items() if value}
+    if unsupported := given.keys() - inspect.signature(run).parameters.keys():
+        raise SystemExit(f"{args.name} has no parameter {', '.join(sorted(unsupported))}")
+    return run(spark, args.source, **given)
 
 
 COMMANDS: dict[Callable[[SparkSession, Namespace], Outcome], Sequence[str]] = {
@@ -198,7 +205,7 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], Outcome], Sequence[str]] = {
     train: ("--source", "--target", "--as-of"),
     score: ("--source", "--target", "--as-of", "--quantile", "--output"),
     tidy: ("layer", "table", "--target", "--compact"),
-    query: ("name", "--source", "--output"),
+    query: ("name", "--source", "--day", "--store-in", "--output"),
 }
 
 
