@@ -1,16 +1,15 @@
-"""The layered build, its checks, publishing from CSV files, and the command line."""
+"""The layered build, its checks, and publishing from CSV files."""
 
-from datetime import UTC, date, datetime, timedelta
+from datetime import date
 
 import pytest
 
 from tests.comparison import assert_same
 from tests.rows import by_key, student, tables
-from unspent import cli
 from unspent.operators.mart import breakage_revenue
 from unspent.plans.build import build, register
 from unspent.plans.delivery import load_feed, publish_delivery, publish_if_checked, read_delivery
-from unspent.plans.models import ESTIMATED, MART, MODELS, STG_STUDENTS
+from unspent.plans.models import ESTIMATED, MART, MODELS
 from unspent.plans.quality import run_checks
 from unspent.sources.csv_feeds import LESSONS
 
@@ -135,20 +134,3 @@ def test_a_file_split_among_tasks_loses_only_its_first_line(warehouse, tmp_path,
     assert by_key(quarantine, "line_text", "reason", "file_name") == {
         line: (reason, path.name) for line, reason in bad.items()
     }
-
-
-def test_command_line_builds_from_a_catalog_and_fails_on_checks(spark, warehouse, odd_tables):
-    for name, rows in odd_tables._asdict().items():
-        rows.createOrReplaceGlobalTempView(f"raw_{name}")
-    source, target = ["--source", "catalog:global_temp"], ["--target", warehouse.root]
-    assert cli.main(["build", *source, *target, "--as-of", "2026-03-01"]) == 0
-    assert MART.table(warehouse).read().first().as_of_date == date(2026, 3, 1)
-    assert cli.main(["check", *target, "--only", STG_STUDENTS.name]) == 0
-    assert cli.main(["check", *target, "--only", "stg_lessons"]) == 1
-
-
-def test_command_line_defaults_to_yesterday_and_lists_queries(capsys):
-    args = cli.parse(["build", "--source", "raw", "--target", "warehouse"])
-    assert args.as_of == datetime.now(UTC).date() - timedelta(days=1)
-    assert cli.main(["list"]) == 0
-    assert "breakage_revenue_mart: " in capsys.readouterr().out

@@ -76,7 +76,7 @@ def test_bursts_of_payments_match_a_binary_search(
     paid = sorted([datetime(1950, 1, 1), *bursty_times(rng, 1500)])
     booked = [*bursty_times(rng, 1500), *paid[::7], datetime(1900, 1, 1), datetime(2100, 1, 1)]
     cycles = cycles_of_one_account(spark, paid)
-    assert len(cycles.grid.splits) > 1 and cycles.long_histories is not None
+    assert len(cycles.grid.cut()) > 1 and cycles.long_histories is not None
 
     lessons = frame(spark, "raw_lessons", [(n, 1, ts, 1) for n, ts in enumerate(booked)])
     assert by_key(cycles.match(lessons), "lesson_id", "payment_id") == {

@@ -11,10 +11,24 @@ from unspent.operators.backtest import day_backtest
 from unspent.operators.cycles import Cycles
 from unspent.operators.mart import breakage_revenue, estimated_breakage, rated_usage
 from unspent.operators.scorecards import day_scorecard
+from unspent.operators.staging import stage_payments
 from unspent.operators.usage import cycle_usage
 from unspent.reports.dashboard import revenue_by_segment
 
 
+def test_staging_types_text_and_refuses_fractional_hours(spark):
+    def staged(hours):
+        raw = spark.sql(
+            "SELECT '1' AS payment_id, '2' AS student_id, '2026-03-08 02:30:00.123' AS payment_ts,"
+            f" '{hours}' AS hours, '22.5' AS price_per_hour_usd"
+        )
+        return stage_payments(raw).first()
+
+    assert staged("8") == (date(2026, 3, 8), 1, 2, datetime(2026, 3, 8, 2, 30, 0, 123000), 8, 22.5)
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        staged("7.5")
+
+
 def test_of_simultaneous_payments_the_lower_id_breaks_in_full(spark):
     _, payments, lessons = tables(
         spark,

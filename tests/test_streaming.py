@@ -10,6 +10,7 @@ from unspent.sources.csv_feeds import LESSONS, restore_files
 from unspent.sources.raw import Load, loads_cut_at, read_raw
 from unspent.streaming.breakage import CycleClose
 from unspent.streaming.ingest import LessonCsvIngest
+from unspent.streaming.job import Batch
 from unspent.streaming.launch import create_job
 from unspent.streaming.subscriptions import SubscriptionSpells
 
@@ -81,5 +82,7 @@ def test_a_late_payment_joins_two_spells(spark, warehouse, tmp_path):
     assert job.replay(inputs, [OLDER]).count() == 2
     spells = job.replay(inputs, [NEWER])
     assert by_key(spells, "student_id", "payment_count", "paid_usd") == {1: (3, 70)}
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        job.apply(Batch(inputs["raw_payments"], 0))
     with pytest.raises(ValueError, match="gap_days"):
         SubscriptionSpells(warehouse, job.landing, gap_days=10)

@@ -72,7 +72,7 @@ def fraction(part: Expression, whole: Expression) -> Column:
 
 
 def mean_rate(share_sum: Expression, count: Expression) -> Column:
-    """A mean of shares, rounded once to nine decimals. `avg` would round twice."""
+    """A mean of shares, rounded once to nine decimals. That of `avg` is rounded twice."""
     return ratio(share_sum, count).cast(UNIT)
 
 

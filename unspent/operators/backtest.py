@@ -4,13 +4,13 @@ There are three, and they differ in what a snapshot may see:
 
 * `day_backtest` replays the mart. It sees the whole snapshot day and computes in decimals.
 * `rolling_backtest` retrains at several snapshots. Each sees up to 00:00 of its day, scores only
-  cycles in which hours were bought, and rounds nothing.
+  cycles in which hours were bought, and computes in floating point.
 * `point_in_time_backtest` is the rolling one without hindsight. The first two know all payments,
   so they know when each cycle will end, and unless `started_only` is set they also score cycles
   that had not started. This one sees only the rows that had been loaded by the snapshot.
 
-Snapshots are a column, not a loop: however many there are, the lessons are joined the same number
-of times. Only students in the students table train or are scored.
+Snapshots are a column, not a loop: however many there are, the lessons are joined once. Only
+students in the students table train or are scored.
 """
 
 from collections.abc import Sequence

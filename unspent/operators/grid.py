@@ -41,33 +41,35 @@ class TimeGrid:
         self._starts = payments.select(
             "student_id", "payment_ts", block_of("payment_ts", CELL_DAYS).alias("_cell_0")
         )
+        self._splits: list[DataFrame] | None = None
 
     @cached_property
     def crowded(self) -> DataFrame | None:
         """The crowded top-level cells, with `student_id` and `start_count`; None without any."""
         return lookup_table(_crowded_cells(self._starts, 0))
 
-    @cached_property
-    def splits(self) -> list[DataFrame]:
-        """For each level, the cells that are cut further."""
-        splits: list[DataFrame] = []
-        starts, crowded = self._starts, self.crowded
-        while crowded is not None and not (split := crowded.where(NEEDS_CUT)).isEmpty():
-            starts = _descend(starts, split, len(splits), _part("payment_ts"), "inner")
-            splits.append(split)
-            crowded = lookup_table(_crowded_cells(starts, len(splits)))
-        return splits
+    def cut(self) -> list[DataFrame]:
+        """Work out, once, the cells that are cut further at each level."""
+        if self._splits is None:
+            splits: list[DataFrame] = []
+            starts, crowded = self._starts, self.crowded
+            while crowded is not None and not (split := crowded.where(NEEDS_CUT)).isEmpty():
+                starts = _descend(starts, split, len(splits), _part("payment_ts"), "inner")
+                splits.append(split)
+                crowded = lookup_table(_crowded_cells(starts, len(splits)))
+            self._splits = splits
+        return self._splits
 
     @property
     def keys(self) -> list[str]:
         """The columns that identify a cell."""
-        return _keys(len(self.splits))
+        return _keys(len(self.cut()))
 
     def locate(self, lessons: DataFrame) -> DataFrame:
         """Each lesson that has a student and a time, with the `keys` of its cell."""
         rows = lessons.where("student_id IS NOT NULL AND booking_ts IS NOT NULL")
         rows = rows.withColumn("_cell_0", block_of("booking_ts", CELL_DAYS))
-        for level, split in enumerate(self.splits):
+        for level, split in enumerate(self.cut()):
             rows = _descend(rows, split, level, _part("booking_ts"))
         return rows
 
@@ -76,12 +78,12 @@ class TimeGrid:
         bounds = ("cycle_start_ts", "cycle_end_ts")
         rows = cycles.where("student_id IS NOT NULL AND cycle_start_ts < cycle_end_ts")
         rows = rows.withColumn("_cell_0", _span(*(block_of(bound, CELL_DAYS) for bound in bounds)))
-        for level, split in enumerate(self.splits):
+        for level, split in enumerate(self.cut()):
             rows = _descend(rows, split, level, _span(*map(_part, bounds)))
         return rows
 
     def join(self, lessons: DataFrame, cycles: DataFrame, how: str = "inner") -> DataFrame:
-        """Join located lessons with the same student's cycles that hold their `booking_ts`.
+        """Join lessons with the same student's cycles that hold their `booking_ts`.
 
         A cycle includes its start and excludes its end. Lessons that still pile up in one cell,
         such as copies of one booking, are salted.

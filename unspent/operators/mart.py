@@ -16,11 +16,12 @@ from unspent.operators.cycles import Cycles
 from unspent.operators.estimates import with_estimate
 from unspent.operators.joins import with_segments
 from unspent.operators.rates import global_rates, with_global_rate
-from unspent.operators.usage import Snapshots, cycle_usage, materialize_usage
+from unspent.operators.usage import Snapshots, closed_by, cycle_usage, materialize_usage
 from unspent.settings import AS_OF, CYCLE_DAYS, SEGMENTS
 from unspent.sources.raw import Tables
 from unspent.sources.scratch import materialize
 
+IS_REPORTED = "is_closed OR is_known_student"
 CYCLE_COLUMNS = (
     "payment_id",
     "student_id",
@@ -32,7 +33,7 @@ CYCLE_COLUMNS = (
 
 
 def with_rate_and_segments(usage: DataFrame, students: DataFrame) -> DataFrame:
-    """Turn usage into rated usage."""
+    """Turn materialized usage into rated usage."""
     return with_segments(with_global_rate(usage), students)
 
 
@@ -96,7 +97,7 @@ def estimated_breakage(rated: DataFrame) -> DataFrame:
 
 def with_revenue(rated: DataFrame) -> DataFrame:
     """The cycles that the mart reports, with their `type` and exact decimal `revenue`."""
-    return with_estimate(rated.where("is_closed OR is_known_student")).withColumns(
+    return with_estimate(rated.where(IS_REPORTED)).withColumns(
         {
             "payment_date": F.expr("date(cycle_start_ts)"),
             "type": F.expr("IF(is_closed, 'actual', 'predicted')"),
@@ -124,6 +125,12 @@ def breakage_revenue(
     return mart_rows(rated_usage(tables, as_of, cycle_days))
 
 
+def mart_keys(tables: Tables, as_of: date = AS_OF, cycle_days: int = CYCLE_DAYS) -> DataFrame:
+    """The `payment_id` of every row of `breakage_revenue`. That takes no lessons to know."""
+    cycles = Cycles.of(tables.payments, cycle_days).frame.withColumn("is_closed", closed_by(as_of))
+    return with_segments(cycles, tables.students).where(IS_REPORTED).select("payment_id")
+
+
 def _as_mart(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(
         "payment_id",

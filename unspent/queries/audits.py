@@ -4,8 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from unspent.operators.mart import mart_rows, with_rate_and_segments
-from unspent.operators.usage import cycle_usage
+from unspent.operators.mart import mart_keys
 from unspent.reports import source_audits
 from unspent.settings import AS_OF
 from unspent.sources.raw import Tables, payments_and_lessons, read_raw
@@ -38,10 +37,8 @@ def unexpected_segment_values(spark: SparkSession, source: str) -> DataFrame:
 
 def uncovered_payments(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """Payments that have no row in the revenue mart, and why."""
-    students, payments, lessons = Tables.read(spark, source)
-    # Only the mart's keys are read. Left lazy, its plan is pruned of the lessons altogether.
-    mart = mart_rows(with_rate_and_segments(cycle_usage(payments, lessons, as_of), students))
-    return source_audits.uncovered_payments(payments, mart)
+    tables = Tables.read(spark, source)
+    return source_audits.uncovered_payments(tables.payments, mart_keys(tables, as_of))
 
 
 def source_rule_violations(spark: SparkSession, source: str) -> DataFrame:

@@ -35,7 +35,9 @@ def build_session(
     master: str | None = None, config: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a tuned session. Without `master`, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("unspent").config(map={**TUNING, **(config or {})})
+    # The zone only matters for sources with zoned timestamps, which staging should read as UTC.
+    settings = {"spark.sql.session.timeZone": "UTC", **TUNING, **(config or {})}
+    builder = SparkSession.builder.appName("unspent").config(map=settings)
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -44,12 +44,3 @@ class Folder:
             stream.close()
         if self.has(name) or not self._fs.rename(draft, self._path(name)):
             raise FileExistsError(f"{self._path(name)} was written by another run")
-
-    def remove(self) -> None:
-        """Remove the folder now. Only for folders this run made."""
-        self._fs.delete(self._root, True)
-        self._fs.cancelDeleteOnExit(self._root)
-
-    def remove_at_exit(self) -> None:
-        """Have the folder removed when the application ends. Only for folders this run made."""
-        self._fs.deleteOnExit(self._root)

@@ -14,7 +14,7 @@ from unspent.sources.files import Folder
 # The most rows of fixed-width columns that `lookup_table` will broadcast, a few megabytes.
 MAX_BROADCAST_ROWS = 100_000
 
-_made_in_step: ContextVar[list[Folder]] = ContextVar("made_in_step")
+_made_in_step: ContextVar[list["_Intermediate"]] = ContextVar("made_in_step")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,6 +34,20 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+class _Intermediate(Folder):
+    """Rows written to a folder that is named and made here: the only kind that is ever removed."""
+
+    def __init__(self, rows: DataFrame):
+        self.path = new_folder(rows.sparkSession, "intermediate")
+        rows.write.mode("errorifexists").parquet(self.path)
+        super().__init__(rows.sparkSession, self.path)
+        self._fs.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        self._fs.delete(self._root, True)
+        self._fs.cancelDeleteOnExit(self._root)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return them as read back from Parquet.
 
@@ -41,13 +55,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     reader prune columns, and shows the planner the true size when it weighs a broadcast.
     The files go when the application, or an enclosing `self_contained_step`, ends.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "intermediate")
-    rows.write.parquet(path)
-    folder = Folder(spark, path)
-    folder.remove_at_exit()
-    _made_in_step.get([]).append(folder)
-    return spark.read.schema(rows.schema).parquet(path)
+    written = _Intermediate(rows)
+    _made_in_step.get([]).append(written)
+    return rows.sparkSession.read.schema(rows.schema).parquet(written.path)
 
 
 @contextmanager

@@ -105,7 +105,7 @@ class OpenEstimates(StreamJob):
             )
         )
         self._inputs = start.columns
-        self._cycles = cycles
+        self._cycles = _for_all_batches(cycles)
         self.keep_settings(as_of=as_of, rate=rate)
         if not self.estimates.exists():
             self.estimates.replace(self._estimate(start))
@@ -166,7 +166,7 @@ class PaceAlerts(StreamJob):
         if not watched.exists():
             rows = cycles.frame.where("hours_purchased > 0").drop(*SUCCESSOR_COLUMNS)
             watched.replace(rows.withColumn("payment_month", month_of("cycle_start_ts")))
-        self.cycles = cycles.restricted_to(watched.read())
+        self.cycles = _for_all_batches(cycles).restricted_to(watched.read())
 
     def apply(self, batch: Batch) -> None:
         matched = self.cycles.match(batch.of("raw_lessons")).select(
@@ -197,3 +197,9 @@ class PaceAlerts(StreamJob):
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("payment_month")
+
+
+def _for_all_batches(cycles: Cycles) -> Cycles:
+    """Cut the grid ahead of the first batch, whose scratch files the later ones could not use."""
+    cycles.grid.cut()
+    return cycles

@@ -7,6 +7,7 @@ therefore keep their state in stored tables rather than in executor memory.
 import json
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -21,15 +22,15 @@ from unspent.sources.warehouse import Progress, Table, Warehouse
 SETTINGS_FILE = "settings.json"
 
 
+@dataclass(frozen=True)
 class Batch:
     """One micro-batch. After a stop, Spark offers the last one again with the same rows and number.
 
     Each table records the number together with its rows, so it takes a batch only once.
     """
 
-    def __init__(self, rows: DataFrame, number: int):
-        self.rows = rows
-        self.number = number
+    rows: DataFrame
+    number: int
 
     @property
     def progress(self) -> Progress:
@@ -38,7 +39,10 @@ class Batch:
 
     def is_new_to(self, table: Table) -> bool:
         """Whether the table has yet to take this batch."""
-        return table.progress().get("batch", -1) < self.number
+        taken = table.progress().get("batch", -1)
+        if taken > self.number:
+            raise RuntimeError(f"{table.path} is ahead of its stream's checkpoint; was that lost?")
+        return taken < self.number
 
     def append_to(self, table: Table, rows: DataFrame) -> None:
         """Append rows, unless the table has taken this batch before."""
