@@ -103,7 +103,7 @@ class EstimateHistory:
 
         pairs = book.select("payment_id", F.struct("type", "revenue").alias("new"))
         if self.table.exists():
-            current = self.table.read().where("valid_to IS NULL")
+            current = self.table.read_partitions([None])
             old = F.struct("version_no", "type", "revenue", "valid_from").alias("old")
             pairs = pairs.join(current.select("payment_id", old), "payment_id", "full")
             changed = F.expr(

@@ -67,16 +67,26 @@ class LatestLessons:
         versions = stage_lessons(
             deliveries, "loaded_ts", "loaded_ts AS first_loaded_ts", "1L AS delivery_count"
         )
-        keys = deliveries.select("lesson_id").distinct()
-        if self.table.exists():
-            keys = materialize(keys)
-            versions = versions.unionByName(self.read().join(keys, "lesson_id", "semi"))
+        if not self.table.exists():
+            self.table.replace(self._latest(versions), progress)
+            return
+        # A redelivery may move a lesson, so only its id tells in which month it is stored.
+        ids = materialize(deliveries.select("lesson_id").distinct())
+        months = self.table.partitions_of(self.table.read().join(ids, "lesson_id", "semi"))
+        stored = self.table.read_partitions(months)
+        known = stored.join(ids, "lesson_id", "semi").drop("booking_month")
+        rows = self._latest(versions.unionByName(known))
+        kept = stored.join(ids, "lesson_id", "anti")
+        self.table.replace_partitions(rows.unionByName(kept), months, progress)
+
+    @staticmethod
+    def _latest(versions: DataFrame) -> DataFrame:
         merged = versions.groupBy("lesson_id").agg(
             F.max(F.struct(*LESSON_PRECEDENCE)).alias("latest"),
             F.min("first_loaded_ts").alias("first_loaded_ts"),
             F.sum("delivery_count").alias("delivery_count"),
         )
-        rows = merged.selectExpr(
+        return merged.selectExpr(
             "lesson_id",
             "latest.student_id",
             "date(latest.booking_ts) AS booking_date",
@@ -85,8 +95,7 @@ class LatestLessons:
             "latest.loaded_ts",
             "first_loaded_ts",
             "delivery_count",
-        )
-        self.table.upsert(rows.withColumn("booking_month", month_of("booking_ts")), keys, progress)
+        ).withColumn("booking_month", month_of("booking_ts"))
 
 
 class CorrectedPayments:

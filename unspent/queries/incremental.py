@@ -29,9 +29,10 @@ def staging_window_reload(
     raw = read_raw(spark, source, "raw_lessons")
     staged = DailyLessons(Warehouse.at(spark))
     staged.build(Load(before=first_load_before).of(raw))
-    in_window = F.col("booking_date").between(start_date, end_date)
-    before = staged.table.read().where(in_window).groupBy("booking_date").count()
+    window = staged.table.read_partitions(every(1, start_date, end_date))
+    before = window.groupBy("booking_date").count()
     staged.reload(raw, start_date, end_date)
+    in_window = F.col("booking_date").between(start_date, end_date)
     gained = F.when(in_window, F.col("row_count") - or_zero("count")).otherwise(0)
     return (
         staged.table.read()

@@ -14,7 +14,7 @@ from unspent.settings import AS_OF, CYCLE_DAYS
 # 2^14 registers give distinct counts a standard error of about 0.8%.
 DISTINCT_SKETCH_BITS = 14
 # A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 2_000
 # With this many counters, a frequent value's count is off by less than 0.03% of all rows.
 FREQUENT_ITEM_COUNTERS = 10_000
 # The tasks' frequent-item sketches are merged in this many groups before the last merge.

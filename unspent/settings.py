@@ -1,4 +1,4 @@
-"""Business defaults. Every job takes these as arguments and only falls back to them."""
+"""Business defaults, for jobs that are not given other values."""
 
 from datetime import date, datetime
 

@@ -12,12 +12,11 @@ restart can neither lose nor repeat a step. A table has one writer at a time.
 import json
 import uuid
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from unspent.sources.files import Folder
@@ -94,9 +93,14 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", data)
         return reader.parquet(*(f"{data}/{name}" for name in version.folders)).select(schema.names)
 
-    def read_partitions(self, like: DataFrame) -> DataFrame:
-        """The published rows of those partitions that the rows of `like` would belong to."""
-        return self.read().where(self._in_partitions(self._partitions_of(like)))
+    def read_partitions(self, values: Collection[date | None]) -> DataFrame:
+        """The published rows of some partitions. The others' folders are not even listed."""
+        version = self.latest()
+        return self.read(version and replace(version, folders=self._folders_of(version, values)))
+
+    def partitions_of(self, rows: DataFrame) -> list[date | None]:
+        """The partitions that `rows` would belong to: at most one per calendar day."""
+        return [row[0] for row in rows.select(self._partition_by).distinct().collect()]
 
     def draft(
         self, rows: DataFrame, progress: Progress | None = None, keep: Sequence[str] = ()
@@ -131,10 +135,8 @@ class Table:
     ) -> None:
         """Drop the partitions of `values` and add `rows`. All other files stay as they are."""
         previous = self.latest()
-        dropped = tuple(f"/{self._partition_by}={value or NULL_PARTITION}" for value in values)
-        stored = previous.folders if previous else []
-        kept = [name for name in stored if not name.endswith(dropped)]
-        self.publish(self.draft(rows, progress, kept))
+        kept = set(previous.folders) - set(self._folders_of(previous, values)) if previous else ()
+        self.publish(self.draft(rows, progress, sorted(kept)))
 
     def upsert(self, rows: DataFrame, keys: DataFrame, progress: Progress | None = None) -> None:
         """Remove the stored rows that match `keys` on all of its columns, and add `rows`.
@@ -149,8 +151,8 @@ class Table:
         if self._partition_by is None:
             self.replace(rows.unionByName(stored.join(keys, keys.columns, "anti")), progress)
             return
-        values = self._partitions_of(stored.join(keys, keys.columns, "semi"))
-        kept = stored.where(self._in_partitions(values)).join(keys, keys.columns, "anti")
+        values = self.partitions_of(stored.join(keys, keys.columns, "semi"))
+        kept = self.read_partitions(values).join(keys, keys.columns, "anti")
         self.replace_partitions(rows.unionByName(kept), values, progress)
 
     def compact(self) -> None:
@@ -167,13 +169,9 @@ class Table:
         written = (leaf for name in writes for leaf in self._leaves(name) or [name])
         return sorted(f"{self.path}/data/{name}" for name in written if name not in used)
 
-    def _partitions_of(self, rows: DataFrame) -> list[date | None]:
-        """The distinct partition values of `rows`: at most one per calendar day."""
-        return [row[0] for row in rows.select(self._partition_by).distinct().collect()]
-
-    def _in_partitions(self, values: Sequence[date | None]) -> Column:
-        column = F.col(self._partition_by)
-        return column.isin(values) | (column.isNull() & (None in values))
+    def _folders_of(self, version: Version, values: Collection[date | None]) -> list[str]:
+        endings = tuple(f"/{self._partition_by}={value or NULL_PARTITION}" for value in values)
+        return [name for name in version.folders if name.endswith(endings)]
 
     def _write(self, rows: DataFrame, name: str) -> list[str]:
         """Write Parquet files under `data/<name>` and list the folders that hold them."""

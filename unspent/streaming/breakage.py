@@ -182,7 +182,8 @@ class PaceAlerts(StreamJob):
             return
         logged = self.bookings.read().where(F.col("batch") == batch.number)
         touched = materialize(logged.select("payment_id", "payment_month").distinct())
-        history = self.bookings.read_partitions(touched).join(touched, touched.columns, "semi")
+        months = self.bookings.read_partitions(self.bookings.partitions_of(touched))
+        history = months.join(touched, touched.columns, "semi")
         crossings = first_crossings(history, amount("hours_purchased") * self.expected_share)
         alerts = crossings.join(self.cycles.frame, "payment_id").select(
             "payment_id",

@@ -73,7 +73,7 @@ class LessonVersions(StreamJob):
         )
         fresh = arrived.distinct()
         if table.exists():
-            stored = table.read_partitions(arrived.select("booking_month"))
+            stored = table.read_partitions(table.partitions_of(arrived))
             fresh = join_null_safe(fresh, stored, list(LESSON_COLUMNS), "anti")
         batch.append_to(table, fresh)
 
