@@ -87,7 +87,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(str(shared) in name for name in materialize(spark.range(3)).inputFiles())
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_only_a_local_session_may_go_without_a_shared_folder():
+    folders = [None]
+    context = SimpleNamespace(
+        master="yarn", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    session = SimpleNamespace(sparkContext=context, conf={})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(session)
+    context.master = "local[2]"
+    assert shared_folder(session) == shared_folder(session) == folders[1]

@@ -3,10 +3,14 @@
 They learn from closed cycles, each observed on a few days of its run, and use the cycle day, the
 bookings so far and the student's earlier cycles. Segments were tried and add almost nothing once
 those are known.
+
+Features are binned, and equal observations are counted into one weighted example. Every cycle thus
+takes part, yet the forests' many passes run over a table that stops growing with the data.
 """
 
 import uuid
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -24,26 +28,41 @@ from unspent.sources.scratch import materialize
 from unspent.sources.warehouse import Warehouse
 
 SEED = 0
+# Enough for the few million distinct examples that the bins allow.
+TRAINING_PARTITIONS = 16
 
 # A closed cycle is observed on a random one of its first days, and again at these distances.
 OBSERVATION_SPACING_DAYS = 14
 OBSERVATIONS = 3
 
-# A student's earlier shares and habits, each drawn towards one half while there is little history.
-EARLIER_SHARE = "(earlier_shares + 0.5) / (earlier_cycles + 1)"
+
+class Feature(NamedTuple):
+    """A SQL expression that is kept between 0 and `top` and rounded to multiples of `step`."""
+
+    expression: str
+    step: float
+    top: float
+
+    def binned(self) -> Column:
+        """The feature's value."""
+        clamped = f"least(greatest(double({self.expression}), 0), {self.top})"
+        return F.expr(f"rint({clamped} / {self.step}) * {self.step}")
+
+
+# A student's earlier shares and habits are drawn towards one half while there is little history.
 FEATURES = {
-    "days_elapsed": "days_elapsed",
-    "hours_purchased": "hours_purchased",
-    "remaining_share": "hours_remaining / hours_purchased",
-    "remaining_at_usual_pace": (
-        "hours_remaining / hours_purchased"
-        f" - greatest(0, 1 - days_elapsed / {CYCLE_DAYS}) * (1 - {EARLIER_SHARE})"
+    "progress": Feature(f"days_elapsed / {CYCLE_DAYS}", 0.1, 1.2),
+    "plan_size": Feature("log2(hours_purchased)", 1, 6),
+    "remaining_share": Feature("hours_remaining / hours_purchased", 0.1, 1),
+    "experience": Feature("earlier_cycles", 1, 3),
+    "earlier_share": Feature("(earlier_shares + 0.5) / (earlier_cycles + 1)", 0.1, 1),
+    "earlier_last_day_rate": Feature("(earlier_last_days + 0.5) / (earlier_cycles + 1)", 0.25, 1),
+    "earlier_lateness": Feature(
+        f"(earlier_hour_days / {CYCLE_DAYS} + 0.5) / (earlier_hours + 1)", 0.1, 1
     ),
-    "earlier_cycles": "earlier_cycles",
-    "earlier_share": EARLIER_SHARE,
-    "earlier_last_day_rate": "(earlier_last_days + 0.5) / (earlier_cycles + 1)",
-    "earlier_lateness": f"(earlier_hour_days / {CYCLE_DAYS} + 0.5) / (earlier_hours + 1)",
 }
+# How far a student lags their own usual pace. Trees would need many splits to find this.
+LAG = "remaining_share - greatest(0, 1 - progress) * (1 - earlier_share)"
 
 
 def cycles_with_history(payments: DataFrame, lessons: DataFrame, day: date) -> DataFrame:
@@ -91,6 +110,7 @@ def cycles_with_history(payments: DataFrame, lessons: DataFrame, day: date) -> D
             "booked_last_day": or_zero("last_day_hours") > 0,
         }
     )
+    helpers = ("known_last_day_ts", "last_day_ts", "known_last_day_hours", "last_day_hours")
     own = {
         "earlier_cycles": F.lit(1),
         "earlier_shares": ratio("known_unbooked", "hours_purchased"),
@@ -98,7 +118,7 @@ def cycles_with_history(payments: DataFrame, lessons: DataFrame, day: date) -> D
         "earlier_hours": or_zero("known_taken_hours"),
         "earlier_hour_days": or_zero("known_hour_days"),
     }
-    history = cycles.with_history(usage.drop(*SUCCESSOR_COLUMNS), own)
+    history = cycles.with_history(usage.drop(*SUCCESSOR_COLUMNS, *helpers), own)
     earlier = {name: (F.col(name) - value).cast("double") for name, value in own.items()}
     return materialize(history.withColumns(earlier))
 
@@ -153,26 +173,31 @@ class StoredForest:
         """Train and store the forest. Without rows, the stored model always says class 0."""
         spark = rows.sparkSession
         nominal = {"ml_attr": {"type": "nominal", "num_vals": self._classes}}
+        counted = materialize(
+            _with_features(rows).groupBy(*FEATURES, label.cast("double").alias("label")).count()
+        )
         # The forest samples within partitions, so a fixed layout makes training repeatable.
         examples = (
-            rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "payment_id")
-            .sortWithinPartitions("payment_id", "days_elapsed")
-            .select(_features(), label.cast("double").alias("label", metadata=nominal))
+            counted.repartition(TRAINING_PARTITIONS, *FEATURES)
+            .sortWithinPartitions(*FEATURES, "label")
+            .select(_vector(), F.col("label").alias("label", metadata=nominal), "count")
         )
-        self._model, folder, importances = None, None, [0.0] * len(FEATURES)
-        if not rows.isEmpty():
+        self._model, folder, importances = None, None, [0.0] * (len(FEATURES) + 1)
+        if not counted.isEmpty():
             self._model = RandomForestClassifier(
                 numTrees=8,
                 maxDepth=7,
                 minInstancesPerNode=20,
                 featureSubsetStrategy="0.5",
                 impurity="entropy",
+                weightCol="count",
+                bootstrap=False,
                 seed=SEED,
             ).fit(examples)
             folder = f"forest-{uuid.uuid4().hex}"
             self._model.save(f"{self.table.path}/{folder}")
             importances = self._model.featureImportances.toArray().tolist()
-        listed = F.map_from_arrays(F.lit(list(FEATURES)), F.lit(importances))
+        listed = F.map_from_arrays(F.lit([*FEATURES, "lag"]), F.lit(importances))
         summary = spark.range(0, 1, 1, 1).select(F.explode(listed).alias("feature", "importance"))
         self.table.replace(summary, {"model": folder})
 
@@ -184,7 +209,7 @@ class StoredForest:
         if folder is None:
             return rows.withColumn("probabilities", F.lit([1.0] + [0.0] * (self._classes - 1)))
         model = self._model or RandomForestClassificationModel.load(f"{self.table.path}/{folder}")
-        scored = model.transform(rows.select("*", _features()))
+        scored = model.transform(_with_features(rows).select("*", _vector()))
         return scored.select(*rows.columns, vector_to_array("probability").alias("probabilities"))
 
 
@@ -238,6 +263,9 @@ class LastDayRisk:
         return scored.selectExpr(*running.columns, "probabilities[1] AS last_day_probability")
 
 
-def _features() -> Column:
-    values = ", ".join(f"double({expression})" for expression in FEATURES.values())
-    return array_to_vector(F.expr(f"array({values})")).alias("features")
+def _with_features(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: feature.binned() for name, feature in FEATURES.items()})
+
+
+def _vector() -> Column:
+    return array_to_vector(F.array(*FEATURES, F.expr(LAG))).alias("features")
