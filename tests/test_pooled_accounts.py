@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same, expected
 from tests.rows import by_key, frame
-from unspent.operators import grid, ordered, salting
+from unspent.operators import grid, joins, ordered
 from unspent.operators.cycles import Cycles
-from unspent.operators.joins import with_segments
 from unspent.operators.ranking import exact_percentile
 from unspent.operators.usage import cycle_usage
 from unspent.queries import catalog
@@ -39,9 +38,9 @@ def many_tasks(configure):
 @pytest.fixture
 def eager_salting(monkeypatch):
     """Treat every key with more than a few rows as hot."""
-    monkeypatch.setattr(salting, "SMALL_INPUT_BYTES", 0)
-    monkeypatch.setattr(salting, "SAMPLE_FRACTION", 0.5)
-    monkeypatch.setattr(salting, "ROWS_PER_SALT", 10)
+    monkeypatch.setattr(joins, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 0.5)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
 
 
 @pytest.fixture
@@ -121,6 +120,7 @@ def test_sliced_windows_equal_plain_ones(spark, many_tasks):
         "overbooked_cycles",
         "payment_update_restatement",
         "lesson_cycle_assignment",
+        "breakage_revenue_mart",
         "source_rule_violations",
     ],
 )
@@ -132,17 +132,20 @@ def test_queries_are_unchanged_when_accounts_are_sliced_and_salted(
     assert_same(catalog()[name](spark, odd_source), expected(name, odd_source))
 
 
-def test_copies_of_one_booking_are_spread_over_tasks(odd_tables, copies, many_tasks, eager_salting):
-    matched = Cycles.of(odd_tables.payments).match(copies.drop("payment_id"))
-    tasks = matched.withColumn("task", F.spark_partition_id()).groupBy("task").count()
-    rows_per_task = by_key(tasks, "task", "count").values()
-    assert sum(rows_per_task) == COPIES and max(rows_per_task) <= COPIES / 4
+def test_one_keys_rows_are_spread_over_tasks(odd_tables, copies, many_tasks, eager_salting):
+    for joined in (
+        Cycles.of(odd_tables.payments).match(copies.drop("payment_id")),
+        joins.with_segments(copies, odd_tables._replace(payments=copies)),
+    ):
+        tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("task").count()
+        rows_per_task = by_key(tasks, "task", "count").values()
+        assert sum(rows_per_task) == COPIES and max(rows_per_task) <= COPIES / 4
 
 
 def test_spark_can_split_the_joins_that_are_not_salted(
     odd_tables, copies, many_tasks, configure, capsys, monkeypatch
 ):
-    monkeypatch.setattr(salting, "ROWS_PER_SALT", 10 * COPIES)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10 * COPIES)
     configure(
         {
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -153,7 +156,7 @@ def test_spark_can_split_the_joins_that_are_not_salted(
     usage = cycle_usage(odd_tables.payments, copies.drop("payment_id"))
     for result in (
         usage.agg(F.sum("hours_booked_in_cycle")),
-        with_segments(copies, odd_tables.students).selectExpr("count(payment_id, country_code)"),
+        joins.with_segments(copies, odd_tables).selectExpr("count(payment_id, country_code)"),
     ):
         assert result.collect()[0][0] == COPIES
         result.explain()

@@ -30,12 +30,12 @@ def compare_estimators(tables: Tables, day: date, dataset_end: date = AS_OF) ->
     Cycles count if they have hours, a price and a known student and closed by `dataset_end`. An
     `estimate_ratio` above 1 means that revenue would have been overstated.
     """
-    students, payments, lessons = as_dated_by(tables, day)
-    usage = usage_by_day(payments, lessons, day)
+    past = as_dated_by(tables, day)
+    usage = usage_by_day(past.payments, past.lessons, day)
     estimators = {
-        "production": estimated_breakage(with_rate_and_segments(usage, students)),
-        "pace_aware": pace_aware_estimate(usage, students),
-        "student_prior": bayes_estimate(usage, students),
+        "production": estimated_breakage(with_rate_and_segments(usage, past)),
+        "pace_aware": pace_aware_estimate(usage, past.students),
+        "student_prior": bayes_estimate(usage, past.students),
     }
     estimates = (
         rows.selectExpr(f"'{name}' AS estimator", "payment_id", "estimated_breakage_usd")

@@ -21,6 +21,7 @@ from unspent.functions.amounts import or_zero, ratio
 from unspent.functions.draws import choice
 from unspent.functions.times import days
 from unspent.operators.cycles import SUCCESSOR_COLUMNS, Cycles
+from unspent.operators.joins import join_by_student
 from unspent.operators.rates import with_global_rate
 from unspent.operators.usage import dated_by, hours_left, hours_where, measure_usage, started_by
 from unspent.settings import CYCLE_DAYS
@@ -140,10 +141,9 @@ def running_cycles(cycles: DataFrame, students: DataFrame) -> DataFrame:
 
     There are none while no cycle has closed.
     """
+    running = with_global_rate(cycles).where("NOT is_closed AND unbooked_rate IS NOT NULL")
     return (
-        with_global_rate(cycles)
-        .where("NOT is_closed AND unbooked_rate IS NOT NULL")
-        .join(students, "student_id", "semi")
+        join_by_student(running, students, cycles, "semi")
         .withColumns(
             {
                 "days_elapsed": F.expr("datediff(as_of_date, date(cycle_start_ts))"),

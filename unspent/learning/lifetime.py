@@ -44,7 +44,7 @@ def lifetime_breakage(
     )
     moves = [F.expr(f"avg(int((is_renewed AND next_band = '{band}') IS TRUE))") for band in BANDS]
     states = (
-        of_known_students(observed, tables.students)
+        of_known_students(observed, tables)
         .join(next_bands, "next_payment_id", "left")
         .groupBy("persona", "usage_band")
         .agg(

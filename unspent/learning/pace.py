@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from unspent.functions.amounts import as_doubles, fraction, or_zero
 from unspent.operators.cycles import Cycles
+from unspent.operators.joins import join_salted
 from unspent.operators.usage import hours_left, hours_through, materialize_usage, measure_usage
 from unspent.settings import CYCLE_DAYS
 
@@ -49,9 +50,9 @@ def pace_aware_estimate(usage: DataFrame, students: DataFrame) -> DataFrame:
     remaining = hours_left("hours_booked_to_as_of_date")
     rate = F.least(or_zero("break_rate"), F.lit(1.0))
     return (
-        usage.withColumn("days_elapsed", days_elapsed())
-        .where("NOT is_closed AND days_elapsed >= 0")
-        .join(students, "student_id", "semi")
+        join_salted(usage.where("NOT is_closed"), students, "student_id", "semi")
+        .withColumn("days_elapsed", days_elapsed())
+        .where("days_elapsed >= 0")
         .join(rates, "days_elapsed", "left")
         .select(
             "payment_id",

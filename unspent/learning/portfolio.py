@@ -22,6 +22,7 @@ from unspent.functions.amounts import fraction, or_zero
 from unspent.functions.times import month_of
 from unspent.learning.pace import days_elapsed, replay_closed, usage_by_day
 from unspent.learning.student_prior import StudentPrior, fit_prior, student_histories
+from unspent.operators.joins import join_salted
 from unspent.operators.rates import training_cycles
 from unspent.operators.usage import hours_left
 from unspent.settings import AS_OF
@@ -120,9 +121,9 @@ def _with_student_belief(usage: DataFrame, students: DataFrame, prior: StudentPr
     centre = F.coalesce("cohort_rate", F.lit(prior.prior_rate))
     evidence = or_zero("history_cycles") * between + within
     mean = (centre * within + or_zero("history_shares") * between) / evidence
+    running = usage.where("NOT is_closed AND price_per_hour_usd IS NOT NULL")
     return (
-        usage.where("NOT is_closed AND price_per_hour_usd IS NOT NULL")
-        .join(histories, "student_id", "left")
+        join_salted(running, histories, "student_id", "left")
         .join(cohorts, COHORT, "left")
         .withColumns({"mean": mean, "variance": within + between * within / evidence})
     )

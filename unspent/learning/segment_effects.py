@@ -38,7 +38,7 @@ def fit_effects(tables: Tables, penalty: float = 50, as_of: date = AS_OF) -> Dat
         raise ValueError(f"the effects are only unique with a positive penalty, not {penalty}")
     usage = training_cycles(closed_usage(tables.payments, tables.lessons, as_of))
     cells = materialize(
-        of_known_students(usage, tables.students)
+        of_known_students(usage, tables)
         .groupBy(*SEGMENTS)
         .agg(F.count("*").alias("cycles"), F.sum("pct_unbooked").alias("shares"))
     )

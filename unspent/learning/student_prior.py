@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unspent.functions.amounts import or_zero, smaller
+from unspent.operators.joins import join_by_student
 from unspent.operators.rates import training_cycles, with_global_rate
 from unspent.operators.usage import hours_left
 from unspent.sources.scratch import materialize
@@ -57,18 +58,14 @@ def bayes_estimate(usage: DataFrame, students: DataFrame, prior_weight: float =
     rate = (prior + or_zero("history_shares")) / (cycles + prior_weight)
     remaining = hours_left("hours_booked_to_as_of_date").cast("double")
     hours = smaller(remaining, F.col("hours_purchased") * rate)
-    return (
-        with_global_rate(usage)
-        .where("NOT is_closed AND hours_purchased > 0")
-        .join(materialize(known), "student_id")
-        .select(
-            "payment_id",
-            "student_id",
-            cycles.alias("history_cycles"),
-            rate.alias("posterior_rate"),
-            hours.alias("estimated_unbooked_hours"),
-            (hours * F.col("price_per_hour_usd")).alias("estimated_breakage_usd"),
-        )
+    running = with_global_rate(usage).where("NOT is_closed AND hours_purchased > 0")
+    return join_by_student(running, materialize(known), usage).select(
+        "payment_id",
+        "student_id",
+        cycles.alias("history_cycles"),
+        rate.alias("posterior_rate"),
+        hours.alias("estimated_unbooked_hours"),
+        (hours * F.col("price_per_hour_usd")).alias("estimated_breakage_usd"),
     )
 
 

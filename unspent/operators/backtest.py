@@ -23,7 +23,7 @@ from unspent.functions.amounts import amount, as_doubles, fraction
 from unspent.functions.times import instant, start_of_day
 from unspent.operators.cycles import SUCCESSOR_COLUMNS, Cycles
 from unspent.operators.estimates import estimated_hours, exact_value, with_progress
-from unspent.operators.joins import of_known_students
+from unspent.operators.joins import join_by_student, of_known_students, with_segments
 from unspent.operators.rates import (
     COHORT_KEYS,
     STRATEGIES,
@@ -67,7 +67,7 @@ def day_backtest(
     `hierarchy_level` names the narrowest cohort that had a rate for it.
     """
     usage = cycle_usage(tables.payments, tables.lessons, backtest_day).where(closed_by(dataset_end))
-    usage = materialize_usage(of_known_students(usage, tables.students))
+    usage = materialize_usage(of_known_students(usage, tables))
     scored = usage.where("NOT is_closed")
     if started_only:
         scored = scored.where(started_by(backtest_day))
@@ -98,7 +98,7 @@ def rolling_usage(
     """
     snapshots = Snapshots.on(snapshot_days, start_of_day)
     cycles = Cycles.of(tables.payments).where("hours_purchased > 0")
-    measured = of_known_students(snapshots.measure(cycles, tables.lessons), tables.students)
+    measured = of_known_students(snapshots.measure(cycles, tables.lessons), tables)
     measured = measured.drop(*SUCCESSOR_COLUMNS, "pct_unbooked", "hours_booked_in_cycle")
     measured = measured.withColumns(
         as_doubles("hours_unbooked", "price_per_hour_usd", "breakage_usd")
@@ -162,11 +162,10 @@ def point_in_time_backtest(
 def run_counts(tables: Tables, snapshot_day: date, dataset_end: date = AS_OF) -> DataFrame:
     """One row of control figures for one snapshot of the rolling backtest."""
     usage = measure_usage(Cycles.of(tables.payments), tables.lessons, lesson_count=F.count("*"))
-    known = tables.students.select("student_id", F.lit(True).alias("is_known_student"))
     counts = F.expr("is_known_student AND hours_purchased > 0")
     trains = counts & _ends_by_start_of(snapshot_day)
     scorable = counts & ~_ends_by_start_of(snapshot_day) & _ends_by_start_of(dataset_end)
-    figures = usage.join(known, "student_id", "left").agg(
+    figures = with_segments(usage, tables).agg(
         F.count("lesson_count").alias("cycles_with_bookings"),
         F.count_if(trains).alias("training_cycles"),
         F.avg(F.when(trains, fraction("hours_unbooked", "hours_purchased"))).alias("global_rate"),
@@ -195,8 +194,7 @@ def _usage_as_known(tables: Tables, snapshots: Snapshots) -> DataFrame:
     # A snapshot knows no later lesson, so what remains of a closed cycle is what went unbooked.
     left = hours_left("hours_booked_to_as_of_date").cast("double")
     return (
-        as_seen(snapshots.label(totals))
-        .join(students, "student_id")
+        join_by_student(as_seen(snapshots.label(totals)), students, tables.payments)
         .where("loaded_ts <= cutoff_ts")
         .select(
             "as_of_date",

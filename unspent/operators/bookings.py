@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from unspent.functions.amounts import amount
 from unspent.operators.cycles import Cycles, cycle_day
+from unspent.operators.joins import join_salted
 from unspent.operators.ordered import oversized_keys, with_running_totals
 from unspent.operators.usage import dated_by
 from unspent.settings import AS_OF
@@ -29,15 +30,12 @@ def assign_lessons(cycles: Cycles, lessons: DataFrame, as_of: date = AS_OF) -> D
     first_starts = materialize(
         cycles.frame.groupBy("student_id").agg(F.min("cycle_start_ts").alias("first_start_ts"))
     )
-    unfunded = (
-        joined.where("payment_id IS NULL")
-        .join(first_starts, "student_id", "left")
-        .selectExpr(
-            *lessons.columns,
-            """CASE WHEN first_start_ts IS NULL THEN 'no_payment'
-                    WHEN booking_ts < first_start_ts THEN 'before_first'
-                    ELSE 'after_last' END AS status""",
-        )
+    outside = joined.where("payment_id IS NULL")
+    unfunded = join_salted(outside, first_starts, "student_id", "left").selectExpr(
+        *lessons.columns,
+        """CASE WHEN first_start_ts IS NULL THEN 'no_payment'
+                WHEN booking_ts < first_start_ts THEN 'before_first'
+                ELSE 'after_last' END AS status""",
     )
     incomplete = lessons.where("student_id IS NULL OR booking_ts IS NULL").withColumn(
         "status", F.lit("incomplete")

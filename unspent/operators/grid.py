@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unspent.functions.times import block_of, micros_between
-from unspent.operators.salting import hot_keys, salted
+from unspent.operators.joins import hot_keys, salted
 from unspent.sources.scratch import lookup_table
 
 # Longer than a usual cycle, so that one touches at most two cells.

@@ -1,19 +1,27 @@
-"""Equi-joins that several jobs share.
+"""Equi-joins that several jobs share, and salting for keys that hold too many rows.
 
-None of them hints a broadcast: both sides grow with the data, so Spark decides by size. The side
-that a pooled account can dominate is always on the left, where adaptive execution may split an
-oversized partition for every join type used here.
+None of them hints a broadcast of its own: both sides grow with the data, so Spark decides by size.
 
-It only does so if both sides come straight from a shuffle. Wherever the library joins such a side
-with an aggregate by the same key, it therefore materializes the aggregate first.
+Adaptive execution can split a skewed join too, but it is not relied on. It goes by compressed
+bytes, which copies of one row hardly have, and it passes over joins with an aggregate on one side.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unspent.settings import SEGMENTS
+from unspent.sources.raw import Tables
+from unspent.sources.scratch import lookup_table
+
+# A key gets one salt for every so many of its rows, as estimated from a sample.
+ROWS_PER_SALT = 250_000
+SAMPLE_FRACTION = 0.001
+# An input of at most this many bytes fits one task whole, so it is not searched.
+SMALL_INPUT_BYTES = 16 * 2**20
+
+SALT = "_salt"
 
 
 def join_null_safe(
@@ -25,13 +33,88 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(others), equal, how).drop(*others.values())
 
 
-def with_segments(rows: DataFrame, students: DataFrame) -> DataFrame:
+def hot_keys(
+    rows: DataFrame,
+    keys: Sequence[str],
+    add_keys: Callable[[DataFrame], DataFrame] = lambda sample: sample,
+) -> DataFrame | None:
+    """The keys that need more than one task, with their number of salts; None if there are none.
+
+    They are found in a sample, to which `add_keys` adds any key columns that must be worked out.
+    The sample only chooses which keys are salted, so it cannot change a result.
+    """
+    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= SMALL_INPUT_BYTES:
+        return None
+    salts = F.ceil(F.count("*") / (SAMPLE_FRACTION * ROWS_PER_SALT)).cast("int").alias("_salts")
+    sample = add_keys(rows.sample(SAMPLE_FRACTION, seed=0))
+    return lookup_table(sample.groupBy(*keys).agg(salts).where("_salts > 1"))
+
+
+def salted(
+    large: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    hot: DataFrame | None,
+    spread: Column | None = None,
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a join of `large`, on the left, with `other`, and the keys to join them on.
+
+    Each row of `large` under one of its `hot_keys` gets one of that key's salts, and the key's rows
+    of `other` get all of them. The integer `spread` picks the salt. By default that is the row's
+    partition: copies differ in nothing else, and unlike a random number it is the same on a retry.
+    """
+    if hot is None:
+        return large, other, list(keys)
+    salts = F.coalesce("_salts", F.lit(1))
+    one_salt = F.pmod(F.spark_partition_id() if spread is None else spread, salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    large = join_null_safe(large, hot, keys, "left").withColumn(SALT, one_salt)
+    other = join_null_safe(other, hot, keys, "left").withColumn(SALT, every_salt)
+    return large.drop("_salts"), other.drop("_salts"), [*keys, SALT]
+
+
+def join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    like: DataFrame | None = None,
+    spread: Column | None = None,
+) -> DataFrame:
+    """Join rows with a table of one row per `key`.
+
+    The keys to salt are found by scanning `rows` once more, or a cheaper table that is `like` them.
+    """
+    hot = hot_keys(rows if like is None else like, [key])
+    rows, lookup, keys = salted(rows, lookup, [key], hot, spread)
+    return rows.join(lookup, keys, how).drop(SALT)
+
+
+def join_by_student(
+    cycles: DataFrame, per_student: DataFrame, payments: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Join rows of cycles with a table of one row per student.
+
+    The cycles may be costly to compute, so the accounts to salt are found in `payments`, or in any
+    other cheap table with a row per payment.
+    """
+    return join_salted(cycles, per_student, "student_id", how, payments, F.xxhash64("payment_id"))
+
+
+def payments_of(payments: DataFrame, students: DataFrame, like: DataFrame) -> DataFrame:
+    """The payments of some students, of whom null may be one. `like` is as in `join_salted`."""
+    hot = hot_keys(like, ["student_id"])
+    sides = salted(payments, students, ["student_id"], hot, F.xxhash64("payment_id"))
+    return join_null_safe(*sides, "semi").drop(SALT)
+
+
+def with_segments(cycles: DataFrame, tables: Tables) -> DataFrame:
     """Add the student's segments and `is_known_student`. Unknown students keep null segments."""
-    known = students.select("student_id", *SEGMENTS, F.lit(True).alias("is_known_student"))
-    joined = rows.join(known, "student_id", "left")
+    known = tables.students.select("student_id", *SEGMENTS, F.lit(True).alias("is_known_student"))
+    joined = join_by_student(cycles, known, tables.payments, "left")
     return joined.withColumn("is_known_student", F.col("is_known_student").isNotNull())
 
 
-def of_known_students(rows: DataFrame, students: DataFrame) -> DataFrame:
-    """Add the student's segments and leave out the rows of unknown students."""
-    return rows.join(students.select("student_id", *SEGMENTS), "student_id")
+def of_known_students(cycles: DataFrame, tables: Tables) -> DataFrame:
+    """Add the student's segments and leave out the cycles of unknown students."""
+    return join_by_student(cycles, tables.students.select("student_id", *SEGMENTS), tables.payments)

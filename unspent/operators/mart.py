@@ -32,15 +32,15 @@ CYCLE_COLUMNS = (
 )
 
 
-def with_rate_and_segments(usage: DataFrame, students: DataFrame) -> DataFrame:
+def with_rate_and_segments(usage: DataFrame, tables: Tables) -> DataFrame:
     """Turn materialized usage into rated usage."""
-    return with_segments(with_global_rate(usage), students)
+    return with_segments(with_global_rate(usage), tables)
 
 
 def rated_usage(tables: Tables, as_of: date = AS_OF, cycle_days: int = CYCLE_DAYS) -> DataFrame:
     """Rated usage at one snapshot. The lessons are read once, however often the result is."""
     usage = cycle_usage(tables.payments, tables.lessons, as_of, cycle_days)
-    return with_rate_and_segments(materialize_usage(usage), tables.students)
+    return with_rate_and_segments(materialize_usage(usage), tables)
 
 
 def rated_usage_at(
@@ -49,7 +49,7 @@ def rated_usage_at(
     """Rated usage at several snapshots. Rows multiply only after all the large joins."""
     snapshots = Snapshots.on(snapshot_days)
     measured = snapshots.measure(Cycles.of(tables.payments, cycle_days), tables.lessons)
-    measured = materialize_usage(with_segments(measured, tables.students))
+    measured = materialize_usage(with_segments(measured, tables))
     usage = snapshots.expand(measured)
     return usage.join(F.broadcast(materialize(global_rates(usage))), "as_of_date", "left")
 
@@ -128,7 +128,7 @@ def breakage_revenue(
 def mart_keys(tables: Tables, as_of: date = AS_OF, cycle_days: int = CYCLE_DAYS) -> DataFrame:
     """The `payment_id` of every row of `breakage_revenue`. That takes no lessons to know."""
     cycles = Cycles.of(tables.payments, cycle_days).frame.withColumn("is_closed", closed_by(as_of))
-    return with_segments(cycles, tables.students).where(IS_REPORTED).select("payment_id")
+    return with_segments(cycles, tables).where(IS_REPORTED).select("payment_id")
 
 
 def _as_mart(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from unspent.functions.times import instant
 from unspent.operators.cycles import Cycles
-from unspent.operators.joins import join_null_safe
+from unspent.operators.joins import payments_of
 from unspent.settings import CYCLE_DAYS
 from unspent.sources.scratch import materialize
 
@@ -27,7 +27,7 @@ def affected_cycles(
     moves the end of the one before. `payments` are all payments, the new ones included.
     """
     students = new_payments.select("student_id").union(new_lessons.select("student_id")).distinct()
-    theirs = materialize(join_null_safe(payments, students, ["student_id"], "semi"))
+    theirs = materialize(payments_of(payments, students, like=payments))
     cycles = Cycles.of(theirs, cycle_days)
     booked = cycles.match(new_lessons).select("payment_id").distinct()
     unchanged = stored.select("payment_id", "cycle_end_ts").join(booked, "payment_id", "anti")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unspent.operators.checks import repeated_values
+from unspent.operators.joins import join_salted
 from unspent.plans.build import build, mart_of_stored_inputs
 from unspent.plans.models import ACTUAL, ESTIMATED, MART, STAGING, described
 from unspent.plans.quality import QualityReport, run_checks
@@ -64,13 +65,13 @@ def screen_rows(rows: DataFrame, feed: Feed, students: DataFrame | None = None)
     """
     key = feed.id_column
     distinct = materialize(rows.groupBy(*feed.columns).agg(F.count("*").alias("copies")))
-    screened = distinct.join(materialize(repeated_values(distinct, key)), key, "left")
+    screened = join_salted(distinct, materialize(repeated_values(distinct, key)), key, "left")
     reason = F.when(F.col(key).isNull(), "missing id").when(
         F.col("row_count").isNotNull(), "conflicting id"
     )
     if students is not None:
         known = students.select("student_id", F.lit(True).alias("is_known"))
-        screened = screened.join(known, "student_id", "left")
+        screened = join_salted(screened, known, "student_id", "left", like=distinct)
         reason = reason.when(F.col(feed.time_column).isNull(), "missing time").when(
             F.col("is_known").isNull(), "unknown student"
         )

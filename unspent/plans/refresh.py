@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from unspent.functions.amounts import UNIT
 from unspent.functions.times import instant, month_of
 from unspent.operators.cycles import SUCCESSOR_COLUMNS, Cycles
-from unspent.operators.joins import with_segments
+from unspent.operators.joins import join_by_student, with_segments
 from unspent.operators.mart import mart_rows
 from unspent.operators.rates import global_rate
 from unspent.operators.revision import affected_cycles, lessons_near
@@ -49,7 +49,7 @@ class IncrementalMart:
         if not target.items() <= self.usage.progress().items():
             self._refresh_usage(raw, as_of, target)
         if self.mart.progress() != self.usage.progress():
-            self._refresh_mart(raw.students, as_of)
+            self._refresh_mart(raw, as_of)
 
     def _refresh_usage(self, raw: Tables, as_of: date, target: Progress) -> None:
         seen = self.usage.progress()
@@ -75,20 +75,20 @@ class IncrementalMart:
         progress = {**target, "revision": revision, "cycle_days": self.cycle_days}
         self.usage.upsert(rows, cycles.frame.select("payment_id"), progress)
 
-    def _refresh_mart(self, students: DataFrame, as_of: date) -> None:
+    def _refresh_mart(self, raw: Tables, as_of: date) -> None:
         seen = self.mart.progress()
         usage = self.usage.read().withColumns(
             {"as_of_date": F.lit(as_of), "is_closed": closed_by(as_of)}
         )
         rate = global_rate(usage).first().avg_pct_unbooked
         if seen:
-            arrived = students.where(_loaded_after(seen, "students")).select(
+            arrived = raw.students.where(_loaded_after(seen, "students")).select(
                 "student_id", F.lit(True).alias("student_arrived")
             )
             settled = closed_by(min(as_of, date.fromisoformat(seen["as_of"])))
             stale = (F.col("revision") > seen["revision"]) | ~settled | F.col("student_arrived")
-            usage = materialize(usage.join(arrived, "student_id", "left").where(stale))
-        rated = with_segments(usage, students).withColumn("unbooked_rate", F.lit(rate).cast(UNIT))
+            usage = materialize(join_by_student(usage, arrived, raw.payments, "left").where(stale))
+        rated = with_segments(usage, raw).withColumn("unbooked_rate", F.lit(rate).cast(UNIT))
         # The snapshot day is stored with the version; in the rows it would force a full rewrite.
         rows = described(mart_rows(rated).drop("as_of_date"))
         self.mart.upsert(rows, usage.select("payment_id"), self.usage.progress())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from unspent.functions.amounts import fraction
 from unspent.functions.draws import uniform
+from unspent.operators.joins import join_salted
 from unspent.operators.rates import training_cycles
 from unspent.operators.usage import closed_usage
 from unspent.settings import AS_OF
@@ -36,7 +37,7 @@ def sample_students(
         .agg(F.count("*").alias("training_cycles"), F.sum("pct_unbooked").alias("share_sum"))
     )
     for name, rows in {"payments": payments, "lessons": lessons}.items():
-        theirs = rows.join(students, "student_id", "semi").select(rows.columns)
+        theirs = join_salted(rows, students, "student_id", "semi").select(rows.columns)
         warehouse.table("sample", name).replace(theirs)
     overall = students.agg(fraction("sum(share_sum)", "sum(training_cycles)"))
     return students.select(

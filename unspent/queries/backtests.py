@@ -18,7 +18,7 @@ from unspent.sources.raw import Tables
 def cohort_rates(spark: SparkSession, source: str, as_of: date = BACKTEST_DAY) -> DataFrame:
     """The unbooked rates of the specific, country and global cohorts."""
     tables = Tables.read(spark, source)
-    usage = of_known_students(closed_usage(tables.payments, tables.lessons, as_of), tables.students)
+    usage = of_known_students(closed_usage(tables.payments, tables.lessons, as_of), tables)
     return exact_cohort_rates(usage, [as_of]).select(
         "cohort_level",
         *COHORT_KEYS,

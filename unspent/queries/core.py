@@ -95,8 +95,8 @@ def breakage_actual(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Store the final breakage of every closed cycle."""
-    students, payments, lessons = Tables.read(spark, source)
-    closed = with_segments(usage.closed_usage(payments, lessons, as_of), students)
+    tables = Tables.read(spark, source)
+    closed = with_segments(usage.closed_usage(tables.payments, tables.lessons, as_of), tables)
     return store(Warehouse.at(spark, target), models.ACTUAL, mart.actual_breakage(closed))
 
 

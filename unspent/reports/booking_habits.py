@@ -60,7 +60,7 @@ def last_day_bookings(tables: Tables, as_of: date = AS_OF) -> DataFrame:
     usage = measure_usage(cycles, tables.lessons, as_of, late=late)
     without_last_day = hours_left("hours_booked_in_cycle - coalesce(late, 0)")
     return (
-        with_segments(usage, tables.students)
+        with_segments(usage, tables)
         .groupBy(month_of("cycle_end_ts").alias("end_month"), "persona")
         .agg(
             F.count("*").alias("cycle_count"),
@@ -98,7 +98,7 @@ def rate_drift(tables: Tables, as_of: date = AS_OF, trailing_weeks: int = 4) ->
     """Per country and week of closing, the week's, the recent and the all-history unbooked rate."""
     usage = measure_usage(_finished_plans(tables.payments, as_of), tables.lessons, as_of)
     weekly = materialize(
-        with_segments(usage, tables.students)
+        with_segments(usage, tables)
         .groupBy("country_code", period_start("cycle_end_ts", "week").alias("week_start"))
         .agg(F.count("*").alias("cycle_count"), F.sum("pct_unbooked").alias("share_sum"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from unspent.functions.amounts import amount, fraction, total
 from unspent.functions.times import month_of
 from unspent.operators.cycles import Cycles
-from unspent.operators.joins import of_known_students
+from unspent.operators.joins import join_by_student
 from unspent.operators.ordered import with_position
 from unspent.operators.usage import closed_usage, is_renewed, measure_usage, started_by, usage_band
 from unspent.settings import AS_OF, RENEWAL_DAYS
@@ -38,7 +38,7 @@ def top_students(tables: Tables, count: int = 10, as_of: date = AS_OF) -> DataFr
     totals = student_totals(tables.payments, tables.lessons, as_of).where("breakage_usd > 0")
     largest_first = Window.partitionBy("country_code").orderBy(F.desc("breakage_usd"), "student_id")
     return (
-        of_known_students(totals, tables.students)
+        totals.join(tables.students, "student_id")
         .withColumn("country_rank", F.row_number().over(largest_first))
         .where(F.col("country_rank") <= count)
         .select("country_code", "country_rank", *totals.columns)
@@ -72,9 +72,9 @@ def join_cohorts(tables: Tables, as_of: date = AS_OF) -> DataFrame:
     usage = measure_usage(cycles, tables.lessons, as_of).select(
         "payment_id", "student_id", "cycle_start_ts", "is_closed", "pct_unbooked", "breakage_usd"
     )
+    numbered = cycles.with_history(usage, {"cycle_number": F.lit(1)})
     cohorts = (
-        cycles.with_history(usage, {"cycle_number": F.lit(1)})
-        .join(joined, "student_id")
+        join_by_student(numbered, joined, tables.payments)
         .groupBy("join_month", F.col("cycle_number").cast("int").alias("cycle_number"))
         .agg(
             F.count("*").alias("paying_students"),

@@ -131,7 +131,7 @@ def estimate_evolution(tables: Tables, last_day: date = AS_OF) -> DataFrame:
 
 def _booking_steps(tables: Tables) -> DataFrame:
     """Each cycle's hours booked so far, on its first day and on every day with a booking."""
-    cycles = Cycles.of(tables.payments).transform(lambda rows: with_segments(rows, tables.students))
+    cycles = Cycles.of(tables.payments).transform(lambda rows: with_segments(rows, tables))
     cycle = [
         "payment_id",
         "cycle_start_ts",
@@ -265,7 +265,7 @@ def cycle_length_sensitivity(
     )
     cycle = ["cycle_start_ts", "hours_purchased", "price_per_hour_usd", "is_known_student"]
     measured = materialize(
-        with_segments(totals, tables.students).select(*cycle, "next_payment_ts", "booked", "seen")
+        with_segments(totals, tables).select(*cycle, "next_payment_ts", "booked", "seen")
     )
     variants = measured.select("*", F.posexplode(F.lit(lengths)).alias("variant", "cycle_days"))
     usage = variants.withColumns(

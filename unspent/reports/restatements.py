@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from unspent.functions.amounts import amount, or_zero
 from unspent.operators.cycles import Cycles
-from unspent.operators.joins import join_null_safe
+from unspent.operators.joins import payments_of
 from unspent.operators.updates import apply_updates, uncorrected
 from unspent.operators.usage import closed_by, hours_left, hours_where, measure_usage, priced
 from unspent.settings import AS_OF
@@ -32,7 +32,7 @@ def by_payment_updates(
         .withColumn("is_new", F.lit(False))
         .unionByName(apply_updates(payments, updates).withColumn("is_new", F.lit(True)))
     )
-    histories = materialize(join_null_safe(histories, students, ["student_id"], "semi"))
+    histories = materialize(payments_of(histories, students, like=payments))
     cycles = Cycles.of(histories, scenario=["is_new"]).where(closed_by(as_of))
     return (
         measure_usage(cycles, lessons, as_of)

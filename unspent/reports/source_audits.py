@@ -10,9 +10,9 @@ from unspent.functions.amounts import amount
 from unspent.functions.times import MICROS_PER_HOUR, day_of, micros_between, month_of
 from unspent.operators import checks
 from unspent.operators.cycles import Cycles
+from unspent.operators.joins import join_salted
 from unspent.operators.ranking import exact_percentile
 from unspent.operators.revision import lessons_near
-from unspent.operators.salting import hot_keys, salted
 from unspent.operators.series import fill_calendar
 from unspent.operators.usage import measure_usage, priced
 from unspent.settings import ACCEPTED_SEGMENT_VALUES, CYCLE_DAYS
@@ -132,12 +132,9 @@ def uncovered_payments(payments: DataFrame, mart: DataFrame) -> DataFrame:
 def rule_violations(tables: Tables) -> DataFrame:
     """Per payment or lesson id and broken rule, the number of rows that break it."""
     students = tables.students.selectExpr("student_id", "join_ts", "true AS is_known_student")
-    events = _events(tables.payments, tables.lessons)
-    hot = hot_keys(events, ["student_id"])
-    events, students, keys = salted(events, students, ["student_id"], hot)
     broken = (F.when(F.expr(test), name) for name, test in SOURCE_RULES.items())
     return (
-        events.join(students, keys, "left")
+        join_salted(_events(tables.payments, tables.lessons), students, "student_id", "left")
         .where(" OR ".join(f"({test})" for test in SOURCE_RULES.values()))
         .withColumn("rule_name", F.explode(F.array(*broken)))
         .where("rule_name IS NOT NULL")

@@ -6,11 +6,12 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from unspent.functions.amounts import UNIT, amount
+from unspent.functions.amounts import UNIT, amount, as_doubles
 from unspent.functions.times import month_of
 from unspent.operators.bookings import first_crossings
 from unspent.operators.cycles import SUCCESSOR_COLUMNS, Cycles, cycle_day
 from unspent.operators.estimates import with_estimate
+from unspent.operators.joins import join_salted
 from unspent.operators.revision import affected_cycles, lessons_near
 from unspent.operators.usage import closed_by, dated_by, measure_usage
 from unspent.settings import AS_OF
@@ -79,6 +80,8 @@ class OpenEstimates(StreamJob):
     layer = "open_estimates"
     inputs = ("raw_lessons",)
 
+    OUTPUTS = ("hours_remaining", "estimation_method", "estimated_breakage_usd")
+
     def __init__(
         self,
         warehouse: Warehouse,
@@ -91,29 +94,25 @@ class OpenEstimates(StreamJob):
         super().__init__(warehouse, landing)
         self.as_of = as_of
         self.estimates = self.table("estimates", "payment_month")
-        start = (
-            cycles.frame.where(~closed_by(as_of))
-            .drop(*SUCCESSOR_COLUMNS)
-            .join(students, "student_id", "semi")
-            .withColumns(
-                {
-                    "payment_month": month_of("cycle_start_ts"),
-                    "as_of_date": F.lit(as_of),
-                    "unbooked_rate": F.lit(rate).cast(UNIT),
-                    "hours_booked_to_as_of_date": amount("0"),
-                }
-            )
-        )
-        self._inputs = start.columns
         self._cycles = _for_all_batches(cycles)
         self.keep_settings(as_of=as_of, rate=rate)
-        if not self.estimates.exists():
-            self.estimates.replace(self._estimate(start))
+        if self.estimates.exists():
+            return
+        running = materialize(cycles.frame.where(~closed_by(as_of)).drop(*SUCCESSOR_COLUMNS))
+        start = join_salted(running, students, "student_id", "semi").withColumns(
+            {
+                "payment_month": month_of("cycle_start_ts"),
+                "as_of_date": F.lit(as_of),
+                "unbooked_rate": F.lit(rate).cast(UNIT),
+                "hours_booked_to_as_of_date": amount("0"),
+            }
+        )
+        self.estimates.replace(self._estimate(start))
 
     def apply(self, batch: Batch) -> None:
         if not batch.is_new_to(self.estimates):
             return
-        stored = self.estimates.read().select(self._inputs)
+        stored = self.estimates.read().drop(*self.OUTPUTS)
         seen = batch.of("raw_lessons").where(dated_by("booking_ts", self.as_of))
         added = materialize(
             self._cycles.restricted_to(stored)
@@ -125,25 +124,17 @@ class OpenEstimates(StreamJob):
         moved = stored.join(added, "payment_id").withColumn(
             "hours_booked_to_as_of_date", amount("hours_booked_to_as_of_date + added_hours")
         )
-        self.estimates.upsert(self._estimate(moved), added.select("payment_id"), batch.progress)
+        rows = self._estimate(moved.drop("added_hours"))
+        self.estimates.upsert(rows, added.select("payment_id"), batch.progress)
 
     def result(self) -> DataFrame:
         return self.estimates.read().select(
-            "payment_id",
-            "student_id",
-            "hours_booked_to_as_of_date",
-            "hours_remaining",
-            "estimation_method",
-            "estimated_breakage_usd",
+            "payment_id", "student_id", "hours_booked_to_as_of_date", *self.OUTPUTS
         )
 
     def _estimate(self, usage: DataFrame) -> DataFrame:
-        return with_estimate(usage).select(
-            *self._inputs,
-            "hours_remaining",
-            "estimation_method",
-            F.col("estimated_breakage_usd").cast("double"),
-        )
+        estimated = with_estimate(usage).withColumns(as_doubles("estimated_breakage_usd"))
+        return estimated.select(*usage.columns, *self.OUTPUTS)
 
 
 class PaceAlerts(StreamJob):

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from unspent.functions.amounts import total
 from unspent.functions.times import day_of, days, month_of
-from unspent.operators.joins import join_null_safe, with_segments
+from unspent.operators.joins import join_null_safe
 from unspent.operators.staging import LESSON_COLUMNS, stage_lessons
 from unspent.sources.csv_feeds import LESSONS, accepted_rows, data_lines, rejected_lines, scan_lines
 from unspent.sources.warehouse import Warehouse, empty_frame
@@ -113,7 +113,7 @@ class DailyBookings(StreamJob):
             .groupBy("student_id", day_of("booking_ts").alias("booking_date"))
             .agg(F.count("*").alias("lesson_count"), F.sum("hours_booked").alias("hours_booked"))
         )
-        counts = with_segments(per_student, self.students)
+        counts = per_student.join(self.students, "student_id", "left")
         if totals.exists():
             counts = counts.unionByName(totals.read(), allowMissingColumns=True)
         updated = counts.groupBy("booking_date", "country_code").agg(
