@@ -8,6 +8,12 @@ from unspent import cli
 from unspent.plans.models import MART, STG_STUDENTS
 
 
+@pytest.fixture(autouse=True)
+def restore_time_zone(configure):
+    """The command line sets the shared session to UTC. The other tests need their zone back."""
+    configure({"spark.sql.session.timeZone": "UTC"})
+
+
 def test_builds_from_a_catalog_and_fails_on_checks(spark, warehouse, odd_tables):
     for name, rows in odd_tables._asdict().items():
         rows.createOrReplaceGlobalTempView(f"raw_{name}")

@@ -39,6 +39,7 @@ def test_of_simultaneous_payments_the_lower_id_breaks_in_full(spark):
 
 
 def test_only_the_last_cycle_has_the_plan_length_and_its_days_have_24_hours(spark):
+    assert spark.conf.get("spark.sql.session.timeZone") == "America/Los_Angeles"
     payments = frame(
         spark, "raw_payments", [(1, 1, "2025-10-01", 4, 10), (2, 1, "2026-03-01 02:30", 4, 10)]
     )
