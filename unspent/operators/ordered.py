@@ -64,9 +64,16 @@ def with_running_totals(
     )
 
 
+def with_sliced_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, Column]
+) -> DataFrame:
+    """Like `with_running_totals`, for rows whose keys are all oversized."""
+    return _running_over_slices(_slices(rows, [*keys, *order]), keys, order, totals)
+
+
 def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1 in ascending `order`, without gathering them in one task."""
-    return _running_over_slices(_slices(rows, order), [], order, {name: F.lit(1)})
+    return with_sliced_totals(rows, [], order, {name: F.lit(1)})
 
 
 def _split(
