@@ -21,11 +21,14 @@ from unspent.sources.scratch import materialize
 CLASSES = ("allowed", "blocked")
 CONTEXT_CHARS = 4
 MIN_CONTEXT_COUNT = 3
+# Each kind of symbol seen after a context leaves this much weight to the next shorter context.
+ESCAPE_WEIGHT = 4
 HELD_OUT_SHARE = 0.2
 
-# The alphabet: printable ASCII without capitals, one symbol for any other character, and the end.
+# The alphabet: printable ASCII without capitals and with one symbol for all digits, which are mostly
+# ids and would only be noise. One more stands for any other character, and one for the end.
 START, END, OTHER = "\x02", "\x03", "\x1a"
-ALPHABET = 95 - 26 + 2
+ALPHABET = 95 - 26 - 9 + 2
 
 # Scores are logarithms of bounded ratios, so their histogram has some thousand bins at most.
 BIN_DIGITS = 2
@@ -44,9 +47,8 @@ class UrlModel(NamedTuple):
         Each distinct URL is scored once. `spread` names a column, such as an id, that parts the
         rows of a very common URL.
         """
-        spelled = pack(rows, spelling=_spelling(F.col("url")), spread=F.col(spread))
-        keyed = spelled.withColumn("key", _key("spelling"))
-        scores = _scores(keyed.select("key", "spelling").distinct(), self.contexts)
+        keyed = pack(rows, address=_address("url"), spread=F.col(spread)).withColumn("key", _key())
+        scores = _scores(keyed.select("key", "address").distinct(), self.contexts)
         odds = self.slope * F.col("score") + self.intercept
         scored = join_spread(keyed, scores, ["key"], "spread")
         scored = scored.withColumn("block_probability", 1 / (1 + F.exp(-odds)))
@@ -62,9 +64,9 @@ def fit_url_model(examples: DataFrame) -> UrlModel:
     """
     labelled = examples.where(F.isnotnull("blocked"))
     urls = materialize(
-        labelled.select(_spelling(F.col("url")).alias("spelling"), "blocked")
+        labelled.select(_address("url").alias("address"), "blocked")
         .distinct()
-        .withColumns({"key": _key("spelling"), "allowed": ~F.col("blocked")})
+        .withColumns({"key": _key(), "allowed": ~F.col("blocked")})
         .withColumn("held_out", uniform(0, "key") < HELD_OUT_SHARE)
     )
     training, held_out = urls.where("NOT held_out"), urls.where("held_out")
@@ -72,7 +74,7 @@ def fit_url_model(examples: DataFrame) -> UrlModel:
     if not all(training.agg(*(F.count_if(name) for name in CLASSES)).first()):
         return UrlModel(contexts, 0.0, -math.inf)
     bins = (
-        _scores(held_out.select("key", "blocked", "spelling"), contexts)
+        _scores(held_out.select("key", "blocked", "address"), contexts)
         .groupBy(F.round("score", BIN_DIGITS))
         .agg(F.count_if(~F.col("blocked")), F.count_if("blocked"))
     )
@@ -119,21 +121,21 @@ def platt_scaling(bins: Sequence[tuple[float, int, int]]) -> tuple[float, float]
     return (slope, intercept) if slope > 0 else (1.0, 0.0)
 
 
-def _spelling(url: Column) -> Column:
-    """A URL in the models' alphabet, without its scheme and fragment."""
-    address = F.regexp_replace(or_empty(url), "(?s)^[A-Za-z][A-Za-z0-9+.-]*://|#.*", "")
-    return F.regexp_replace(ascii_lower(address), "[^ -~]", OTHER)
+def _address(url: str) -> Column:
+    """A URL in lower case, without its scheme and fragment."""
+    return F.regexp_replace(ascii_lower(or_empty(url)), "(?s)^[a-z][a-z0-9+.-]*://|#.*", "")
 
 
-def _key(spelling: str) -> Column:
-    return F.unhex(F.sha2(spelling, 256))
+def _key() -> Column:
+    return F.unhex(F.sha2("address", 256))
 
 
 def _with_grams(urls: DataFrame) -> DataFrame:
     """One row per character, the end included: `gram` is its longest context and the character."""
-    padded = F.concat(F.lit(START * CONTEXT_CHARS), "spelling", F.lit(END))
+    symbols = F.regexp_replace(F.regexp_replace("address", "[1-9]", "0"), "[^ -~]", OTHER)
+    padded = F.concat(F.lit(START * CONTEXT_CHARS), symbols, F.lit(END))
     grams = F.regexp_extract_all(padded, F.lit(f"(?=(.{{{CONTEXT_CHARS + 1}}}))"))
-    return urls.withColumn("gram", F.explode(grams)).drop("spelling")
+    return urls.withColumn("gram", F.explode(grams)).drop("address")
 
 
 def _with_contexts(grams: DataFrame) -> DataFrame:
@@ -163,12 +165,12 @@ def _context_counts(urls: DataFrame) -> DataFrame:
 
 
 def _scores(urls: DataFrame, contexts: Lookup) -> DataFrame:
-    """Replace the `spelling` of distinct rows by its `score`."""
+    """Replace the `address` of distinct rows by its `score`."""
     grams = _with_grams(urls)
     ratios = Lookup(_log_ratios(grams.select("gram").distinct(), contexts))
     # Decimals add up to the same sum in any order.
     score = F.avg(F.col("log_ratio").cast("decimal(18,12)")).cast("double")
-    identity = [name for name in urls.columns if name != "spelling"]
+    identity = [name for name in urls.columns if name != "address"]
     return ratios.join(grams, ["gram"], "key").groupBy(*identity).agg(score.alias("score"))
 
 
@@ -178,10 +180,11 @@ def _log_ratios(grams: DataFrame, contexts: Lookup) -> DataFrame:
     def probability(name: str) -> Column:
         seen = F.col(name)
         count = F.coalesce(F.try_element_at(seen["counts"], F.col("symbol")), F.lit(0))
+        escapes = ESCAPE_WEIGHT * seen["kinds"]
         step = F.struct(
             F.length("context"),
-            (count / (seen["total"] + seen["kinds"])).alias("own"),
-            (seen["kinds"] / (seen["total"] + seen["kinds"])).alias("escape"),
+            (count / (seen["total"] + escapes)).alias("own"),
+            (escapes / (seen["total"] + escapes)).alias("escape"),
         )
         steps = F.sort_array(F.collect_list(F.when(seen["total"] >= MIN_CONTEXT_COUNT, step)))
         return F.aggregate(
