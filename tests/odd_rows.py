@@ -49,6 +49,8 @@ PAYMENTS = [
     (23, 5, "2025-11-01 00:00:00", 2, "15.00"),
     (24, 5, "2025-12-06 00:00:00", 2, "15.00"),
     (25, 5, "2026-04-19 00:00:00", 2147483647, "9999999.99", "2026-04-19 01:00:00"),
+    # A triple charge.
+    *((30 + n, 8, f"2026-01-05 10:0{n}:00", 4, "10.00") for n in range(3)),
     # A pooled account that pays every three hours.
     *(
         (100 + n, 7, f"2026-02-{1 + n // 8:02d} {n % 8 * 3:02d}:00:00", 1 + n % 3, "12.50")
@@ -97,6 +99,25 @@ UPDATES = [
     (7, 9000, 7, "2026-02-03 01:00:00", 2, "12.50", None, "2026-03-01"),
 ]
 
+REFUNDS = [
+    # A repeated refund and its partial reversal, on the last payment of the triple charge.
+    (1, 32, "2026-01-09", "70.00"),
+    (1, 32, "2026-01-09", "70.00"),
+    (2, 31, "2026-04-17 23:59:59.999999", "-5.00"),
+    # Too late, more than the breakage, only a reversal, and on unknown or negative breakage.
+    (3, 1, "2026-04-18", "5.00"),
+    (4, 2, "2026-02-01", "999.00"),
+    (5, 3, "2026-02-01", "-1.00"),
+    (6, 12, "2026-04-01", "3.00"),
+    (7, 8, "2026-04-01", "3.00"),
+    # Unusable ones.
+    (8, None, "2026-02-01", "1.00"),
+    (9, 5, None, "1.00"),
+    (10, 5, "2026-02-01", None),
+    (11, 16, "2026-02-01", "1.00"),
+    (12, 9999, "2026-02-01", "1.00"),
+]
+
 # Deliberately corrupted CSV lines, made up for the tests. Each file's first line is its header.
 TIME = "2026-01-05 10:00:00"
 LINES = {
@@ -152,8 +173,11 @@ def add_to(source: str, target: Path) -> None:
         "raw_payments": PAYMENTS,
         "raw_lessons": LESSONS,
         "payment_updates": UPDATES,
+        "refunds": REFUNDS,
     }
-    extra = {name: extra[name] + rows for name, rows in random_rows.generate(seed=0).items()}
+    extra |= {name: extra[name] + rows for name, rows in random_rows.generate(seed=0).items()}
+    # The archive reuses ids of the raw tables, with which it must not be mixed up.
+    extra |= {"archive_payments": PAYMENTS[2:9], "archive_lessons": LESSONS[3:9]}
     for name, lines in LINES.items():
         extra[name] = [(-n, "_odd +%20=é.csv", n, line) for n, line in enumerate(lines, start=1)]
     for name, rows in extra.items():

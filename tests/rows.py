@@ -14,6 +14,7 @@ ARROW_TYPES = {
     "string": pa.string(),
     "timestamp_ntz": pa.timestamp("us"),
     "decimal(9,2)": pa.decimal128(9, 2),
+    "decimal(12,2)": pa.decimal128(12, 2),
     "decimal(6,2)": pa.decimal128(6, 2),
 }
 EARLY_LOAD = "2025-01-01"

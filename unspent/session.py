@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,6 +25,7 @@ TUNING = {
     # Let tables of a few megabytes use all cores too, and plan without recording call sites.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
@@ -46,5 +48,13 @@ def side_by_side(
 ) -> list[Result]:
     """Submit `job` for all items at once, so that the tail of one does not idle the cluster."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
         return [future.result() for future in running]
+
+
+def at_once(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run different jobs `side_by_side`."""
+    return side_by_side(spark, lambda job: job(), jobs)

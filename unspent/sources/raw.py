@@ -8,7 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from unspent.functions.casts import conformed
 from unspent.functions.times import instant
+from unspent.session import side_by_side
 
 CATALOG_PREFIX = "catalog:"
 
@@ -18,13 +20,19 @@ SCHEMAS = {
         " acquisition_channel string, persona string, first_subject string,"
         " loaded_ts timestamp_ntz"
     ),
-    "raw_payments": (
+    **dict.fromkeys(
+        ("raw_payments", "archive_payments"),
         "payment_id bigint, student_id bigint, payment_ts timestamp_ntz, hours int,"
-        " price_per_hour_usd decimal(9,2), loaded_ts timestamp_ntz"
+        " price_per_hour_usd decimal(9,2), loaded_ts timestamp_ntz",
     ),
-    "raw_lessons": (
+    **dict.fromkeys(
+        ("raw_lessons", "archive_lessons"),
         "lesson_id bigint, student_id bigint, booking_ts timestamp_ntz,"
-        " hours_booked decimal(6,2), loaded_ts timestamp_ntz"
+        " hours_booked decimal(6,2), loaded_ts timestamp_ntz",
+    ),
+    "refunds": (
+        "refund_id bigint, payment_id bigint, refund_ts timestamp_ntz,"
+        " amount_usd decimal(12,2), loaded_ts timestamp_ntz"
     ),
     "payment_updates": (
         "update_id bigint, payment_id bigint, student_id bigint, payment_ts timestamp_ntz,"
@@ -38,14 +46,43 @@ SCHEMAS = {
 
 
 def read_raw(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """A raw table by name.
+    """A raw table by name, held against its declared columns by `conform`.
 
-    `source` is a folder that holds `<name>.parquet`, which is read with its declared schema, or
-    `catalog:<namespace>` for a table of any format and compatible types in the session's catalog.
+    `source` is a folder that holds `<name>.parquet`, all of whose files have the same columns, or
+    `catalog:<namespace>` for a table of any format in the session's catalog.
     """
     if str(source).startswith(CATALOG_PREFIX):
-        return spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}")
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{source}/{name}.parquet")
+        return conform(spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}"), name)
+    return conform(spark.read.parquet(f"{source}/{name}.parquet"), name)
+
+
+def missing_columns(rows: DataFrame, name: str) -> list[str]:
+    """The declared columns of a raw table that `rows` lack. Only some jobs need `loaded_ts`."""
+    present = {"loaded_ts", *map(str.lower, rows.columns)}
+    return [column for column in _declared(name) if column not in present]
+
+
+def conform(rows: DataFrame, name: str) -> DataFrame:
+    """The declared columns of a raw table, found by name and converted where their types differ.
+
+    A missing column is an error. Read as null, missing bookings would turn whole plans into
+    revenue.
+    """
+    if missing := missing_columns(rows, name):
+        raise ValueError(f"{name} has no column {', '.join(missing)}")
+    if rows.dtypes == list(_declared(name).items()):
+        return rows
+    stored = {field.name.lower(): field for field in rows.schema}
+    present = {column: kind for column, kind in _declared(name).items() if column in stored}
+    return rows.select(*(conformed(stored[c], kind).alias(c) for c, kind in present.items()))
+
+
+def _declared(name: str) -> dict[str, str]:
+    return dict(field.split(" ") for field in SCHEMAS[name].split(", "))
+
+
+def _read_all(spark: SparkSession, source: str, era: str, names: Sequence[str]) -> list[DataFrame]:
+    return side_by_side(spark, lambda name: read_raw(spark, source, f"{era}_{name}"), names)
 
 
 class Tables(NamedTuple):
@@ -58,12 +95,12 @@ class Tables(NamedTuple):
     @classmethod
     def read(cls, spark: SparkSession, source: str) -> "Tables":
         """The three raw tables of a source."""
-        return cls(*(read_raw(spark, source, f"raw_{name}") for name in cls._fields))
+        return cls(*_read_all(spark, source, "raw", cls._fields))
 
 
-def payments_and_lessons(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
-    """The two event tables of a source, for jobs that need no student attributes."""
-    return read_raw(spark, source, "raw_payments"), read_raw(spark, source, "raw_lessons")
+def payments_and_lessons(spark: SparkSession, source: str, era: str = "raw") -> list[DataFrame]:
+    """The two 'raw' or 'archive' event tables, for jobs that need no student attributes."""
+    return _read_all(spark, source, era, ("payments", "lessons"))
 
 
 class Load(NamedTuple):
