@@ -20,7 +20,8 @@ def assign_lessons(cycles: Cycles, lessons: DataFrame, as_of: date = AS_OF) -> D
     The few lessons outside all cycles are set apart, so that only they need a second join to find
     out on which side of the student's cycles they lie.
     """
-    joined = cycles.grid.join(lessons, cycles.frame, "left")
+    cycles = cycles.stored()
+    joined = cycles.grid.join(lessons, cycles.frame, cycles.grid.hot_cells(lessons), "left")
     joined = materialize(
         joined.select(*lessons.columns, "payment_id", cycle_day("booking_ts").alias("cycle_day"))
     )

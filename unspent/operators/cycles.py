@@ -11,6 +11,7 @@ from unspent.functions.times import day_of, days, whole
 from unspent.operators.grid import TimeGrid
 from unspent.operators.ordered import oversized_keys, with_running_totals, with_successor
 from unspent.operators.ranking import first_rows
+from unspent.session import at_once
 from unspent.settings import CYCLE_DAYS
 from unspent.sources.scratch import materialize
 
@@ -31,6 +32,7 @@ class Cycles:
     grid: TimeGrid
     long_histories: DataFrame | None
     scenario: tuple[str, ...] = ()
+    is_stored: bool = False
 
     @classmethod
     def of(
@@ -78,7 +80,11 @@ class Cycles:
 
     def restricted_to(self, frame: DataFrame) -> "Cycles":
         """Some of these cycles, given as rows that were derived from them and stored."""
-        return replace(self, frame=frame)
+        return replace(self, frame=frame, is_stored=True)
+
+    def stored(self) -> "Cycles":
+        """The same cycles, written out so that reading them again repeats no window."""
+        return self if self.is_stored else self.restricted_to(materialize(self.frame))
 
     def where(self, condition: Expression) -> "Cycles":
         """Some of the cycles, with the ends they have among all of them."""
@@ -94,23 +100,29 @@ class Cycles:
         `cycle_day` counts 24-hour days from 1 at the cycle's start, and `days_since_start`
         calendar days from 0.
         """
-        return self.grid.join(lessons, self.frame).withColumns(
-            {
-                "cycle_day": cycle_day("booking_ts"),
-                "days_since_start": F.datediff(day_of("booking_ts"), day_of("cycle_start_ts")),
-            }
-        )
+        return self._match(lessons, self.frame, self.grid.hot_cells(lessons))
 
     def with_totals(self, lessons: DataFrame, **aggregates: Column) -> DataFrame:
         """Every cycle with aggregates over its lessons; they are null if it has none."""
-        cycles, keys = self, ["payment_id"]
+        stored, hot = at_once(
+            self.frame.sparkSession, self.stored, lambda: self.grid.hot_cells(lessons)
+        )
+        intervals, keys = stored.frame, ["payment_id"]
         if self.scenario:
             # Scenarios mostly agree, so the lessons meet each distinct interval only once.
             keys = list(INTERVAL)
-            cycles = self.transform(lambda frame: frame.select(keys).distinct())
+            intervals = intervals.select(keys).distinct()
         named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-        totals = cycles.match(lessons).groupBy(keys).agg(*named)
-        return self.frame.join(totals, keys, "left")
+        totals = self._match(lessons, intervals, hot).groupBy(keys).agg(*named)
+        return stored.frame.join(totals, keys, "left")
+
+    def _match(self, lessons: DataFrame, intervals: DataFrame, hot: DataFrame | None) -> DataFrame:
+        return self.grid.join(lessons, intervals, hot).withColumns(
+            {
+                "cycle_day": cycle_day("booking_ts"),
+                "days_since_start": F.datediff(day_of("booking_ts"), day_of("cycle_start_ts")),
+            }
+        )
 
     def with_history(self, rows: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
         """Add running totals over each student's cycles, this one included, to rows of cycles."""

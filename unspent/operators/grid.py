@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unspent.functions.times import block_of, micros_between
-from unspent.operators.joins import hot_keys, salted
-from unspent.sources.scratch import lookup_table
+from unspent.operators.joins import hot_keys, join_salted, salted
+from unspent.sources.scratch import is_broadcast, lookup_table
 
 # Longer than a usual cycle, so that one touches at most two cells.
 CELL_DAYS = 32
@@ -82,13 +82,17 @@ class TimeGrid:
             rows = _descend(rows, split, level, _span(*map(_part, bounds)))
         return rows
 
-    def join(self, lessons: DataFrame, cycles: DataFrame, how: str = "inner") -> DataFrame:
+    def hot_cells(self, lessons: DataFrame) -> DataFrame | None:
+        """The cells in which lessons still pile up, as copies of one booking do."""
+        return hot_keys(lessons, self.keys, self.locate)
+
+    def join(
+        self, lessons: DataFrame, cycles: DataFrame, hot: DataFrame | None, how: str = "inner"
+    ) -> DataFrame:
         """Join lessons with the same student's cycles that hold their `booking_ts`.
 
-        A cycle includes its start and excludes its end. Lessons that still pile up in one cell,
-        such as copies of one booking, are salted.
+        A cycle includes its start and excludes its end. The lessons' `hot_cells` are salted.
         """
-        hot = hot_keys(lessons, self.keys, self.locate)
         located, pieces, keys = salted(self.locate(lessons), self.cover(cycles), self.keys, hot)
         theirs = {key: f"_piece_{key}" for key in keys}
         tests = [f"{key} = {other}" for key, other in theirs.items()]
@@ -131,5 +135,6 @@ def _descend(
     rows: DataFrame, split: DataFrame, level: int, cell: Column, how: str = "left"
 ) -> DataFrame:
     """Add the next level's cell column, which may read the split that the row's cell has."""
-    joined = rows.join(split, _keys(level), how)
+    join = DataFrame.join if is_broadcast(split) else join_salted
+    joined = join(rows, split, _keys(level), how)
     return joined.withColumn(f"_cell_{level + 1}", cell).drop(*SPLIT_COLUMNS)

@@ -18,8 +18,6 @@ from unspent.sources.scratch import lookup_table
 # A key gets one salt for every so many of its rows, as estimated from a sample.
 ROWS_PER_SALT = 250_000
 SAMPLE_FRACTION = 0.001
-# An input of at most this many bytes fits one task whole, so it is not searched.
-SMALL_INPUT_BYTES = 16 * 2**20
 
 SALT = "_salt"
 
@@ -43,8 +41,6 @@ def hot_keys(
     They are found in a sample, to which `add_keys` adds any key columns that must be worked out.
     The sample only chooses which keys are salted, so it cannot change a result.
     """
-    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= SMALL_INPUT_BYTES:
-        return None
     salts = F.ceil(F.count("*") / (SAMPLE_FRACTION * ROWS_PER_SALT)).cast("int").alias("_salts")
     sample = add_keys(rows.sample(SAMPLE_FRACTION, seed=0))
     return lookup_table(sample.groupBy(*keys).agg(salts).where("_salts > 1"))
@@ -76,17 +72,18 @@ def salted(
 def join_salted(
     rows: DataFrame,
     lookup: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     how: str = "inner",
     like: DataFrame | None = None,
     spread: Column | None = None,
 ) -> DataFrame:
-    """Join rows with a table of one row per `key`.
+    """Join rows with a table of one row per `key`, which may have several columns.
 
     The keys to salt are found by scanning `rows` once more, or a cheaper table that is `like` them.
     """
-    hot = hot_keys(rows if like is None else like, [key])
-    rows, lookup, keys = salted(rows, lookup, [key], hot, spread)
+    keys = [key] if isinstance(key, str) else list(key)
+    hot = hot_keys(rows if like is None else like, keys)
+    rows, lookup, keys = salted(rows, lookup, keys, hot, spread)
     return rows.join(lookup, keys, how).drop(SALT)
 
 

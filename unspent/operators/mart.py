@@ -15,7 +15,7 @@ from unspent.functions.amounts import as_doubles
 from unspent.operators.cycles import Cycles
 from unspent.operators.estimates import with_estimate
 from unspent.operators.joins import with_segments
-from unspent.operators.rates import global_rates, with_global_rate
+from unspent.operators.rates import global_rate, global_rates
 from unspent.operators.usage import Snapshots, closed_by, cycle_usage, materialize_usage
 from unspent.settings import AS_OF, CYCLE_DAYS, SEGMENTS
 from unspent.sources.raw import Tables
@@ -33,8 +33,9 @@ CYCLE_COLUMNS = (
 
 
 def with_rate_and_segments(usage: DataFrame, tables: Tables) -> DataFrame:
-    """Turn materialized usage into rated usage."""
-    return with_segments(with_global_rate(usage), tables)
+    """Turn the stored usage of one snapshot into rated usage."""
+    rate = global_rate(usage).select("avg_pct_unbooked").scalar()
+    return with_segments(usage, tables).withColumn("unbooked_rate", rate)
 
 
 def rated_usage(tables: Tables, as_of: date = AS_OF, cycle_days: int = CYCLE_DAYS) -> DataFrame:

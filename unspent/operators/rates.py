@@ -11,8 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unspent.functions.amounts import fraction, mean_rate
+from unspent.operators.joins import join_salted
 from unspent.sources.scratch import materialize
 
+# A level's rates are broadcast up to this size, at so many bytes a row besides its segments.
+MAX_BROADCAST_BYTES = 32 * 2**20
+BYTES_PER_RATE = 96
+
 # The cohort levels, narrowest first, with the segments that define them.
 COHORT_LEVELS = {
     "specific": ("country_code", "persona", "acquisition_channel"),
@@ -113,17 +118,23 @@ def unrounded_cohort_rates(usage: DataFrame, snapshot_days: Sequence[date]) -> D
 def with_cohort_rates(rows: DataFrame, rates: DataFrame) -> DataFrame:
     """Add `specific_rate`, `country_rate` and `global_rate`; null where the cohort has none.
 
-    Free-text segments put no bound on the number of cohorts, so the rates are written out and
-    Spark broadcasts them only if it finds them small. The global rows are one per snapshot.
+    Free-text segments put no bound on the number of cohorts, so each level is measured apart. A
+    small one is broadcast. A large one is shuffled, with its populous cohorts salted.
     """
     rates = materialize(rates)
+    row_bytes = F.octet_length(F.concat_ws("", *COHORT_KEYS)) + BYTES_PER_RATE
+    sizes = dict(rates.groupBy("cohort_level").agg(F.sum(row_bytes)).collect())
+    rated = rows
     for level, segments in COHORT_LEVELS.items():
         keys = ["as_of_date", *segments]
         of_level = rates.where(F.col("cohort_level") == level).select(
             *keys, F.col("rate").alias(f"{level}_rate")
         )
-        rows = rows.join(of_level if segments else F.broadcast(of_level), keys, "left")
-    return rows
+        if sizes.get(level, 0) <= MAX_BROADCAST_BYTES:
+            rated = rated.join(F.broadcast(of_level), keys, "left")
+        else:
+            rated = join_salted(rated, of_level, keys, "left", rows, F.xxhash64("payment_id"))
+    return rated
 
 
 def check_strategies(strategies: Sequence[str]) -> None:

@@ -41,6 +41,14 @@ def hours_where(condition: Expression) -> Column:
     return F.sum(F.when(as_column(condition), F.col("hours_booked")))
 
 
+def booked_hours(as_of: date) -> dict[str, Column]:
+    """Aggregates by name: a cycle's booked hours in all, and those dated by the snapshot day."""
+    return {
+        "hours_booked_in_cycle": F.sum("hours_booked"),
+        "hours_booked_to_as_of_date": hours_where(dated_by("booking_ts", as_of)),
+    }
+
+
 def hours_through(day_column: str, day_numbers: Iterable[int]) -> Column:
     """Aggregate: for each of `day_numbers`, the hours booked up to and including that day."""
     sums = (f"sum(IF({day_column} <= {int(day)}, hours_booked, NULL))" for day in day_numbers)
@@ -106,12 +114,7 @@ def measure_usage(
     `hours_booked_to_as_of_date` those dated by the snapshot day. All come from one pass over the
     lessons, whose hours are summed in their own, usually narrower and faster, decimal type.
     """
-    totals = cycles.with_totals(
-        lessons,
-        hours_booked_in_cycle=F.sum("hours_booked"),
-        hours_booked_to_as_of_date=hours_where(dated_by("booking_ts", as_of)),
-        **aggregates,
-    )
+    totals = cycles.with_totals(lessons, **booked_hours(as_of), **aggregates)
     usage = totals.withColumns(
         {
             "hours_booked_in_cycle": amount(or_zero("hours_booked_in_cycle")),

@@ -11,7 +11,7 @@ from unspent.functions.amounts import fraction
 from unspent.functions.draws import choice, poisson_count, uniform
 from unspent.functions.times import days, whole
 from unspent.operators.backtest import capped_hours, rolling_usage
-from unspent.operators.joins import join_null_safe
+from unspent.operators.joins import SALT, hot_keys, join_null_safe, join_salted, salted
 from unspent.operators.scorecards import floored_wape, score
 from unspent.settings import AS_OF, BACKTEST_SNAPSHOTS, SEGMENTS
 from unspent.sources.raw import Tables
@@ -68,7 +68,7 @@ def cohort_search(
     """
     usage = rolling_usage(tables, snapshot_days, dataset_end)
     cell = ["as_of_date", *SEGMENTS]
-    alike = (
+    alike = materialize(
         usage.where("NOT is_closed AND price_per_hour_usd IS NOT NULL")
         .groupBy(*cell, "hours_purchased", "hours_remaining", "hours_unbooked")
         .agg(
@@ -83,8 +83,10 @@ def cohort_search(
     hours = capped_hours(F.expr("IF(cohort.cycles >= min_cycles, cohort.rate, cohorts[0].rate)"))
     actual = F.expr("sum(hours_unbooked * price)")
     abs_error = F.sum(F.abs(hours - F.col("hours_unbooked")) * F.col("abs_price"))
+    sides = salted(alike, _cohorts_of_cells(usage, subsets), cell, hot_keys(alike, cell))
     return (
-        join_null_safe(alike, _cohorts_of_cells(usage, subsets), cell)
+        join_null_safe(*sides)
+        .drop(SALT)
         .withColumn("cohort", F.explode("cohorts"))
         .withColumn("min_cycles", F.explode(F.lit(sorted(set(min_sizes)))))
         .groupBy("cohort.subset_no", "min_cycles")
@@ -120,8 +122,7 @@ def _cohorts_of_cells(usage: DataFrame, subsets: Sequence[Sequence[str]]) -> Dat
     )
     per_subset = F.sort_array(F.collect_list(F.struct("subset_no", "cycles", "rate")))
     return (
-        members.drop("cycles", "shares")
-        .join(materialize(totals), cohort, "left")
+        join_salted(members.drop("cycles", "shares"), materialize(totals), cohort, "left")
         .groupBy(cell)
         .agg(per_subset.alias("cohorts"))
         .where("cohorts[0].cycles > 0")

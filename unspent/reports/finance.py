@@ -140,6 +140,7 @@ def _booking_steps(tables: Tables) -> DataFrame:
         "price_per_hour_usd",
         "is_known_student",
     ]
+    cycles = cycles.transform(lambda rows: rows.select("student_id", *cycle)).stored()
     bookings = cycles.match(tables.lessons).select(
         *cycle, day_of("booking_ts").alias("step_date"), "hours_booked"
     )

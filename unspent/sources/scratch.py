@@ -88,3 +88,8 @@ def lookup_table(rows: DataFrame) -> DataFrame | None:
     if head.num_rows > MAX_BROADCAST_ROWS:
         return materialize(rows)
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+
+
+def is_broadcast(lookup: DataFrame) -> bool:
+    """Whether a result of `lookup_table`, or a part of one, was small enough to stay off disk."""
+    return not lookup.inputFiles()
