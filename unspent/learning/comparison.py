@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from unspent.functions.amounts import fraction
 from unspent.learning.pace import pace_aware_estimate, usage_by_day
 from unspent.learning.student_prior import bayes_estimate
+from unspent.operators.backtest import check_horizon
 from unspent.operators.mart import estimated_breakage, with_rate_and_segments
 from unspent.operators.scorecards import score
 from unspent.operators.usage import closed_usage, dated_by
@@ -30,6 +31,7 @@ def compare_estimators(tables: Tables, day: date, dataset_end: date = AS_OF) ->
     Cycles count if they have hours, a price and a known student and closed by `dataset_end`. An
     `estimate_ratio` above 1 means that revenue would have been overstated.
     """
+    check_horizon([day], dataset_end)
     past = as_dated_by(tables, day)
     usage = usage_by_day(past.payments, past.lessons, day)
     estimators = {

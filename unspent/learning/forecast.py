@@ -1,11 +1,11 @@
 """Random forests that forecast how a running cycle will end.
 
-They learn from closed cycles, each observed on a few days of its run, and use the cycle day, the
-bookings so far and the student's earlier cycles. Segments were tried and add almost nothing once
-those are known.
+They learn from closed cycles, each observed on the days of its run that `Observing` allows, and use
+the cycle day, the bookings so far and the student's earlier cycles. Segments were tried and add
+almost nothing once those are known.
 
-Features are binned, and equal observations are counted into one weighted example. Every cycle thus
-takes part, yet the forests' many passes run over a table that stops growing with the data.
+Features are binned, and equal observations are counted into one weighted example, so the forests'
+many passes run over a table that stops growing with the data.
 """
 
 import uuid
@@ -32,9 +32,16 @@ SEED = 0
 # Enough for the few million distinct examples that the bins allow.
 TRAINING_PARTITIONS = 16
 
-# A closed cycle is observed on a random one of its first days, and again at these distances.
-OBSERVATION_SPACING_DAYS = 14
-OBSERVATIONS = 3
+
+class Observing(NamedTuple):
+    """The bound on labelled rows: a closed cycle gives at most `times`, `every_days` apart.
+
+    The first is drawn from its first `every_days` days, so every day before `times * every_days` is
+    equally likely to be observed, and a cycle that ends before its first gives none.
+    """
+
+    times: int = 3
+    every_days: int = 14
 
 
 class Feature(NamedTuple):
@@ -66,7 +73,9 @@ FEATURES = {
 LAG = "remaining_share - greatest(0, 1 - progress) * (1 - earlier_share)"
 
 
-def cycles_with_history(payments: DataFrame, lessons: DataFrame, day: date) -> DataFrame:
+def cycles_with_history(
+    payments: DataFrame, lessons: DataFrame, day: date, observing: Observing = Observing()
+) -> DataFrame:
     """The usage of all cycles started by `day`, with what could be known about each on that day.
 
     Training and features read only the `known_` and `earlier_` columns and the hours booked so far,
@@ -82,14 +91,15 @@ def cycles_with_history(payments: DataFrame, lessons: DataFrame, day: date) -> D
             known_end_ts=known_end,
             known_last_day_ts=known_end - days(1),
             last_day_ts=F.col("cycle_end_ts") - days(1),
-            first_observed=choice(OBSERVATION_SPACING_DAYS, SEED, "payment_id"),
+            first_observed=choice(observing.every_days, SEED, "payment_id"),
+            observed_every=F.lit(observing.every_days),
         )
     )
     known = dated_by("booking_ts", day) & F.expr("booking_ts < known_end_ts")
     taken = known & (F.col("hours_booked") > 0)
     observed = (
         hours_where(known & F.expr(f"days_since_start <= first_observed + {later}"))
-        for later in range(0, OBSERVATIONS * OBSERVATION_SPACING_DAYS, OBSERVATION_SPACING_DAYS)
+        for later in range(0, observing.times * observing.every_days, observing.every_days)
     )
     usage = measure_usage(
         cycles,
@@ -105,6 +115,9 @@ def cycles_with_history(payments: DataFrame, lessons: DataFrame, day: date) -> D
         last_day_hours=hours_where("booking_ts >= last_day_ts"),
     ).withColumns(
         {
+            "known_observed_hours": F.coalesce(
+                "known_observed_hours", F.array_repeat(F.lit(None), observing.times)
+            ),
             "known_unbooked": hours_left(or_zero("known_hours")),
             "known_booked_last_day": or_zero("known_last_day_hours") > 0,
             "known_closed": dated_by("known_end_ts", day),
@@ -125,12 +138,16 @@ def cycles_with_history(payments: DataFrame, lessons: DataFrame, day: date) -> D
 
 
 def observations(cycles: DataFrame) -> DataFrame:
-    """The training rows: each cycle known to be closed, on those observed days that it was open."""
+    """The training rows: each cycle known to be closed, on those observed days that it was open.
+
+    Cycles without a student can have no lessons and are never forecast, so they teach nothing.
+    """
     closed = cycles.where("known_closed AND student_id IS NOT NULL")
-    elapsed = F.expr(f"first_observed + observation * {OBSERVATION_SPACING_DAYS}")
-    remaining = hours_left(or_zero("known_observed_hours[observation]")).cast("double")
+    elapsed = F.expr("first_observed + observation * observed_every")
+    remaining = hours_left(or_zero("observed_hours")).cast("double")
+    each = F.posexplode("known_observed_hours").alias("observation", "observed_hours")
     return (
-        closed.withColumn("observation", F.explode(F.expr(f"sequence(0, {OBSERVATIONS - 1})")))
+        closed.select("*", each)
         .withColumns({"days_elapsed": elapsed, "hours_remaining": remaining})
         .where("days_elapsed < datediff(date(known_end_ts), date(cycle_start_ts))")
     )

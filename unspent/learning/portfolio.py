@@ -39,11 +39,14 @@ PRIOR_SWING_MONTHS = 3
 UNINFORMED = StudentPrior(0, 0, 1 / 2, 1 / 24, 1 / 24, 1)
 
 
-def cycle_posteriors(tables: Tables, as_of: date = AS_OF) -> DataFrame:
+def cycle_posteriors(
+    tables: Tables, as_of: date = AS_OF, prior_swing: float = PRIOR_SWING
+) -> DataFrame:
     """The belief about each open cycle that has hours and a price.
 
     `share_mean` and `share_sd` describe its final unbooked share, which cannot exceed
-    `remaining_share`. `common_sd` is how far a typical month's swing would move it.
+    `remaining_share`. `common_sd` is how far a typical month's swing would move it. That swing
+    starts from `prior_swing` and follows the data as months accumulate.
     """
     usage = usage_by_day(tables.payments, tables.lessons, as_of)
     fitted = fit_prior(usage)
@@ -74,7 +77,7 @@ def cycle_posteriors(tables: Tables, as_of: date = AS_OF) -> DataFrame:
             "remaining_share",
             mean.alias("share_mean"),
             F.sqrt(F.least(F.col("variance") * F.abs(unresolved), most_variance)).alias("share_sd"),
-            F.least("remaining_share", _monthly_swing(usage)).alias("common_sd"),
+            F.least("remaining_share", _monthly_swing(usage, prior_swing)).alias("common_sd"),
         )
     )
 
@@ -122,10 +125,9 @@ def _with_student_belief(usage: DataFrame, students: DataFrame, prior: StudentPr
     evidence = or_zero("history_cycles") * between + within
     mean = (centre * within + or_zero("history_shares") * between) / evidence
     running = usage.where("NOT is_closed AND price_per_hour_usd IS NOT NULL")
-    return (
-        join_salted(running, histories, "student_id", "left")
-        .join(cohorts, COHORT, "left")
-        .withColumns({"mean": mean, "variance": within + between * within / evidence})
+    running = materialize(join_salted(running, histories, "student_id", "left"))
+    return join_salted(running, cohorts, COHORT, "left").withColumns(
+        {"mean": mean, "variance": within + between * within / evidence}
     )
 
 
@@ -144,7 +146,7 @@ def _daily_likelihood(usage: DataFrame) -> DataFrame:
     )
 
 
-def _monthly_swing(usage: DataFrame) -> Column:
+def _monthly_swing(usage: DataFrame, prior: float) -> Column:
     """The standard deviation of the months' mean shares, near the prior while months are few."""
     months = (
         training_cycles(usage)
@@ -152,5 +154,5 @@ def _monthly_swing(usage: DataFrame) -> Column:
         .agg(F.count("*").alias("n"), F.expr("avg(double(pct_unbooked)) AS rate"))
     )
     variance = "sum(n * rate * rate) / sum(n) - pow(sum(n * rate) / sum(n), 2)"
-    squares = F.expr(f"greatest(0, {variance}) * count(*)") + PRIOR_SWING**2 * PRIOR_SWING_MONTHS
+    squares = F.expr(f"greatest(0, {variance}) * count(*)") + prior**2 * PRIOR_SWING_MONTHS
     return months.select(F.sqrt(squares / (F.count("*") + PRIOR_SWING_MONTHS))).scalar()

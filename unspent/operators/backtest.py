@@ -55,6 +55,12 @@ ERROR_FLOOR_USD = 1e-6
 HINDSIGHT = date.max
 
 
+def check_horizon(snapshot_days: Sequence[date], dataset_end: date) -> None:
+    """Reject a snapshot after the data's last complete day, since no outcome could be known."""
+    if late := [day for day in snapshot_days if day > dataset_end]:
+        raise ValueError(f"snapshot {late[0]} lies after dataset_end {dataset_end}")
+
+
 def day_backtest(
     tables: Tables,
     backtest_day: date = BACKTEST_DAY,
@@ -66,6 +72,7 @@ def day_backtest(
     One row per cycle that was open on `backtest_day` and had closed by `dataset_end`.
     `hierarchy_level` names the narrowest cohort that had a rate for it.
     """
+    check_horizon([backtest_day], dataset_end)
     usage = cycle_usage(tables.payments, tables.lessons, backtest_day).where(closed_by(dataset_end))
     usage = materialize_usage(of_known_students(usage, tables))
     scored = usage.where("NOT is_closed")
@@ -96,18 +103,17 @@ def rolling_usage(
 
     Amounts are floating point. The result is cheap to read more than once.
     """
+    check_horizon(snapshot_days, dataset_end)
     snapshots = Snapshots.on(snapshot_days, start_of_day)
     cycles = Cycles.of(tables.payments).where("hours_purchased > 0")
     measured = of_known_students(snapshots.measure(cycles, tables.lessons), tables)
     measured = measured.drop(*SUCCESSOR_COLUMNS, "pct_unbooked", "hours_booked_in_cycle")
-    measured = measured.withColumns(
-        as_doubles("hours_unbooked", "price_per_hour_usd", "breakage_usd")
-    )
+    measured = measured.withColumns(as_doubles("hours_unbooked", "price_per_hour_usd"))
     return (
-        snapshots.expand(materialize(measured))
+        snapshots.expand(materialize(measured.drop("breakage_usd")))
         .where(F.col("is_closed") | _ends_by_start_of(dataset_end))
         .withColumn("hours_remaining", hours_left("hours_booked_to_as_of_date").cast("double"))
-        .withColumnRenamed("breakage_usd", "actual_usd")
+        .withColumn("actual_usd", F.expr("hours_unbooked * price_per_hour_usd"))
     )
 
 
@@ -146,6 +152,7 @@ def point_in_time_backtest(
     The tables need their `loaded_ts`. Only estimates whose final breakage is known are returned.
     """
     check_strategies(strategies)
+    check_horizon(snapshot_days, dataset_end)
     snapshots = Snapshots.on([*snapshot_days, HINDSIGHT], start_of_day)
     usage = materialize(_usage_as_known(tables, snapshots))
     in_hindsight = F.col("as_of_date") == HINDSIGHT
@@ -161,6 +168,7 @@ def point_in_time_backtest(
 
 def run_counts(tables: Tables, snapshot_day: date, dataset_end: date = AS_OF) -> DataFrame:
     """One row of control figures for one snapshot of the rolling backtest."""
+    check_horizon([snapshot_day], dataset_end)
     usage = measure_usage(Cycles.of(tables.payments), tables.lessons, lesson_count=F.count("*"))
     counts = F.expr("is_known_student AND hours_purchased > 0")
     trains = counts & _ends_by_start_of(snapshot_day)

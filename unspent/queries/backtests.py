@@ -1,5 +1,10 @@
-"""Backtests of the cohort strategies, and studies of their errors."""
+"""Backtests of the cohort strategies, and studies of their errors.
 
+`as_of` is the day of a single snapshot, and `days` are those of several. `dataset_end` is the
+data's last complete day: a cycle that ends later has no known outcome and is not scored.
+"""
+
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +16,11 @@ from unspent.operators.joins import of_known_students
 from unspent.operators.rates import COHORT_KEYS, STRATEGIES, exact_cohort_rates
 from unspent.operators.usage import closed_usage
 from unspent.reports import backtest_studies
-from unspent.settings import BACKTEST_DAY
+from unspent.settings import AS_OF, BACKTEST_DAY, BACKTEST_SNAPSHOTS
 from unspent.sources.raw import Tables
 
+Days = Sequence[date]
+
 
 def cohort_rates(spark: SparkSession, source: str, as_of: date = BACKTEST_DAY) -> DataFrame:
     """The unbooked rates of the specific, country and global cohorts."""
@@ -27,33 +34,44 @@ def cohort_rates(spark: SparkSession, source: str, as_of: date = BACKTEST_DAY) -
     )
 
 
-def strategy_predictions(spark: SparkSession, source: str, as_of: date = BACKTEST_DAY) -> DataFrame:
+def strategy_predictions(
+    spark: SparkSession, source: str, as_of: date = BACKTEST_DAY, dataset_end: date = AS_OF
+) -> DataFrame:
     """For each cycle open on the backtest day, the three estimates beside its final breakage."""
-    predictions = backtest.day_backtest(Tables.read(spark, source), as_of)
+    predictions = backtest.day_backtest(Tables.read(spark, source), as_of, dataset_end)
     return predictions.withColumns(as_doubles(*(f"{name}_estimated_usd" for name in STRATEGIES)))
 
 
-def backtest_scorecard(spark: SparkSession, source: str, as_of: date = BACKTEST_DAY) -> DataFrame:
+def backtest_scorecard(
+    spark: SparkSession, source: str, as_of: date = BACKTEST_DAY, dataset_end: date = AS_OF
+) -> DataFrame:
     """The three strategies on one past day, ranked by weighted absolute error."""
-    return scorecards.day_scorecard(backtest.day_backtest(Tables.read(spark, source), as_of))
+    predictions = backtest.day_backtest(Tables.read(spark, source), as_of, dataset_end)
+    return scorecards.day_scorecard(predictions)
 
 
-def backtest_errors(spark: SparkSession, source: str, as_of: date = BACKTEST_DAY) -> DataFrame:
+def backtest_errors(
+    spark: SparkSession, source: str, as_of: date = BACKTEST_DAY, dataset_end: date = AS_OF
+) -> DataFrame:
     """The rows behind the scorecard: each strategy's estimate and error for every cycle."""
-    return scorecards.prediction_errors(backtest.day_backtest(Tables.read(spark, source), as_of))
+    predictions = backtest.day_backtest(Tables.read(spark, source), as_of, dataset_end)
+    return scorecards.prediction_errors(predictions)
 
 
 def started_cycles_scorecard(
-    spark: SparkSession, source: str, as_of: date = BACKTEST_DAY
+    spark: SparkSession, source: str, as_of: date = BACKTEST_DAY, dataset_end: date = AS_OF
 ) -> DataFrame:
     """The scorecard without the cycles that had not been paid for on the backtest day."""
-    predictions = backtest.day_backtest(Tables.read(spark, source), as_of, started_only=True)
+    tables = Tables.read(spark, source)
+    predictions = backtest.day_backtest(tables, as_of, dataset_end, started_only=True)
     return scorecards.day_scorecard(predictions)
 
 
-def rolling_backtest_predictions(spark: SparkSession, source: str) -> DataFrame:
+def rolling_backtest_predictions(
+    spark: SparkSession, source: str, days: Days = BACKTEST_SNAPSHOTS, dataset_end: date = AS_OF
+) -> DataFrame:
     """Every estimate of each strategy at nine past snapshots, against the final breakage."""
-    return _rolling(spark, source).select(
+    return _rolling(spark, source, days, dataset_end).select(
         "as_of_date",
         "payment_id",
         "cohort_strategy",
@@ -64,48 +82,63 @@ def rolling_backtest_predictions(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def rolling_backtest_by_snapshot(spark: SparkSession, source: str) -> DataFrame:
+def rolling_backtest_by_snapshot(
+    spark: SparkSession, source: str, days: Days = BACKTEST_SNAPSHOTS, dataset_end: date = AS_OF
+) -> DataFrame:
     """Each strategy's score at each snapshot, to see whether the winner changes."""
-    return scorecards.snapshot_scorecard(_rolling(spark, source))
+    return scorecards.snapshot_scorecard(_rolling(spark, source, days, dataset_end))
 
 
-def rolling_backtest_pooled(spark: SparkSession, source: str) -> DataFrame:
+def rolling_backtest_pooled(
+    spark: SparkSession, source: str, days: Days = BACKTEST_SNAPSHOTS, dataset_end: date = AS_OF
+) -> DataFrame:
     """Each strategy's score over all snapshots together, best first."""
-    return scorecards.pooled_scorecard(_rolling(spark, source))
+    return scorecards.pooled_scorecard(_rolling(spark, source, days, dataset_end))
 
 
 def backtest_run_counts(
-    spark: SparkSession, source: str, as_of: date = date(2026, 2, 28)
+    spark: SparkSession, source: str, as_of: date = date(2026, 2, 28), dataset_end: date = AS_OF
 ) -> DataFrame:
     """Control figures for one snapshot: input sizes, training cycles, rate and scorable cycles."""
-    return backtest.run_counts(Tables.read(spark, source), as_of)
+    return backtest.run_counts(Tables.read(spark, source), as_of, dataset_end)
 
 
-def point_in_time_backtest(spark: SparkSession, source: str) -> DataFrame:
+def point_in_time_backtest(
+    spark: SparkSession, source: str, days: Days = BACKTEST_SNAPSHOTS, dataset_end: date = AS_OF
+) -> DataFrame:
     """Each strategy's score at each snapshot, from only the rows that had arrived by then."""
-    predictions = backtest.point_in_time_backtest(Tables.read(spark, source))
+    predictions = backtest.point_in_time_backtest(Tables.read(spark, source), days, dataset_end)
     return scorecards.score(predictions, "as_of_date", "cohort_strategy")
 
 
-def backtest_error_by_cycle_stage(spark: SparkSession, source: str) -> DataFrame:
+def backtest_error_by_cycle_stage(
+    spark: SparkSession, source: str, days: Days = BACKTEST_SNAPSHOTS, dataset_end: date = AS_OF
+) -> DataFrame:
     """The backtest's error by how far the cycle had run at the snapshot."""
-    return backtest_studies.error_by_stage(_rolling(spark, source))
+    return backtest_studies.error_by_stage(_rolling(spark, source, days, dataset_end))
 
 
-def guard_effect_backtest(spark: SparkSession, source: str) -> DataFrame:
+def guard_effect_backtest(
+    spark: SparkSession, source: str, days: Days = BACKTEST_SNAPSHOTS, dataset_end: date = AS_OF
+) -> DataFrame:
     """How much the high-utilization guard lowers the estimates and their error."""
-    return backtest_studies.guard_effect(_rolling(spark, source))
+    return backtest_studies.guard_effect(_rolling(spark, source, days, dataset_end))
 
 
-def cohort_definition_search(spark: SparkSession, source: str) -> DataFrame:
+def cohort_definition_search(
+    spark: SparkSession, source: str, days: Days = BACKTEST_SNAPSHOTS, dataset_end: date = AS_OF
+) -> DataFrame:
     """The pooled score of every possible cohort definition, with and without a minimum size."""
-    return backtest_studies.cohort_search(Tables.read(spark, source))
+    tables = Tables.read(spark, source)
+    return backtest_studies.cohort_search(tables, snapshot_days=days, dataset_end=dataset_end)
 
 
-def wape_confidence_intervals(spark: SparkSession, source: str) -> DataFrame:
+def wape_confidence_intervals(
+    spark: SparkSession, source: str, days: Days = BACKTEST_SNAPSHOTS, dataset_end: date = AS_OF
+) -> DataFrame:
     """Bootstrap intervals for each strategy's pooled error and its gap to the global rate's."""
-    return backtest_studies.wape_intervals(_rolling(spark, source))
+    return backtest_studies.wape_intervals(_rolling(spark, source, days, dataset_end))
 
 
-def _rolling(spark: SparkSession, source: str) -> DataFrame:
-    return backtest.rolling_backtest(Tables.read(spark, source))
+def _rolling(spark: SparkSession, source: str, days: Days, dataset_end: date) -> DataFrame:
+    return backtest.rolling_backtest(Tables.read(spark, source), days, dataset_end)

@@ -15,6 +15,7 @@ from unspent.learning import (
     student_prior,
     styles,
 )
+from unspent.operators.backtest import check_horizon
 from unspent.operators.usage import closed_by, closed_usage, cycle_usage, materialize_usage
 from unspent.settings import AS_OF, BACKTEST_DAY
 from unspent.sources.raw import Tables, payments_and_lessons
@@ -39,9 +40,11 @@ def bayes_student_estimate(
     return student_prior.bayes_estimate(usage, students, prior_weight)
 
 
-def estimator_comparison(spark: SparkSession, source: str, as_of: date = BACKTEST_DAY) -> DataFrame:
+def estimator_comparison(
+    spark: SparkSession, source: str, as_of: date = BACKTEST_DAY, dataset_end: date = AS_OF
+) -> DataFrame:
     """The production, pace-aware and per-student estimates of a past day, scored side by side."""
-    return comparison.compare_estimators(Tables.read(spark, source), as_of)
+    return comparison.compare_estimators(Tables.read(spark, source), as_of, dataset_end)
 
 
 def fit_student_prior(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
@@ -54,9 +57,14 @@ def fit_student_prior(spark: SparkSession, source: str, as_of: date = AS_OF) ->
     return spark.range(0, 1, 1, 1).select(*figures)
 
 
-def bayes_portfolio_forecast(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+def bayes_portfolio_forecast(
+    spark: SparkSession,
+    source: str,
+    as_of: date = AS_OF,
+    prior_swing: float = portfolio.PRIOR_SWING,
+) -> DataFrame:
     """The expected total breakage of all open cycles, with a 90% credible range."""
-    posteriors = portfolio.cycle_posteriors(Tables.read(spark, source), as_of)
+    posteriors = portfolio.cycle_posteriors(Tables.read(spark, source), as_of, prior_swing)
     return portfolio.credible_total(posteriors).select(F.lit(as_of).alias("as_of_date"), "*")
 
 
@@ -81,11 +89,17 @@ def booking_style_clusters(
 
 
 def learned_breakage_forecast(
-    spark: SparkSession, source: str, target: str | None = None, as_of: date = BACKTEST_DAY
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    as_of: date = BACKTEST_DAY,
+    dataset_end: date = AS_OF,
+    observing: forecast.Observing = forecast.Observing(),
 ) -> DataFrame:
     """A past day's learned forecast of unbooked hours, beside the formula's and the outcome."""
     forecaster = forecast.BreakageForecaster(Warehouse.at(spark, target))
-    return forecaster.predict(_train(forecaster, spark, source, as_of)).selectExpr(
+    running = _train(forecaster, spark, source, as_of, dataset_end, observing)
+    return forecaster.predict(running).selectExpr(
         "payment_id",
         "forecast_hours AS predicted_unbooked_hours",
         "forecast_usd AS predicted_breakage_usd",
@@ -95,11 +109,16 @@ def learned_breakage_forecast(
 
 
 def cautious_breakage_forecast(
-    spark: SparkSession, source: str, target: str | None = None, as_of: date = BACKTEST_DAY
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    as_of: date = BACKTEST_DAY,
+    dataset_end: date = AS_OF,
+    observing: forecast.Observing = forecast.Observing(),
 ) -> DataFrame:
     """A past day's low forecast, which is rarely too high, beside the outcome."""
     forecaster = forecast.BreakageForecaster(Warehouse.at(spark, target))
-    running = _train(forecaster, spark, source, as_of)
+    running = _train(forecaster, spark, source, as_of, dataset_end, observing)
     return forecaster.predict(running, CAUTIOUS_QUANTILE).selectExpr(
         "payment_id",
         "forecast_hours AS cautious_unbooked_hours",
@@ -109,11 +128,17 @@ def cautious_breakage_forecast(
 
 
 def last_day_booking_risk(
-    spark: SparkSession, source: str, target: str | None = None, as_of: date = BACKTEST_DAY
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    as_of: date = BACKTEST_DAY,
+    dataset_end: date = AS_OF,
+    observing: forecast.Observing = forecast.Observing(),
 ) -> DataFrame:
     """The chance, on a past day, that each running cycle sees a last-day booking, and if it did."""
     model = forecast.LastDayRisk(Warehouse.at(spark, target))
-    return model.predict(_train(model, spark, source, as_of)).select(
+    running = _train(model, spark, source, as_of, dataset_end, observing)
+    return model.predict(running).select(
         "payment_id", "student_id", "last_day_probability", "booked_last_day"
     )
 
@@ -123,9 +148,12 @@ def _train(
     spark: SparkSession,
     source: str,
     day: date,
+    dataset_end: date,
+    observing: forecast.Observing,
 ) -> DataFrame:
-    """Train on what was known on `day`, and return its running cycles that have closed since."""
+    """Train on what was known on `day`; return its running cycles that closed by `dataset_end`."""
+    check_horizon([day], dataset_end)
     tables = Tables.read(spark, source)
-    cycles = forecast.cycles_with_history(tables.payments, tables.lessons, day)
+    cycles = forecast.cycles_with_history(tables.payments, tables.lessons, day, observing)
     model.train(cycles)
-    return forecast.running_cycles(cycles, tables.students).where(closed_by(AS_OF))
+    return forecast.running_cycles(cycles, tables.students).where(closed_by(dataset_end))
