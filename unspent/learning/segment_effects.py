@@ -3,27 +3,22 @@
 Exact cohorts are sparse and confound their segments: a channel looks wasteful if it happens to
 bring in hobbyists. Here every segment value, or level, has one effect, and all are fitted jointly.
 Spark reduces the cycles to the normal equations, whose matrix counts the cycles that two levels
-share.
+share. Free-text segments put no bound on the levels, so these are solved on the cluster too.
 """
 
 from datetime import date
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unspent.functions.amounts import fraction
-from unspent.operators.joins import of_known_students
+from unspent.operators.joins import hot_keys, join_salted, of_known_students, salted
 from unspent.operators.rates import training_cycles
 from unspent.operators.usage import closed_usage
 from unspent.settings import AS_OF, SEGMENTS
 from unspent.sources.raw import Tables
 from unspent.sources.scratch import materialize
 
-# Up to this many levels, the equations are solved at once as a dense matrix of at most 8 MB.
-# Free-text segments can have more, and then they are solved iteratively on the cluster.
-MAX_DENSE_LEVELS = 1_000
 RELATIVE_TOLERANCE = 1e-10
 MAX_ITERATIONS = 500
 
@@ -54,8 +49,7 @@ def fit_effects(tables: Tables, penalty: float = 50, as_of: date = AS_OF) -> Dat
         (F.col("cycles") + float(penalty)).alias("diagonal"),
         (F.col("cycles") * (F.col("rate") - overall)).alias("target"),
     )
-    solve = _solve_dense if levels.count() <= MAX_DENSE_LEVELS else _solve_iteratively
-    return levels.join(solve(equations, _overlaps(cells, levels)), "level_id").select(
+    return levels.join(_solve(equations, _overlaps(cells, levels)), "level_id").select(
         "level.dimension",
         "level.segment",
         F.col("cycles").alias("cycle_count"),
@@ -72,30 +66,26 @@ def _levels_of_cell() -> Column:
 def _overlaps(cells: DataFrame, levels: DataFrame) -> DataFrame:
     """The matrix off its diagonal: the `cycles` that `level_id` shares with `other_id`."""
     ids = levels.select("level", "level_id")
-    return (
+    shared = materialize(
         cells.withColumn("level", F.explode(_levels_of_cell()))
         .withColumn("other", F.explode(_levels_of_cell()))
         .where("level.dimension != other.dimension")
         .groupBy("level", "other")
         .agg(F.sum("cycles").alias("cycles"))
-        .join(ids, "level")
-        .join(ids.toDF("other", "other_id"), "other")
-        .select("level_id", "other_id", "cycles")
     )
+    named = join_salted(shared, ids, "level", spread=F.xxhash64("other"))
+    others = ids.toDF("other", "other_id")
+    named = join_salted(named, others, "other", like=shared, spread=F.xxhash64("level"))
+    return named.select("level_id", "other_id", "cycles")
 
 
-def _solve_dense(equations: DataFrame, overlaps: DataFrame) -> DataFrame:
-    ids, diagonal, target = map(np.asarray, equations.toArrow().sort_by("level_id").columns)
-    rows, columns, cycles = map(np.asarray, overlaps.toArrow().columns)
-    matrix = np.diag(diagonal)
-    matrix[ids.searchsorted(rows), ids.searchsorted(columns)] = cycles
-    effects = pa.table({"level_id": ids, "effect": np.linalg.solve(matrix, target)})
-    return equations.sparkSession.createDataFrame(effects)
+def _solve(equations: DataFrame, overlaps: DataFrame) -> DataFrame:
+    """Conjugate gradients, preconditioned by the diagonal, with one row of state per level.
 
-
-def _solve_iteratively(equations: DataFrame, overlaps: DataFrame) -> DataFrame:
-    """Conjugate gradients, preconditioned by the diagonal, with one row of state per level."""
+    An iteration writes the state once, and one small aggregate gives both of its step lengths.
+    """
     overlaps = materialize(overlaps)
+    hot = hot_keys(overlaps, ["other_id"])
     state = equations.selectExpr(
         "level_id",
         "diagonal",
@@ -103,31 +93,33 @@ def _solve_iteratively(equations: DataFrame, overlaps: DataFrame) -> DataFrame:
         "target AS residual",
         "target / diagonal AS direction",
     )
-    error = first_error = _sum(state, "residual * residual / diagonal")
+    goal = None
     for _ in range(MAX_ITERATIONS):
-        if error <= first_error * RELATIVE_TOLERANCE**2:
-            return state.select("level_id", "effect")
-        pull = (
-            overlaps.join(state.selectExpr("level_id AS other_id", "direction"), "other_id")
-            .groupBy("level_id")
-            .agg(F.expr("sum(cycles * direction) AS pull"))
-        )
+        directions = state.selectExpr("level_id AS other_id", "direction")
+        left, right, keys = salted(overlaps, directions, ["other_id"], hot, F.xxhash64("level_id"))
+        pulls = left.join(right, keys).selectExpr("level_id", "cycles * direction AS pull")
+        own = state.withColumn("pull", F.expr("diagonal * direction"))
         state = materialize(
-            state.join(pull, "level_id").withColumn("pull", F.expr("pull + diagonal * direction"))
-        )
-        step = error / _sum(state, "direction * pull")
-        state = state.withColumns(
-            {
-                "effect": F.col("effect") + F.col("direction") * step,
-                "residual": F.col("residual") - F.col("pull") * step,
-            }
-        ).drop("pull")
-        previous, error = error, _sum(state, "residual * residual / diagonal")
-        state = state.withColumn(
-            "direction", F.expr("residual / diagonal") + F.col("direction") * (error / previous)
+            own.unionByName(pulls, allowMissingColumns=True)
+            .groupBy("level_id")
+            .agg(*(F.sum(name).alias(name) for name in own.columns[1:]))
         )
+        error, curvature, along, across = state.selectExpr(
+            "sum(residual * residual / diagonal)",
+            "sum(direction * pull)",
+            "sum(residual * pull / diagonal)",
+            "sum(pull * pull / diagonal)",
+        ).first()
+        if not error:
+            return state.select("level_id", "effect")
+        goal = goal or error * RELATIVE_TOLERANCE**2
+        step = error / curvature
+        next_error = error - 2 * step * along + step**2 * across
+        residual = F.col("residual") - F.col("pull") * step
+        direction = residual / F.col("diagonal") + F.col("direction") * (next_error / error)
+        effect = F.col("effect") + F.col("direction") * step
+        state = state.withColumns({"effect": effect, "residual": residual, "direction": direction})
+        state = state.drop("pull")
+        if next_error <= goal:
+            return state.select("level_id", "effect")
     raise RuntimeError(f"the segment effects did not converge in {MAX_ITERATIONS} iterations")
-
-
-def _sum(rows: DataFrame, term: str) -> float:
-    return rows.selectExpr(f"sum({term})").first()[0]
