@@ -2,6 +2,7 @@
 
 import os
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 
@@ -74,6 +75,24 @@ def stopped_before(monkeypatch):
     return stop
 
 
+@pytest.fixture
+def unreadable(warehouse):
+    """Empty the warehouse's files in partitions of the given values, so that reading any fails."""
+
+    @contextmanager
+    def damage(*values):
+        root = Path(warehouse.root)
+        kept = {f: f.read_bytes() for value in values for f in root.rglob(f"*={value}/*.parquet")}
+        assert kept
+        for file, content in kept.items():
+            file.write_bytes(bytes(len(content)))
+        yield
+        for file, content in kept.items():
+            file.write_bytes(content)
+
+    return damage
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -8,9 +8,17 @@ from tests.comparison import assert_same, expected
 from tests.rows import by_key, frame, student, tables
 from unspent.operators.mart import breakage_revenue
 from unspent.plans import history
-from unspent.plans.merges import CorrectedPayments, DailyLessons, LatestLessons
-from unspent.plans.refresh import IncrementalMart
+from unspent.plans.build import build
+from unspent.plans.merges import CorrectedPayments, LatestLessons
+from unspent.plans.models import MART, MODELS, STG_LESSONS
+from unspent.plans.refresh import refresh
+from unspent.plans.staging import reload_lessons, stage
+from unspent.plans.stored_usage import StoredUsage
+from unspent.queries import incremental
+from unspent.session import at_once
+from unspent.settings import AS_OF
 from unspent.sources.raw import Load, Tables, loads_cut_at, read_raw
+from unspent.sources.warehouse import Warehouse
 
 LOADS = loads_cut_at([datetime(2026, 1, 15)])
 
@@ -22,16 +30,16 @@ def files_of(table, containing=""):
 def test_a_window_reload_touches_only_its_days(spark, warehouse, stopped_before):
     first = [(n, 1, f"2026-01-0{n}", 1) for n in (1, 2, 3)] + [(4, 1, None, 1)]
     later = frame(spark, "raw_lessons", [(5, 1, "2026-01-01", 1), (6, 1, "2026-01-03 23:59:59", 1)])
-    staged = DailyLessons(warehouse)
-    staged.build(frame(spark, "raw_lessons", first))
-    untouched = files_of(staged.table, "2026-01-01")
-    with stopped_before("stg_lessons_by_day"):
-        staged.reload(later, date(2026, 1, 2), date(2026, 1, 3))
-    assert staged.table.read().count() == 4
+    stage(warehouse, STG_LESSONS, frame(spark, "raw_lessons", first))
+    staged = STG_LESSONS.table(warehouse)
+    untouched = files_of(staged, "2026-01-01")
+    with stopped_before(STG_LESSONS.name):
+        reload_lessons(warehouse, later, date(2026, 1, 2), date(2026, 1, 3))
+    assert staged.read().count() == 4
     for _ in range(2):
-        staged.reload(later, date(2026, 1, 2), date(2026, 1, 3))
-    assert set(by_key(staged.table.read(), "lesson_id", "booking_date")) == {1, 4, 6}
-    assert files_of(staged.table, "2026-01-01") == untouched
+        reload_lessons(warehouse, later, date(2026, 1, 2), date(2026, 1, 3))
+    assert set(by_key(staged.read(), "lesson_id", "booking_date")) == {1, 4, 6}
+    assert files_of(staged, "2026-01-01") == untouched
 
 
 def test_lesson_loads_merge_in_any_order_and_only_once(
@@ -67,28 +75,63 @@ def test_a_refresh_that_was_stopped_can_go_on_to_another_day(warehouse, odd_tabl
     def loaded_before(month):
         return Tables(*map(Load(before=datetime(2026, month, 1)).of, odd_tables))
 
-    mart = IncrementalMart(warehouse)
-    mart.refresh(loaded_before(2), date(2026, 3, 31))
-    with stopped_before("mart_breakage_revenue"):
-        mart.refresh(loaded_before(4), date(2026, 4, 10))
+    mart = MART.table(warehouse)
+    refresh(loaded_before(2), warehouse, date(2026, 3, 31))
+    with stopped_before(MART.name):
+        refresh(loaded_before(4), warehouse, date(2026, 4, 10))
     assert mart.read().first().as_of_date == date(2026, 3, 31)
     for _ in range(2):
-        IncrementalMart(warehouse).refresh(odd_tables, date(2026, 2, 20))
-    assert mart.mart.latest().number == 2
+        refresh(odd_tables, warehouse, date(2026, 2, 20))
+    assert mart.latest().number == 2
     assert_same(mart.read(), breakage_revenue(odd_tables, date(2026, 2, 20)))
 
 
-def test_a_refresh_recounts_only_affected_cycles(spark, warehouse):
+def test_a_refresh_reads_and_rewrites_only_affected_months(spark, warehouse, unreadable):
     payments = [(n, 1, f"2026-0{n}-01", 4, 10) for n in (1, 2, 3)] + [(4, 2, "2026-04-01", 4, 10)]
-    students = [student(1), student(2)]
-    mart = IncrementalMart(warehouse)
-    mart.refresh(tables(spark, students, payments), date(2026, 4, 10))
-    january = files_of(mart.mart, "2026-01-01")
-    late = [(1, 1, "2026-02-02", 3, "2026-04-12")]
-    mart.refresh(tables(spark, students, payments, late), date(2026, 4, 17))
-    assert by_key(mart.usage.read(), "payment_id", "revision") == {1: 1, 2: 2, 3: 1, 4: 1}
+    students, lessons = [student(1), student(2)], [(0, 1, "2026-03-05", 0)]
+    mart = MART.table(warehouse)
+    refresh(tables(spark, students, payments, lessons), warehouse, date(2026, 4, 10))
+    january = files_of(mart, "2026-01-01")
+    lessons += [(1, 1, "2026-02-02", 3, "2026-04-12")]
+    refresh(tables(spark, students, payments, lessons), warehouse, date(2026, 4, 17))
+    revisions = by_key(StoredUsage(warehouse).read(), "payment_id", "revision")
+    assert revisions == {1: 1, 2: 2, 3: 1, 4: 1}
     assert by_key(mart.read(), "payment_id", "revenue") == {1: 40, 2: 10, 3: 40, 4: 30}
-    assert files_of(mart.mart, "2026-01-01") == january
+    assert files_of(mart, "2026-01-01") == january
+
+    lessons += [(2, 1, "2026-01-02", 3, "2026-04-18"), (3, 2, "2026-04-18", 1, "2026-04-18")]
+    with unreadable("2026-02-*", "2026-03-*"):
+        refresh(tables(spark, students, payments, lessons), warehouse, date(2026, 4, 18))
+    assert by_key(mart.read(), "payment_id", "revenue") == {1: 10, 2: 10, 3: 40, 4: 20}
+
+
+def test_build_reload_and_refresh_end_in_the_tables_of_a_full_build(
+    spark, warehouse, odd_source, odd_tables, tmp_path
+):
+    rebuilt = Warehouse(spark, str(tmp_path / "rebuilt"))
+    stages, _ = at_once(
+        spark,
+        lambda: incremental.keep_warehouse_current(spark, odd_source, warehouse.root),
+        lambda: build(odd_tables, rebuilt, AS_OF),
+    )
+    for model in MODELS.values():
+        assert_same(spark.table(f"{model.layer}.{model.name}"), model.table(rebuilt).read())
+    assert StoredUsage(warehouse).read().select("revision").distinct().count() == 2
+
+    found = {(row.stage, row.model): row for row in stages.collect()}
+    early = Tables(*map(Load(before=datetime(2026, 2, 1)).of, odd_tables))
+    with_january = "loaded_ts < '2026-02-01' OR trunc(booking_ts, 'month') = '2026-01-01'"
+    reloaded = early._replace(lessons=odd_tables.lessons.where(with_january))
+    for step, raw in (("build", early), ("reload", reloaded)):
+        wanted = breakage_revenue(raw, date(2026, 1, 31)).selectExpr("count(*)", "sum(revenue)")
+        assert found[step, MART.name][3:5] == pytest.approx(tuple(wanted.first()))
+        assert found[step, MART.name].as_of_date == date(2026, 1, 31)
+        assert found[step, STG_LESSONS.name][2:5] == (None, raw.lessons.count(), None)
+    checks = expected("quality_report", odd_source).to_pylist()
+    for name in MODELS:
+        failures = sum(check["failures"] for check in checks if check["model"] == name)
+        assert found["refresh", name].check_failures == failures
+    assert len(found) == 18
 
 
 def test_a_backfill_resumes_with_the_missing_snapshots(

@@ -1,15 +1,18 @@
 """Streams give the batch result whatever the arrival order, even if stopped inside a batch."""
 
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 
 from tests.comparison import assert_same, expected
-from tests.rows import by_key, frame
-from unspent.sources.csv_feeds import LESSONS, restore_files
+from tests.rows import by_key, frame, student
+from unspent.operators.cycles import Cycles
+from unspent.sources.csv_feeds import restore_files
 from unspent.sources.raw import Load, loads_cut_at, read_raw
-from unspent.streaming.breakage import CycleClose
-from unspent.streaming.ingest import LessonCsvIngest
+from unspent.streaming import breakage
+from unspent.streaming.breakage import CycleClose, OpenEstimates, PaceAlerts
+from unspent.streaming.ingest import LessonCsvIngest, LessonVersions
 from unspent.streaming.job import Batch
 from unspent.streaming.launch import create_job
 from unspent.streaming.subscriptions import SubscriptionSpells
@@ -47,7 +50,7 @@ def test_newest_rows_first_and_a_stop_inside_a_batch(
 def test_csv_files_are_taken_exactly_once(spark, warehouse, odd_source, tmp_path, stopped_before):
     job = LessonCsvIngest(warehouse, str(tmp_path / "landing"))
     assert job.result().count() == 0
-    restore_files(read_raw(spark, odd_source, "lessons_csv"), LESSONS, job.landing)
+    restore_files(read_raw(spark, odd_source, "lessons_csv"), job.landing)
     with stopped_before("quarantine", nth=2):
         job.catch_up(max_files=2)
     for _ in range(2):
@@ -71,6 +74,45 @@ def test_an_early_lesson_counts_and_a_late_payment_withdraws_a_cycle(spark, ware
     assert deliver(payments=[(2, 1, "2026-04-19", 4, 10)]) == {}
 
 
+def land(job, **rows):
+    """The job's result after one more batch."""
+    inputs = {name: frame(job.warehouse.spark, name, rows.get(name, [])) for name in job.inputs}
+    return job.replay(inputs, [Load()])
+
+
+def test_a_late_row_makes_no_batch_touch_the_months_between(spark, warehouse, tmp_path, unreadable):
+    payments = [(n, 1, f"2025-0{n}-01", 4, 10) for n in range(1, 9)]
+    lessons = [(n, 1, f"2025-0{n}-10", 1) for n in range(1, 8)]
+    cycles = Cycles.of(frame(spark, "raw_payments", payments))
+    close = CycleClose(warehouse, str(tmp_path / "close"))
+    alerts = PaceAlerts(warehouse, str(tmp_path / "alerts"), cycles, Decimal("0.5"))
+    versions = LessonVersions(warehouse, str(tmp_path / "versions"))
+    for job in (close, alerts, versions):
+        land(job, raw_payments=payments[:-1], raw_lessons=lessons)
+
+    new_lessons = [(8, 1, "2025-08-01", 3), (9, 1, "2025-01-20", 2)]
+    with unreadable("2025-0[2-5]-*"):
+        for job in (close, alerts, versions):
+            land(job, raw_payments=payments[-1:], raw_lessons=new_lessons)
+    wanted = {1: 10, **dict.fromkeys(range(2, 8), 30), 8: 10}
+    assert by_key(close.result(), "payment_id", "breakage_usd") == wanted
+    assert by_key(alerts.result(), "payment_id", "cycle_day") == {1: 20, 8: 1}
+    assert versions.result().count() == 9
+
+
+def test_open_estimates_append_what_changes_and_drop_old_versions(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(breakage, "MERGE_EVERY", 3)
+    cycles = Cycles.of(frame(spark, "raw_payments", [(n, n, "2026-04-01", 4, 10) for n in (1, 2)]))
+    students = frame(spark, "raw_students", [student(1), student(2)])
+    job = OpenEstimates(warehouse, str(tmp_path / "landing"), cycles, students, Decimal("0.5"))
+    for n, (estimate, stored_rows) in enumerate([(20, 3), (20, 2), (10, 3)]):
+        result = land(job, raw_lessons=[(n, 1, "2026-04-02", 1)])
+        assert by_key(result, "payment_id", "estimated_breakage_usd") == {1: estimate, 2: 20}
+        assert job.estimates.read().count() == stored_rows
+
+
 def test_a_late_payment_joins_two_spells(spark, warehouse, tmp_path):
     payments = [
         (1, 1, "2025-01-01", 1, 10, "2025-01-01"),

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.rows import by_key
+from unspent.sources import warehouse as storage
 from unspent.sources.scratch import materialize, self_contained_step, shared_folder
 
 JANUARY, FEBRUARY, MARCH = (date(2026, month, 1) for month in (1, 2, 3))
@@ -74,6 +75,30 @@ def test_compaction_keeps_rows_and_progress_and_frees_the_old_folders(warehouse,
     assert len(table.unused_folders()) == 3
 
 
+@pytest.mark.parametrize("partition_by", ["month", None])
+def test_many_appends_leave_few_folders(warehouse, rows, monkeypatch, partition_by):
+    monkeypatch.setattr(storage, "MERGE_EVERY", 4)
+    table = warehouse.table("layer", "things", partition_by)
+    for key in range(16):
+        table.append(rows({key: JANUARY}))
+        assert len(table.latest().folders) <= 7
+    assert len(table.latest().folders) == 2
+    assert by_key(table.read(), "key", "month") == dict.fromkeys(range(16), JANUARY)
+
+
+def test_a_view_follows_every_publish_by_any_job(spark, warehouse, rows):
+    view = "test_views.things"
+    warehouse.table("layer", "things", "month").register(view)
+    table = warehouse.table("layer", "things", "month")
+    table.replace(rows({1: None}))
+    assert by_key(spark.table(view), "key", "month") == {1: None}
+    table.append(rows({2: FEBRUARY, 3: MARCH}))
+    table.replace_partitions(rows({4: MARCH}), [MARCH])
+    assert by_key(spark.table(view), "key", "month") == {1: None, 2: FEBRUARY, 4: MARCH}
+    table.replace(rows({1: None}).limit(0))
+    assert spark.table(view).collect() == []
+
+
 def test_a_step_removes_only_its_own_intermediate_results(spark):
     outer = materialize(spark.range(3))
     with self_contained_step():

@@ -1,39 +1,84 @@
-"""Finding the cycles that new rows affect, so that stored usage is recounted only there."""
+"""Bringing stored totals per cycle up to date, at the cost of what new rows touch."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from datetime import date
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from unspent.functions.times import instant
+from unspent.functions.amounts import Expression, amount, or_zero
+from unspent.functions.times import day_of, instant, month_of
 from unspent.operators.cycles import Cycles
 from unspent.operators.joins import payments_of
 from unspent.settings import CYCLE_DAYS
 from unspent.sources.scratch import materialize
+from unspent.sources.warehouse import Table
 
 # The most student ids to broadcast, 16 MB of them.
 MAX_BROADCAST_STUDENTS = 2_000_000
 
 
-def affected_cycles(
-    stored: DataFrame,
-    payments: DataFrame,
-    new_payments: DataFrame,
-    new_lessons: DataFrame,
-    cycle_days: int = CYCLE_DAYS,
+class Revision(NamedTuple):
+    """Revised cycles with their totals, and the ids and payment months of all that were touched."""
+
+    rows: DataFrame
+    keys: DataFrame
+    months: list[date]
+
+
+def touched_cycles(
+    payments: DataFrame, new_payments: DataFrame, changes: DataFrame, cycle_days: int = CYCLE_DAYS
 ) -> Cycles:
-    """The cycles whose usage may differ from what is `stored`.
+    """The cycles that a new payment opens or ends, or that hold any of `changes`.
+
+    `payments` are all payments, the new ones included. `changes` have a `student_id`, a
+    `booking_ts` and columns of hours, whose sums the cycles get as `added_<column>`.
+    """
+    students = new_payments.select("student_id").union(changes.select("student_id")).distinct()
+    cycles = Cycles.of(materialize(payments_of(payments, students, like=payments)), cycle_days)
+    hours = changes.drop("student_id", "booking_ts").columns
+    sums = {f"added_{name}": F.sum(name) for name in hours}
+    new_ids = new_payments.select("payment_id", F.lit(True)).distinct()
+    touched = (
+        cycles.with_totals(changes, change_count=F.count("*"), **sums)
+        .withColumn("ended_by", F.coalesce("next_payment_id", "payment_id"))
+        .join(new_ids.toDF("payment_id", "is_new"), "payment_id", "left")
+        .join(new_ids.toDF("ended_by", "has_new_end"), "ended_by", "left")
+        .where("change_count > 0 OR is_new OR has_new_end")
+        .drop("change_count", "ended_by", "is_new", "has_new_end")
+        .withColumn("payment_month", month_of("cycle_start_ts"))
+    )
+    return cycles.restricted_to(materialize(touched))
+
+
+def revise_totals(
+    touched: Cycles,
+    stored: Table,
+    lessons: Table,
+    totals: Mapping[str, Column],
+    wanted: Expression = "true",
+) -> Revision:
+    """The `totals`, which are sums over lessons, of those `touched_cycles` that are `wanted`.
 
-    Only students with new rows are looked at. Among their cycles, those are affected that hold a
-    new lesson or are not stored with the end they have now: a late payment opens a cycle and
-    moves the end of the one before. `payments` are all payments, the new ones included.
+    A cycle that is `stored`, by payment month, with the bounds it still has just gets the added
+    hours. Only the others are counted afresh, from the days of `lessons` that they cover.
     """
-    students = new_payments.select("student_id").union(new_lessons.select("student_id")).distinct()
-    theirs = materialize(payments_of(payments, students, like=payments))
-    cycles = Cycles.of(theirs, cycle_days)
-    booked = cycles.match(new_lessons).select("payment_id").distinct()
-    unchanged = stored.select("payment_id", "cycle_end_ts").join(booked, "payment_id", "anti")
-    return cycles.transform(
-        lambda frame: materialize(frame.join(unchanged, ["payment_id", "cycle_end_ts"], "anti"))
+    months = stored.partitions_of(touched.frame)
+    bounds = ["payment_id", "cycle_end_ts"]
+    before = stored.read_partitions(months).select(*bounds, *totals, F.lit(True).alias("unmoved"))
+    cycles = materialize(touched.frame.where(wanted).join(before, bounds, "left"))
+    topped_up = cycles.where("unmoved").withColumns(
+        {name: F.col(name) + amount(or_zero(f"added_{name}")) for name in totals}
     )
+    moved = touched.restricted_to(cycles.where("unmoved IS NULL").drop(*totals))
+    covered = lessons.read_partitions(_days_covered(moved, lessons.partitions()))
+    recounted = moved.with_totals(
+        lessons_near(moved, covered), **{name: amount(total) for name, total in totals.items()}
+    )
+    rows = topped_up.unionByName(recounted)
+    rows = rows.withColumns({name: amount(or_zero(name)) for name in totals})
+    return Revision(rows, touched.frame.select("payment_id"), months)
 
 
 def lessons_near(cycles: Cycles, lessons: DataFrame) -> DataFrame:
@@ -52,3 +97,10 @@ def lessons_near(cycles: Cycles, lessons: DataFrame) -> DataFrame:
         return lessons
     students = F.broadcast(cycles.frame.select("student_id").distinct())
     return lessons.join(students, "student_id", "semi")
+
+
+def _days_covered(cycles: Cycles, days: list[date | None]) -> list[date]:
+    """Those of the days on which any of the cycles runs. One span per start day is collected."""
+    per_start = cycles.frame.groupBy(day_of("cycle_start_ts")).agg(F.max(day_of("cycle_end_ts")))
+    spans = per_start.collect()
+    return [day for day in days if day and any(first <= day <= last for first, last in spans)]

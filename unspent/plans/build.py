@@ -4,11 +4,15 @@ from collections.abc import Collection
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from unspent.operators.mart import actual_breakage, estimated_breakage, rated_usage, union_mart
-from unspent.operators.staging import stage_lessons, stage_payments, stage_students
+from unspent.operators.mart import (
+    actual_breakage,
+    estimated_breakage,
+    union_mart,
+    with_rate_and_segments,
+)
 from unspent.plans.models import (
     ACTUAL,
     ESTIMATED,
@@ -16,28 +20,23 @@ from unspent.plans.models import (
     MODELS,
     STAGING,
     STG_LESSONS,
-    STG_PAYMENTS,
     STG_STUDENTS,
     Model,
-    described,
 )
+from unspent.plans.staging import stage, staged_tables
+from unspent.plans.stored_usage import StoredUsage
 from unspent.session import side_by_side
 from unspent.settings import CYCLE_DAYS
 from unspent.sources.raw import Tables
-from unspent.sources.warehouse import Warehouse
+from unspent.sources.scratch import self_contained_step
+from unspent.sources.warehouse import Version, Warehouse
 
 ALL_MODELS = tuple(MODELS.values())
 KEY_COLUMNS = {STG_STUDENTS: "student_id", STG_LESSONS: "lesson_id"}
 MONEY_COLUMNS = {ACTUAL: "breakage_usd", ESTIMATED: "estimated_breakage_usd", MART: "revenue"}
 
 
-def store(warehouse: Warehouse, model: Model, rows: DataFrame) -> DataFrame:
-    """Replace a model's table, descriptions included, and return what is now stored."""
-    table = model.table(warehouse)
-    table.replace(described(rows))
-    return table.read()
-
-
+@self_contained_step()
 def build(
     raw: Tables | None,
     warehouse: Warehouse,
@@ -49,36 +48,33 @@ def build(
 
     Only staging reads `raw`. Both intermediate tables share one pass over the lessons.
     """
-
-    def store_layer(rows: dict[Model, DataFrame]) -> None:
-        chosen = [model for model in rows if model in models]
-        side_by_side(warehouse.spark, lambda model: store(warehouse, model, rows[model]), chosen)
-
+    spark = warehouse.spark
     if any(model in models for model in STAGING):
         if raw is None:
             raise ValueError("staging tables cannot be built without the raw tables")
-        store_layer(
-            {
-                STG_STUDENTS: stage_students(raw.students),
-                STG_PAYMENTS: stage_payments(raw.payments),
-                STG_LESSONS: stage_lessons(raw.lessons),
-            }
-        )
-    if ACTUAL in models or ESTIMATED in models:
-        rated = rated_usage(staged_tables(warehouse), as_of, cycle_days)
-        store_layer({ACTUAL: actual_breakage(rated), ESTIMATED: estimated_breakage(rated)})
+        chosen = [pair for pair in zip(STAGING, raw) if pair[0] in models]
+        side_by_side(spark, lambda pair: stage(warehouse, *pair), chosen)
+    if chosen := [model for model in (ACTUAL, ESTIMATED) if model in models]:
+        staged, usage = staged_tables(warehouse), StoredUsage(warehouse)
+        usage.rebuild(staged, as_of, cycle_days)
+        rated, stamp = with_rate_and_segments(usage.read(), staged), usage.stamp
+        rows = {ACTUAL: actual_breakage(rated), ESTIMATED: estimated_breakage(rated)}
+        side_by_side(spark, lambda model: model.store(warehouse, rows[model], **stamp), chosen)
     if MART in models:
-        store(warehouse, MART, mart_of_stored_inputs(warehouse))
+        MART.table(warehouse).publish(draft_mart(warehouse))
 
 
-def staged_tables(warehouse: Warehouse) -> Tables:
-    """The stored staging layer."""
-    return Tables(*(model.table(warehouse).read() for model in STAGING))
+def draft_mart(warehouse: Warehouse) -> Version:
+    """Write the mart that the stored intermediate layer gives, without publishing it."""
+    actual, estimated = ACTUAL.table(warehouse), ESTIMATED.table(warehouse)
+    origin = actual.progress() if actual.progress() == estimated.progress() else {}
+    return MART.draft(warehouse, union_mart(actual.read(), estimated.read()), **origin)
 
 
-def mart_of_stored_inputs(warehouse: Warehouse) -> DataFrame:
-    """The mart that the stored intermediate layer gives."""
-    return union_mart(ACTUAL.table(warehouse).read(), ESTIMATED.table(warehouse).read())
+def total_usd(model: Model) -> Column:
+    """Aggregate: a model's breakage in all; null for staging tables."""
+    money = F.sum(MONEY_COLUMNS[model]) if model in MONEY_COLUMNS else F.lit(None)
+    return money.cast("double").alias("total_usd")
 
 
 def summarize(warehouse: Warehouse, models: Collection[Model] = ALL_MODELS) -> DataFrame:
@@ -87,43 +83,24 @@ def summarize(warehouse: Warehouse, models: Collection[Model] = ALL_MODELS) -> D
     def summary(model: Model) -> DataFrame:
         rows = model.table(warehouse).read()
         comments = sum(bool(field.metadata.get("comment")) for field in rows.schema)
-        money = F.sum(MONEY_COLUMNS[model]) if model in MONEY_COLUMNS else F.lit(None)
         return rows.agg(
             F.lit(model.layer).alias("layer"),
             F.lit(model.name).alias("model"),
             F.count("*").alias("row_count"),
             F.count_distinct(KEY_COLUMNS.get(model, "payment_id")).alias("key_count"),
             F.lit(comments).alias("described_columns"),
-            money.cast("double").alias("total_usd"),
+            total_usd(model),
         )
 
     return reduce(DataFrame.unionByName, map(summary, models))
 
 
 def register(warehouse: Warehouse, model: Model, namespace_prefix: str = "") -> str:
-    """Point the catalog view `<prefix><layer>.<model>` at the stored table and return its name.
+    """Give a table the catalog view `<prefix><layer>.<model>`, and return that name.
 
-    SQL users and dashboards then read the table, and see its descriptions, by name. Register again
-    after each build.
+    SQL users and dashboards then read the table, and see its descriptions, by name. Once is enough:
+    whichever job publishes the table later moves the view along.
     """
-    spark, table = warehouse.spark, model.table(warehouse)
-    (folder,) = table.latest().folders
-    namespace = _identifier(namespace_prefix + model.layer)
-    columns = ", ".join(
-        f"{field.name} COMMENT {_text(field.metadata['comment'])}" for field in table.read().schema
-    )
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {namespace}.{model.name} ({columns})"
-        f" COMMENT {_text(model.description)}"
-        f" AS SELECT * FROM parquet.{_identifier(f'{table.path}/data/{folder}')}"
-    )
-    return f"{namespace}.{model.name}"
-
-
-def _identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    view = f"{namespace_prefix}{model.layer}.{model.name}"
+    model.table(warehouse).register(view)
+    return view

@@ -10,6 +10,7 @@ from unspent.functions.amounts import CENTS
 from unspent.operators.mart import mart_rows, rated_usage_at, with_revenue
 from unspent.plans.models import described
 from unspent.sources.raw import Tables
+from unspent.sources.scratch import self_contained_step
 from unspent.sources.warehouse import Warehouse
 
 # A backfill publishes this many snapshots at a time: the most work that a stop can undo.
@@ -36,6 +37,7 @@ class MartSnapshots:
         """Build those of the snapshots that are missing."""
         self.rebuild(tables, set(snapshot_days) - self.built())
 
+    @self_contained_step()
     def rebuild(self, tables: Tables, snapshot_days: Iterable[date]) -> None:
         """Build or replace these snapshots from one pass over the lessons; others stay as is."""
         days = sorted(set(snapshot_days))
@@ -74,6 +76,7 @@ class EstimateHistory:
             gather=False,
         )
 
+    @self_contained_step()
     def record(self, tables: Tables, run_days: Iterable[date]) -> None:
         """Merge the runs that have not been applied, in date order."""
         applied = self._applied()

@@ -5,46 +5,21 @@ taken in. Each table records the loads it has applied in the same step that chan
 """
 
 from collections.abc import Iterable
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from unspent.functions.times import end_of_day, every, instant, month_of, start_of_day
+from unspent.functions.times import month_of
 from unspent.operators.staging import stage_lessons
 from unspent.operators.updates import corrected, deciding_updates, uncorrected
-from unspent.plans.models import STG_LESSONS, described
 from unspent.sources.raw import Load
-from unspent.sources.scratch import materialize
+from unspent.sources.scratch import materialize, self_contained_step
 from unspent.sources.warehouse import Progress, Table, Warehouse
 
 # Of a lesson's deliveries, the one that is greatest in this order stands. Null is lowest.
 LESSON_PRECEDENCE = ("loaded_ts", "booking_ts", "hours_booked", "student_id")
 
 
-class DailyLessons:
-    """The staged lessons, stored by day so that a window of days can be reloaded alone."""
-
-    def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.table(
-            "stg", "stg_lessons_by_day", "booking_date", description=STG_LESSONS.description
-        )
-
-    def build(self, raw_lessons: DataFrame) -> None:
-        """Replace the whole table."""
-        self.table.replace(described(stage_lessons(raw_lessons)))
-
-    def reload(self, raw_lessons: DataFrame, start_date: date, end_date: date) -> None:
-        """Replace the days from `start_date` through `end_date` by the raw rows dated in them."""
-        if end_date < start_date:
-            raise ValueError(f"the window ends on {end_date}, before its start on {start_date}")
-        in_window = F.col("booking_ts").between(
-            instant(start_of_day(start_date)), instant(end_of_day(end_date))
-        )
-        rows = described(stage_lessons(raw_lessons.where(in_window)))
-        self.table.replace_partitions(rows, every(1, start_date, end_date))
-
-
 class LatestLessons:
     """The latest version of each lesson, with when it first came and how often it was delivered."""
 
@@ -63,6 +38,7 @@ class LatestLessons:
             if not _is_applied(self.table, load):
                 self._merge(load.of(raw_lessons), _applying(self.table, load))
 
+    @self_contained_step()
     def _merge(self, deliveries: DataFrame, progress: Progress) -> None:
         versions = stage_lessons(
             deliveries, "loaded_ts", "loaded_ts AS first_loaded_ts", "1L AS delivery_count"
@@ -123,6 +99,7 @@ class CorrectedPayments:
             if not _is_applied(self.decisions, load):
                 self._merge(load.of(updates), load)
 
+    @self_contained_step()
     def _merge(self, updates: DataFrame, load: Load) -> None:
         winners = deciding_updates(updates)
         if self.decisions.exists():

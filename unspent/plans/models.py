@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from unspent.sources.warehouse import Table, Warehouse
+from unspent.sources.warehouse import Table, Version, Warehouse
 
 # A column means the same in every table that has it.
 COLUMN_DESCRIPTIONS = {
@@ -51,6 +51,10 @@ COLUMN_DESCRIPTIONS = {
 }
 
 
+# What jobs record about how a model's rows were made. Replacing the rows voids all of it.
+ORIGIN = ("intake", "revision", "constants", "months")
+
+
 @dataclass(frozen=True)
 class Model:
     """A documented table."""
@@ -58,27 +62,49 @@ class Model:
     layer: str
     name: str
     description: str
+    partition_by: str | None = None
 
     def table(self, warehouse: Warehouse) -> Table:
         """Where the model is stored in a warehouse."""
-        return warehouse.table(self.layer, self.name, description=self.description)
+        return warehouse.table(
+            self.layer, self.name, self.partition_by, description=self.description
+        )
+
+    def draft(self, warehouse: Warehouse, rows: DataFrame, **origin: object) -> Version:
+        """Write all rows anew, with their descriptions and `ORIGIN`, but do not publish them."""
+        return self.table(warehouse).draft(described(rows), dict.fromkeys(ORIGIN) | origin)
+
+    def store(self, warehouse: Warehouse, rows: DataFrame, **origin: object) -> None:
+        """Replace the table by such a draft."""
+        self.table(warehouse).publish(self.draft(warehouse, rows, **origin))
 
 
 STG_STUDENTS = Model("stg", "stg_students", "Typed students, one row per raw row.")
 STG_PAYMENTS = Model("stg", "stg_payments", "Typed payments, one row per raw row.")
-STG_LESSONS = Model("stg", "stg_lessons", "Typed lesson bookings, one row per raw row.")
-ACTUAL = Model("intermediate", "int_breakage_actual", "Final breakage, one row per closed cycle.")
+STG_LESSONS = Model(
+    "stg", "stg_lessons", "Typed lesson bookings, one row per raw row.", "booking_date"
+)
+ACTUAL = Model(
+    "intermediate",
+    "int_breakage_actual",
+    "Final breakage, one row per closed cycle.",
+    "payment_month",
+)
 ESTIMATED = Model(
     "intermediate",
     "int_breakage_estimated",
     "Estimated breakage, one row per open cycle of a known student.",
 )
 MART = Model(
-    "mart", "mart_breakage_revenue", "Actual or predicted breakage revenue, one row per payment."
+    "mart",
+    "mart_breakage_revenue",
+    "Actual or predicted breakage revenue, one row per payment.",
+    "payment_month",
 )
 
 STAGING = (STG_STUDENTS, STG_PAYMENTS, STG_LESSONS)
-MODELS = {model.name: model for model in (*STAGING, ACTUAL, ESTIMATED, MART)}
+DERIVED = (ACTUAL, ESTIMATED, MART)
+MODELS = {model.name: model for model in (*STAGING, *DERIVED)}
 
 
 def described(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unspent.operators import checks
-from unspent.plans.models import MART, STG_LESSONS, STG_PAYMENTS, STG_STUDENTS, Model
+from unspent.plans.build import total_usd
+from unspent.plans.models import (
+    MART,
+    MODELS,
+    STAGING,
+    STG_LESSONS,
+    STG_PAYMENTS,
+    STG_STUDENTS,
+    Model,
+)
 from unspent.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -87,6 +96,26 @@ def count_failures(read: ReadModel, chosen: Sequence[Check] = CHECKS) -> DataFra
     return results.withColumn("passed", F.col("failures") == 0)
 
 
+def reader_status(read: ReadModel) -> DataFrame:
+    """What a reader finds, per model: its snapshot day, rows, dollar total and check failures."""
+
+    def contents(model: Model) -> DataFrame:
+        day = F.lit(None) if model in STAGING else F.max("as_of_date")
+        return read(model).agg(
+            F.lit(model.name).alias("model"),
+            day.cast("date").alias("as_of_date"),
+            F.count("*").alias("row_count"),
+            total_usd(model),
+        )
+
+    found = reduce(DataFrame.unionByName, map(contents, MODELS.values()))
+    both = found.unionByName(count_failures(read), allowMissingColumns=True)
+    return both.groupBy("model").agg(
+        *(F.max(name).alias(name) for name in found.columns[1:]),
+        F.coalesce(F.sum("failures"), F.lit(0)).alias("check_failures"),
+    )
+
+
 def run_checks(
     warehouse: Warehouse, only: Model | None = None, candidate_mart: DataFrame | None = None
 ) -> QualityReport:

@@ -1,119 +1,103 @@
-"""The incremental mart: advance it from newly loaded rows to where a full rebuild would end."""
+"""The incremental run: advance all six tables from new rows to where a full build would end.
+
+Every table records how far it has come together with its rows, so a stopped refresh can be run
+again, even for another day. The raw tables must only grow, and a load must be complete once any of
+its rows is visible.
+"""
 
 from datetime import date
-from functools import reduce
+from decimal import ROUND_HALF_UP, Decimal
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unspent.functions.amounts import UNIT
-from unspent.functions.times import instant, month_of
-from unspent.operators.cycles import SUCCESSOR_COLUMNS, Cycles
-from unspent.operators.joins import join_by_student, with_segments
-from unspent.operators.mart import mart_rows
-from unspent.operators.rates import global_rate
-from unspent.operators.revision import affected_cycles, lessons_near
-from unspent.operators.usage import closed_by, dated_by, measure_usage
-from unspent.plans.models import MART, described
+from unspent.operators.joins import with_segments
+from unspent.operators.mart import actual_breakage, estimated_breakage, mart_rows
+from unspent.operators.usage import closed_by
+from unspent.plans.build import build
+from unspent.plans.models import (
+    ACTUAL,
+    DERIVED,
+    ESTIMATED,
+    MART,
+    MODELS,
+    STAGING,
+    STG_STUDENTS,
+    described,
+)
+from unspent.plans.staging import take_in
+from unspent.plans.stored_usage import StoredUsage
+from unspent.session import at_once, side_by_side
 from unspent.settings import CYCLE_DAYS
 from unspent.sources.raw import Tables
-from unspent.sources.scratch import materialize
-from unspent.sources.warehouse import Progress, Warehouse
+from unspent.sources.scratch import materialize, self_contained_step
+from unspent.sources.warehouse import Warehouse
+
+
+class Month(NamedTuple):
+    """What the mart records of a payment month, so that a settled one need not be read again."""
 
+    last_cycle_end: str
+    training_cycles: int
+    share_sum: str
 
-class IncrementalMart:
-    """A stored mart, kept current in two steps that each record how far they have come.
 
-    The first keeps a table of cycle usage and recounts only the cycles that new rows or the new day
-    affect, stamping them with a revision. The second rewrites the mart rows of revised cycles, of
-    newly arrived students, and of all open cycles, whose estimates move with the rate.
+@self_contained_step()
+def refresh(raw: Tables, warehouse: Warehouse, as_of: date, cycle_days: int = CYCLE_DAYS) -> None:
+    """Take in the raw rows that the warehouse does not hold yet, and move it to `as_of`.
 
-    The raw tables must only grow, and a load must be complete once any of its rows is visible.
+    The later layers are built whole if there are none yet, or if staged rows were replaced or the
+    plan length changed since. Otherwise only the payment months with affected cycles are rewritten.
     """
+    side_by_side(warehouse.spark, lambda pair: take_in(warehouse, *pair), zip(STAGING, raw))
+    usage = StoredUsage(warehouse)
+    taken = min(model.table(warehouse).progress().get("revision") or 0 for model in DERIVED)
+    if usage.can_be_revised(cycle_days) and taken >= usage.table.progress()["rebuilt_in"]:
+        usage.revise(raw, as_of)
+        if taken < usage.stamp["revision"]:
+            _revise_derived(warehouse, usage, taken)
+    else:
+        build(None, warehouse, as_of, cycle_days, DERIVED)
+    # An earlier run may have stopped between publishing a table and moving its views.
+    for model in MODELS.values():
+        model.table(warehouse).point_views()
+
+
+def _revise_derived(warehouse: Warehouse, usage: StoredUsage, taken: int) -> None:
+    """Redo the cycles revised since `taken`, and the open ones, which move with the rate."""
+    actual, mart = ACTUAL.table(warehouse), MART.table(warehouse)
+    days = (model.table(warehouse).latest().constants["as_of_date"] for model in DERIVED)
+    settled_on = min(str(usage.as_of), *days)
+    known = {name: Month(*month) for name, month in (mart.progress()["months"] or {}).items()}
+    unsettled = {date.fromisoformat(m) for m in known if known[m].last_cycle_end > settled_on}
+    cycles = usage.read(unsettled | usage.months_revised_after(taken) if known else None)
+    months = known | _summarize_months(cycles)
+
+    stale = cycles.where((F.col("revision") > taken) | ~closed_by(date.fromisoformat(settled_on)))
+    students = STG_STUDENTS.table(warehouse).read()
+    stale = materialize(with_segments(stale, Tables(students, stale, None)))
+    rated = stale.withColumn("unbooked_rate", F.lit(_rate(months)).cast(UNIT))
+    keys, partitions = stale.select("payment_id"), usage.table.partitions_of(stale)
+    at_once(
+        warehouse.spark,
+        lambda: actual.upsert(described(actual_breakage(rated)), keys, usage.stamp, partitions),
+        lambda: ESTIMATED.store(warehouse, estimated_breakage(rated), **usage.stamp),
+    )
+    mart.upsert(described(mart_rows(rated)), keys, {**usage.stamp, "months": months}, partitions)
+
 
-    def __init__(self, warehouse: Warehouse, cycle_days: int = CYCLE_DAYS):
-        self.cycle_days = cycle_days
-        self.usage = warehouse.table("incremental", "cycle_usage", "payment_month")
-        self.mart = warehouse.table(
-            "incremental", MART.name, "payment_month", description=MART.description
-        )
-
-    def refresh(self, raw: Tables, as_of: date) -> None:
-        """Take in the rows loaded since the last refresh and move the snapshot to `as_of`."""
-        stored_days = self.usage.progress().get("cycle_days", self.cycle_days)
-        if stored_days != self.cycle_days:
-            raise ValueError(f"the stored cycles last {stored_days} days, not {self.cycle_days}")
-        target = {"as_of": as_of.isoformat(), **_latest_loads(raw)}
-        # Rows that land during the refresh are left to the next one.
-        raw = Tables(*(rows.where(~_loaded_after(target, name)) for name, rows in _named(raw)))
-        if not target.items() <= self.usage.progress().items():
-            self._refresh_usage(raw, as_of, target)
-        if self.mart.progress() != self.usage.progress():
-            self._refresh_mart(raw, as_of)
-
-    def _refresh_usage(self, raw: Tables, as_of: date, target: Progress) -> None:
-        seen = self.usage.progress()
-        if seen:
-            was_seen = dated_by("booking_ts", date.fromisoformat(seen["as_of"]))
-            changes_side = was_seen != dated_by("booking_ts", as_of)
-            cycles = affected_cycles(
-                self.usage.read(),
-                raw.payments,
-                raw.payments.where(_loaded_after(seen, "payments")),
-                raw.lessons.where(_loaded_after(seen, "lessons") | changes_side),
-                self.cycle_days,
-            )
-            lessons = lessons_near(cycles, raw.lessons)
-        else:
-            cycles, lessons = Cycles.of(raw.payments, self.cycle_days), raw.lessons
-        revision = seen.get("revision", 0) + 1
-        rows = (
-            measure_usage(cycles, lessons, as_of)
-            .drop("as_of_date", "is_closed", *SUCCESSOR_COLUMNS)
-            .withColumns({"revision": F.lit(revision), "payment_month": month_of("cycle_start_ts")})
-        )
-        progress = {**target, "revision": revision, "cycle_days": self.cycle_days}
-        self.usage.upsert(rows, cycles.frame.select("payment_id"), progress)
-
-    def _refresh_mart(self, raw: Tables, as_of: date) -> None:
-        seen = self.mart.progress()
-        usage = self.usage.read().withColumns(
-            {"as_of_date": F.lit(as_of), "is_closed": closed_by(as_of)}
-        )
-        rate = global_rate(usage).first().avg_pct_unbooked
-        if seen:
-            arrived = raw.students.where(_loaded_after(seen, "students")).select(
-                "student_id", F.lit(True).alias("student_arrived")
-            )
-            settled = closed_by(min(as_of, date.fromisoformat(seen["as_of"])))
-            stale = (F.col("revision") > seen["revision"]) | ~settled | F.col("student_arrived")
-            usage = materialize(join_by_student(usage, arrived, raw.payments, "left").where(stale))
-        rated = with_segments(usage, raw).withColumn("unbooked_rate", F.lit(rate).cast(UNIT))
-        # The snapshot day is stored with the version; in the rows it would force a full rewrite.
-        rows = described(mart_rows(rated).drop("as_of_date"))
-        self.mart.upsert(rows, usage.select("payment_id"), self.usage.progress())
-
-    def read(self) -> DataFrame:
-        """The mart as of the last completed refresh. Later refreshes do not change the result."""
-        version = self.mart.latest()
-        rows = self.mart.read(version)
-        as_of = F.lit(date.fromisoformat(version.progress["as_of"])).alias("as_of_date")
-        return rows.select(*rows.columns[:2], as_of, *rows.columns[2:])
-
-
-def _named(raw: Tables) -> list[tuple[str, DataFrame]]:
-    return list(raw._asdict().items())
-
-
-def _latest_loads(raw: Tables) -> dict[str, str | None]:
-    """Each table's latest `loaded_ts`. They are kept apart, since one feed can lag another."""
-    latest = (
-        rows.selectExpr(f"'{name}_loaded_through'", "string(max(loaded_ts))")
-        for name, rows in _named(raw)
+def _summarize_months(cycles: DataFrame) -> dict[str, Month]:
+    summary = cycles.groupBy(F.expr("string(payment_month)")).agg(
+        F.expr("string(date(max(cycle_end_ts)))"),
+        F.expr("count(pct_unbooked) FILTER (WHERE is_closed)"),
+        F.expr("string(coalesce(sum(pct_unbooked) FILTER (WHERE is_closed), 0))"),
     )
-    return dict(reduce(DataFrame.union, latest).collect())
+    return {name: Month(*figures) for name, *figures in summary.collect()}
 
 
-def _loaded_after(progress: Progress, table: str) -> Column:
-    through = progress[f"{table}_loaded_through"]
-    return F.col("loaded_ts") > instant(through) if through else F.lit(True)
+def _rate(months: dict[str, Month]) -> Decimal | None:
+    count = sum(month.training_cycles for month in months.values())
+    shares = sum(Decimal(month.share_sum) for month in months.values())
+    return (shares / count).quantize(Decimal("1e-9"), ROUND_HALF_UP) if count else None

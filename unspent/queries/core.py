@@ -11,31 +11,30 @@ from unspent.operators.bookings import assign_lessons
 from unspent.operators.cycles import Cycles, first_cycles
 from unspent.operators.joins import with_segments
 from unspent.operators.rates import global_rate
-from unspent.operators.staging import stage_lessons, stage_payments, stage_students
+from unspent.operators.staging import stage_lessons
 from unspent.plans import models
-from unspent.plans.build import build, store, summarize
+from unspent.plans.build import build, summarize
 from unspent.plans.quality import run_checks
+from unspent.plans.staging import stage
 from unspent.settings import AS_OF, CYCLE_DAYS
 from unspent.sources.raw import Tables, payments_and_lessons, read_raw
+from unspent.sources.scratch import self_contained_step
 from unspent.sources.warehouse import Warehouse
 
 
 def stg_students(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the staged students, with fixed types and the sign-up day."""
-    rows = stage_students(read_raw(spark, source, "raw_students"))
-    return store(Warehouse.at(spark, target), models.STG_STUDENTS, rows)
+    return _staged(models.STG_STUDENTS, read_raw(spark, source, "raw_students"), target)
 
 
 def stg_payments(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the staged payments, with fixed types and the payment day."""
-    rows = stage_payments(read_raw(spark, source, "raw_payments"))
-    return store(Warehouse.at(spark, target), models.STG_PAYMENTS, rows)
+    return _staged(models.STG_PAYMENTS, read_raw(spark, source, "raw_payments"), target)
 
 
 def stg_lessons(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the staged lessons, with fixed types and the booking day."""
-    rows = stage_lessons(read_raw(spark, source, "raw_lessons"))
-    return store(Warehouse.at(spark, target), models.STG_LESSONS, rows)
+    return _staged(models.STG_LESSONS, read_raw(spark, source, "raw_lessons"), target)
 
 
 def payment_cycles(spark: SparkSession, source: str, cycle_days: int = CYCLE_DAYS) -> DataFrame:
@@ -91,29 +90,32 @@ def global_unbooked_rate(spark: SparkSession, source: str, as_of: date = AS_OF)
     )
 
 
+@self_contained_step()
 def breakage_actual(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Store the final breakage of every closed cycle."""
     tables = Tables.read(spark, source)
     closed = with_segments(usage.closed_usage(tables.payments, tables.lessons, as_of), tables)
-    return store(Warehouse.at(spark, target), models.ACTUAL, mart.actual_breakage(closed))
+    return _stored(models.ACTUAL, mart.actual_breakage(closed), target)
 
 
+@self_contained_step()
 def breakage_estimated(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Store the estimated breakage of every open cycle of a known student."""
     rated = mart.rated_usage(Tables.read(spark, source), as_of)
-    return store(Warehouse.at(spark, target), models.ESTIMATED, mart.estimated_breakage(rated))
+    return _stored(models.ESTIMATED, mart.estimated_breakage(rated), target)
 
 
+@self_contained_step()
 def breakage_revenue_mart(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Publish the mart, one row of actual or predicted revenue per payment, from the raw tables."""
     rows = mart.breakage_revenue(Tables.read(spark, source), as_of)
-    return store(Warehouse.at(spark, target), models.MART, rows)
+    return _stored(models.MART, rows, target)
 
 
 def build_all_layers(
@@ -132,3 +134,15 @@ def quality_report(
     warehouse = Warehouse.at(spark, target)
     build(Tables.read(spark, source), warehouse, as_of)
     return run_checks(warehouse).rows
+
+
+def _staged(model: models.Model, raw: DataFrame, target: str | None) -> DataFrame:
+    warehouse = Warehouse.at(raw.sparkSession, target)
+    stage(warehouse, model, raw)
+    return model.table(warehouse).read()
+
+
+def _stored(model: models.Model, rows: DataFrame, target: str | None) -> DataFrame:
+    warehouse = Warehouse.at(rows.sparkSession, target)
+    model.store(warehouse, rows)
+    return model.table(warehouse).read()

@@ -1,5 +1,6 @@
 """The incremental jobs, each run from an empty warehouse through the loads of the raw tables."""
 
+import uuid
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,11 +8,16 @@ from pyspark.sql import functions as F
 
 from unspent.functions.amounts import or_zero, total
 from unspent.functions.times import every, start_of_day
+from unspent.plans.build import build, register
 from unspent.plans.history import EstimateHistory, MartSnapshots, summarize_snapshots
-from unspent.plans.merges import CorrectedPayments, DailyLessons, LatestLessons
-from unspent.plans.refresh import IncrementalMart
+from unspent.plans.merges import CorrectedPayments, LatestLessons
+from unspent.plans.models import DERIVED, MART, MODELS, STG_LESSONS
+from unspent.plans.quality import reader_status
+from unspent.plans.refresh import refresh
+from unspent.plans.staging import reload_lessons, stage
 from unspent.settings import AS_OF, LOAD_CUTS, MONTH_END_CLOSES
 from unspent.sources.raw import Load, Tables, loads_cut_at, read_raw
+from unspent.sources.scratch import materialize
 from unspent.sources.warehouse import Warehouse
 
 # The payment updates come in two loads, cut at this time.
@@ -27,15 +33,16 @@ def staging_window_reload(
 ) -> DataFrame:
     """Stage a first load of lessons, reload a window of days, and count what each day gained."""
     raw = read_raw(spark, source, "raw_lessons")
-    staged = DailyLessons(Warehouse.at(spark))
-    staged.build(Load(before=first_load_before).of(raw))
-    window = staged.table.read_partitions(every(1, start_date, end_date))
+    warehouse = Warehouse.at(spark)
+    stage(warehouse, STG_LESSONS, Load(before=first_load_before).of(raw))
+    staged = STG_LESSONS.table(warehouse)
+    window = staged.read_partitions(every(1, start_date, end_date))
     before = window.groupBy("booking_date").count()
-    staged.reload(raw, start_date, end_date)
+    reload_lessons(warehouse, raw, start_date, end_date)
     in_window = F.col("booking_date").between(start_date, end_date)
     gained = F.when(in_window, F.col("row_count") - or_zero("count")).otherwise(0)
     return (
-        staged.table.read()
+        staged.read()
         .groupBy("booking_date")
         .agg(F.count("*").alias("row_count"), total("hours_booked").alias("hours_booked"))
         .join(before, "booking_date", "left")
@@ -62,16 +69,43 @@ def mart_incremental_refresh(spark: SparkSession, source: str, as_of: date = AS_
     """Advance the mart of a week earlier by the rows loaded since, and show both values."""
     raw = Tables.read(spark, source)
     earlier_day = as_of - timedelta(days=7)
-    arrived = Load(before=start_of_day(earlier_day + timedelta(days=1)))
-    mart = IncrementalMart(Warehouse.at(spark))
-    mart.refresh(Tables(*map(arrived.of, raw)), earlier_day)
+    warehouse = Warehouse.at(spark)
+    build(_loaded_by(raw, earlier_day), warehouse, earlier_day)
+    mart = MART.table(warehouse)
     previous = mart.read().selectExpr(
         "payment_id", "type AS previous_type", "revenue AS previous_revenue"
     )
-    mart.refresh(raw, as_of)
+    refresh(raw, warehouse, as_of)
     return mart.read().join(previous, "payment_id", "left")
 
 
+def keep_warehouse_current(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    as_of: date = AS_OF,
+    built_on: date = date(2026, 1, 31),
+    window: tuple[date, date] = (date(2026, 1, 1), date(2026, 1, 31)),
+) -> DataFrame:
+    """Build a warehouse, reload a window and refresh it, and show what readers find after each."""
+    raw, warehouse = Tables.read(spark, source), Warehouse.at(spark, target)
+    # A one-off warehouse must not take over the catalog names of a real one.
+    prefix = "" if target else f"run_{uuid.uuid4().hex}_"
+    views = {model: register(warehouse, model, prefix) for model in MODELS.values()}
+
+    def status(step: str) -> DataFrame:
+        found = {model: spark.table(view) for model, view in views.items()}
+        return materialize(reader_status(found.get).select(F.lit(step).alias("stage"), "*"))
+
+    build(_loaded_by(raw, built_on), warehouse, built_on)
+    built = status("build")
+    reload_lessons(warehouse, raw.lessons, *window)
+    build(None, warehouse, built_on, models=DERIVED)
+    reloaded = status("reload")
+    refresh(raw, warehouse, as_of)
+    return built.union(reloaded).union(status("refresh"))
+
+
 def mart_backfill(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the mart for each past month end that is missing, and describe what is stored."""
     snapshots = MartSnapshots(Warehouse.at(spark, target))
@@ -86,3 +120,7 @@ def estimate_history(
     history = EstimateHistory(Warehouse.at(spark, target))
     history.record(Tables.read(spark, source), every(7, as_of - timedelta(weeks=4), as_of))
     return history.table.read()
+
+
+def _loaded_by(raw: Tables, day: date) -> Tables:
+    return Tables(*map(Load(before=start_of_day(day + timedelta(days=1))).of, raw))

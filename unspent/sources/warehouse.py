@@ -7,24 +7,32 @@ restart can neither lose nor repeat a step. A table has one writer at a time.
 
     <table>/data/write=<id>/[<partition column>=<date>/]part-*.parquet
     <table>/versions/<number>.json
+    <table>/views/<catalog name>.view
 """
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from unspent.sources.catalog import point_view
 from unspent.sources.files import Folder
 from unspent.sources.scratch import new_folder
 
 # The folder name that Spark gives the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Every 8th change merges the folders that the last 8 have added, every 64th those of the last 64,
+# and so on. A partition's folders, and the rewrites of a row, thus grow only with the logarithm.
+MERGE_EVERY = 8
+
 Progress = Mapping[str, Any]
 
 
@@ -39,10 +47,18 @@ class Version:
     folders: list[str]
     progress: dict[str, Any]
 
+    @property
+    def constants(self) -> dict[str, str]:
+        """Columns that the progress sets for all rows, so that no file need change with them."""
+        return self.progress.get("constants") or {}
+
 
 class Table:
     """A stored table, optionally partitioned by one date column.
 
+    A table that has `<event>_date` may be partitioned by `<event>_month` without showing that
+    column.
+
     Rows are shuffled by partition before a write, which gives a small partition one file and
     spreads a large one over many tasks. `gather=False` saves that where writes fill few partitions.
     """
@@ -91,13 +107,25 @@ class Table:
             return empty_frame(self.spark, schema)
         data = f"{self.path}/data"
         reader = self.spark.read.schema(schema).option("basePath", data)
-        return reader.parquet(*(f"{data}/{name}" for name in version.folders)).select(schema.names)
+        rows = reader.parquet(*(f"{data}/{name}" for name in version.folders))
+        outside_files = {name: F.lit(value) for name, value in version.constants.items()}
+        if version.partition_by in schema.names:
+            outside_files[version.partition_by] = F.col(version.partition_by)
+        typed = {
+            name: value.cast(schema[name].dataType).alias(name, metadata=schema[name].metadata)
+            for name, value in outside_files.items()
+        }
+        return rows.select(*(typed.get(name, name) for name in schema.names))
 
     def read_partitions(self, values: Collection[date | None]) -> DataFrame:
         """The published rows of some partitions. The others' folders are not even listed."""
         version = self.latest()
         return self.read(version and replace(version, folders=self._folders_of(version, values)))
 
+    def partitions(self) -> list[date | None]:
+        """The partitions that hold published rows."""
+        return list(set(map(_partition_value, self.latest().folders)))
+
     def partitions_of(self, rows: DataFrame) -> list[date | None]:
         """The partitions that `rows` would belong to: at most one per calendar day."""
         return [row[0] for row in rows.select(self._partition_by).distinct().collect()]
@@ -121,39 +149,57 @@ class Table:
         """Switch readers to a draft. Fails if another run has published in the meantime."""
         self._folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
         self._latest = version
+        self.point_views()
+
+    def register(self, view: str) -> None:
+        """From now on, keep the catalog view `<namespace>.<name>` on the published version."""
+        if not self._folder.has(f"views/{view}.view"):
+            self._folder.create_text(f"views/{view}.view", "")
+        self.point_views()
+
+    def point_views(self) -> None:
+        """Move the registered views to the published version, if there is one."""
+        for name in self._folder.names("views"):
+            if name.endswith(".view") and (version := self.latest()):
+                columns = (StructType.fromJson(version.schema), version.description)
+                files = (f"{self.path}/data", version.folders, version.constants)
+                point_view(self.spark, name.removesuffix(".view"), *columns, *files)
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Make `rows` the whole table."""
         self.publish(self.draft(rows, progress))
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        """Add `rows` and rewrite nothing."""
-        self.replace_partitions(rows, (), progress)
+        """Add `rows`. Now and then, what recent changes have added is merged with them."""
+        self._change(rows, (), progress)
 
     def replace_partitions(
         self, rows: DataFrame, values: Collection[date | None], progress: Progress | None = None
     ) -> None:
         """Drop the partitions of `values` and add `rows`. All other files stay as they are."""
-        previous = self.latest()
-        kept = set(previous.folders) - set(self._folders_of(previous, values)) if previous else ()
-        self.publish(self.draft(rows, progress, sorted(kept)))
+        self.publish(self.draft(rows, progress, self._folders_besides(values)))
 
-    def upsert(self, rows: DataFrame, keys: DataFrame, progress: Progress | None = None) -> None:
+    def upsert(
+        self,
+        rows: DataFrame,
+        keys: DataFrame,
+        progress: Progress | None = None,
+        values: Collection[date | None] | None = None,
+    ) -> None:
         """Remove the stored rows that match `keys` on all of its columns, and add `rows`.
 
-        Only partitions that hold such a row are rewritten. `keys` is read twice, so it should be
-        cheap or materialized.
+        Only partitions that hold such a row are rewritten. Unless they are given as `values`, all
+        stored keys are searched for them and `keys` is read twice.
         """
         if not self.exists():
             self.replace(rows, progress)
-            return
-        stored = self.read()
-        if self._partition_by is None:
-            self.replace(rows.unionByName(stored.join(keys, keys.columns, "anti")), progress)
-            return
-        values = self.partitions_of(stored.join(keys, keys.columns, "semi"))
-        kept = self.read_partitions(values).join(keys, keys.columns, "anti")
-        self.replace_partitions(rows.unionByName(kept), values, progress)
+        elif self._partition_by is None:
+            self.replace(rows.unionByName(self.read().join(keys, keys.columns, "anti")), progress)
+        else:
+            if values is None:
+                values = self.partitions_of(self.read().join(keys, keys.columns, "semi"))
+            kept = self.read_partitions(values).join(keys, keys.columns, "anti")
+            self._change(rows.unionByName(kept), values, progress)
 
     def compact(self) -> None:
         """Rewrite the many small files that appends leave. Rows, layout and progress stay."""
@@ -169,9 +215,26 @@ class Table:
         written = (leaf for name in writes for leaf in self._leaves(name) or [name])
         return sorted(f"{self.path}/data/{name}" for name in written if name not in used)
 
+    def _change(
+        self, rows: DataFrame, dropped: Collection[date | None], progress: Progress | None
+    ) -> None:
+        kept, previous = self._folders_besides(dropped), self.latest()
+        merged = _due_for_merging(kept, previous.number + 1) if previous else []
+        if merged:
+            rows = rows.unionByName(self.read(replace(previous, folders=merged)))
+        self.publish(self.draft(rows, progress, sorted(set(kept) - set(merged))))
+
     def _folders_of(self, version: Version, values: Collection[date | None]) -> list[str]:
-        endings = tuple(f"/{self._partition_by}={value or NULL_PARTITION}" for value in values)
-        return [name for name in version.folders if name.endswith(endings)]
+        if version.partition_by != self._partition_by:
+            raise ValueError(f"{self.path} is not stored by {self._partition_by}; build it again")
+        wanted = set(values)
+        return [name for name in version.folders if wanted and _partition_value(name) in wanted]
+
+    def _folders_besides(self, values: Collection[date | None]) -> list[str]:
+        version = self.latest()
+        if version is None:
+            return []
+        return sorted(set(version.folders) - set(self._folders_of(version, values)))
 
     def _write(self, rows: DataFrame, name: str) -> list[str]:
         """Write Parquet files under `data/<name>` and list the folders that hold them."""
@@ -179,6 +242,8 @@ class Table:
         if column is None:
             rows.write.parquet(path)
             return [name]
+        if column not in rows.columns:
+            rows = rows.withColumn(column, F.trunc(column.replace("_month", "_date"), "month"))
         if self._gather:
             rows = rows.hint("rebalance", column)
         rows.write.partitionBy(column).parquet(path)
@@ -195,6 +260,27 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.read.schema(schema).parquet()
 
 
+def _partition_value(folder: str) -> date | None:
+    value = folder.rpartition("=")[2]
+    return None if value == NULL_PARTITION else date.fromisoformat(value)
+
+
+def _due_for_merging(folders: Sequence[str], number: int) -> list[str]:
+    """The folders to merge in this version. A partition's oldest, mostly its bulk, stays."""
+    span = 1
+    while number % (span * MERGE_EVERY) == 0:
+        span *= MERGE_EVERY
+    partitions = defaultdict(list)
+    for name in folders:
+        written_in = int(name.removeprefix("write=v").partition("-")[0])
+        partitions[name.partition("/")[2]].append((written_in, name))
+    recent = (
+        [name for written_in, name in sorted(writes)[1:] if written_in > number - span]
+        for writes in partitions.values()
+    )
+    return [name for names in recent if len(names) > 1 for name in names]
+
+
 def _version_file(number: int) -> str:
     return f"versions/{number:010d}.json"
 

@@ -1,30 +1,31 @@
 """Streams that keep actual breakage, open estimates and pace alerts current."""
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unspent.functions.amounts import UNIT, amount, as_doubles
-from unspent.functions.times import month_of
+from unspent.functions.times import day_of, days, every, month_of
 from unspent.operators.bookings import first_crossings
 from unspent.operators.cycles import SUCCESSOR_COLUMNS, Cycles, cycle_day
 from unspent.operators.estimates import with_estimate
 from unspent.operators.joins import join_salted
-from unspent.operators.revision import affected_cycles, lessons_near
-from unspent.operators.usage import closed_by, dated_by, measure_usage
-from unspent.settings import AS_OF
+from unspent.operators.revision import revise_totals, touched_cycles
+from unspent.operators.usage import closed_by, dated_by, measure_usage, with_breakage
+from unspent.settings import AS_OF, RENEWAL_DAYS
 from unspent.sources.scratch import materialize
-from unspent.sources.warehouse import Warehouse
+from unspent.sources.warehouse import MERGE_EVERY, Warehouse
 from unspent.streaming.job import Batch, StreamJob
 
 
 class CycleClose(StreamJob):
     """The actual breakage of closed cycles, from payments and lessons in any interleaving.
 
-    Both streams are logged, so a lesson may come before its payment. A batch recounts the cycles
-    that it affects, and withdraws those that a late payment has stretched beyond the snapshot day.
+    Both streams are logged, so a lesson may come before its payment. A batch adds its hours to
+    the stored cycles, recounts those whose bounds it moves from the days that they cover, and
+    withdraws those that a late payment has stretched beyond the snapshot day.
     """
 
     layer = "cycle_close"
@@ -34,30 +35,36 @@ class CycleClose(StreamJob):
         super().__init__(warehouse, landing)
         self.as_of = as_of
         self.payments = self.table("payments")
-        self.lessons = self.table("lessons")
+        self.lessons = self.table("lessons", "booking_date")
         self.closed = self.table("closed_cycles", "payment_month")
 
     def apply(self, batch: Batch) -> None:
         new_payments, new_lessons = batch.of("raw_payments"), batch.of("raw_lessons")
         batch.append_to(self.payments, new_payments)
-        batch.append_to(self.lessons, new_lessons)
+        batch.append_to(self.lessons, new_lessons.withColumn("booking_date", day_of("booking_ts")))
         if not batch.is_new_to(self.closed):
             return
-        payments, lessons = self.payments.read(), self.lessons.read()
+        payments, is_closed = self.payments.read(), closed_by(self.as_of)
         progress = {**batch.progress, "as_of": self.as_of.isoformat()}
         if self.closed.progress().get("as_of") != progress["as_of"]:
             # The first batch, or the first since the snapshot day was moved.
-            self.closed.replace(self._count(Cycles.of(payments), lessons), progress)
+            usage = measure_usage(Cycles.of(payments).where(is_closed), self.lessons.read())
+            self.closed.replace(self._as_stored(usage), progress)
             return
-        cycles = affected_cycles(self.closed.read(), payments, new_payments, new_lessons)
-        rows = self._count(cycles, lessons_near(cycles, lessons))
-        self.closed.upsert(rows, cycles.frame.select("payment_id"), progress)
+        changes = new_lessons.selectExpr(
+            "student_id", "booking_ts", "hours_booked AS hours_booked_in_cycle"
+        )
+        touched = touched_cycles(payments, new_payments, changes)
+        totals = {"hours_booked_in_cycle": F.sum("hours_booked")}
+        rows, keys, months = revise_totals(touched, self.closed, self.lessons, totals, is_closed)
+        self.closed.upsert(self._as_stored(with_breakage(rows)), keys, progress, months)
 
     def result(self) -> DataFrame:
         return self.closed.read().drop("payment_month")
 
-    def _count(self, cycles: Cycles, lessons: DataFrame) -> DataFrame:
-        return measure_usage(cycles.where(closed_by(self.as_of)), lessons, self.as_of).select(
+    @staticmethod
+    def _as_stored(usage: DataFrame) -> DataFrame:
+        return usage.select(
             "payment_id",
             "student_id",
             "cycle_start_ts",
@@ -74,7 +81,9 @@ class OpenEstimates(StreamJob):
     """The estimated breakage of known students' open cycles, at a fixed `rate`, as lessons land.
 
     Every open cycle starts with the estimate for no bookings. A batch adds its hours to the cycles
-    that it has lessons for, so earlier lessons are never read again.
+    that it has lessons for, so earlier lessons are never read again. Any batch touches cycles of
+    every open day, so it appends their next `version` and rewrites nothing. Superseded versions are
+    dropped every few batches.
     """
 
     layer = "open_estimates"
@@ -93,7 +102,7 @@ class OpenEstimates(StreamJob):
     ):
         super().__init__(warehouse, landing)
         self.as_of = as_of
-        self.estimates = self.table("estimates", "payment_month")
+        self.estimates = self.table("estimates")
         self._cycles = _for_all_batches(cycles)
         self.keep_settings(as_of=as_of, rate=rate)
         if self.estimates.exists():
@@ -101,7 +110,7 @@ class OpenEstimates(StreamJob):
         running = materialize(cycles.frame.where(~closed_by(as_of)).drop(*SUCCESSOR_COLUMNS))
         start = join_salted(running, students, "student_id", "semi").withColumns(
             {
-                "payment_month": month_of("cycle_start_ts"),
+                "version": F.lit(0),
                 "as_of_date": F.lit(as_of),
                 "unbooked_rate": F.lit(rate).cast(UNIT),
                 "hours_booked_to_as_of_date": amount("0"),
@@ -112,23 +121,30 @@ class OpenEstimates(StreamJob):
     def apply(self, batch: Batch) -> None:
         if not batch.is_new_to(self.estimates):
             return
-        stored = self.estimates.read().drop(*self.OUTPUTS)
+        stored = self.estimates.read()
         seen = batch.of("raw_lessons").where(dated_by("booking_ts", self.as_of))
         added = materialize(
-            self._cycles.restricted_to(stored)
+            self._cycles.restricted_to(stored.where("version = 0"))
             .match(seen)
             .groupBy("payment_id")
             .agg(F.sum("hours_booked").alias("added_hours"))
             .where("added_hours != 0")
         )
-        moved = stored.join(added, "payment_id").withColumn(
-            "hours_booked_to_as_of_date", amount("hours_booked_to_as_of_date + added_hours")
+        moved = self._latest(stored.join(added, "payment_id")).withColumns(
+            {
+                "hours_booked_to_as_of_date": amount("hours_booked_to_as_of_date + added_hours"),
+                "version": F.col("version") + 1,
+            }
         )
-        rows = self._estimate(moved.drop("added_hours"))
-        self.estimates.upsert(rows, added.select("payment_id"), batch.progress)
+        rows = self._estimate(moved.drop("added_hours", *self.OUTPUTS))
+        if (self.estimates.latest().number + 1) % MERGE_EVERY:
+            self.estimates.append(rows, batch.progress)
+        else:
+            current = self._latest(stored.unionByName(rows)).withColumn("version", F.lit(0))
+            self.estimates.replace(current, batch.progress)
 
     def result(self) -> DataFrame:
-        return self.estimates.read().select(
+        return self._latest(self.estimates.read()).select(
             "payment_id", "student_id", "hours_booked_to_as_of_date", *self.OUTPUTS
         )
 
@@ -136,12 +152,20 @@ class OpenEstimates(StreamJob):
         estimated = with_estimate(usage).withColumns(as_doubles("estimated_breakage_usd"))
         return estimated.select(*usage.columns, *self.OUTPUTS)
 
+    @staticmethod
+    def _latest(versions: DataFrame) -> DataFrame:
+        latest = F.max_by(F.struct(*versions.columns), "version").alias("latest")
+        return versions.groupBy("payment_id").agg(latest).select("latest.*")
+
 
 class PaceAlerts(StreamJob):
     """The moment at which a cycle's bookings pass the share that a fixed `rate` expects.
 
     A late row can move or withdraw an alert, so the bookings are logged by cycle, and a batch
     works out the alerts of its cycles afresh. Without a rate there are no alerts.
+
+    Cycles of ordinary length are stored by the month of their start, so a batch reads only the
+    months just before its lessons. The few longer ones, which could hold any, are kept apart.
     """
 
     layer = "pace_alerts"
@@ -153,30 +177,35 @@ class PaceAlerts(StreamJob):
         self.bookings = self.table("bookings", "payment_month")
         self.alerts = self.table("alerts", "payment_month")
         self.expected_share = (1 - F.lit(rate).cast(UNIT)).cast(UNIT)
-        watched = self.table("cycles")
-        if not watched.exists():
+        self.watched = self.table("cycles", "start_month")
+        if not self.watched.exists():
+            month = month_of("cycle_start_ts")
+            is_ordinary = F.col("cycle_end_ts") <= F.col("cycle_start_ts") + days(RENEWAL_DAYS)
             rows = cycles.frame.where("hours_purchased > 0").drop(*SUCCESSOR_COLUMNS)
-            watched.replace(rows.withColumn("payment_month", month_of("cycle_start_ts")))
-        self.cycles = _for_all_batches(cycles).restricted_to(watched.read())
+            months = {"payment_month": month, "start_month": F.when(is_ordinary, month)}
+            self.watched.replace(rows.withColumns(months))
+        self._cycles = _for_all_batches(cycles)
 
     def apply(self, batch: Batch) -> None:
-        matched = self.cycles.match(batch.of("raw_lessons")).select(
-            "payment_id",
-            "payment_month",
-            "hours_purchased",
-            "booking_ts",
-            "hours_booked",
-            F.lit(batch.number).cast("bigint").alias("batch"),
-        )
-        batch.append_to(self.bookings, matched)
         if not batch.is_new_to(self.alerts):
             return
-        logged = self.bookings.read().where(F.col("batch") == batch.number)
-        touched = materialize(logged.select("payment_id", "payment_month").distinct())
-        months = self.bookings.read_partitions(self.bookings.partitions_of(touched))
-        history = months.join(touched, touched.columns, "semi")
+        lessons = batch.of("raw_lessons")
+        start_months = {
+            start.replace(day=1)
+            for (day,) in lessons.select(day_of("booking_ts")).dropna().distinct().collect()
+            for start in every(1, day - min(timedelta(RENEWAL_DAYS), day - date.min), day)
+        }
+        cycles = self._cycles.restricted_to(self.watched.read_partitions([None, *start_months]))
+        cycle = ("payment_id", "payment_month", "hours_purchased")
+        booking, origin = ("booking_ts", "hours_booked"), ("student_id", "cycle_start_ts")
+        matched = materialize(cycles.match(lessons).select(*cycle, *booking, *origin))
+        batch.append_to(self.bookings, matched.select(*cycle, *booking))
+
+        touched = materialize(matched.select(*cycle, *origin).distinct())
+        months = self.bookings.partitions_of(touched)
+        history = self.bookings.read_partitions(months).join(touched, "payment_id", "semi")
         crossings = first_crossings(history, amount("hours_purchased") * self.expected_share)
-        alerts = crossings.join(self.cycles.frame, "payment_id").select(
+        alerts = crossings.join(touched, "payment_id").select(
             "payment_id",
             "student_id",
             "crossed_ts",
@@ -185,7 +214,7 @@ class PaceAlerts(StreamJob):
             "hours_purchased",
             "payment_month",
         )
-        self.alerts.upsert(alerts, touched.select("payment_id"), batch.progress)
+        self.alerts.upsert(alerts, touched.select("payment_id"), batch.progress, months)
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("payment_month")

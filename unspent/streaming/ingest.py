@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from unspent.functions.amounts import total
-from unspent.functions.times import day_of, days, month_of
+from unspent.functions.times import day_of, days
 from unspent.operators.joins import join_null_safe
 from unspent.operators.staging import LESSON_COLUMNS, stage_lessons
 from unspent.sources.csv_feeds import LESSONS, accepted_rows, data_lines, rejected_lines, scan_lines
+from unspent.sources.scratch import lookup_table
 from unspent.sources.warehouse import Warehouse, empty_frame
 from unspent.streaming.job import Batch, StreamJob
 
@@ -60,21 +61,21 @@ class LessonVersions(StreamJob):
     """Store each version of a booking once: repeats are dropped, corrections kept.
 
     A repeat has the same booking time as its original, so a batch is only compared with the stored
-    months that it has rows for, however much later it comes.
+    days that it has rows for, however much later it comes, and within them with its own ids.
     """
 
     layer = "lesson_versions"
     inputs = ("raw_lessons",)
 
     def apply(self, batch: Batch) -> None:
-        table = self.table("versions", "booking_month")
-        arrived = stage_lessons(batch.of("raw_lessons")).withColumn(
-            "booking_month", month_of("booking_date")
-        )
+        table = self.table("versions", "booking_date")
+        arrived = stage_lessons(batch.of("raw_lessons"))
         fresh = arrived.distinct()
-        if table.exists():
+        ids = lookup_table(arrived.select("lesson_id").distinct()) if table.exists() else None
+        if ids is not None:
             stored = table.read_partitions(table.partitions_of(arrived))
-            fresh = join_null_safe(fresh, stored, list(LESSON_COLUMNS), "anti")
+            known = join_null_safe(stored, ids, ["lesson_id"], "semi")
+            fresh = join_null_safe(fresh, known, list(LESSON_COLUMNS), "anti")
         batch.append_to(table, fresh)
 
     def result(self) -> DataFrame:
