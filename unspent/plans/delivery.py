@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from unspent.operators.checks import repeated_values
 from unspent.operators.joins import join_salted
-from unspent.plans.build import build, mart_of_stored_inputs
-from unspent.plans.models import ACTUAL, ESTIMATED, MART, STAGING, described
+from unspent.plans.build import build, draft_mart
+from unspent.plans.models import ACTUAL, ESTIMATED, MART, STAGING
 from unspent.plans.quality import QualityReport, run_checks
+from unspent.reports.delivery_audits import header_audit
 from unspent.session import side_by_side
 from unspent.settings import CYCLE_DAYS
 from unspent.sources.csv_feeds import (
@@ -27,23 +28,38 @@ from unspent.sources.csv_feeds import (
     Feed,
     accepted_rows,
     data_lines,
+    lines_with_headers,
     rejected_lines,
     scan_lines,
 )
 from unspent.sources.raw import Tables
-from unspent.sources.scratch import materialize
+from unspent.sources.scratch import materialize, self_contained_step
 from unspent.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 Delivery = str | Mapping[str, str]
 
+# Exact amounts have 19 digits before the point, and a payment's value must stay well within that.
+MAX_PAYMENT_USD = 1e18
+
 
 def feed_path(delivery: Delivery, feed: Feed) -> str:
     """Where a delivery holds one feed's files."""
     return f"{delivery}/{feed.name}" if isinstance(delivery, str) else delivery[feed.name]
 
 
+def audit_headers(spark: SparkSession, delivery: Delivery) -> DataFrame:
+    """The `header_audit` of every file of a delivery."""
+
+    def audit(feed: Feed) -> DataFrame:
+        scanned = scan_lines(spark.read, feed_path(delivery, feed))
+        return header_audit(lines_with_headers(scanned), feed)
+
+    return reduce(DataFrame.unionByName, side_by_side(spark, audit, FEEDS))
+
+
+@self_contained_step()
 def load_feed(warehouse: Warehouse, feed: Feed, path: str) -> DataFrame:
     """Load a feed's files into `raw/raw_<feed>` and return that table.
 
@@ -61,7 +77,8 @@ def screen_rows(rows: DataFrame, feed: Feed, students: DataFrame | None = None)
     """Each distinct row with its number of `copies` and the `reason` not to trust it, if any.
 
     An id must be present and stand for one version only; among conflicting versions none is
-    picked. Given `students`, a payment or lesson also needs a time and one of those students.
+    picked. Given `students`, a payment or lesson also needs a time and one of those students, and
+    a payment a value that exact amounts can hold.
     """
     key = feed.id_column
     distinct = materialize(rows.groupBy(*feed.columns).agg(F.count("*").alias("copies")))
@@ -75,9 +92,13 @@ def screen_rows(rows: DataFrame, feed: Feed, students: DataFrame | None = None)
         reason = reason.when(F.col(feed.time_column).isNull(), "missing time").when(
             F.col("is_known").isNull(), "unknown student"
         )
+        if feed is PAYMENTS:
+            value = F.expr("abs(double(hours) * price_per_hour_usd)")
+            reason = reason.when(value > MAX_PAYMENT_USD, "value out of range")
     return screened.select(*feed.columns, "copies", reason.alias("reason"))
 
 
+@self_contained_step()
 def publish_delivery(
     delivery: Delivery, warehouse: Warehouse, as_of: date, cycle_days: int = CYCLE_DAYS
 ) -> QualityReport:
@@ -104,7 +125,7 @@ def publish_if_checked(
     """Build all layers, but show readers the new mart only if every check passes."""
     build(raw, warehouse, as_of, cycle_days, (*STAGING, ACTUAL, ESTIMATED))
     mart = MART.table(warehouse)
-    candidate = mart.draft(described(mart_of_stored_inputs(warehouse)))
+    candidate = draft_mart(warehouse)
     report = run_checks(warehouse, candidate_mart=mart.read(candidate))
     if report.passed:
         mart.publish(candidate)

@@ -13,7 +13,7 @@ from unspent.operators.backtest import rolling_backtest
 from unspent.operators.scorecards import both_scorecards
 from unspent.plans.delivery import feed_path, load_feed, publish_delivery, read_delivery
 from unspent.plans.models import MART
-from unspent.reports.delivery_audits import delivery_audit, type_profile
+from unspent.reports.delivery_audits import delivery_audit, header_audit, type_profile
 from unspent.session import side_by_side
 from unspent.settings import AS_OF
 from unspent.sources.csv_feeds import (
@@ -79,6 +79,16 @@ def csv_delivery_audit(spark: SparkSession, source: str) -> DataFrame:
     return _audit(spark, source, delivery_audit)
 
 
+def csv_header_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Per delivered file, whether its header has the feed's columns in their order."""
+
+    def audit(feed: Feed) -> DataFrame:
+        lines = _archive(spark, source, feed).selectExpr("*", "line_no = 1 AS is_header")
+        return header_audit(lines, feed, first_by="line_id")
+
+    return reduce(DataFrame.unionByName, side_by_side(spark, audit, FEEDS))
+
+
 def _archive(spark: SparkSession, source: str, feed: Feed) -> DataFrame:
     return read_raw(spark, source, f"{feed.name}_csv")
 
@@ -87,7 +97,7 @@ def _restore(spark: SparkSession, source: str, *feeds: Feed) -> str:
     delivery = new_folder(spark, "delivery")
 
     def restore(feed: Feed) -> None:
-        restore_files(_archive(spark, source, feed), feed, feed_path(delivery, feed))
+        restore_files(_archive(spark, source, feed), feed_path(delivery, feed))
 
     side_by_side(spark, restore, feeds)
     return delivery

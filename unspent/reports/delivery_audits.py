@@ -1,13 +1,42 @@
-"""Audits of a CSV delivery before it is loaded. Both take the result of `parse_archive`."""
+"""Audits of a CSV delivery before it is loaded. `parsed` is the result of `parse_archive`."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unspent.functions.amounts import or_zero
-from unspent.sources.csv_feeds import Feed
+from unspent.operators.joins import join_salted
+from unspent.sources.csv_feeds import Feed, header_check, without_bom
 from unspent.sources.scratch import materialize
 
 
+def header_audit(lines: DataFrame, feed: Feed, first_by: str = "line_text") -> DataFrame:
+    """Per file, how its header compares with the feed's columns, and how often it recurs as data.
+
+    `lines` have `file_name`, `line_text` and `is_header`. Of several headers under one file name,
+    the least in `first_by` counts.
+    """
+    is_data = F.expr("NOT is_header AND line_text != ''")
+    files = lines.groupBy("file_name").agg(F.count_if(is_data).alias("data_lines"))
+    first = F.min_by("line_text", first_by).alias("header")
+    headers = materialize(lines.where("is_header").groupBy("file_name").agg(first))
+    keys = ["file_name", "text"]
+    data = lines.where(is_data).select("file_name", without_bom("line_text")).toDF(*keys)
+    own = headers.select("file_name", without_bom("header")).toDF(*keys)
+    repeats = join_salted(data, own, keys, "semi").groupBy("file_name").count()
+    checked = header_check(F.col("header"), feed)
+    return (
+        files.join(headers, "file_name", "left")
+        .join(repeats, "file_name", "left")
+        .select(
+            F.lit(feed.name).alias("feed"),
+            "file_name",
+            *(column.alias(name) for name, column in checked.items()),
+            "data_lines",
+            or_zero("count").alias("repeated_headers"),
+        )
+    )
+
+
 def type_profile(parsed: DataFrame, feed: Feed) -> DataFrame:
     """Per column, the null, invalid, valid and distinct values in the well-formed lines."""
     profiled = F.expr("is_well_formed AND NOT is_skipped")

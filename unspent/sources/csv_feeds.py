@@ -4,6 +4,7 @@ Files are read as lines and then held against the feed's declared schema, so a r
 its exact text. A record never spans lines, which lets Spark split large files among tasks.
 """
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -15,6 +16,11 @@ from unspent.functions.csv_fields import field_text, split_fields, typed_value
 from unspent.operators.staging import LESSON_COLUMNS, PAYMENT_COLUMNS, STUDENT_COLUMNS
 from unspent.sources.scratch import lookup_table, materialize
 
+logger = logging.getLogger(__name__)
+
+# A load names at most this many files with a wrong header in its log, and counts the rest.
+LOGGED_FILES = 20
+
 # An archived file is restored in parts of this many lines, so that no task writes a huge one.
 LINES_PER_PART = 200_000
 
@@ -65,6 +71,29 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     return parsed.withColumn("reason", reason).drop("_fields", *texts)
 
 
+def without_bom(line: Column | str) -> Column:
+    """A line without a leading byte-order mark."""
+    return F.regexp_replace(line, "^\ufeff", "")
+
+
+def header_check(header: Column, feed: Feed) -> dict[str, Column]:
+    """The `status` of a file's first line, null if it has none, and its `missing_columns`."""
+    line = without_bom(F.coalesce(header, F.lit("")))
+    names = F.transform(
+        F.split(line, ","), lambda name: F.regexp_replace(F.trim(name), r'(?s)\A"(.*)"\z', "$1")
+    )
+    expected = F.lit(list(feed.columns))
+    missing = F.nullif(F.array_join(F.array_except(expected, names), ","), F.lit(""))
+    status = (
+        F.when(line == "", "no_header")
+        .when(missing.isNotNull(), "missing_columns")
+        .when(F.size(names) > len(feed.columns), "extra_columns")
+        .when(names != expected, "reordered")
+        .otherwise("ok")
+    )
+    return {"status": status, "missing_columns": missing}
+
+
 def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The lines of all files under a path, as a batch or a stream, with where each came from."""
     text = reader.schema("value string").text(path, lineSep="\n", recursiveFileLookup=True)
@@ -80,7 +109,7 @@ def data_lines(scanned: DataFrame, feed: Feed) -> DataFrame:
 
     The result has `file_name`, the typed columns and `reason`, and for rejected lines their
     `line_text`. The header is found by position, so one in mid-file is rejected like any other
-    unreadable line.
+    unreadable line. Fields always go by position too; a header that disagrees is logged.
     """
     numbered = scanned.withColumn("position", F.monotonically_increasing_id())
     parsed = materialize(
@@ -93,15 +122,25 @@ def data_lines(scanned: DataFrame, feed: Feed) -> DataFrame:
             "IF(reason IS NULL, NULL, line_text) AS line_text",
         )
     )
-    first_lines = parsed.where("in_first_block").groupBy("file_path").min("position")
-    headers = lookup_table(first_lines.drop("file_path").toDF("position"))
+    status = header_check(F.col("header"), feed)["status"]
+    headers = lookup_table(_headers(parsed).withColumn("status", status).drop("header"))
     if headers is not None:
-        parsed = parsed.join(headers, "position", "anti")
+        _log_wrong_headers(headers.where("status != 'ok'"), feed)
+        parsed = parsed.join(headers.select("position"), "position", "anti")
     return parsed.where("line_text IS DISTINCT FROM ''").select(
         _delivered_name(F.col("file_path")), *feed.columns, "reason", "line_text"
     )
 
 
+def lines_with_headers(scanned: DataFrame) -> DataFrame:
+    """Scanned lines as `file_name`, `line_text` and `is_header`."""
+    lines = materialize(scanned.withColumn("position", F.monotonically_increasing_id()))
+    headers = _headers(lines).select("position", F.lit(True).alias("is_first"))
+    return lines.join(headers, "position", "left").select(
+        _delivered_name(F.col("file_path")), "line_text", F.isnotnull("is_first").alias("is_header")
+    )
+
+
 def accepted_rows(lines: DataFrame, feed: Feed) -> DataFrame:
     """The typed rows among `data_lines`. Repeated rows and repeated or null ids stay."""
     return lines.where("reason IS NULL").select(*feed.columns)
@@ -118,18 +157,20 @@ def parse_archive(archive: DataFrame, feed: Feed) -> DataFrame:
     return parse_lines(flagged, feed)
 
 
-def restore_files(archive: DataFrame, feed: Feed, folder: str) -> None:
+def restore_files(archive: DataFrame, folder: str) -> None:
     """Add the files of a table of lines to a folder, as `file_name=<name>/part=<n>/...`.
 
-    Each part is a CSV file of its own, with the feed's header and its lines in their old order.
+    Each part is a CSV file of its own, with the file's header and its lines in their old order.
     """
     body = archive.where("line_no != 1").selectExpr(
         "file_name", f"line_no div {LINES_PER_PART} AS part", "line_no", "line_text"
     )
+    first_lines = archive.where("line_no = 1").groupBy("file_name")
     headers = (
         body.select("file_name", "part")
         .distinct()
-        .withColumn("line_text", F.lit(",".join(feed.columns)))
+        .join(first_lines.agg(F.min("line_text").alias("line_text")), "file_name", "left")
+        .fillna("", "line_text")
     )
     (
         body.unionByName(headers, allowMissingColumns=True)
@@ -143,6 +184,25 @@ def restore_files(archive: DataFrame, feed: Feed, folder: str) -> None:
     )
 
 
+def _headers(lines: DataFrame) -> DataFrame:
+    """Per `file_path`, the `position` of its first line and that `header`."""
+    per_file = lines.where("in_first_block").groupBy("file_path")
+    return per_file.agg(
+        F.min("position").alias("position"), F.min_by("line_text", "position").alias("header")
+    )
+
+
+def _log_wrong_headers(wrong: DataFrame, feed: Feed) -> None:
+    if named := wrong.select("file_path", "status").take(LOGGED_FILES):
+        logger.warning(
+            "%d %s files do not start with the header %s, and are read in that order anyway: %s",
+            wrong.count(),
+            feed.name,
+            ",".join(feed.columns),
+            "; ".join(f"{path} ({status})" for path, status in named),
+        )
+
+
 def _delivered_name(file_path: Column) -> Column:
     """A file's own name, or for a restored part the name of the file that it belongs to."""
 
