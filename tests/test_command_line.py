@@ -4,8 +4,11 @@ from datetime import UTC, date, datetime, timedelta
 
 import pytest
 
+from tests.comparison import assert_same
+from tests.rows import by_key, student, tables
 from unspent import cli
 from unspent.plans.models import MART, STG_STUDENTS
+from unspent.queries import catalog
 
 
 @pytest.fixture(autouse=True)
@@ -24,6 +27,71 @@ def test_builds_from_a_catalog_and_fails_on_checks(spark, warehouse, odd_tables)
     assert cli.main(["check", *target, "--only", "stg_lessons"]) == 1
 
 
+def test_a_registered_view_and_the_dashboard_follow_every_job(spark, warehouse, tmp_path):
+    students = [student(1), student(2, country=None)]
+    payments = [(1, 1, "2026-01-01", 4, 10), (2, 2, "2026-01-20", 4, 10)]
+    lessons = [(1, 1, "2026-01-02", 1)]
+    source = "catalog:global_temp"
+
+    def run(command):
+        for name, rows in tables(spark, students, payments, lessons)._asdict().items():
+            rows.createOrReplaceGlobalTempView(f"raw_{name}")
+        assert cli.main([*command.split(), "--source", source, "--target", warehouse.root]) == 0
+        mart = spark.table("mart.mart_breakage_revenue")
+        return str(mart.first().as_of_date), by_key(mart, "payment_id", "revenue")
+
+    assert run("build --register --as-of 2026-02-01") == ("2026-02-01", {1: 30, 2: 30})
+    lessons += [(2, 1, "2026-01-03", 1, "2026-02-10"), (3, 2, "2026-02-09", 3, "2026-02-10")]
+    reloaded = run("reload-lessons --start-date 2026-01-01 --end-date 2026-01-31")
+    assert reloaded == ("2026-02-01", {1: 20, 2: 20})
+    assert run("refresh --as-of 2026-04-17") == ("2026-04-17", {1: 20, 2: 10})
+    assert spark.table("stg.stg_lessons").count() == 3
+    assert cli.main(["check", "--target", warehouse.root]) == 0
+
+    filters = "--segment country_code --segment country_code=FR --paid-from 2026-01-05".split()
+    page = str(tmp_path / "page")
+    assert cli.main(["dashboard", "--target", warehouse.root, *filters, "--output", page]) == 0
+    assert set(by_key(spark.read.parquet(page), "tile", "actual_usd").values()) == {10}
+    for name in ("revenue_by_period", "revenue_by_segment", "revenue_dashboard_cube"):
+        served = catalog()[name](spark, "no source is read", warehouse=warehouse.root)
+        assert_same(served, catalog()[name](spark, source))
+
+
+def test_three_plain_files_are_published_and_a_wrong_header_is_reported(
+    spark, warehouse, tmp_path, caplog
+):
+    # Made up for this test: the lessons' header is in another order, and one plan is absurdly
+    # large.
+    contents = {
+        "students": (
+            "student_id,join_ts,country_code,acquisition_channel,persona,first_subject\n1,,,,,"
+        ),
+        "payments": (
+            "payment_id,student_id,payment_ts,hours,price_per_hour_usd\n"
+            "1,1,2026-01-01 00:00:00,4,10\n2,1,2026-01-29 00:00:00,9223372036854775807,10"
+        ),
+        "lessons": "student_id,lesson_id,booking_ts,hours_booked\n7,1,2026-01-02 00:00:00,1",
+    }
+    for name, text in contents.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    delivery = ["--delivery", *(str(tmp_path / f"{name}.csv") for name in contents)]
+
+    target = ["--target", warehouse.root, "--as-of", "2026-04-17"]
+    assert cli.main(["publish", *delivery, *target]) == 0
+    assert "lessons.csv (reordered)" in caplog.text and "payments.csv" not in caplog.text
+    assert by_key(MART.table(warehouse).read(), "payment_id", "revenue") == {1: 30}
+    set_aside = warehouse.table("quarantine", "payments_rows").read()
+    assert by_key(set_aside, "payment_id", "reason") == {2: "value out of range"}
+
+    headers, scores = str(tmp_path / "headers"), str(tmp_path / "scores")
+    assert cli.main(["check-headers", *delivery, "--output", headers]) == 0
+    statuses = by_key(spark.read.parquet(headers), "feed", "status")
+    assert statuses == {"students": "ok", "payments": "ok", "lessons": "reordered"}
+    days = ["--snapshots", "2026-02-01", "--dataset-end", "2026-04-17"]
+    assert cli.main(["backtest-csv", *delivery, *days, "--output", scores]) == 0
+    assert spark.read.parquet(scores).first().total_actual_usd == pytest.approx(10 * 2**63)
+
+
 def test_defaults_to_yesterday_and_lists_queries(capsys):
     args = cli.parse(["build", "--source", "raw", "--target", "warehouse"])
     assert args.as_of == datetime.now(UTC).date() - timedelta(days=1)
@@ -34,7 +102,7 @@ def test_defaults_to_yesterday_and_lists_queries(capsys):
 @pytest.mark.parametrize(
     ("command", "table", "progress"),
     [
-        ("refresh --as-of 2026-03-01", "incremental/mart_breakage_revenue", "2026-03-01"),
+        ("refresh --as-of 2026-03-01", "mart/mart_breakage_revenue", "2026-03-01"),
         ("backfill --days 2026-03-01", "history/mart_snapshots", ["2026-03-01"]),
         ("record-estimates --as-of 2026-03-01", "history/estimate_versions", ["2026-03-01"]),
         ("merge-lessons --loads ..2026-03-01", "current/lessons", ["..2026-03-01T00:00:00"]),

@@ -13,7 +13,7 @@ from unspent.operators.mart import breakage_revenue, estimated_breakage, rated_u
 from unspent.operators.scorecards import day_scorecard
 from unspent.operators.staging import stage_payments
 from unspent.operators.usage import cycle_usage
-from unspent.reports.dashboard import revenue_by_segment
+from unspent.reports.dashboard import MartFilter, revenue_by_segment
 
 
 def test_staging_types_text_and_refuses_fractional_hours(spark):
@@ -83,13 +83,9 @@ def test_null_segments_fall_back_and_zero_actuals_have_no_wape(spark):
 def test_dashboard_filters_apply_before_shares_are_taken(spark):
     students = [student(1, "DE"), student(2, None), student(3, "FR")]
     payments = [(n, n, "2026-01-10", n, 10) for n in (1, 2, 3)] + [(4, 1, "2026-02-10", 9, 10)]
-    breakdown = revenue_by_segment(
-        breakage_revenue(tables(spark, students, payments)),
-        ["country_code"],
-        segments={"country_code": ["DE", None]},
-        paid_from=date(2026, 1, 10),
-        paid_through=date(2026, 1, 10),
-    )
+    chosen = MartFilter({"country_code": ["DE", None]}, date(2026, 1, 10), date(2026, 1, 10))
+    mart = breakage_revenue(tables(spark, students, payments))
+    breakdown = revenue_by_segment(mart.where(chosen.keeps()), ["country_code"])
     assert by_key(breakdown, "segment", "revenue_share") == {"DE": 1 / 3, None: 2 / 3}
 
 

@@ -14,15 +14,19 @@ from unspent.operators.backtest import point_in_time_backtest, rolling_backtest
 from unspent.operators.rates import STRATEGIES
 from unspent.operators.scorecards import both_scorecards
 from unspent.plans import build as layers
-from unspent.plans.delivery import publish_delivery, read_delivery
+from unspent.plans import refresh as increments
+from unspent.plans import staging
+from unspent.plans.delivery import Delivery, audit_headers, publish_delivery, read_delivery
 from unspent.plans.history import EstimateHistory, MartSnapshots
-from unspent.plans.merges import CorrectedPayments, DailyLessons, LatestLessons
-from unspent.plans.models import MODELS
+from unspent.plans.merges import CorrectedPayments, LatestLessons
+from unspent.plans.models import DERIVED, MART, MODELS
 from unspent.plans.quality import QualityReport, run_checks
-from unspent.plans.refresh import IncrementalMart
+from unspent.plans.stored_usage import StoredUsage
 from unspent.queries import catalog
+from unspent.reports.dashboard import DIMENSIONS, MartFilter, dashboard_pages
 from unspent.session import build_session
 from unspent.settings import BACKTEST_SNAPSHOTS, CYCLE_DAYS
+from unspent.sources.csv_feeds import FEEDS
 from unspent.sources.raw import CATALOG_PREFIX, Load, Tables, read_raw
 from unspent.sources.warehouse import Warehouse
 from unspent.streaming.launch import JOBS, create_job
@@ -39,14 +43,19 @@ OPTIONS = {
     "--target": {"required": True, "help": "warehouse folder"},
     "--delivery": {
         "required": True,
-        "help": "folder with CSV files under students/, payments/ and lessons/",
+        "nargs": "+",
+        "help": "the students, payments and lessons CSV files, or a folder with those subfolders",
     },
     "--landing": {"required": True, "help": "folder in which the stream's files arrive"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
     "--as-of": {"type": date.fromisoformat, "help": "snapshot day (default: yesterday, UTC)"},
+    "--dataset-end": {
+        "type": date.fromisoformat,
+        "help": "last complete day of the data (default: yesterday, or a query's own)",
+    },
     "--cycle-days": {"type": int, "default": CYCLE_DAYS, "help": "length of a plan"},
     "--only": {"choices": list(MODELS), "help": "just this table"},
-    "--register": {"action": "store_true", "help": "also point catalog views at the tables"},
+    "--register": {"action": "store_true", "help": "keep catalog views on the tables from now on"},
     "--snapshots": {"type": date.fromisoformat, "nargs": "+", "default": BACKTEST_SNAPSHOTS},
     "--strategies": {"choices": list(STRATEGIES), "nargs": "+", "default": list(STRATEGIES)},
     "--point-in-time": {"action": "store_true", "help": "use only rows loaded by each snapshot"},
@@ -65,11 +74,23 @@ OPTIONS = {
     "--compact": {"action": "store_true", "help": "first rewrite the table into few files"},
     "--day": {"type": date.fromisoformat, "help": "as_of day (default: the query's own)"},
     "--store-in": {"help": "target warehouse for the query's tables (default: a new one)"},
+    "--snapshot-days": {"type": date.fromisoformat, "nargs": "+", "help": "of a rolling backtest"},
+    "--mart-of": {"help": "warehouse whose published mart a dashboard query reads"},
+    "--segment": {
+        "action": "append",
+        "metavar": "DIMENSION[=VALUE]",
+        "help": f"allow a value, or null, of {', '.join(DIMENSIONS)}; may be repeated",
+    },
+    "--paid-from": {"type": date.fromisoformat, "help": "first payment day to show"},
+    "--paid-through": {"type": date.fromisoformat, "help": "last payment day to show"},
     "layer": {"help": "the table's layer, such as mart"},
     "table": {"help": "the table's name"},
     "job": {"choices": list(JOBS)},
     "name": {"choices": list(catalog()), "metavar": "name", "help": "see `unspent list`"},
 }
+FILTERS = ("--segment", "--paid-from", "--paid-through")
+SCORING = ("--dataset-end", "--snapshots", "--strategies", "--output")
+DAYS = ("--day", "--snapshot-days", "--dataset-end")
 
 
 def build(spark: SparkSession, args: Namespace) -> Outcome:
@@ -91,26 +112,41 @@ def check(spark: SparkSession, args: Namespace) -> Outcome:
 def publish(spark: SparkSession, args: Namespace) -> Outcome:
     """Load a CSV delivery, build all tables, and publish the mart if every check passes."""
     warehouse = Warehouse(spark, args.target)
-    return publish_delivery(args.delivery, warehouse, args.as_of, args.cycle_days)
+    if args.register:
+        for model in MODELS.values():
+            layers.register(warehouse, model)
+    return publish_delivery(_delivery(args), warehouse, args.as_of, args.cycle_days)
+
+
+def check_headers(spark: SparkSession, args: Namespace) -> Outcome:
+    """Compare the header of every file of a CSV delivery with its feed's columns."""
+    return audit_headers(spark, _delivery(args))
+
+
+def dashboard(spark: SparkSession, args: Namespace) -> Outcome:
+    """Show a filtered dashboard page from the published mart."""
+    mart = MART.table(Warehouse(spark, args.target)).read()
+    return dashboard_pages(mart, {"page": _filters(args)}).drop("request").orderBy("tile", "label")
 
 
 def backtest(spark: SparkSession, args: Namespace) -> Outcome:
-    """Score the cohort strategies at past snapshots, against the outcomes known on --as-of."""
+    """Score the cohort strategies at past snapshots, against outcomes known by --dataset-end."""
     run = point_in_time_backtest if args.point_in_time else rolling_backtest
     tables = Tables.read(spark, args.source)
-    return both_scorecards(run(tables, args.snapshots, args.as_of, args.strategies))
+    return both_scorecards(run(tables, args.snapshots, _dataset_end(args), args.strategies))
 
 
 def backtest_csv(spark: SparkSession, args: Namespace) -> Outcome:
     """Score the cohort strategies straight from a CSV delivery."""
-    tables, _ = read_delivery(spark, args.delivery)
-    return both_scorecards(rolling_backtest(tables, args.snapshots, args.as_of, args.strategies))
+    tables, _ = read_delivery(spark, _delivery(args))
+    predictions = rolling_backtest(tables, args.snapshots, _dataset_end(args), args.strategies)
+    return both_scorecards(predictions)
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
-    """Advance the incremental mart from the rows loaded since its last run."""
-    mart = IncrementalMart(Warehouse(spark, args.target), args.cycle_days)
-    mart.refresh(Tables.read(spark, args.source), args.as_of)
+    """Advance all six tables by the raw rows that they do not hold yet."""
+    raw, warehouse = Tables.read(spark, args.source), Warehouse(spark, args.target)
+    increments.refresh(raw, warehouse, args.as_of, args.cycle_days)
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
@@ -127,9 +163,12 @@ def record_estimates(spark: SparkSession, args: Namespace) -> None:
 
 
 def reload_lessons(spark: SparkSession, args: Namespace) -> None:
-    """Reload one window of days of the staged lessons."""
-    lessons = DailyLessons(Warehouse(spark, args.target))
-    lessons.reload(read_raw(spark, args.source, "raw_lessons"), args.start_date, args.end_date)
+    """Reload one window of days of the staged lessons, and rebuild the later layers."""
+    warehouse, raw = Warehouse(spark, args.target), read_raw(spark, args.source, "raw_lessons")
+    staging.reload_lessons(warehouse, raw, args.start_date, args.end_date)
+    usage = StoredUsage(warehouse)
+    if usage.table.exists():
+        layers.build(None, warehouse, usage.as_of, usage.table.progress()["cycle_days"], DERIVED)
 
 
 def merge_lessons(spark: SparkSession, args: Namespace) -> None:
@@ -182,19 +221,52 @@ def tidy(spark: SparkSession, args: Namespace) -> None:
 def query(spark: SparkSession, args: Namespace) -> Outcome:
     """Run one of the ready-made queries."""
     run = catalog()[args.name]
-    given = {"as_of": args.day, "target": args.store_in}
+    given = {
+        "as_of": args.day,
+        "days": args.snapshot_days,
+        "dataset_end": args.dataset_end,
+        "target": args.store_in,
+        "warehouse": args.mart_of,
+        "filters": any(_filters(args)) and _filters(args),
+    }
     given = {name: value for name, value in given.items() if value}
     if unsupported := given.keys() - inspect.signature(run).parameters.keys():
         raise SystemExit(f"{args.name} has no parameter {', '.join(sorted(unsupported))}")
     return run(spark, args.source, **given)
 
 
+def _yesterday() -> date:
+    return datetime.now(UTC).date() - timedelta(days=1)
+
+
+def _dataset_end(args: Namespace) -> date:
+    return args.dataset_end or _yesterday()
+
+
+def _delivery(args: Namespace) -> Delivery:
+    if len(args.delivery) == 1:
+        return args.delivery[0]
+    if len(args.delivery) != len(FEEDS):
+        raise SystemExit("--delivery takes one folder, or the students, payments and lessons files")
+    return {feed.name: path for feed, path in zip(FEEDS, args.delivery)}
+
+
+def _filters(args: Namespace) -> MartFilter:
+    segments: dict[str, list[str | None]] = {}
+    for choice in args.segment or ():
+        dimension, has_value, value = choice.partition("=")
+        segments.setdefault(dimension, []).append(value if has_value else None)
+    return MartFilter(segments, args.paid_from, args.paid_through)
+
+
 COMMANDS: dict[Callable[[SparkSession, Namespace], Outcome], Sequence[str]] = {
     build: ("--source", "--target", "--as-of", "--cycle-days", "--only", "--register"),
     check: ("--target", "--only"),
-    publish: ("--delivery", "--target", "--as-of", "--cycle-days"),
-    backtest: ("--source", "--as-of", "--snapshots", "--strategies", "--point-in-time", "--output"),
-    backtest_csv: ("--delivery", "--as-of", "--snapshots", "--strategies", "--output"),
+    publish: ("--delivery", "--target", "--as-of", "--cycle-days", "--register"),
+    check_headers: ("--delivery", "--output"),
+    dashboard: ("--target", *FILTERS, "--output"),
+    backtest: ("--source", "--point-in-time", *SCORING),
+    backtest_csv: ("--delivery", *SCORING),
     refresh: ("--source", "--target", "--as-of", "--cycle-days"),
     backfill: ("--source", "--target", "--days", "--rebuild"),
     record_estimates: ("--source", "--target", "--as-of"),
@@ -205,7 +277,7 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], Outcome], Sequence[str]] = {
     train: ("--source", "--target", "--as-of"),
     score: ("--source", "--target", "--as-of", "--quantile", "--output"),
     tidy: ("layer", "table", "--target", "--compact"),
-    query: ("name", "--source", "--day", "--store-in", "--output"),
+    query: ("name", "--source", *DAYS, "--store-in", "--mart-of", *FILTERS, "--output"),
 }
 
 
@@ -222,7 +294,7 @@ def parse(argv: Sequence[str] | None = None) -> Namespace:
         for option in options:
             command.add_argument(option, **OPTIONS[option])
     args = parser.parse_args(argv)
-    args.as_of = args.as_of or datetime.now(UTC).date() - timedelta(days=1)
+    args.as_of = args.as_of or _yesterday()
     return args
 
 

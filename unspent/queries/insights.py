@@ -1,47 +1,120 @@
-"""Reports for the dashboard, finance and product."""
+"""Reports for the dashboard, finance and product.
 
+Given a built `warehouse`, the dashboard's queries read its published mart and nothing else. Without
+one they work out the mart of `as_of` from the source. `filters` narrow it either way.
+"""
+
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from unspent.operators.mart import breakage_revenue, estimated_breakage, rated_usage
+from unspent.operators.usage import closed_usage
+from unspent.plans.models import MART
+from unspent.plans.refunds import publish_net_breakage
 from unspent.plans.sampling import sample_students
+from unspent.queries.core import breakage_revenue_mart
 from unspent.reports import booking_habits, customers, dashboard, finance, restatements, sketches
+from unspent.reports.dashboard import MartFilter
+from unspent.reports.seasonality import seasonal_rates
+from unspent.session import side_by_side
 from unspent.settings import AS_OF, MONTH_END_CLOSES
 from unspent.sources.raw import Tables, payments_and_lessons, read_raw
+from unspent.sources.scratch import self_contained_step
 from unspent.sources.warehouse import Warehouse
 
 # The plan lengths, in days, that the sensitivity report compares.
 PLAN_LENGTHS = (14, 21, 28, 30, 35)
 
-
-def revenue_by_period(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+# The dashboard's saved pages.
+SAVED_PAGES = {
+    "all": MartFilter(),
+    "quarter": MartFilter(None, date(2026, 1, 1), date(2026, 3, 31)),
+    "markets": MartFilter({"country_code": ["US", "GB", "DE"]}, date(2026, 3, 1)),
+    "campaign": MartFilter(
+        {
+            "acquisition_channel": ["Search Ads"],
+            "persona": ["hobbyist", None],
+            "subject_learned": ["english"],
+        },
+        date(2025, 11, 28),
+        date(2025, 12, 25),
+    ),
+}
+
+
+def dashboard_from_published_mart(
+    spark: SparkSession,
+    source: str,
+    as_of: date = AS_OF,
+    warehouse: str | None = None,
+    requests: Mapping[str, MartFilter] = SAVED_PAGES,
+) -> DataFrame:
+    """Whole filtered dashboard pages from a warehouse's mart, or from one published just now."""
+    if warehouse:
+        return dashboard.dashboard_pages(MART.table(Warehouse(spark, warehouse)).read(), requests)
+    return dashboard.dashboard_pages(breakage_revenue_mart(spark, source, as_of=as_of), requests)
+
+
+def revenue_by_period(
+    spark: SparkSession,
+    source: str,
+    as_of: date = AS_OF,
+    warehouse: str | None = None,
+    filters: MartFilter = MartFilter(),
+) -> DataFrame:
     """Actual and predicted breakage revenue by day, month, quarter and year."""
-    return dashboard.revenue_by_period(breakage_revenue(Tables.read(spark, source), as_of))
+    return dashboard.revenue_by_period(_mart(spark, source, as_of, warehouse, filters))
 
 
 def revenue_by_segment(
-    spark: SparkSession, source: str, as_of: date = AS_OF, **filters: object
+    spark: SparkSession,
+    source: str,
+    as_of: date = AS_OF,
+    warehouse: str | None = None,
+    filters: MartFilter = MartFilter(),
 ) -> DataFrame:
-    """Actual and predicted breakage revenue by country, channel, persona and subject.
-
-    `filters` are the `segments`, `paid_from` and `paid_through` of `dashboard.filter_mart`.
-    """
-    mart = breakage_revenue(Tables.read(spark, source), as_of)
-    return dashboard.revenue_by_segment(mart, **filters)
+    """Actual and predicted breakage revenue by country, channel, persona and subject."""
+    return dashboard.revenue_by_segment(_mart(spark, source, as_of, warehouse, filters))
 
 
+@self_contained_step()
 def revenue_dashboard_cube(
-    spark: SparkSession, source: str, target: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    as_of: date = AS_OF,
+    warehouse: str | None = None,
+    filters: MartFilter = MartFilter(),
 ) -> DataFrame:
     """Store monthly breakage revenue for every combination of dashboard filters."""
     table = Warehouse.at(spark, target).table(
         "mart", "revenue_dashboard_cube", description="Monthly revenue per combination of filters."
     )
-    table.replace(dashboard.revenue_cube(breakage_revenue(Tables.read(spark, source), as_of)))
+    table.replace(dashboard.revenue_cube(_mart(spark, source, as_of, warehouse, filters)))
     return table.read()
 
 
+def breakage_net_of_refunds(
+    spark: SparkSession, source: str, target: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Store each closed cycle's breakage less the money that was refunded on its payment."""
+    payments, lessons = payments_and_lessons(spark, source)
+    refunds = read_raw(spark, source, "refunds")
+    return publish_net_breakage(payments, lessons, refunds, Warehouse.at(spark, target), as_of)
+
+
+def unbooked_rate_seasonality(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+    """The monthly unbooked rates of the archive and the raw tables, split into trend and season."""
+
+    def usage(era: str) -> DataFrame:
+        return closed_usage(*payments_and_lessons(spark, source, era), as_of)
+
+    archive, current = side_by_side(spark, usage, ("archive", "raw"))
+    return seasonal_rates(archive.unionByName(current))
+
+
 def closing_schedule(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """The weeks in which predicted breakage will become actual, and the most that it can be."""
     rated = rated_usage(Tables.read(spark, source), as_of)
@@ -145,3 +218,11 @@ def sampled_unbooked_rate(
     """Store a repeatable tenth of the students and estimate the unbooked rate from it."""
     warehouse = Warehouse.at(spark, target)
     return sample_students(*payments_and_lessons(spark, source), warehouse, as_of=as_of)
+
+
+def _mart(
+    spark: SparkSession, source: str, as_of: date, warehouse: str | None, filters: MartFilter
+) -> DataFrame:
+    if warehouse:
+        return MART.table(Warehouse(spark, warehouse)).read().where(filters.keeps())
+    return breakage_revenue(Tables.read(spark, source), as_of).where(filters.keeps())

@@ -1,16 +1,19 @@
-"""The dashboard's series, breakdowns and cube.
+"""The dashboard's pages, series, breakdowns and cube.
 
 Each takes the mart, sums it once at its finest grain and fans out only those sums.
 """
 
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date
+from functools import reduce
 from itertools import combinations
+from operator import or_
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from unspent.functions.amounts import fraction
+from unspent.functions.amounts import fraction, or_zero
 from unspent.functions.times import period_start
 from unspent.sources.scratch import materialize
 
@@ -18,22 +21,49 @@ GRAINS = ("day", "month", "quarter", "year")
 DIMENSIONS = ("country_code", "acquisition_channel", "persona", "subject_learned")
 
 
-def filter_mart(
-    mart: DataFrame,
-    segments: Mapping[str, Collection[str | None]] | None = None,
-    paid_from: date | None = None,
-    paid_through: date | None = None,
-) -> DataFrame:
-    """Apply dashboard filters: allowed values per dimension (None is null) and payment days."""
-    for dimension, values in (segments or {}).items():
-        _check_names([dimension], DIMENSIONS)
-        column = F.col(dimension)
-        mart = mart.where(column.isin(list(values)) | (column.isNull() & (None in values)))
-    if paid_from:
-        mart = mart.where(F.col("payment_date") >= paid_from)
-    if paid_through:
-        mart = mart.where(F.col("payment_date") <= paid_through)
-    return mart
+class MartFilter(NamedTuple):
+    """A dashboard's filters: allowed values per dimension (None is null) and payment days."""
+
+    segments: Mapping[str, Collection[str | None]] | None = None
+    paid_from: date | None = None
+    paid_through: date | None = None
+
+    def keeps(self) -> Column:
+        """Whether a mart row passes. The days also bound the month, by which the mart is stored."""
+        keeps, day, month = F.lit(True), F.col("payment_date"), F.col("payment_month")
+        for dimension, values in (self.segments or {}).items():
+            _check_names([dimension], DIMENSIONS)
+            column = F.col(dimension)
+            keeps &= column.isin(list(values)) | (column.isNull() & (None in values))
+        if self.paid_from:
+            keeps &= (day >= self.paid_from) & (month >= self.paid_from.replace(day=1))
+        if self.paid_through:
+            keeps &= (day <= self.paid_through) & (month <= self.paid_through)
+        return keeps
+
+
+def dashboard_pages(mart: DataFrame, requests: Mapping[str, MartFilter]) -> DataFrame:
+    """Every tile of each named request, from one pass: the total, by month and by dimension."""
+    passing = (F.when(chosen.keeps(), name) for name, chosen in requests.items())
+    revenues = {
+        f"{kind}_usd": or_zero(f"sum(revenue) FILTER (WHERE type = '{kind}')")
+        for kind in ("actual", "predicted")
+    }
+    figures = {"payment_count": F.count("*"), **revenues}
+    cells = (
+        mart.where(reduce(or_, (chosen.keeps() for chosen in requests.values())))
+        .withColumn("request", F.explode(F.array(*passing)))
+        .where("request IS NOT NULL")
+        .groupBy("request", "as_of_date", "payment_month", *DIMENSIONS)
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+    )
+    labels = {"total": F.expr("string(NULL)"), "month": F.expr("left(string(payment_month), 7)")}
+    tiles = cells.withColumns(labels).unpivot(
+        ["request", "as_of_date", *figures], [*labels, *DIMENSIONS], "tile", "label"
+    )
+    return tiles.groupBy("request", "tile", "label", "as_of_date").agg(
+        *(F.sum(name).alias(name) for name in figures)
+    )
 
 
 def revenue_by_period(mart: DataFrame, grains: Sequence[str] = GRAINS) -> DataFrame:
@@ -49,17 +79,10 @@ def revenue_by_period(mart: DataFrame, grains: Sequence[str] = GRAINS) -> DataFr
     return _roll_up(days.groupBy("grain", "period_start", "type"))
 
 
-def revenue_by_segment(
-    mart: DataFrame,
-    dimensions: Sequence[str] = DIMENSIONS,
-    segments: Mapping[str, Collection[str | None]] | None = None,
-    paid_from: date | None = None,
-    paid_through: date | None = None,
-) -> DataFrame:
-    """Revenue by each value of each dimension, and its share of the type's filtered total."""
+def revenue_by_segment(mart: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
+    """Revenue by each value of each dimension, and its share of the type's total."""
     _check_names(dimensions, DIMENSIONS)
-    filtered = filter_mart(mart, segments, paid_from, paid_through)
-    cells = materialize(_sum_payments(filtered, *dimensions))
+    cells = materialize(_sum_payments(mart, *dimensions))
     stacked = cells.unpivot(
         ["type", "payment_count", "revenue"], list(dimensions), "dimension", "segment"
     )

@@ -52,20 +52,24 @@ def off_cycle_payments(payments: DataFrame, cycle_days: int = CYCLE_DAYS) -> Dat
     )
 
 
+def surplus_payments(cycles: Cycles, within_minutes: int = 60) -> DataFrame:
+    """The cycles whose payment the student's next one soon repeats, in hours and price."""
+    soon = F.expr(f"next_payment_ts <= cycle_start_ts + INTERVAL {int(within_minutes)} MINUTES")
+    repeats = cycles.frame.selectExpr(
+        "payment_id AS next_payment_id", "hours_purchased", "price_per_hour_usd"
+    )
+    doubled = cycles.frame.where(soon & F.expr("hours_purchased > 0 AND student_id IS NOT NULL"))
+    return doubled.join(repeats, repeats.columns, "semi")
+
+
 def double_charges(payments: DataFrame, lessons: DataFrame, within_minutes: int = 60) -> DataFrame:
     """Payments that the student's next one repeats, in hours and price, within a short time.
 
     The repeat ends the first payment's cycle at once, so the mart reports nearly all of its
     `charged_usd` as `breakage_usd`. That money is more likely a refund owed than revenue earned.
     """
-    soon = F.expr(f"next_payment_ts <= cycle_start_ts + INTERVAL {int(within_minutes)} MINUTES")
-    repeats = payments.selectExpr(
-        "payment_id AS next_payment_id", "hours AS hours_purchased", "price_per_hour_usd"
-    )
-    cycles = Cycles.of(payments.where("student_id IS NOT NULL"))
-    doubled = cycles.frame.where(soon & (F.col("hours_purchased") > 0))
-    doubled = materialize(doubled.join(repeats, repeats.columns, "semi"))
-    cycles = cycles.restricted_to(doubled)
+    cycles = Cycles.of(payments).stored()
+    cycles = cycles.restricted_to(materialize(surplus_payments(cycles, within_minutes)))
     return measure_usage(cycles, lessons_near(cycles, lessons)).select(
         "payment_id",
         "student_id",
