@@ -6,14 +6,16 @@ from bisect import bisect_right
 from datetime import datetime, timedelta
 from decimal import Decimal
 from itertools import accumulate
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same, expected
+from tests.plans import watching_plans
 from tests.rows import by_key, frame
-from unspent.operators import grid, joins, ordered
+from unspent.operators import grid, joins, ordered, rates
 from unspent.operators.cycles import Cycles
 from unspent.operators.ranking import exact_percentile
 from unspent.operators.usage import cycle_usage
@@ -38,7 +40,6 @@ def many_tasks(configure):
 @pytest.fixture
 def eager_salting(monkeypatch):
     """Treat every key with more than a few rows as hot."""
-    monkeypatch.setattr(joins, "SMALL_INPUT_BYTES", 0)
     monkeypatch.setattr(joins, "SAMPLE_FRACTION", 0.5)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
 
@@ -122,12 +123,17 @@ def test_sliced_windows_equal_plain_ones(spark, many_tasks):
         "lesson_cycle_assignment",
         "breakage_revenue_mart",
         "source_rule_violations",
+        "backtest_scorecard",
+        "rolling_backtest_pooled",
+        "cohort_definition_search",
+        "breakage_net_of_refunds",
     ],
 )
 def test_queries_are_unchanged_when_accounts_are_sliced_and_salted(
     spark, odd_source, many_tasks, eager_salting, configure, monkeypatch, name
 ):
     monkeypatch.setattr(ordered, "MAX_WINDOW_ROWS", 3)
+    monkeypatch.setattr(rates, "MAX_BROADCAST_BYTES", 0)
     configure({"spark.sql.files.maxPartitionBytes": "16k"})
     assert_same(catalog()[name](spark, odd_source), expected(name, odd_source))
 
@@ -142,6 +148,27 @@ def test_one_keys_rows_are_spread_over_tasks(odd_tables, copies, many_tasks, eag
         assert sum(rows_per_task) == COPIES and max(rows_per_task) <= COPIES / 4
 
 
+def test_a_dominant_cohort_among_many_rare_ones_is_spread(
+    spark, many_tasks, eager_salting, monkeypatch
+):
+    monkeypatch.setattr(rates, "MAX_BROADCAST_BYTES", 10_000)
+    cycles = spark.range(0, 20_000, 1, 4).selectExpr(
+        "id AS payment_id",
+        "DATE '2026-01-01' AS as_of_date",
+        "'US' AS country_code",
+        "'hobbyist' AS persona",
+        "IF(id % 2 = 0, 'Email', string(id)) AS acquisition_channel",
+        "true AS is_closed",
+        "1 AS hours_purchased",
+        "id % 2 AS hours_unbooked",
+    )
+    rated = rates.with_cohort_rates(cycles, rates.unrounded_cohort_rates(cycles, [START.date()]))
+    right = F.expr("count_if(specific_rate = hours_unbooked AND country_rate = 0.5)")
+    tasks = rated.withColumn("task", F.spark_partition_id()).groupBy("task").agg(right)
+    rows_per_task = dict(tasks.collect()).values()
+    assert sum(rows_per_task) == 20_000 and max(rows_per_task) <= 20_000 / 5
+
+
 def test_spark_can_split_the_joins_that_are_not_salted(
     odd_tables, copies, many_tasks, configure, capsys, monkeypatch
 ):
@@ -180,8 +207,23 @@ def test_exact_percentile_matches_a_sort(spark, percent):
     }
 
 
-def test_lessons_are_scanned_once_with_pruned_columns_and_pushed_filters(odd_tables, capsys):
+def test_the_join_scans_lessons_with_pruned_columns_and_pushed_filters(odd_tables, capsys):
     cycle_usage(odd_tables.payments, odd_tables.lessons).explain("formatted")
     (scan,) = [node for node in capsys.readouterr().out.split("\n\n") if "raw_lessons" in node]
     assert "IsNotNull(student_id)" in scan
     assert "lesson_id" not in scan and "loaded_ts" not in scan
+
+
+def test_the_mart_repeats_no_work_and_leaves_no_intermediate_results(
+    spark, odd_source, warehouse, configure
+):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    shared = Path(scratch.shared_folder(spark).removeprefix("file:"))
+    before, plans = set(shared.iterdir()), []
+    with watching_plans(plans.append):
+        catalog()["breakage_revenue_mart"](spark, odd_source, warehouse.root)
+    assert set(shared.iterdir()) == before
+    assert sum(plan.count("Window [") for plan in plans) == 1
+    searches = [plan for plan in plans if "Sample " in plan]
+    assert sorted("raw_lessons" in plan for plan in searches) == [False, True]
+    assert sum(plan.count("raw_lessons") for plan in plans) == 2

@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.comparison import assert_same, expected
+from tests.plans import watching_plans
 from unspent.queries import catalog, sql
 
 SLOW_OPERATORS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow")
@@ -13,22 +14,25 @@ SLOW_OPERATORS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas
 
 @pytest.fixture(scope="module")
 def results(request, spark, odd_source):
-    """The selected queries, run a few at a time, since one alone leaves most cores idle."""
+    """The selected queries, run a few at a time, since one alone leaves most cores idle.
+
+    A query fails if any plan that it runs, on the way or at the end, has a slow operator.
+    """
+
+    def check(plan):
+        assert not SLOW_OPERATORS.search(plan)
 
     def run(name):
-        result = catalog()[name](spark, odd_source)
-        return result, result.toArrow()
+        return catalog()[name](spark, odd_source).toArrow()
 
     selected = [item for item in request.session.items if item.module is request.module]
     names = [item.callspec.params["name"] for item in selected]
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(run, name) for name in names}
-    pool.shutdown(cancel_futures=True)
+    with watching_plans(check):
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", sql.names())
-def test_query_matches_its_sql(results, odd_source, capsys, name):
-    result, rows = results[name].result()
-    assert_same(rows, expected(name, odd_source))
-    result.explain()
-    assert not SLOW_OPERATORS.search(capsys.readouterr().out)
+def test_query_matches_its_sql(results, odd_source, name):
+    assert_same(results[name].result(), expected(name, odd_source))
