@@ -1,8 +1,8 @@
 """Tokenizing each distinct word once instead of at every occurrence.
 
 A byte-level tokenizer splits a text by `SPLIT_PATTERN` and encodes each match alone. Many of those
-splits can be told from two neighbouring ASCII bytes. Cutting a whole Arrow buffer there gives chunks
-of about a word, whose ids put end to end are exactly those of the text.
+splits can be told from two neighbouring ASCII bytes. Cutting a whole Arrow buffer there gives
+chunks of about a word, whose ids put end to end are exactly those of the text.
 """
 
 from collections.abc import Callable, Iterator
@@ -10,6 +10,7 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 Built = TypeVar("Built")
@@ -18,9 +19,8 @@ Built = TypeVar("Built")
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # A worker encodes this much text at once, and spends this much on remembering chunks.
-SLICE_BYTES = 4 * 2**20
-MEMO_BYTES = 128 * 2**20
-MEMO_ENTRY_OVERHEAD = 130
+SLICE_BYTES = 3 * 2**20
+MEMO_BYTES = 48 * 2**20
 
 ID = np.dtype("<i4")
 
@@ -49,8 +49,7 @@ class ChunkEncoder:
     def __init__(self, encode_chunks: Callable[[list[str]], list[bytes]], cut: bool = True):
         self._encode_chunks = encode_chunks
         self._cut = cut
-        self._memo: dict[bytes, bytes] = {}
-        self._room = MEMO_BYTES
+        self._memo = pa.schema({"chunk": pa.large_binary(), "ids": pa.binary()}).empty_table()
 
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         """The ids of non-null UTF-8 texts, in order, for a few megabytes of them at a time."""
@@ -61,6 +60,7 @@ class ChunkEncoder:
             own = bounds[first : end + 1]
             yield self._encode_slice(own - own[0], data[own[0] : own[-1]])
             first = end
+            pa.default_memory_pool().release_unused()
 
     def _encode_slice(self, bounds: np.ndarray, data: np.ndarray) -> pa.ListArray:
         is_cut = np.zeros(len(data) + 1, bool)
@@ -71,22 +71,23 @@ class ChunkEncoder:
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
         chunks = chunks.dictionary_encode()
-        known = self._ids_of(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        id_bounds, ids = _bounds_and_bytes(pa.array(known, pa.large_binary()).take(chunks.indices))
+        id_bounds, ids = _bounds_and_bytes(self._ids_of(chunks.dictionary).take(chunks.indices))
         offsets = id_bounds[np.searchsorted(cuts, bounds)] // ID.itemsize
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids.view(ID))
 
-    def _ids_of(self, chunks: list[bytes]) -> list[bytes]:
-        known = list(map(self._memo.get, chunks))
-        new = [at for at, ids in enumerate(known) if ids is None]
-        encoded = self._encode_chunks([chunks[at].decode(errors="replace") for at in new])
-        for at, ids in zip(new, encoded, strict=True):
-            known[at] = ids
-            # Frequent chunks turn up early, so a full memo just stays as it is.
-            if self._room > 0:
-                self._memo[chunks[at]] = ids
-                self._room -= len(chunks[at]) + len(ids) + MEMO_ENTRY_OVERHEAD
-        return known
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        places = pc.index_in(self._memo["chunk"], distinct)
+        known = places.drop_null().to_numpy()
+        known_ids = self._memo["ids"].filter(places.is_valid())
+        new = np.delete(np.arange(len(distinct)), known)
+        new_chunks = distinct.take(new)
+        spelled = [c.decode(errors="replace") for c in new_chunks.to_numpy(zero_copy_only=False)]
+        new_ids = pa.array(self._encode_chunks(spelled), pa.binary())
+        # Frequent chunks turn up early, so a full memo just stays as it is.
+        if len(new) and self._memo.get_total_buffer_size() < MEMO_BYTES:
+            added = pa.table({"chunk": new_chunks, "ids": new_ids})
+            self._memo = pa.concat_tables([self._memo, added])
+        return pa.concat_arrays([*known_ids.chunks, new_ids]).take(np.append(known, new).argsort())
 
 
 def _bounds_and_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
