@@ -42,12 +42,14 @@ LEVEL = 6
 BLOCK_BYTES = 65_536
 ROW_GROUP_BYTES = 8 * 2**20
 CHUNKS_PER_CALL = 1_024
+FRAMES_PER_BATCH = 512
 
 BLOCKS = (
     "part int, block int, first_doc_id long, last_doc_id long, block_tokens long,"
     " dictionary_sha256 string, frames binary,"
     " entries array<struct<doc_id long, start long, n_tokens long, offset int, length int>>"
 )
+DOCUMENTS = "doc_id long, start long, n_tokens long, stored_bytes int, ids binary"
 
 
 class TokenStore(NamedTuple):
@@ -62,7 +64,7 @@ class TokenStore(NamedTuple):
         return self._entries().select("doc_id", "start", "n_tokens", *place)
 
     def read(self, doc_ids: Sequence[int] | None = None) -> DataFrame:
-        """All or some documents: `doc_id`, `start`, `n_tokens`, `ids` and `stored_bytes`.
+        """All or some documents: `doc_id`, `start`, `n_tokens`, `stored_bytes` and `ids`.
 
         `start` counts the ids of all documents before. `ids` holds little-endian unsigned 32-bit
         numbers, ready for `numpy.frombuffer`. A damaged frame or a foreign dictionary is an error.
@@ -70,24 +72,22 @@ class TokenStore(NamedTuple):
         manifest = self.spark.read.parquet(f"{self.path}/manifest").first()
         dictionary, id_type = bytes(manifest.dictionary), manifest.id_type
 
-        @F.arrow_udf("binary")
-        def unpacked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             codec = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
-            for frames in batches:
-                stored = (np.frombuffer(codec.decompress(f.as_py()), id_type) for f in frames)
-                yield pa.array([ids.astype("<u4").tobytes() for ids in stored], pa.binary())
+            for batch in batches:
+                for first in range(0, len(batch), FRAMES_PER_BATCH):
+                    rows = batch.slice(first, FRAMES_PER_BATCH)
+                    stored = (codec.decompress(frame.as_py()) for frame in rows["frame"])
+                    ids = [np.frombuffer(data, id_type).astype("<u4").tobytes() for data in stored]
+                    yield rows.drop_columns("frame").append_column("ids", pa.array(ids))
 
         frame = F.when(
             F.col("dictionary_sha256") == hashlib.sha256(dictionary).hexdigest(),
             F.substring("frames", F.col("offset") + 1, F.col("length")),
         ).otherwise(F.raise_error(F.lit(f"{self.path} holds blocks of another dictionary")))
-        return self._entries(doc_ids).select(
-            "doc_id",
-            "start",
-            "n_tokens",
-            unpacked(frame).alias("ids"),
-            F.col("length").alias("stored_bytes"),
-        )
+        place = ("doc_id", "start", "n_tokens", F.col("length").alias("stored_bytes"))
+        frames = self._entries(doc_ids).select(*place, frame.alias("frame"))
+        return frames.mapInArrow(unpack, DOCUMENTS)
 
     def _entries(self, doc_ids: Sequence[int] | None = None) -> DataFrame:
         blocks = self.spark.read.schema(BLOCKS).parquet(f"{self.path}/blocks")
@@ -109,9 +109,10 @@ def write_token_store(
 ) -> TokenStore:
     """Encode every whole `text`, append `end_id` and store the ids in a new folder.
 
-    `tokenizer_file` is a JSON file of the tokenizers library. No special tokens are added, and their
-    spellings within a text are ordinary text. A null or empty text is the end id alone. Every row is
-    stored, a repeated one again. Null ids come last, and equal ids go by a hash of their texts.
+    `tokenizer_file` is a JSON file of the tokenizers library. No special tokens are added, and
+    their spellings within a text are ordinary text. A null or empty text is the end id alone. Every
+    row is stored, a repeated one again. Null ids come last, and equal ids go by a hash of their
+    texts.
 
     The dictionary is trained on at most `sample_documents` short documents, chosen by hash. That
     affects only the size of the files. An existing store is never overwritten.
