@@ -38,7 +38,8 @@ def test_the_query_equals_a_plain_renderer(spark, corpus_source):
 
 
 def test_each_of_three_speakers_becomes_the_assistant_in_turn(spark):
-    said = [("system", "Be kind"), ("ada", "Hi 👋"), ("bo", "[assistant]$"), ("cy", "Yo"), ("ada", "Bye")]
+    said = [("system", "Be kind"), ("ada", "Hi 👋"), ("bo", "[assistant]$")]
+    said += [("cy", "Yo"), ("ada", "Bye")]
     turns = frame(spark, [(1, n, *message) for n, message in enumerate(said)][::-1], TURNS)
     views = rotate_perspectives(turns.withColumnRenamed("role", "who"), "who", SHORT).collect()
     assert {view.perspective: learned(view) for view in views} == {

@@ -40,6 +40,7 @@ def test_only_changes_that_do_not_matter_keep_a_match(spark):
     rewrapped = textwrap.indent(textwrap.fill(mit, 31), " * ").replace("\n", "\r\n")
     respelled = mit.replace("sublicense", "sub-licence").replace(" and ", " & ").replace('"', "”")
     owned = bsd.replace("copyright holder", "copyright\nowner")
+    header = (TEXTS / "MPL-2.0.txt").read_text()
     cases = [
         (f"MIT License\n\nCopyright (c) 2031 Ada Example\n\n{mit}", "MIT", ["MIT"]),
         (f"/* © Bo Example\r\n{rewrapped}\r\n */", "MIT", ["MIT"]),
@@ -49,11 +50,7 @@ def test_only_changes_that_do_not_matter_keep_a_match(spark):
         (mit.replace("free of charge", "for a fee"), None, []),
         (f"{mit} No commercial use.", None, []),
         ("It is not released under the MIT License.", None, []),
-        (
-            f"{(TEXTS / 'MPL-2.0.txt').read_text()}\n{prose(1, 50)}\n# SPDX-License-Identifier: ISC",
-            None,
-            ["ISC", "MPL-2.0"],
-        ),
+        (f"{header}\n{prose(1, 50)}\n# SPDX-License-Identifier: ISC", None, ["ISC", "MPL-2.0"]),
     ]
     docs = frame(spark, ((n, case[0]) for n, case in enumerate(cases)))
     found = scan_licenses(docs, bundled_catalog(spark)).orderBy("doc_id").collect()
@@ -64,7 +61,8 @@ def test_only_changes_that_do_not_matter_keep_a_match(spark):
 @pytest.mark.parametrize("broadcast_bytes", [frames.MAX_BROADCAST_BYTES, -1])
 def test_odd_documents_and_catalog_rows(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_bytes)
-    known = [("B", "Do as you like"), ("A", "do as you like!"), ("C", None), ("D", "!"), (None, "x")]
+    known = [("B", "Do as you like"), ("A", "do as you like!")]
+    known += [("C", None), ("D", "!"), (None, "x")]
     rows = [(1, "Do as you like.")] * 2 + [(None, "x\nDO AS YOU LIKE"), (2, None), (3, "")]
     docs = with_clashing_columns(frame(spark, rows))
     found = scan_licenses(docs, frame(spark, known, CATALOG)).drop("canonical_sha256")

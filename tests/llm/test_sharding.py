@@ -62,7 +62,9 @@ def test_a_third_of_the_rows_may_be_copies_or_even_one_repeated_row(spark, doc_i
     assert_balanced(rows, 16)
 
 
-@pytest.mark.parametrize("rows", [[], [(None, None)], [(1, ""), (2, "x" * 10**6), (2**63 - 1, "y")]])
+@pytest.mark.parametrize(
+    "rows", [[], [(None, None)], [(1, ""), (2, "x" * 10**6), (2**63 - 1, "y")]]
+)
 def test_fewer_rows_than_shards(spark, rows):
     docs = with_clashing_columns(frame(spark, rows))
     found = shard_documents(docs, 16, F.col("doc_id")).collect()

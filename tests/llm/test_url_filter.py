@@ -40,7 +40,7 @@ CASES = [
 
 def labelled_urls(count, seed):
     rng = random.Random(seed)
-    names = {False: ("library", "museum", "school", "atlas"), True: ("casino", "bonus", "win", "bet")}
+    names = (("library", "museum", "school", "atlas"), ("casino", "bonus", "win", "bet"))
     for page_id in range(count):
         blocked = rng.random() < 0.3
         host = "-".join(rng.choices(names[blocked], k=2))
@@ -51,9 +51,8 @@ def test_hosts_paths_and_the_longest_rule(spark):
     cases = [*enumerate(CASES), (0, CASES[0]), (None, CASES[3])]
     pages = with_clashing_columns(frame(spark, ((n, case[0]) for n, case in cases), PAGES))
     rows = judge_urls(pages, queries.URL_RULES).collect()
-    assert bag((row.page_id, row.url, row.host, row.path, row.rule, row.key) for row in rows) == bag(
-        (n, *case, "mine") for n, case in cases
-    )
+    found = ((row.page_id, row.url, row.host, row.path, row.rule, row.key) for row in rows)
+    assert bag(found) == bag((n, *case, "mine") for n, case in cases)
     ruled = {rule.name: rule.verdict for rule in queries.URL_RULES}
     for row in rows:
         modelled = "block" if row.block_probability > 0.5 else "allow"

@@ -47,9 +47,9 @@ def rotate_perspectives(
     `text`, and the mask as `loss_spans`: the ranges of characters, from 0 and without their ends,
     that hold the assistant's texts and end marks. Every participant's message is thus learned once.
 
-    A conversation beyond `part_chars` is cut between messages into parts, whose numbers rise but may
-    skip. A part is rendered for those who speak in it. The speaker `system` keeps that role, and a
-    part with nobody else is rendered once, with a null perspective and an empty mask.
+    A conversation beyond `part_chars` is cut between messages into parts, whose numbers rise but
+    may skip. A part is rendered for those who speak in it. The speaker `system` keeps that role,
+    and a part with nobody else is rendered once, with a null perspective and an empty mask.
 
     Messages go by turn, null last, then by speaker and a hash of the text. Repeated rows are all
     rendered. A null text is empty, a null or blank speaker is `unknown`, and white space within a

@@ -39,9 +39,9 @@ SPELLINGS = {
     "wilful": "willful",
 }
 
-# In lower case and behind any comment marks: "copyright" with a sign, year or placeholder, or a sign
-# with a year. "All rights reserved" on the next line belongs to it. Lines that merely begin with
-# "copyright holders" or with "(c)" as a list item stay.
+# In lower case and behind any comment marks: "copyright" with a sign, year or placeholder, or a
+# sign with a year. "All rights reserved" on the next line belongs to it. Lines that merely begin
+# with "copyright holders" or with "(c)" as a list item stay.
 COPYRIGHT_LINE = (
     r"(?md)^[^\p{L}\p{N}©\n]*"
     r"(?:copyright[ \t:]*(?:\(c\)|©|\d{4}|[\[<{])|©|\(c\)[ \t]*\d{4}).*"
@@ -67,9 +67,9 @@ def canonical_digest(text: Column | str) -> Column:
 def scan_licenses(docs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Look up every document in a `catalog` of `license` and `text`.
 
-    The result has `doc_id`, `canonical_sha256`, `license` if the entire document is a known one, and
-    `licenses`: all, sorted, that the document or any of its paragraphs or lines is. Where several
-    licences share a text, `license` is the first by name.
+    The result has `doc_id`, `canonical_sha256`, `license` if the entire document is a known one,
+    and `licenses`: all, sorted, that the document or any of its paragraphs or lines is. Where
+    several licences share a text, `license` is the first by name.
 
     A null or empty text matches nothing, and catalog rows without a name or any letter or digit are
     ignored. Rows that repeat an id and a text are reported once. Other columns are ignored.

@@ -54,9 +54,9 @@ def shard_documents(
     hash of the text, which shuffles the corpus but leaves equal texts side by side. `size` is the
     text's UTF-8 bytes plus 1, so 1 for null. Slots count from 0 without gaps in each shard.
 
-    A shard misses the mean size by at most `tolerance` of it, or by the size of the largest document
-    if that is more; with few rows, shards may be empty. Ties and repeated rows are all kept, and are
-    parted between shards wherever the balance needs it.
+    A shard misses the mean size by at most `tolerance` of it, or by the size of the largest
+    document if that is more; with few rows, shards may be empty. Ties and repeated rows are all
+    kept, and are parted between shards wherever the balance needs it.
     """
     if not 1 <= shards <= MAX_PIECES:
         raise ValueError(f"there must be from 1 to {MAX_PIECES} shards")
@@ -134,7 +134,7 @@ class _Range(NamedTuple):
 
 
 def _histogram(sized: DataFrame, probes: Sequence[int]) -> list[_Range]:
-    """The lowest key, highest key, bytes and rows between neighbouring probes, where there are any."""
+    """The lowest key, highest key, bytes and rows of each non-empty range between probes."""
     ranged = _with_range(sized, probes, range=range(len(probes) + 1))
     totals = ranged.groupBy("range").agg(F.min("key"), F.max("key"), F.sum("size"), F.count("*"))
     return sorted(

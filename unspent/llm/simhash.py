@@ -77,7 +77,8 @@ def drop_near_copies(
 ) -> DataFrame:
     """Exactly one row, unchanged, of each of the `near_copy_groups`.
 
-    It is the one with the least `doc_id`, null last, and among equal ids the least hash of the text.
+    It is the one with the least `doc_id`, null last, and among equal ids the least hash of the
+    text.
     """
     identity = ["doc_id", "text_hash"]
     rows = pack(docs, doc_id=F.col("doc_id"), text_hash=F.xxhash64("text"))

@@ -41,9 +41,9 @@ def judge_urls(
 
     Pages have `page_id` and `url`. The longest rule that fits decides, and of equally long ones a
     blocking rule. Any other page is blocked if its probability is above `block_above`. Without a
-    `model`, one is trained on the pages that rules decide; unless they show both verdicts, it blocks
-    nothing. A null URL or one without `://` has an empty host and path and is left to the model.
-    Repeated rows stay and are judged alike.
+    `model`, one is trained on the pages that rules decide; unless they show both verdicts, it
+    blocks nothing. A null URL or one without `://` has an empty host and path and is left to the
+    model. Repeated rows stay and are judged alike.
     """
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise ValueError(f"a rule's verdict must be {ALLOW!r} or {BLOCK!r}")

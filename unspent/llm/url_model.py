@@ -25,8 +25,8 @@ MIN_CONTEXT_COUNT = 3
 ESCAPE_WEIGHT = 4
 HELD_OUT_SHARE = 0.2
 
-# The alphabet: printable ASCII without capitals and with one symbol for all digits, which are mostly
-# ids and would only be noise. One more stands for any other character, and one for the end.
+# The alphabet: printable ASCII without capitals and with one symbol for all digits, which are
+# mostly ids and would only be noise. One more stands for any other character, and one for the end.
 START, END, OTHER = "\x02", "\x03", "\x1a"
 ALPHABET = 95 - 26 - 9 + 2
 
