@@ -1,10 +1,13 @@
 """Fitted models reach their optimum, and forecasts hold up on cycles that they have not seen."""
 
+from datetime import date
+
+import duckdb
 import numpy as np
 import pandas as pd
 import pytest
 
-from tests.comparison import assert_same, run_sql
+from tests.comparison import run_sql
 from tests.rows import by_key, student, tables
 from unspent.learning import forecast, portfolio, segment_effects
 from unspent.learning.comparison import as_dated_by
@@ -14,7 +17,7 @@ from unspent.operators.usage import closed_usage, cycle_usage
 from unspent.queries import forecasts
 from unspent.session import side_by_side
 from unspent.settings import BACKTEST_DAY, SEGMENTS
-from unspent.sources.raw import Tables
+from unspent.sources.raw import Tables, payments_and_lessons
 from unspent.sources.scratch import materialize
 
 TRAINING = "-- uses: usage\nSELECT * FROM usage WHERE is_closed AND hours_purchased > 0"
@@ -78,26 +81,43 @@ def test_student_prior_when_one_variance_vanishes(spark, booked, wanted):
     assert fit_prior(closed_usage(raw.payments, raw.lessons)) == wanted
 
 
-def test_segment_effects_match_a_ridge_regression_on_single_cycles(spark, odd_source):
-    cycles = run_sql(f"{TRAINING} AND is_known", odd_source).to_pandas()
+def assert_ridge_regression(found, cycles, penalty):
     design = pd.get_dummies(cycles[list(SEGMENTS)].map(repr), prefix_sep=" ", dtype=float)
-    overall = cycles.pct_unbooked.mean()
-    gram = design.T @ design + 50 * np.eye(design.shape[1])
-    effects = np.linalg.solve(gram, design.T @ (cycles.pct_unbooked - overall))
-    found = forecasts.fit_segment_effects(spark, odd_source).collect()
-    assert {f"{row.dimension} {row.segment!r}": row[2:] for row in found} == {
+    overall, matrix = cycles.pct_unbooked.mean(), design.to_numpy()
+    gram = np.einsum("ij,ik->jk", matrix, matrix) + penalty * np.eye(design.shape[1])
+    # Gaussian elimination in plain array steps: threaded linear algebra can hang after a fork.
+    system = np.column_stack([gram, np.einsum("ij,i->j", matrix, cycles.pct_unbooked - overall)])
+    for n in range(len(system)):
+        pivot = system[n, n:] / system[n, n]
+        system[:, n:] -= np.outer(system[:, n], pivot)
+        system[n, n:] = pivot
+    assert {f"{row.dimension} {row.segment!r}": row[2:] for row in found.collect()} == {
         level: pytest.approx((has.sum(), cycles.pct_unbooked[has > 0].mean(), overall + effect))
-        for (level, has), effect in zip(design.items(), effects)
+        for (level, has), effect in zip(design.items(), system[:, -1])
     }
 
 
-def test_segment_effects_are_the_same_when_solved_on_the_cluster(spark, monkeypatch):
-    students = [student(1), student(2, country=None), student(3, country=None, persona="")]
-    payments = [(n, 1 + n % 3, f"2026-01-{n:02d}", 8, 10) for n in range(1, 8)]
-    raw = tables(spark, students, payments, [(*payment[:3], payment[0]) for payment in payments])
-    at_once = segment_effects.fit_effects(raw, penalty=1).toArrow()
-    monkeypatch.setattr(segment_effects, "MAX_DENSE_LEVELS", 0)
-    assert_same(segment_effects.fit_effects(raw, penalty=1), at_once)
+def test_segment_effects_match_a_ridge_regression_on_single_cycles(spark, odd_source):
+    cycles = run_sql(f"{TRAINING} AND is_known", odd_source).to_pandas()
+    assert_ridge_regression(forecasts.fit_segment_effects(spark, odd_source), cycles, 50)
+
+
+def test_segment_effects_with_over_a_thousand_levels(spark):
+    students = [student(n, ["DE", None, "US"][n % 3], f"link {n % 1050}") for n in range(1200)]
+    payments = [(n, n, "2026-01-01", 8, 10) for n in range(1200)]
+    booked = np.random.default_rng(0).integers(0, 9, 1200)
+    raw = tables(spark, students, payments, [(*p[:3], hours) for p, hours in zip(payments, booked)])
+    cycles = pd.DataFrame([row[2:] for row in students], columns=SEGMENTS, dtype=object)
+    found = segment_effects.fit_effects(raw, penalty=1)
+    assert_ridge_regression(found, cycles.assign(pct_unbooked=1 - booked / 8), 1)
+
+
+def test_the_bound_on_observations_can_be_lifted_to_every_day(spark):
+    raw = tables(spark, payments=[(1, 1, "2025-01-01", 4, 10), (2, 1, "2025-03-02", 4, 10)])
+    daily = forecast.Observing(times=60, every_days=1)
+    cycles = forecast.cycles_with_history(raw.payments, raw.lessons, BACKTEST_DAY, daily)
+    observed = forecast.observations(cycles).groupBy("payment_id").count()
+    assert by_key(observed, "payment_id", "count") == {1: 60, 2: 28}
 
 
 def test_learned_forecast_beats_the_production_formula(beside_outcomes):
@@ -162,6 +182,39 @@ def test_a_90_percent_range_misses_at_most_one_of_nine_later_outcomes(spark, med
     assert sum(side_by_side(spark, holds, [month.date().replace(day=15) for month in months])) >= 8
 
 
+def test_the_portfolio_range_holds_in_years_that_did_not_shape_its_prior(
+    spark, medium_source, tmp_path
+):
+    archive = cycle_usage(*payments_and_lessons(spark, medium_source, "archive"))
+    outcomes = archive.where("hours_purchased > 0").dropna(subset="breakage_usd").collect()
+
+    def holds(day):
+        known = tmp_path / str(day)
+        known.mkdir()
+        with duckdb.connect() as connection:
+            for name, table, kept in (
+                ("students", "raw_students", "false"),
+                ("payments", "archive_payments", f"payment_ts::DATE <= '{day}'"),
+                ("lessons", "archive_lessons", f"booking_ts::DATE <= '{day}'"),
+            ):
+                rows = connection.read_parquet(f"{medium_source}/{table}.parquet").filter(kept)
+                rows.write_parquet(str(known / f"raw_{name}.parquet"))
+        total = forecasts.bayes_portfolio_forecast(spark, str(known), day).first()
+        running = [
+            row
+            for row in outcomes
+            if 0 <= (day - row.cycle_start_ts.date()).days < 28 and row.cycle_end_ts.date() > day
+        ]
+        assert total.open_cycles == len(running)
+        # On some days one pooled plan is half of the portfolio, and nothing averages its error out.
+        largest = max(float(row.hours_purchased * row.price_per_hour_usd) for row in running)
+        assert total.high_usd - total.low_usd < 0.6 * total.expected_usd + largest / 2
+        return total.low_usd <= sum(row.breakage_usd for row in running) <= total.high_usd
+
+    days = [date(year, month, 15) for year in (2023, 2024) for month in (2, 4, 7, 10, 12)]
+    assert sum(side_by_side(spark, holds, days)) >= 8
+
+
 def test_a_quarter_includes_its_start(spark):
     times = ["2026-01-01", "2026-01-07 23:59:59.999999", "2026-01-08", "2026-01-15", "2026-01-22"]
     lessons = [(n, 1, time, 1) for n, time in enumerate(times)] + [(9, 1, "2026-01-23", -1)]
