@@ -13,7 +13,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from unspent.llm.frames import numbered, pack, unpack, with_group_totals
+from unspent.llm.frames import numbered, numbering_task, pack, unpack, with_group_totals
 from unspent.llm.text import SPACES, or_empty
 from unspent.sources.scratch import materialize
 
@@ -85,7 +85,7 @@ def _marked(docs: DataFrame, columns: Sequence[str], max_filter_bytes: int) -> D
     compared = with_group_totals(
         numbered(rows.where("suspect")),
         ["text_sha256"],
-        "row_no",
+        numbering_task(),
         best=(F.min, precedence),
         group_size=(F.sum, F.lit(1)),
     ).withColumns({"keep_id": F.col("best.doc_id"), "kept": F.expr("row_no = best.row_no")})

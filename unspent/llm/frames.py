@@ -36,6 +36,11 @@ def numbered(rows: DataFrame) -> DataFrame:
     return materialize(rows.withColumn("row_no", F.monotonically_increasing_id()))
 
 
+def numbering_task() -> Column:
+    """The task that `numbered` a row. As a `spread`, it leaves a key one partial total per task."""
+    return F.shiftright("row_no", 33)
+
+
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],
