@@ -225,5 +225,5 @@ def test_the_mart_repeats_no_work_and_leaves_no_intermediate_results(
     assert set(shared.iterdir()) == before
     assert sum(plan.count("Window [") for plan in plans) == 1
     searches = [plan for plan in plans if "Sample " in plan]
-    assert sorted("raw_lessons" in plan for plan in searches) == [False, True]
+    assert ["raw_lessons" in plan for plan in searches] == [True]
     assert sum(plan.count("raw_lessons") for plan in plans) == 2

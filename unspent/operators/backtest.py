@@ -38,7 +38,6 @@ from unspent.operators.usage import (
     Snapshots,
     as_seen,
     closed_by,
-    cycle_usage,
     hours_left,
     materialize_usage,
     measure_usage,
@@ -73,8 +72,9 @@ def day_backtest(
     `hierarchy_level` names the narrowest cohort that had a rate for it.
     """
     check_horizon([backtest_day], dataset_end)
-    usage = cycle_usage(tables.payments, tables.lessons, backtest_day).where(closed_by(dataset_end))
-    usage = materialize_usage(of_known_students(usage, tables))
+    cycles = Cycles.of(tables.payments).where(closed_by(dataset_end))
+    usage = measure_usage(cycles, tables.lessons, backtest_day)
+    usage = materialize_usage(of_known_students(usage, cycles.for_student_joins(tables)))
     scored = usage.where("NOT is_closed")
     if started_only:
         scored = scored.where(started_by(backtest_day))
@@ -106,7 +106,8 @@ def rolling_usage(
     check_horizon(snapshot_days, dataset_end)
     snapshots = Snapshots.on(snapshot_days, start_of_day)
     cycles = Cycles.of(tables.payments).where("hours_purchased > 0")
-    measured = of_known_students(snapshots.measure(cycles, tables.lessons), tables)
+    measured = snapshots.measure(cycles, tables.lessons)
+    measured = of_known_students(measured, cycles.for_student_joins(tables))
     measured = measured.drop(*SUCCESSOR_COLUMNS, "pct_unbooked", "hours_booked_in_cycle")
     measured = measured.withColumns(as_doubles("hours_unbooked", "price_per_hour_usd"))
     return (

@@ -13,6 +13,7 @@ from unspent.operators.ordered import oversized_keys, with_running_totals, with_
 from unspent.operators.ranking import first_rows
 from unspent.session import at_once
 from unspent.settings import CYCLE_DAYS
+from unspent.sources.raw import Tables
 from unspent.sources.scratch import materialize
 
 SUCCESSOR_COLUMNS = ("next_payment_id", "next_payment_ts")
@@ -94,6 +95,10 @@ class Cycles:
         """Add columns once per cycle, so that they need not be worked out per lesson."""
         return replace(self, frame=self.frame.withColumns(columns))
 
+    def for_student_joins(self, tables: Tables) -> Tables:
+        """The tables, without payments to search for hot keys if no history here is long."""
+        return tables._replace(payments=None) if self.long_histories is None else tables
+
     def match(self, lessons: DataFrame) -> DataFrame:
         """The lessons that fall in a cycle, each with that cycle's columns.
 

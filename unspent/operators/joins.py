@@ -88,13 +88,15 @@ def join_salted(
 
 
 def join_by_student(
-    cycles: DataFrame, per_student: DataFrame, payments: DataFrame, how: str = "inner"
+    cycles: DataFrame, per_student: DataFrame, payments: DataFrame | None, how: str = "inner"
 ) -> DataFrame:
     """Join rows of cycles with a table of one row per student.
 
     The cycles may be costly to compute, so the accounts to salt are found in `payments`, or in any
-    other cheap table with a row per payment.
+    other cheap table with a row per payment. None says that all accounts were counted as small.
     """
+    if payments is None:
+        return cycles.join(per_student, "student_id", how)
     return join_salted(cycles, per_student, "student_id", how, payments, F.xxhash64("payment_id"))
 
 

@@ -16,7 +16,7 @@ from unspent.operators.cycles import Cycles
 from unspent.operators.estimates import with_estimate
 from unspent.operators.joins import with_segments
 from unspent.operators.rates import global_rate, global_rates
-from unspent.operators.usage import Snapshots, closed_by, cycle_usage, materialize_usage
+from unspent.operators.usage import Snapshots, closed_by, materialize_usage, measure_usage
 from unspent.settings import AS_OF, CYCLE_DAYS, SEGMENTS
 from unspent.sources.raw import Tables
 from unspent.sources.scratch import materialize
@@ -39,9 +39,10 @@ def with_rate_and_segments(usage: DataFrame, tables: Tables) -> DataFrame:
 
 
 def rated_usage(tables: Tables, as_of: date = AS_OF, cycle_days: int = CYCLE_DAYS) -> DataFrame:
-    """Rated usage at one snapshot. The lessons are read once, however often the result is."""
-    usage = cycle_usage(tables.payments, tables.lessons, as_of, cycle_days)
-    return with_rate_and_segments(materialize_usage(usage), tables)
+    """Rated usage at one snapshot. The lessons are joined once, however often it is read."""
+    cycles = Cycles.of(tables.payments, cycle_days)
+    usage = materialize_usage(measure_usage(cycles, tables.lessons, as_of))
+    return with_rate_and_segments(usage, cycles.for_student_joins(tables))
 
 
 def rated_usage_at(

@@ -96,7 +96,9 @@ def breakage_actual(
 ) -> DataFrame:
     """Store the final breakage of every closed cycle."""
     tables = Tables.read(spark, source)
-    closed = with_segments(usage.closed_usage(tables.payments, tables.lessons, as_of), tables)
+    cycles = Cycles.of(tables.payments).where(usage.closed_by(as_of))
+    closed = usage.measure_usage(cycles, tables.lessons, as_of)
+    closed = with_segments(closed, cycles.for_student_joins(tables))
     return _stored(models.ACTUAL, mart.actual_breakage(closed), target)
 
 

@@ -25,21 +25,29 @@ TUNING = {
     # Let tables of a few megabytes use all cores too, and plan without recording call sites.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# On one machine, a job to list folders and a checksum file beside each file cost more than they
+# give.
+LOCAL_TUNING = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+}
+
 
 def build_session(
     master: str | None = None, config: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a tuned session. Without `master`, spark-submit decides where it runs."""
     # The zone only matters for sources with zoned timestamps, which staging should read as UTC.
-    settings = {"spark.sql.session.timeZone": "UTC", **TUNING, **(config or {})}
-    builder = SparkSession.builder.appName("unspent").config(map=settings)
+    settings = {"spark.sql.session.timeZone": "UTC", **TUNING}
+    if master and master.startswith("local["):
+        settings |= LOCAL_TUNING
+    builder = SparkSession.builder.appName("unspent").config(map={**settings, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

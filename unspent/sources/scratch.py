@@ -9,7 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unspent.sources.files import Folder
+from unspent.sources.files import NO_SUCCESS_FILE, Folder
 
 # The most rows of fixed-width columns that `lookup_table` will broadcast, a few megabytes.
 MAX_BROADCAST_ROWS = 100_000
@@ -39,7 +39,7 @@ class _Intermediate(Folder):
 
     def __init__(self, rows: DataFrame):
         self.path = new_folder(rows.sparkSession, "intermediate")
-        rows.write.mode("errorifexists").parquet(self.path)
+        rows.write.mode("errorifexists").options(**NO_SUCCESS_FILE).parquet(self.path)
         super().__init__(rows.sparkSession, self.path)
         self._fs.deleteOnExit(self._root)
 

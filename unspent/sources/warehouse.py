@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from unspent.sources.catalog import point_view
-from unspent.sources.files import Folder
+from unspent.sources.files import NO_SUCCESS_FILE, Folder
 from unspent.sources.scratch import new_folder
 
 # The folder name that Spark gives the partition of null values.
@@ -240,13 +240,13 @@ class Table:
         """Write Parquet files under `data/<name>` and list the folders that hold them."""
         path, column = f"{self.path}/data/{name}", self._partition_by
         if column is None:
-            rows.write.parquet(path)
+            rows.write.options(**NO_SUCCESS_FILE).parquet(path)
             return [name]
         if column not in rows.columns:
             rows = rows.withColumn(column, F.trunc(column.replace("_month", "_date"), "month"))
         if self._gather:
             rows = rows.hint("rebalance", column)
-        rows.write.partitionBy(column).parquet(path)
+        rows.write.options(**NO_SUCCESS_FILE).partitionBy(column).parquet(path)
         return self._leaves(name)
 
     def _leaves(self, name: str) -> list[str]:
