@@ -72,6 +72,15 @@ def test_the_files_can_be_read_without_spark_and_the_dictionary_pays(written, wa
     assert stored < 0.9 * without_dictionary
 
 
+def test_every_short_character_encodes_like_the_library_wherever_it_stands(spark, tmp_path):
+    texts = [f"{c}a b{c}c {c} {c}{c}'s\n{c}.{c}" for c in map(chr, range(0x300))]
+    file = queries.vocabulary_file(queries.STORE_TOKENIZER)
+    store = write_token_store(frame(spark, enumerate(texts)), str(tmp_path), file, 0)
+    encode = library_encoder(queries.STORE_TOKENIZER, 0)
+    wanted = enumerate(encode(text).tobytes() for text in texts)
+    assert bag(store.read().select("doc_id", "ids")) == bag(wanted)
+
+
 def test_odd_rows_wide_ids_and_another_kind_of_tokenizer(spark, tmp_path):
     rows = [(None, "No id"), (2, "Twice over"), (-7, None), (2, "Twice over")]
     docs, file = with_clashing_columns(frame(spark, rows)), "word_bpe_49k.json"

@@ -13,7 +13,7 @@ A store is three Parquet tables, so Spark commits the files on any file system:
 
 import hashlib
 import json
-import os
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
@@ -41,9 +41,13 @@ LEVEL = 6
 
 BLOCK_BYTES = 65_536
 ROW_GROUP_BYTES = 8 * 2**20
-CHUNKS_PER_CALL = 1_024
 FRAMES_PER_BATCH = 512
 
+# A chunk like this is a single match of the split pattern.
+LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+# Byte-level vocabularies spell the bytes that Latin-1 does not print with the characters from 256.
+BYTE_SPELLING = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
+
 BLOCKS = (
     "part int, block int, first_doc_id long, last_doc_id long, block_tokens long,"
     " dictionary_sha256 string, frames binary,"
@@ -160,23 +164,20 @@ def _holds_any(doc_ids: Sequence[int]) -> str:
 
 
 def _library_encoder(definition: str) -> ChunkEncoder:
-    # Spark already runs one task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    model, cut = tokenizer.model, _splits_by_the_usual_pattern(json.loads(definition))
 
-    def encode_chunks(chunks: list[str]) -> list[bytes]:
-        return [
-            np.array(encoding.ids, ID).tobytes()
-            for first in range(0, len(chunks), CHUNKS_PER_CALL)
-            for encoding in tokenizer.encode_batch_fast(
-                chunks[first : first + CHUNKS_PER_CALL], add_special_tokens=False
-            )
-        ]
+    def encode(chunk: str) -> list[int]:
+        # Splitting takes most of the library's time, and a plain word needs none.
+        if cut and LATIN_WORD.fullmatch(chunk):
+            spelled = chunk.encode().decode("latin-1").translate(BYTE_SPELLING)
+            return [token.id for token in model.tokenize(spelled)]
+        return tokenizer.encode(chunk, add_special_tokens=False).ids
 
-    return ChunkEncoder(encode_chunks, cut=_splits_by_the_usual_pattern(json.loads(definition)))
+    return ChunkEncoder(lambda chunks: [np.array(encode(c), ID).tobytes() for c in chunks], cut)
 
 
 def _splits_by_the_usual_pattern(definition: dict) -> bool:
