@@ -9,6 +9,7 @@ count rows too, which tells each piece its first slot.
 """
 
 import math
+import re
 from bisect import bisect_right
 from collections.abc import Sequence
 from itertools import accumulate
@@ -16,14 +17,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from unspent.llm.frames import numbered, pack, unpack
 from unspent.llm.text import utf8
 from unspent.sources.scratch import materialize
 
-PIECE_BYTES = 128 * 2**20
 # Pieces grow instead of outnumbering this, which bounds the probes that are broadcast and counted.
 MAX_PIECES = 65_536
 PROBES_PER_SPLITTER = 16
@@ -46,7 +46,7 @@ def shard_documents(
     shards: int,
     order: Column | None = None,
     tolerance: float = 0.002,
-    piece_bytes: int = PIECE_BYTES,
+    piece_bytes: int | None = None,
 ) -> DataFrame:
     """Add `size`, `shard` and `slot` to every row, and return the rows in that order.
 
@@ -57,9 +57,12 @@ def shard_documents(
     A shard misses the mean size by at most `tolerance` of it, or by the size of the largest
     document if that is more; with few rows, shards may be empty. Ties and repeated rows are all
     kept, and are parted between shards wherever the balance needs it.
+
+    A task sorts about `piece_bytes`, by default the session's advisory partition size.
     """
     if not 1 <= shards <= MAX_PIECES:
         raise ValueError(f"there must be from 1 to {MAX_PIECES} shards")
+    piece_bytes = piece_bytes or _advised_task_bytes(docs.sparkSession)
     order = F.xxhash64(utf8("text")) if order is None else order
     rows = pack(docs, size=F.length(utf8("text")).cast("long") + 1, order=_digits(order))
     rows = rows.withColumn("key", F.concat("order", _digits(F.col("row.doc_id"))))
@@ -159,6 +162,12 @@ def _with_range(rows: DataFrame, bounds: Sequence[int], **values: Sequence[int])
     return rows.withColumn("found", looked_up("key")).select("*", "found.*").drop("found")
 
 
+def _advised_task_bytes(spark: SparkSession) -> int:
+    advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    number, unit = re.match(r"\s*(\d+)([kmgt]?)", advised.lower()).groups()
+    return int(number) * 1024 ** "bkmgt".index(unit or "b")
+
+
 def _digits(number: Column) -> Column:
     """A signed integer as 16 hexadecimal digits that sort as it does, with null last."""
     unsigned = F.coalesce(number.cast("long"), F.lit(2**63 - 1)).bitwiseXOR(F.lit(-(2**63)))
