@@ -1,4 +1,4 @@
-"""Casts that lose nothing silently, whether or not the session is in ANSI mode."""
+"""Casts that turn no value into null, whether or not the session is in ANSI mode."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,7 +11,8 @@ def conformed(field: StructField, declared: str) -> Column:
     """A stored column in a type that can stand for the `declared` one.
 
     Any width of integer or decimal that staging can hold serves as it is. Other types are
-    converted, and a value that does not fit is an error. Zoned times become UTC.
+    converted, and a value that does not fit is an error. Amounts are rounded to nine decimals, and
+    zoned times become UTC.
     """
     value, stored = F.col(field.name), field.dataType
     wanted = UNIT if declared.startswith("decimal") else {"int": "bigint"}.get(declared, declared)
