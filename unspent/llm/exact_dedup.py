@@ -2,28 +2,18 @@
 
 The first pass counts the documents that hit each cell of a Bloom filter and keeps the cells that
 are hit twice. In the second pass, a document with any cell outside that set is certainly unique and
-goes straight through. Only the others are shuffled and compared by their SHA-256.
+goes straight through. Only the others are shuffled and compared by their SHA-256. What is broadcast
+between the passes is sized by the texts that repeat, not by all documents.
 """
 
-import math
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from unspent.llm.bloom import MAX_FILTER_BYTES, BloomFilter
 from unspent.llm.frames import numbered, numbering_task, pack, unpack, with_group_totals
 from unspent.llm.text import SPACES, or_empty
-from unspent.sources.scratch import materialize
-
-# All cells of a digest lie in one block, which has the size of one of Spark's bitmaps.
-BLOCK_CELLS = 32_768
-# With these, at most one unique document in 200 is suspected.
-CELLS_PER_DOCUMENT = 16
-CELLS_PER_DIGEST = 3
-# Enough for 134 million documents. A fuller filter suspects more rows but changes no result.
-MAX_FILTER_BYTES = 256 * 2**20
 
 
 def mark_exact_copies(
@@ -47,30 +37,7 @@ def drop_exact_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES)
 
 def flag_possible_repeats(rows: DataFrame, digest: str, max_filter_bytes: int) -> DataFrame:
     """Add `suspect`: true for every row whose `digest` occurs twice, and for few others."""
-    wanted = math.ceil(math.log2(max(1, rows.count() * CELLS_PER_DOCUMENT / BLOCK_CELLS)))
-    allowed = math.floor(math.log2(max(1, 8 * max_filter_bytes / BLOCK_CELLS)))
-    rows = rows.withColumn("block", F.xxhash64(digest).bitwiseAND(2 ** min(wanted, allowed) - 1))
-    cells = [
-        F.xxhash64(digest, F.lit(n)).bitwiseAND(BLOCK_CELLS - 1) for n in range(CELLS_PER_DIGEST)
-    ]
-    hit_twice = materialize(
-        rows.select("block", F.explode(F.array_distinct(F.array(*cells))).alias("cell"))
-        .groupBy("block", "cell")
-        .count()
-        .where("count > 1")
-        # Otherwise every task would send a whole bitmap for every block.
-        .repartition("block")
-        .groupBy("block")
-        .agg(F.bitmap_construct_agg("cell").alias("bitmap"))
-    )
-    all_hit = reduce(and_, (_is_set(F.col("bitmap"), cell) for cell in cells))
-    probed = rows.join(F.broadcast(hit_twice), "block", "left")
-    return probed.withColumn("suspect", F.coalesce(all_hit, F.lit(False))).drop("block", "bitmap")
-
-
-def _is_set(bitmap: Column, cell: Column) -> Column:
-    byte = F.substring(bitmap, F.shiftright(cell, 3).cast("int") + 1, 1)
-    return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (cell % 8).cast("int")) == 1
+    return BloomFilter.of_repeats(rows, digest, max_filter_bytes).flag(rows)
 
 
 def _marked(docs: DataFrame, columns: Sequence[str], max_filter_bytes: int) -> DataFrame:
