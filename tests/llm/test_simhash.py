@@ -102,5 +102,19 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     )
 
 
+def test_only_suspected_documents_are_shuffled_and_only_once(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    alone = [(n, prose(n, 30)) for n in range(100, 140)]
+    copied, unnamed = prose(6, 30), prose(7, 30)
+    rows = [*alone, *[(1, copied), (2, copied), (None, copied), (None, unnamed)] * 20]
+    kept = simhash.drop_near_copies(frame(spark, rows))
+    kept.explain()
+    plan = capsys.readouterr().out
+    straight_through, _, grouped = plan.partition("Aggregate")
+    assert "Union" in straight_through and "Exchange hashpartitioning" not in straight_through
+    assert grouped.count("Exchange hashpartitioning") == 1
+    assert bag(kept) == bag([*alone, (1, copied), (None, unnamed)])
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert simhash.near_copy_groups(frame(spark, [])).collect() == []

@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unspent.llm.bk_tree import BkTree
+from unspent.llm.bloom import BloomFilter
 from unspent.llm.components import LINKS, connected_components, contract, stars
-from unspent.llm.frames import Lookup, join_spread, numbered, pack, unpack, with_group_totals
+from unspent.llm.frames import join_spread, numbered, pack, unpack, with_group_totals
 from unspent.llm.text import utf8
 from unspent.sources.scratch import materialize
 
@@ -78,23 +79,29 @@ def drop_near_copies(
     """Exactly one row, unchanged, of each of the `near_copy_groups`.
 
     It is the one with the least `doc_id`, null last, and among equal ids the least hash of the
-    text.
+    text. A Bloom filter of the groups' members lets documents without a near copy pass unshuffled.
     """
-    identity = ["doc_id", "text_hash"]
-    rows = pack(docs, doc_id=F.col("doc_id"), text_hash=F.xxhash64("text"))
-    prints = rows.select(*identity, simhash("row.text", shingle_words).alias("fingerprint"))
+    rows = pack(docs, identity=F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    prints = rows.select("identity", simhash("row.text", shingle_words).alias("fingerprint"))
     grouped = with_group_totals(
         _with_root(numbered(prints), radius),
         ["root"],
         "row_no",
-        best=(F.min, F.struct(F.isnull("doc_id"), *identity)),
+        best=(F.min, F.struct(F.isnull("identity.doc_id"), "identity")),
         members=(F.sum, F.lit(1)),
     )
-    stays = F.expr("doc_id <=> best.doc_id AND text_hash = best.text_hash AS stays")
-    contested = Lookup(grouped.where("members > 1").select(*identity, stays).distinct())
-    alone = contested.join(rows, identity, "doc_id", "anti")
-    chosen = contested.join(rows, identity, "doc_id", "semi", where=F.col("stays"))
-    return unpack(alone.unionByName(chosen.dropDuplicates(identity)))
+    stays = F.expr("identity = best.identity AS stays")
+    contested = materialize(grouped.where("members > 1").select("identity", stays).distinct())
+    rows = BloomFilter.of_keys(contested, "identity").flag(rows)
+    # Unlike a join, grouping collapses repeated rows within each task, so no identity is hot.
+    chosen = (
+        rows.where("suspect")
+        .unionByName(contested, allowMissingColumns=True)
+        .groupBy("identity")
+        .agg(F.first("row", ignorenulls=True).alias("row"), F.bool_and("stays").alias("stays"))
+        .where("stays IS NOT FALSE")
+    )
+    return unpack(rows.where("NOT suspect")).union(unpack(chosen))
 
 
 def hamming_links(fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
