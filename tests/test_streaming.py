@@ -15,7 +15,7 @@ from unspent.streaming.breakage import CycleClose, OpenEstimates, PaceAlerts
 from unspent.streaming.ingest import LessonCsvIngest, LessonVersions
 from unspent.streaming.job import Batch
 from unspent.streaming.launch import create_job
-from unspent.streaming.subscriptions import SubscriptionSpells
+from unspent.streaming.subscriptions import IdlePayments, SubscriptionSpells
 
 OLDER, NEWER = loads_cut_at([datetime(2025, 12, 5)])
 
@@ -100,6 +100,28 @@ def test_a_late_row_makes_no_batch_touch_the_months_between(spark, warehouse, tm
     assert versions.result().count() == 9
 
 
+def test_lessons_clear_idle_payments_across_month_ends_from_nearby_months_alone(
+    warehouse, tmp_path, unreadable
+):
+    job = IdlePayments(warehouse, str(tmp_path / "landing"))
+    payments = [(n, 1, f"2025-0{n}-27", 4, 10) for n in range(1, 9)]
+    lessons = [*((n, 1, f"2025-0{n}-15", 1) for n in range(1, 8)), (8, 1, "2025-09-02", 1)]
+    assert land(job, raw_payments=payments[:-1], raw_lessons=lessons).count() == 7
+    with unreadable("2025-0[3-7]-*"):
+        land(job, raw_payments=payments[-1:], raw_lessons=[(9, 1, "2025-02-02", 1)])
+    assert by_key(job.result(), "payment_id", "value_usd") == dict.fromkeys(range(2, 8), 40)
+
+
+def test_a_renewal_on_the_last_day_of_the_gap_leaves_older_spells_unread(
+    warehouse, tmp_path, unreadable
+):
+    job = SubscriptionSpells(warehouse, str(tmp_path / "landing"))
+    land(job, raw_payments=[(n, 1, f"2025-0{n}-30", n, 10) for n in (1, 4, 7)])
+    with unreadable("2025-0[1-6]-*"):
+        land(job, raw_payments=[(9, 1, "2025-09-03", 9, 10)])
+    assert by_key(job.result(), "hours_purchased", "payment_count") == {1: 1, 4: 1, 16: 2}
+
+
 def test_open_estimates_append_what_changes_and_drop_old_versions(
     spark, warehouse, tmp_path, monkeypatch
 ):

@@ -1,13 +1,13 @@
 """Streams that keep actual breakage, open estimates and pace alerts current."""
 
-from datetime import date, timedelta
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unspent.functions.amounts import UNIT, amount, as_doubles
-from unspent.functions.times import day_of, days, every, month_of
+from unspent.functions.times import day_of, days, month_of
 from unspent.operators.bookings import first_crossings
 from unspent.operators.cycles import SUCCESSOR_COLUMNS, Cycles, cycle_day
 from unspent.operators.estimates import with_estimate
@@ -17,7 +17,7 @@ from unspent.operators.usage import closed_by, dated_by, measure_usage, with_bre
 from unspent.settings import AS_OF, RENEWAL_DAYS
 from unspent.sources.scratch import materialize
 from unspent.sources.warehouse import MERGE_EVERY, Warehouse
-from unspent.streaming.job import Batch, StreamJob
+from unspent.streaming.job import Batch, StreamJob, months_near
 
 
 class CycleClose(StreamJob):
@@ -190,11 +190,7 @@ class PaceAlerts(StreamJob):
         if not batch.is_new_to(self.alerts):
             return
         lessons = batch.of("raw_lessons")
-        start_months = {
-            start.replace(day=1)
-            for (day,) in lessons.select(day_of("booking_ts")).dropna().distinct().collect()
-            for start in every(1, day - min(timedelta(RENEWAL_DAYS), day - date.min), day)
-        }
+        start_months = months_near(self.watched, lessons, "booking_ts", RENEWAL_DAYS)
         cycles = self._cycles.restricted_to(self.watched.read_partitions([None, *start_months]))
         cycle = ("payment_id", "payment_month", "hours_purchased")
         booking, origin = ("booking_ts", "hours_booked"), ("student_id", "cycle_start_ts")

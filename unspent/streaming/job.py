@@ -6,14 +6,17 @@ therefore keep their state in stored tables rather than in executor memory.
 
 import json
 from abc import ABC, abstractmethod
+from calendar import monthrange
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from unspent.functions.times import day_of
 from unspent.sources.files import Folder
 from unspent.sources.raw import SCHEMAS, Load
 from unspent.sources.scratch import self_contained_step
@@ -54,6 +57,22 @@ class Batch:
         return self.rows.where(F.col(name).isNotNull()).select(f"{name}.*")
 
 
+def months_near(
+    table: Table, rows: DataFrame, time: str, days_before: float, days_after: float = 0
+) -> list[date]:
+    """Those of a table's monthly partitions that lie within so many days of any row's `time`.
+
+    Each day of the rows counts by itself, so a late row does not bring in the months after it.
+    """
+    days = [day for (day,) in rows.select(day_of(time)).dropna().distinct().collect()]
+
+    def is_near(month: date) -> bool:
+        length = monthrange(month.year, month.month)[1]
+        return any(-days_after <= (day - month).days < length + days_before for day in days)
+
+    return [month for month in table.partitions() if month and is_near(month)]
+
+
 class StreamJob(ABC):
     """A job that watches a landing folder and maintains tables in its own layer of a warehouse."""
 

@@ -1,5 +1,6 @@
 """Streams about subscriptions: payments that lie idle, and unbroken spells of paying."""
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, GroupedData, Window
@@ -11,7 +12,7 @@ from unspent.operators.usage import dated_by
 from unspent.settings import AS_OF, RENEWAL_DAYS
 from unspent.sources.scratch import materialize
 from unspent.sources.warehouse import Warehouse
-from unspent.streaming.job import Batch, StreamJob
+from unspent.streaming.job import Batch, StreamJob, months_near
 
 PAYMENT_VALUE = f"CAST(hours AS decimal(19,0)) * CAST(price_per_hour_usd AS {UNIT})"
 
@@ -22,6 +23,7 @@ class IdlePayments(StreamJob):
     Lessons are logged only as each student's first and last booking per block of `idle_days`. A
     period of that length reaches an edge of every block that it overlaps, so it holds a booking
     exactly if it holds one of those. A pooled account thus shrinks to two times per block.
+    Both tables are stored by month, and a batch reads only the months around its own rows.
     """
 
     layer = "idle_payments"
@@ -32,7 +34,7 @@ class IdlePayments(StreamJob):
         self.keep_settings(idle_days=idle_days)
         self.as_of = as_of
         self.idle_days = idle_days
-        self.activity = self.table("activity")
+        self.activity = self.table("activity", "first_month")
         self.idle = self.table("idle_payments", "payment_month")
 
     def apply(self, batch: Batch) -> None:
@@ -40,7 +42,7 @@ class IdlePayments(StreamJob):
         new_activity = self._per_block(
             bookings.selectExpr("student_id", "booking_ts AS first_ts", "booking_ts AS last_ts")
         )
-        batch.append_to(self.activity, new_activity)
+        batch.append_to(self.activity, new_activity.withColumn("first_month", month_of("first_ts")))
         if not batch.is_new_to(self.idle):
             return
         watched = (
@@ -55,17 +57,17 @@ class IdlePayments(StreamJob):
                 month_of("payment_ts").alias("payment_month"),
             )
         )
-        theirs = (
-            self.activity.read()
-            .where(F.col("last_ts") >= watched.agg(F.min("payment_ts")).scalar())
-            .join(watched.select("student_id").distinct(), "student_id", "semi")
-        )
+        months = months_near(self.activity, watched, "payment_ts", self.idle_days, self.idle_days)
+        payers = watched.select("student_id").distinct()
+        theirs = self.activity.read_partitions(months).join(payers, "student_id", "semi")
         flagged = self._match(watched, self._per_block(theirs), "anti")
         if not self.idle.exists():
             self.idle.replace(flagged, batch.progress)
             return
-        cleared = self._match(self.idle.read(), new_activity, "semi").select("payment_id")
-        self.idle.upsert(flagged, materialize(cleared), batch.progress)
+        months = months_near(self.idle, bookings, "booking_ts", self.idle_days)
+        cleared = materialize(self._match(self.idle.read_partitions(months), new_activity, "semi"))
+        keys = cleared.select("payment_id")
+        self.idle.upsert(flagged, keys, batch.progress, self.idle.partitions_of(cleared))
 
     def result(self) -> DataFrame:
         """The idle payments whose deadline has come by the snapshot day."""
@@ -92,8 +94,9 @@ class SubscriptionSpells(StreamJob):
     """Each student's runs of payments that are at most `gap_days` apart.
 
     A batch's payments are first summed per block of `gap_days`, within which they cannot be
-    further apart. Those pieces are then merged with the student's stored spells, so the window
-    sees a few rows per block however many payments an account makes.
+    further apart. Those pieces are then merged with the stored spells within their reach, so the
+    window sees a few rows per block however many payments an account makes. Spells are stored by
+    the month in which they end, and only the months of those within reach are rewritten.
     """
 
     layer = "subscription_spells"
@@ -123,11 +126,32 @@ class SubscriptionSpells(StreamJob):
         pieces = self._join_up(
             singles.groupBy("student_id", block_of("first_payment_ts", self.gap_days).alias("run"))
         )
-        students = singles.select("student_id").distinct()
-        if self.spells.exists():
-            students = materialize(students)
-            pieces = pieces.unionByName(self.result().join(students, "student_id", "semi"))
+        if not self.spells.exists():
+            self.spells.replace(self._merged(pieces), batch.progress)
+            return
+        touched = materialize(self._within_reach(singles))
+        spells = self._merged(pieces.unionByName(touched.drop("last_payment_month")))
+        keys = touched.select("student_id", "first_payment_ts")
+        self.spells.upsert(spells, keys, batch.progress, self.spells.partitions_of(touched))
+
+    def result(self) -> DataFrame:
+        return self.spells.read().drop("last_payment_month")
 
+    def _within_reach(self, singles: DataFrame) -> DataFrame:
+        """The stored spells that new payments could join. One may end any time after them."""
+        reach = singles.groupBy("student_id").agg(
+            (F.min("first_payment_ts") - days(self.gap_days)).alias("reach_from"),
+            (F.max("last_payment_ts") + days(self.gap_days)).alias("reach_to"),
+        )
+        months = months_near(self.spells, singles, "first_payment_ts", self.gap_days, math.inf)
+        return (
+            self.spells.read_partitions(months)
+            .join(reach, "student_id")
+            .where("last_payment_ts >= reach_from AND first_payment_ts <= reach_to")
+            .drop("reach_from", "reach_to")
+        )
+
+    def _merged(self, pieces: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("student_id").orderBy("first_payment_ts")
         reach = F.max("last_payment_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         is_break = F.col("first_payment_ts") > reach + days(self.gap_days)
@@ -135,11 +159,7 @@ class SubscriptionSpells(StreamJob):
             "run", F.count_if("is_break").over(in_order)
         )
         spells = self._join_up(numbered.groupBy("student_id", "run"))
-        spells = spells.withColumn("last_payment_month", month_of("last_payment_ts"))
-        self.spells.upsert(spells, students, batch.progress)
-
-    def result(self) -> DataFrame:
-        return self.spells.read().drop("last_payment_month")
+        return spells.withColumn("last_payment_month", month_of("last_payment_ts"))
 
     @staticmethod
     def _join_up(runs: GroupedData) -> DataFrame:
