@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_same, expected
@@ -19,6 +20,36 @@ def test_a_missing_column_is_an_error_that_names_it(spark, odd_tables, tmp_path)
         read_raw(spark, str(tmp_path), "raw_lessons")
 
 
+def deliver(folder, *files):
+    """Write each DataFrame as one file of `raw_lessons`. Spark takes the schema from the first."""
+    (folder / "raw_lessons.parquet").mkdir()
+    for number, rows in enumerate(files):
+        pq.write_table(rows.toArrow(), folder / "raw_lessons.parquet" / f"load {number}.parquet")
+
+
+@pytest.mark.parametrize("column", ["lesson_id", "student_id", "booking_ts", "hours_booked"])
+def test_a_column_that_only_a_later_file_lacks_is_an_error_too(spark, tmp_path, column):
+    lessons = frame(spark, "raw_lessons", [(1, 1, "2026-01-01", 1)])
+    deliver(tmp_path, lessons, lessons.drop(column), lessons)
+    with pytest.raises(Exception, match=f"has no column {column}"):
+        read_raw(spark, str(tmp_path), "raw_lessons").collect()
+
+
+def test_complete_files_may_hold_nulls_and_the_largest_values(spark, tmp_path):
+    nulls = frame(spark, "raw_lessons", [(1, None, None, None)])
+    largest = nulls.selectExpr(
+        f"{2**63 - 1} AS lesson_id",
+        f"{2**63 - 1} AS student_id",
+        "TIMESTAMP_NTZ '9999-12-31 00:00:00' AS booking_ts",
+        "9999.99 AS hours_booked",
+        "loaded_ts",
+    )
+    deliver(tmp_path, nulls, largest)
+    found = read_raw(spark, str(tmp_path), "raw_lessons")
+    assert found.orderBy("lesson_id").collect() == nulls.union(largest).collect()
+    assert not any(field.metadata for field in found.schema)
+
+
 def test_other_types_orders_and_cases_give_the_same_mart(spark, odd_source, odd_tables, tmp_path):
     types = {
         "students": {"student_id": "string", "join_ts": "string"},

@@ -19,6 +19,10 @@ class Folder:
     def _path(self, name: str):
         return self._new_path(f"{self._root}/{name}")
 
+    def is_file(self) -> bool:
+        """Whether the path names a single file after all."""
+        return self._fs.isFile(self._root)
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of this name."""
         return self._fs.exists(self._path(name))

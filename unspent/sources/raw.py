@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from unspent.functions.casts import conformed
 from unspent.functions.times import instant
 from unspent.session import side_by_side
+from unspent.sources.parquet import read_with_columns
 
 CATALOG_PREFIX = "catalog:"
 
@@ -48,18 +49,18 @@ SCHEMAS = {
 def read_raw(spark: SparkSession, source: str, name: str) -> DataFrame:
     """A raw table by name, held against its declared columns by `conform`.
 
-    `source` is a folder that holds `<name>.parquet`, all of whose files have the same columns, or
+    `source` is a folder that holds `<name>.parquet`, each of whose files must have them, or
     `catalog:<namespace>` for a table of any format in the session's catalog.
     """
     if str(source).startswith(CATALOG_PREFIX):
         return conform(spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}"), name)
-    return conform(spark.read.parquet(f"{source}/{name}.parquet"), name)
+    return conform(read_with_columns(spark, f"{source}/{name}.parquet", _required(name)), name)
 
 
 def missing_columns(rows: DataFrame, name: str) -> list[str]:
     """The declared columns of a raw table that `rows` lack. Only some jobs need `loaded_ts`."""
-    present = {"loaded_ts", *map(str.lower, rows.columns)}
-    return [column for column in _declared(name) if column not in present]
+    present = set(map(str.lower, rows.columns))
+    return [column for column in _required(name) if column not in present]
 
 
 def conform(rows: DataFrame, name: str) -> DataFrame:
@@ -81,6 +82,10 @@ def _declared(name: str) -> dict[str, str]:
     return dict(field.split(" ") for field in SCHEMAS[name].split(", "))
 
 
+def _required(name: str) -> list[str]:
+    return [column for column in _declared(name) if column != "loaded_ts"]
+
+
 def _read_all(spark: SparkSession, source: str, era: str, names: Sequence[str]) -> list[DataFrame]:
     return side_by_side(spark, lambda name: read_raw(spark, source, f"{era}_{name}"), names)
 
