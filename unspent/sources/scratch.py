@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -42,6 +42,7 @@ class _Intermediate(Folder):
         rows.write.mode("errorifexists").options(**NO_SUCCESS_FILE).parquet(self.path)
         super().__init__(rows.sparkSession, self.path)
         self._fs.deleteOnExit(self._root)
+        self.rows = rows.sparkSession.read.schema(rows.schema).parquet(self.path)
 
     def remove(self) -> None:
         self._fs.delete(self._root, True)
@@ -57,7 +58,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     written = _Intermediate(rows)
     _made_in_step.get([]).append(written)
-    return rows.sparkSession.read.schema(rows.schema).parquet(written.path)
+    return written.rows
 
 
 @contextmanager
@@ -76,6 +77,22 @@ def self_contained_step() -> Iterator[None]:
             folder.remove()
 
 
+def in_stages(rows: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each stage to the materialized result of the one before.
+
+    Once a stage is written, its input and its own intermediates are removed. However long the
+    chain, at most two results take room at a time. The first input is never removed.
+    """
+    stored: list[_Intermediate] = []
+    for stage in stages:
+        with self_contained_step():
+            _made_in_step.get().extend(stored)
+            stored = [_Intermediate(stage(rows))]
+        rows = stored[0].rows
+    _made_in_step.get([]).extend(stored)
+    return rows
+
+
 def lookup_table(rows: DataFrame) -> DataFrame | None:
     """Compute a usually tiny join side once; None if it is empty, so the join can be left out.
 
