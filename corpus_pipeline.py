@@ -5,10 +5,11 @@
 Every stage takes a session, the documents that the stage before it kept, and the folder of tables.
 All but the last return those documents' columns as they are, whatever their names. An empty table
 gives an empty result. Each stage is written to the shared checkpoint folder before the next reads
-it, so a lost executor repeats work of one stage only.
+it, so a lost executor repeats work of one stage only. That folder holds two stages at most.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,7 @@ from unspent.llm.quality import drop_low_quality, learn_quality_rules
 from unspent.llm.queries import MIX_BUDGET, production_mix, read_table, with_bpe_digests
 from unspent.llm.simhash import drop_near_copies
 from unspent.session import build_session
-from unspent.sources.scratch import materialize
+from unspent.sources.scratch import in_stages
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,10 +57,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    stages = (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES)
+    return in_stages(read_table(spark, sf_dir, "documents"), stages)
 
 
 if __name__ == "__main__":
