@@ -1,6 +1,8 @@
 """Licence scans of reworded and altered texts. The copyright holders here are made up."""
 
+import hashlib
 import textwrap
+from pathlib import Path
 
 import pytest
 
@@ -11,6 +13,13 @@ from unspent.llm.licenses import scan_licenses
 
 CATALOG = "license string, text string"
 
+# Where Debian and its descendants keep the full texts of common licences, and under which names.
+SYSTEM_TEXTS = Path("/usr/share/common-licenses")
+LONG_LICENSES = {
+    **{name: name for name in ("Apache-2.0", "CC0-1.0", "GFDL-1.3", "MPL-1.1", "MPL-2.0")},
+    **{name: f"{name}.0" for name in ("GPL-3", "LGPL-3")},
+}
+
 SAMPLE_NOTICES = {
     "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
     "Released under the MIT License.": "MIT",
@@ -76,3 +85,28 @@ def test_a_catalog_from_a_folder_and_empty_tables(spark):
     assert scan_licenses(docs, catalog).first().license == "ISC"
     assert scan_licenses(docs, frame(spark, [], CATALOG)).first().licenses == []
     assert scan_licenses(frame(spark, []), catalog).collect() == []
+
+
+@pytest.mark.skipif(not SYSTEM_TEXTS.is_dir(), reason="this system ships no licence texts")
+def test_entire_long_licences_are_known_by_their_digests(spark):
+    texts = {name: (SYSTEM_TEXTS / file).read_text() for file, name in LONG_LICENSES.items()}
+    apache = texts["Apache-2.0"]
+    cases = [
+        *texts.items(),
+        ("GPL-3.0", textwrap.indent(texts["GPL-3.0"].upper(), "# ")),
+        ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2031 Ada Example")),
+        ("Apache-2.0", apache.partition("APPENDIX:")[0]),
+        (None, apache.replace("royalty-free", "royalty-bearing")),
+    ]
+    docs = frame(spark, enumerate(text for _, text in cases))
+    found = scan_licenses(docs, bundled_catalog(spark)).orderBy("doc_id").collect()
+    assert [row.license for row in found] == [name for name, _ in cases]
+
+
+def test_a_catalog_may_hold_digests_alone(spark):
+    known = [("A", hashlib.sha256(b"doasyoulike").hexdigest().upper()), ("B", None)]
+    catalog = frame(spark, known, "license string, digest string")
+    docs = frame(spark, [(1, "Do as you like."), (2, None)])
+    assert bag(scan_licenses(docs, catalog).select("doc_id", "license")) == [(1, "A"), (2, None)]
+    with pytest.raises(ValueError, match="text or digest"):
+        scan_licenses(docs, catalog.drop("digest"))

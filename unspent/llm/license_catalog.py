@@ -1,4 +1,4 @@
-"""Catalogs of known licences: rows of `license`, an SPDX identifier, and `text`."""
+"""Catalogs of known licences: rows of `license`, an SPDX identifier, and `text` or `digest`."""
 
 import json
 from collections.abc import Iterator
@@ -11,6 +11,30 @@ from pyspark.sql import functions as F
 # The full text of each short licence, and the standard file header of each long one.
 TEXTS = Path(__file__).with_name("license_texts")
 
+# The `canonical_digest` of each long licence's published text. A second entry is that of the text
+# cut after "END OF TERMS AND CONDITIONS", without the appendix on how to apply it.
+DIGESTS = (
+    ("Apache-2.0", "6143bef1d1029e4b1164eb0883da072914e5829c61c7fe5315220d8aab1a5ee6"),
+    ("Apache-2.0", "b09e48379efb3bf53c5c950d904ebea346e7e8f0320a4d6db6406eebdc0fe1e9"),
+    ("Artistic-1.0-Perl", "0b2d9a8f02e70510bb78040ef79d0182a1ce0aeaffaab13a274e46e7ec26faa2"),
+    ("CC0-1.0", "a1c5451395262a9c57097cf8ed1be6259bce24f74691c20b350916c920658336"),
+    ("GFDL-1.2", "e74fc7b564a6a060b01406d178bf8047d1948e418c0afecc4a4f628b5e4110de"),
+    ("GFDL-1.3", "af030cf9d06dc0fc02ed9b70a4be6da4b274e2fe946a622cc398a964015b5723"),
+    ("GPL-1.0", "d8785135070290aef41fd8427be4a7a38773acd88b7e9ccb7e93dc3af324d933"),
+    ("GPL-1.0", "0fd74e6f24738ca0c19c7a9868b74d7ce88749df0e6c8637712f9464fa5bf2aa"),
+    ("GPL-2.0", "d7d70a5bb547336d490619ac3c6e599c9833a73adf9df81d04b5aeb2e780a43f"),
+    ("GPL-2.0", "f9fc899c93bd744c70a0e48c2bc663cb904023ebd364b4db06be4be809ef7119"),
+    ("GPL-3.0", "875df70df17167d49eb375b5d7eeec9a3f83e3c2b160e2349a2edf6879c38a64"),
+    ("GPL-3.0", "45edc86f292eec71dbadca392f1f18bdfd5bb6a6282344d9638992b552d27a42"),
+    ("LGPL-2.0", "f62dd3f57d2677b01d5d16a02285206a89d25a40d1f8b41f48f3a27ff355ba62"),
+    ("LGPL-2.0", "4644167a2d957416bb15900d695d3797b4df4f8f93d2849e937cfd165c201f93"),
+    ("LGPL-2.1", "ceb95aaf1adefb337fe6c3450256bdb78f977c63191e58fd106b5090a34528fb"),
+    ("LGPL-2.1", "2e855bfe5e2bed583db38779f30970fccea0c62ee2775519c3e95de135207c40"),
+    ("LGPL-3.0", "9da940a5cdd0ef8c6da67bf24cbe851115f32bfcb87aa56b7dec93a85f943e6d"),
+    ("MPL-1.1", "0681c93d88621f00c0fd4af9e1a2cbc5561de76df757c144199d57a7baf7a2ce"),
+    ("MPL-2.0", "38012e6a06af79770946c2e6f2ab20888eaeaa97943326ae9bf6a7a7bacc9a61"),
+)
+
 # What one-line notices call a licence, besides its identifier.
 NAMES = {
     "0BSD": ("Zero-Clause BSD",),
@@ -44,9 +68,11 @@ ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 
 def bundled_catalog(spark: SparkSession) -> DataFrame:
-    """The bundled texts, and the usual one-line notices of twenty common licences."""
+    """The bundled texts and digests, and the usual one-line notices of twenty common licences."""
     entries = [{"license": name, "text": text} for name, text in _bundled_entries()]
-    rows = F.from_json(F.lit(json.dumps(entries)), "array<struct<license: string, text: string>>")
+    entries += [{"license": name, "digest": digest} for name, digest in DIGESTS]
+    schema = "array<struct<license: string, text: string, digest: string>>"
+    rows = F.from_json(F.lit(json.dumps(entries)), schema)
     return spark.range(1, numPartitions=1).select(F.inline(rows))
 
 

@@ -65,7 +65,7 @@ def canonical_digest(text: Column | str) -> Column:
 
 
 def scan_licenses(docs: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Look up every document in a `catalog` of `license` and `text`.
+    """Look up every document in a `catalog` of `license` and `text` or its canonical `digest`.
 
     The result has `doc_id`, `canonical_sha256`, `license` if the entire document is a known one,
     and `licenses`: all, sorted, that the document or any of its paragraphs or lines is. Where
@@ -74,11 +74,7 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame) -> DataFrame:
     A null or empty text matches nothing, and catalog rows without a name or any letter or digit are
     ignored. Rows that repeat an id and a text are reported once. Other columns are ignored.
     """
-    known = Lookup(
-        catalog.where(F.isnotnull("license") & canonical_lines("text").rlike("[^\n]"))
-        .select("license", canonical_digest("text").alias("digest"))
-        .distinct()
-    )
+    known = Lookup(_known_digests(catalog))
     identity = ["doc_id", "text_hash"]
     units = docs.select(
         "doc_id",
@@ -98,6 +94,15 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def _known_digests(catalog: DataFrame) -> DataFrame:
+    ways = {"digest": F.lower("digest"), "text": canonical_digest("text")}
+    given = [value for column, value in ways.items() if column in catalog.columns]
+    if not given:
+        raise ValueError("a catalog needs the column text or digest")
+    known = catalog.select("license", F.coalesce(*given).alias("digest"))
+    return known.where(F.isnotnull("license") & (known.digest != _digest(F.lit("")))).distinct()
+
+
 def _units(lines: Column) -> Column:
     """The entire text first, and then each different paragraph and line."""
     parts = F.concat(F.array(lines), F.split(lines, "\n\n+"), F.split(lines, "\n"))
