@@ -60,3 +60,9 @@ def test_results_replace_columns_of_their_names_and_leave_the_others(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert mark_exact_copies(frame(spark, [])).collect() == []
+
+
+def test_marks_without_texts_do_not_go_back_to_the_documents(spark, corpus_source):
+    marked = queries.exact_copies(spark, corpus_source)
+    assert marked.inputFiles()
+    assert not any(corpus_source in file for file in marked.inputFiles())

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from unspent.llm.bloom import MAX_FILTER_BYTES, BloomFilter
 from unspent.llm.frames import numbered, numbering_task, pack, unpack, with_group_totals
 from unspent.llm.text import SPACES, or_empty
+from unspent.sources.scratch import materialize
 
 
 def mark_exact_copies(
@@ -44,6 +45,9 @@ def _marked(docs: DataFrame, columns: Sequence[str], max_filter_bytes: int) -> D
     text = or_empty("text")
     digest = F.sha2(F.regexp_replace(text, SPACES, ""), 256)
     rows = pack(docs, columns, doc_id=F.col("doc_id"), chars=F.length(text), text_sha256=digest)
+    if "text" not in map(str.lower, rows.select("row.*").columns):
+        # Without their texts the rows are narrow. Stored, they spare both passes the hashing.
+        rows = materialize(rows)
     rows = flag_possible_repeats(rows, "text_sha256", max_filter_bytes)
     unique = rows.where("NOT suspect").withColumns(
         {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}
