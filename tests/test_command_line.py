@@ -102,7 +102,7 @@ def test_defaults_to_yesterday_and_lists_queries(capsys):
 @pytest.mark.parametrize(
     ("command", "table", "progress"),
     [
-        ("refresh --as-of 2026-03-01", "mart/mart_breakage_revenue", "2026-03-01"),
+        ("refresh --as-of 2026-03-01", "mart/mart_breakage_revenue", {"as_of_date": "2026-03-01"}),
         ("backfill --days 2026-03-01", "history/mart_snapshots", ["2026-03-01"]),
         ("record-estimates --as-of 2026-03-01", "history/estimate_versions", ["2026-03-01"]),
         ("merge-lessons --loads ..2026-03-01", "current/lessons", ["..2026-03-01T00:00:00"]),
