@@ -80,3 +80,24 @@ def test_a_huge_conversation_is_cut_into_bounded_parts_that_lose_nothing(spark):
     for me in ("s0", "s1", "s2"):
         mine = [text for view in views if view.perspective == me for text in learned(view)]
         assert mine == [f"{text}$" for _, _, who, text in sorted(rows) if who == me]
+
+
+def test_the_parts_of_every_participant_add_up_to_the_uncut_view(spark):
+    # Made-up turns: a message longer than a part, rare speakers, and parts of the system alone.
+    rows = [(1, 0, "system", "Be kind"), (1, 1, "user", "x" * 1_200), (1, 2, "assistant", "Yes")]
+    rows += [(None, n, {0: "early", 59: None}.get(n, f"s{n % 2}"), f"line {n}") for n in range(60)]
+    rows += [(2, 0, "system", "y" * 2_500), (2, 1, "ada", "Hi"), (2, 1, "ada", "Hi")]
+    rows += [(3, 0, "system", "z" * 1_200), (3, 1, "system", "alone"), (4, 0, "bo", "small")]
+    turns = frame(spark, rows, TURNS)
+    parts = rotate_perspectives(turns, template=SHORT, part_chars=1_000).orderBy("part").collect()
+    assert {part.conv_id for part in parts if part.part > 0} == {None, 1, 2, 3}
+
+    joined = defaultdict(lambda: ("", [], []))
+    for part in parts:
+        key = part.conv_id, part.perspective
+        text, messages, targets = joined[key]
+        joined[key] = text + part.text, messages + part.messages, targets + learned(part)
+    assert joined == {
+        (view.conv_id, view.perspective): (view.text, view.messages, learned(view))
+        for view in rotate_perspectives(turns, template=SHORT).collect()
+    }

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from unspent.llm.frames import join_spread
 from unspent.llm.text import or_empty
 from unspent.operators.joins import join_null_safe
 from unspent.operators.ordered import with_sliced_totals
@@ -48,8 +49,10 @@ def rotate_perspectives(
     that hold the assistant's texts and end marks. Every participant's message is thus learned once.
 
     A conversation beyond `part_chars` is cut between messages into parts, whose numbers rise but
-    may skip. A part is rendered for those who speak in it. The speaker `system` keeps that role,
-    and a part with nobody else is rendered once, with a null perspective and an empty mask.
+    may skip. Every part is rendered for every participant of the conversation, with an empty mask
+    where they are silent, so their parts in order add up to the whole dialogue. The speaker
+    `system` keeps that role, and a conversation with nobody else is rendered once, with a null
+    perspective and an empty mask.
 
     Messages go by turn, null last, then by speaker and a hash of the text. Repeated rows are all
     rendered. A null text is empty, a null or blank speaker is `unknown`, and white space within a
@@ -64,30 +67,46 @@ def rotate_perspectives(
         F.xxhash64(or_empty("text")).alias("text_hash"),
         or_empty("text").alias("content"),
     )
-    dialogues = (
-        _with_part(messages, part_chars)
-        .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list(F.struct(*ORDER, "content"))).alias("dialogue"))
-    )
-    participants = F.array_remove(F.array_distinct("dialogue.speaker"), SYSTEM)
-    views = dialogues.withColumn("perspective", F.explode_outer(participants)).select(
+    views = _parts_per_participant(messages, part_chars).select(
         "conv_id", "part", "perspective", F.transform("dialogue", _as_seen).alias("messages")
     )
     return views.withColumns({"text": _rendered(template), "loss_spans": _loss_spans(template)})
 
 
-def _with_part(messages: DataFrame, part_chars: int) -> DataFrame:
-    """Add `part`: how many times `part_chars` the conversation's earlier messages fill."""
-    chars = (F.length("content") + F.length("speaker")).cast("long") + MARKUP_CHARS
-    sizes = messages.groupBy("conv_id").agg(F.sum(chars).alias("chars"))
+def _parts_per_participant(messages: DataFrame, part_chars: int) -> DataFrame:
+    """The `dialogue` of each `part`, once for each `perspective` of its conversation."""
+    sizes = messages.groupBy("conv_id").agg(F.sum(_chars()).alias("chars"))
     long_ones = lookup_table(sizes.where(F.col("chars") > part_chars).select("conv_id"))
-    whole = messages.withColumn("part", F.lit(0).cast("long"))
     if long_ones is None:
-        return whole
+        return _in_one_part(messages)
+    whole = join_null_safe(messages, long_ones, ["conv_id"], "anti")
     to_cut = join_null_safe(messages, long_ones, ["conv_id"], "semi")
-    counted = with_sliced_totals(to_cut, ["conv_id"], ORDER, {"through": chars})
-    cut = counted.withColumn("part", F.floor((F.col("through") - chars) / part_chars))
-    return join_null_safe(whole, long_ones, ["conv_id"], "anti").unionByName(cut.drop("through"))
+    return _in_one_part(whole).unionByName(_in_parts(to_cut, part_chars))
+
+
+def _in_one_part(messages: DataFrame) -> DataFrame:
+    """An uncut dialogue names all of its participants itself, which saves a join."""
+    dialogues = _dialogues(messages, F.lit(0).cast("long"))
+    participants = F.array_remove(F.array_distinct("dialogue.speaker"), SYSTEM)
+    return dialogues.withColumn("perspective", F.explode_outer(participants))
+
+
+def _in_parts(messages: DataFrame, part_chars: int) -> DataFrame:
+    """A message's `part` is how many times `part_chars` its conversation's earlier ones fill."""
+    counted = with_sliced_totals(messages, ["conv_id"], ORDER, {"through": _chars()})
+    dialogues = _dialogues(counted, F.floor((F.col("through") - _chars()) / part_chars))
+    spoken = messages.where(F.col("speaker") != SYSTEM)
+    participants = spoken.select("conv_id", F.col("speaker").alias("perspective")).distinct()
+    return join_spread(dialogues, participants, ["conv_id"], "part", "left")
+
+
+def _dialogues(messages: DataFrame, part: Column) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct(*ORDER, "content")))
+    return messages.groupBy("conv_id", part.alias("part")).agg(in_order.alias("dialogue"))
+
+
+def _chars() -> Column:
+    return (F.length("content") + F.length("speaker")).cast("long") + MARKUP_CHARS
 
 
 def _as_seen(message: Column) -> Column:
