@@ -10,9 +10,9 @@ import pytest
 import zstandard
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import bag, frame, with_clashing_columns
+from tests.llm.corpus import bag, frame, prose, with_clashing_columns
 from unspent.llm import queries
-from unspent.llm.token_store import LEVEL, TokenStore, write_token_store
+from unspent.llm.token_store import LEVEL, SAMPLE_TEXT_BYTES, TokenStore, write_token_store
 
 
 def library_encoder(name, end_id):
@@ -72,6 +72,28 @@ def test_the_files_can_be_read_without_spark_and_the_dictionary_pays(written, wa
     assert stored < 0.9 * without_dictionary
 
 
+def test_long_documents_do_not_thin_out_the_dictionary_sample(spark, tmp_path):
+    texts = [prose(n, 200) for n in range(40)] + ["long " * (SAMPLE_TEXT_BYTES // 5 + 1)] * 1_000
+    file = queries.vocabulary_file(queries.STORE_TOKENIZER)
+    write_token_store(frame(spark, enumerate(texts)), str(tmp_path), file, 2, sample_documents=32)
+    (manifest,) = pq.read_table(tmp_path / "manifest").to_pylist()
+    # Only a trained dictionary has an id.
+    assert zstandard.ZstdCompressionDict(manifest["dictionary"]).dict_id() != 0
+    assert (manifest["dictionary_trained"], manifest["dictionary_samples"]) == (True, 32)
+
+
+@pytest.mark.parametrize("short", [[], ["Too little to train on"]])
+def test_an_untrained_dictionary_is_recorded_and_loses_no_id(spark, tmp_path, short):
+    texts = [*short, "long " * SAMPLE_TEXT_BYTES]
+    file = queries.vocabulary_file(queries.STORE_TOKENIZER)
+    store = write_token_store(frame(spark, enumerate(texts)), str(tmp_path), file, 2)
+    (manifest,) = pq.read_table(tmp_path / "manifest").to_pylist()
+    assert (manifest["dictionary_trained"], manifest["dictionary_samples"]) == (False, len(short))
+    encode = library_encoder(queries.STORE_TOKENIZER, 2)
+    wanted = enumerate(encode(text).tobytes() for text in texts)
+    assert bag(store.read().select("doc_id", "ids")) == bag(wanted)
+
+
 def test_every_short_character_encodes_like_the_library_wherever_it_stands(spark, tmp_path):
     texts = [f"{c}a b{c}c {c} {c}{c}'s\n{c}.{c}" for c in map(chr, range(0x300))]
     file = queries.vocabulary_file(queries.STORE_TOKENIZER)

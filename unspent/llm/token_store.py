@@ -8,7 +8,7 @@ A store is three Parquet tables, so Spark commits the files on any file system:
 - `blocks`: about 64 KB of frames per row, in ascending `doc_id`, with the dictionary's SHA-256 and
   the offset index of these frames. Its id range lets readers skip to the right row group.
 - `parts`: for each writing task, how many ids come before its first.
-- `manifest`: the dictionary, its hash and how to read the ids. It is written last.
+- `manifest`: the dictionary, its hash and origin, and how to read the ids. It is written last.
 """
 
 import hashlib
@@ -119,7 +119,9 @@ def write_token_store(
     texts.
 
     The dictionary is trained on at most `sample_documents` short documents, chosen by hash. That
-    affects only the size of the files. An existing store is never overwritten.
+    affects only the size of the files. If they are too few to train on, their raw ids serve as the
+    dictionary. The manifest tells which in `dictionary_trained`, and their number in
+    `dictionary_samples`. An existing store is never overwritten.
     """
     spark = docs.sparkSession
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
@@ -135,7 +137,8 @@ def write_token_store(
                 yield ids[first:last].tobytes() + end
 
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
-    dictionary = _train_dictionary(texts, serialized, sample_documents)
+    samples = _draw_samples(texts, serialized, sample_documents)
+    dictionary, trained = _dictionary_of(samples)
     _write_blocks(texts, f"{path}/blocks", serialized, dictionary, np.dtype(id_type).itemsize)
 
     blocks = spark.read.schema(BLOCKS).parquet(f"{path}/blocks")
@@ -146,6 +149,8 @@ def write_token_store(
     manifest = {
         "dictionary": dictionary,
         "dictionary_sha256": hashlib.sha256(dictionary).hexdigest(),
+        "dictionary_trained": trained,
+        "dictionary_samples": len(samples),
         "tokenizer_sha256": hashlib.sha256(definition.encode()).hexdigest(),
         "id_type": id_type,
         "end_id": end_id,
@@ -191,27 +196,31 @@ def _splits_by_the_usual_pattern(definition: dict) -> bool:
     )
 
 
-def _train_dictionary(
+def _draw_samples(
     texts: DataFrame, serialized: Callable[[pa.Array], Iterator[bytes]], sample_documents: int
-) -> bytes:
+) -> list[bytes]:
     @F.arrow_udf("binary")
     def ids(batch: pa.Array) -> pa.Array:
         return pa.array(serialized(batch), pa.binary())
 
+    short = texts.where(F.length("text") <= SAMPLE_TEXT_BYTES)
     drawn = (
-        texts.withColumn("draw", uniform(0, "doc_id"))
-        .where(F.col("draw") < 2 * sample_documents / max(1, texts.count()))
-        .where(F.length("text") <= SAMPLE_TEXT_BYTES)
+        short.withColumn("draw", uniform(0, "doc_id"))
+        .where(F.col("draw") < 2 * sample_documents / max(1, short.count()))
         .orderBy("draw", "text")
         .limit(sample_documents)
     )
-    samples = [bytes(sample) for (sample,) in drawn.select(ids("text")).collect()]
+    return [bytes(sample) for (sample,) in drawn.select(ids("text")).collect()]
+
+
+def _dictionary_of(samples: list[bytes]) -> tuple[bytes, bool]:
+    """The dictionary, and whether it could be trained."""
     try:
         trained = zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=256, d=6, level=LEVEL)
     except zstandard.ZstdError:
         # Too few samples to train on can serve as a dictionary just as they are.
-        return bytes(8) + b"".join(samples)[:DICTIONARY_BYTES]
-    return trained.as_bytes()
+        return bytes(8) + b"".join(samples)[:DICTIONARY_BYTES], False
+    return trained.as_bytes(), True
 
 
 def _write_blocks(
