@@ -86,6 +86,36 @@ def test_many_appends_leave_few_folders(warehouse, rows, monkeypatch, partition_
     assert by_key(table.read(), "key", "month") == dict.fromkeys(range(16), JANUARY)
 
 
+def test_every_nth_change_rewrites_the_partitions_that_were_added_to(warehouse, rows):
+    table = warehouse.table("layer", "things", "month")
+    wanted = {0: JANUARY, 1: FEBRUARY, -1: None}
+    table.replace(rows(wanted))
+    for key in range(2, storage.MERGE_EVERY + 1):
+        earlier = set(table.latest().folders)
+        wanted[key] = FEBRUARY if key % 2 else None
+        table.append(rows({key: wanted[key]}), {"step": key})
+    untouched = earlier & set(table.latest().folders)
+    assert [name.partition("/")[2] for name in untouched] == [f"month={JANUARY}"]
+    assert by_key(table.read(), "key", "month") == wanted
+    assert (table.read().count(), table.progress()) == (len(wanted), {"step": storage.MERGE_EVERY})
+
+
+@pytest.mark.parametrize("partition_by", ["event_date", "event_month"])
+def test_partitions_are_chosen_by_a_filter_that_skips_other_files(
+    warehouse, rows, unreadable, capsys, partition_by
+):
+    table = warehouse.table("layer", "things", partition_by)
+    table.replace(rows({3: None}).toDF("key", "event_date"))
+    assert [table.read_partitions([value]).count() for value in (JANUARY, None)] == [0, 1]
+    table.append(rows({1: JANUARY, 2: FEBRUARY}).toDF("key", "event_date"))
+    with unreadable(FEBRUARY):
+        chosen = table.read_partitions([JANUARY, MARCH, None])
+        assert sorted(map(tuple, chosen.collect())) == [(1, JANUARY), (3, None)]
+        assert table.read_partitions([]).collect() == []
+    chosen.explain("formatted")
+    assert partition_by in capsys.readouterr().out.partition("PartitionFilters:")[2].split("\n")[0]
+
+
 def test_a_view_follows_every_publish_by_any_job(spark, warehouse, rows):
     view = "test_views.things"
     warehouse.table("layer", "things", "month").register(view)

@@ -12,7 +12,7 @@ restart can neither lose nor repeat a step. A table has one writer at a time.
 
 import json
 import uuid
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import date
@@ -29,8 +29,7 @@ from unspent.sources.scratch import new_folder
 # The folder name that Spark gives the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Every 8th change merges the folders that the last 8 have added, every 64th those of the last 64,
-# and so on. A partition's folders, and the rewrites of a row, thus grow only with the logarithm.
+# Every so many changes, the partitions that lie in several folders are read and written anew.
 MERGE_EVERY = 8
 
 Progress = Mapping[str, Any]
@@ -97,8 +96,11 @@ class Table:
         version = self.latest()
         return version.progress if version else {}
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The published rows, or those of `version`. Later writes do not change the result."""
+    def read(self, version: Version | None = None, where: str = "true") -> DataFrame:
+        """The published rows, or those of `version`. Later writes do not change the result.
+
+        `where` is a condition on the stored columns, the partition column among them.
+        """
         version = version or self.latest()
         if version is None:
             raise FileNotFoundError(f"table {self.path} has not been built")
@@ -107,7 +109,7 @@ class Table:
             return empty_frame(self.spark, schema)
         data = f"{self.path}/data"
         reader = self.spark.read.schema(schema).option("basePath", data)
-        rows = reader.parquet(*(f"{data}/{name}" for name in version.folders))
+        rows = reader.parquet(*(f"{data}/{name}" for name in version.folders)).where(where)
         outside_files = {name: F.lit(value) for name, value in version.constants.items()}
         if version.partition_by in schema.names:
             outside_files[version.partition_by] = F.col(version.partition_by)
@@ -118,9 +120,11 @@ class Table:
         return rows.select(*(typed.get(name, name) for name in schema.names))
 
     def read_partitions(self, values: Collection[date | None]) -> DataFrame:
-        """The published rows of some partitions. The others' folders are not even listed."""
-        version = self.latest()
-        return self.read(version and replace(version, folders=self._folders_of(version, values)))
+        """The published rows of some partitions. Spark skips the files of the others."""
+        days = ", ".join(f"DATE'{value}'" for value in values if value)
+        dated = f"{self._partition_by} IN ({days})" if days else "false"
+        undated = f"{self._partition_by} IS NULL" if None in values else "false"
+        return self.read(self._latest_in_layout(), f"{dated} OR {undated}")
 
     def partitions(self) -> list[date | None]:
         """The partitions that hold published rows."""
@@ -141,7 +145,7 @@ class Table:
             schema=rows.schema.toNullable().jsonValue(),
             description=self._description,
             partition_by=self._partition_by,
-            folders=[*keep, *self._write(rows, f"write=v{number}-{uuid.uuid4().hex}")],
+            folders=[*keep, *self._write(rows, number)],
             progress={**(previous.progress if previous else {}), **(progress or {})},
         )
 
@@ -219,25 +223,26 @@ class Table:
         self, rows: DataFrame, dropped: Collection[date | None], progress: Progress | None
     ) -> None:
         kept, previous = self._folders_besides(dropped), self.latest()
-        merged = _due_for_merging(kept, previous.number + 1) if previous else []
-        if merged:
-            rows = rows.unionByName(self.read(replace(previous, folders=merged)))
-        self.publish(self.draft(rows, progress, sorted(set(kept) - set(merged))))
+        number = previous.number + 1 if previous else 1
+        if number % MERGE_EVERY == 0 and (scattered := _scattered(kept)):
+            rewritten = self._write(self.read(replace(previous, folders=scattered)), number)
+            kept = sorted({*kept, *rewritten} - set(scattered))
+        self.publish(self.draft(rows, progress, kept))
 
-    def _folders_of(self, version: Version, values: Collection[date | None]) -> list[str]:
-        if version.partition_by != self._partition_by:
+    def _latest_in_layout(self) -> Version | None:
+        version = self.latest()
+        if version and version.partition_by != self._partition_by:
             raise ValueError(f"{self.path} is not stored by {self._partition_by}; build it again")
-        wanted = set(values)
-        return [name for name in version.folders if wanted and _partition_value(name) in wanted]
+        return version
 
     def _folders_besides(self, values: Collection[date | None]) -> list[str]:
-        version = self.latest()
-        if version is None:
-            return []
-        return sorted(set(version.folders) - set(self._folders_of(version, values)))
+        version, dropped = self._latest_in_layout(), set(values)
+        folders = sorted(version.folders) if version else []
+        return [name for name in folders if not dropped or _partition_value(name) not in dropped]
 
-    def _write(self, rows: DataFrame, name: str) -> list[str]:
-        """Write Parquet files under `data/<name>` and list the folders that hold them."""
+    def _write(self, rows: DataFrame, number: int) -> list[str]:
+        """Write Parquet files for version `number` and list the new folders that hold them."""
+        name = f"write=v{number}-{uuid.uuid4().hex}"
         path, column = f"{self.path}/data/{name}", self._partition_by
         if column is None:
             rows.write.options(**NO_SUCCESS_FILE).parquet(path)
@@ -265,20 +270,10 @@ def _partition_value(folder: str) -> date | None:
     return None if value == NULL_PARTITION else date.fromisoformat(value)
 
 
-def _due_for_merging(folders: Sequence[str], number: int) -> list[str]:
-    """The folders to merge in this version. A partition's oldest, mostly its bulk, stays."""
-    span = 1
-    while number % (span * MERGE_EVERY) == 0:
-        span *= MERGE_EVERY
-    partitions = defaultdict(list)
-    for name in folders:
-        written_in = int(name.removeprefix("write=v").partition("-")[0])
-        partitions[name.partition("/")[2]].append((written_in, name))
-    recent = (
-        [name for written_in, name in sorted(writes)[1:] if written_in > number - span]
-        for writes in partitions.values()
-    )
-    return [name for names in recent if len(names) > 1 for name in names]
+def _scattered(folders: Sequence[str]) -> list[str]:
+    """The folders that share their partition with another. An unpartitioned table is one."""
+    counts = Counter(name.partition("/")[2] for name in folders)
+    return [name for name in folders if counts[name.partition("/")[2]] > 1]
 
 
 def _version_file(number: int) -> str:
