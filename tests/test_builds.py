@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from tests.comparison import assert_same
+from tests.plans import watching_plans
 from tests.rows import by_key, student, tables
 from unspent.operators.mart import breakage_revenue
 from unspent.plans.build import build, register
@@ -88,6 +89,15 @@ def test_a_mart_that_fails_its_checks_is_not_published(spark, warehouse, clean):
     ]
 
 
+def test_the_checks_broadcast_no_table(warehouse, clean):
+    build(clean, warehouse, AS_OF)
+    plans = []
+    with watching_plans(plans.append):
+        assert run_checks(warehouse).passed
+    assert any("LeftAnti" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def test_a_delivery_is_screened_and_each_reason_is_kept(warehouse, delivery):
     assert publish_delivery(delivery, warehouse, AS_OF).passed
     assert by_key(MART.table(warehouse).read(), "payment_id", "revenue") == {1: 30}

@@ -23,8 +23,12 @@ def unexpected_values(rows: DataFrame, column: str, accepted: Sequence[str]) ->
 
 
 def uncovered_rows(rows: DataFrame, column: str, covering: DataFrame) -> DataFrame:
-    """Coverage: the rows whose value does not occur in the same column of `covering`."""
-    return rows.join(covering.select(column), column, "anti")
+    """Coverage: the rows whose value does not occur in the same column of `covering`.
+
+    Spark takes one column of a wide table for far smaller than it is, and would gather millions of
+    values on one machine to broadcast them. A merge join leaves them where they are.
+    """
+    return rows.join(covering.select(column).hint("merge"), column, "anti")
 
 
 def _count_by(rows: DataFrame, column: str) -> DataFrame:
