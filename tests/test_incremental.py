@@ -1,16 +1,19 @@
 """Incremental jobs end where a full rebuild would, even if stopped, repeated or reordered."""
 
+import re
 from datetime import date, datetime
 
 import pytest
 
 from tests.comparison import assert_same, expected
+from tests.plans import watching_plans
 from tests.rows import by_key, frame, student, tables
 from unspent.operators.mart import breakage_revenue
 from unspent.plans import history
 from unspent.plans.build import build
 from unspent.plans.merges import CorrectedPayments, LatestLessons
 from unspent.plans.models import MART, MODELS, STG_LESSONS
+from unspent.plans.quality import reader_status
 from unspent.plans.refresh import refresh
 from unspent.plans.staging import reload_lessons, stage
 from unspent.plans.stored_usage import StoredUsage
@@ -105,6 +108,19 @@ def test_a_refresh_reads_and_rewrites_only_affected_months(spark, warehouse, unr
     assert by_key(mart.read(), "payment_id", "revenue") == {1: 10, 2: 10, 3: 40, 4: 20}
 
 
+def test_a_refresh_and_its_checks_broadcast_no_lists_of_keys(spark, warehouse):
+    payments, lessons = [(1, 1, "2026-03-01", 4, 10)], [(1, 1, "2026-03-12", 1)]
+    refresh(tables(spark, [student(1)], payments, lessons), warehouse, date(2026, 4, 10))
+    payments += [(2, 1, "2026-03-10", 4, 10, "2026-04-12")]
+    plans = []
+    with watching_plans(plans.append):
+        refresh(tables(spark, [student(1)], payments, lessons), warehouse, AS_OF)
+        status = reader_status(lambda model: model.table(warehouse).read())
+        assert by_key(status, "model", "total_usd", "check_failures")[MART.name] == (70, 0)
+    key_list = re.compile(r"BroadcastHashJoin \[(payment|student)_id#.*Left(Anti|Semi)")
+    assert not any(map(key_list.search, plans))
+
+
 def test_build_reload_and_refresh_end_in_the_tables_of_a_full_build(
     spark, warehouse, odd_source, odd_tables, tmp_path
 ):

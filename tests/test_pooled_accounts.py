@@ -95,6 +95,15 @@ def test_no_lesson_meets_more_than_a_few_cycles(spark):
     assert pieces < 3 * len(paid)
 
 
+@pytest.mark.parametrize(("max_words", "most_rows"), [(joins.MAX_FILTER_WORDS, 300), (1, 10_000)])
+def test_thinning_loses_no_match_however_full_the_filter(spark, monkeypatch, max_words, most_rows):
+    monkeypatch.setattr(joins, "MAX_FILTER_WORDS", max_words)
+    rows, keys = spark.range(-5000, 5000).selectExpr("int(id) AS id"), spark.range(-5000, 5000, 50)
+    passed = [row.id for row in joins.thinned_to(rows, keys, 200).collect()]
+    assert set(range(-5000, 5000, 50)) <= set(passed)
+    assert len(set(passed)) == len(passed) <= most_rows
+
+
 def test_sliced_windows_equal_plain_ones(spark, many_tasks):
     rng = random.Random(3)
     keys = [rng.choice([None, 1, 1, 2]) for _ in range(600)]

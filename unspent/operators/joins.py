@@ -1,6 +1,6 @@
 """Equi-joins that several jobs share, and salting for keys that hold too many rows.
 
-None of them hints a broadcast of its own: both sides grow with the data, so Spark decides by size.
+None of them hints a broadcast of either side: both grow with the data, so Spark decides by size.
 
 Adaptive execution can split a skewed join too, but it is not relied on. It goes by compressed
 bytes, which copies of one row hardly have, and it passes over joins with an aggregate on one side.
@@ -21,6 +21,9 @@ SAMPLE_FRACTION = 0.001
 
 SALT = "_salt"
 
+# The most 64-bit words in the Bloom filter of `thinned_to`, 4 MB of bits.
+MAX_FILTER_WORDS = 500_000
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -31,6 +34,25 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(others), equal, how).drop(*others.values())
 
 
+def thinned_to(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """All rows that match `keys` on all of its columns, and some others, without shuffling them.
+
+    Use it ahead of an exact join. Only a Bloom filter of bounded size is broadcast, made for about
+    `key_count` keys. Beyond its size more rows pass, but no match is ever lost.
+    """
+    digest = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in keys.schema))
+    word = F.shiftrightunsigned(digest, 12) % min(key_count // 2 + 1, MAX_FILTER_WORDS)
+    first, second = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(part, 64).cast("int"))
+        for part in (digest, F.shiftright(digest, 6))
+    )
+    mask = first.bitwiseOR(second)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    marked = rows.withColumns({"_row_word": word, "_mask": mask})
+    is_set = F.expr("_row_word = _word AND (_bits & _mask) = _mask")
+    return marked.join(F.broadcast(words), is_set, "semi").drop("_row_word", "_mask")
+
+
 def hot_keys(
     rows: DataFrame,
     keys: Sequence[str],

@@ -8,15 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unspent.functions.amounts import Expression, amount, or_zero
-from unspent.functions.times import day_of, instant, month_of
+from unspent.functions.times import block_of, day_of, instant, month_of
 from unspent.operators.cycles import Cycles
-from unspent.operators.joins import payments_of
+from unspent.operators.joins import payments_of, thinned_to
 from unspent.settings import CYCLE_DAYS
 from unspent.sources.scratch import materialize
 from unspent.sources.warehouse import Table
 
-# The most student ids to broadcast, 16 MB of them.
-MAX_BROADCAST_STUDENTS = 2_000_000
+# A lesson is near a cycle of its student if both touch the same block of so many days.
+NEAR_DAYS = 32
 
 
 class Revision(NamedTuple):
@@ -67,7 +67,7 @@ def revise_totals(
     months = stored.partitions_of(touched.frame)
     bounds = ["payment_id", "cycle_end_ts"]
     before = stored.read_partitions(months).select(*bounds, *totals, F.lit(True).alias("unmoved"))
-    cycles = materialize(touched.frame.where(wanted).join(before, bounds, "left"))
+    cycles = materialize(touched.frame.where(wanted).join(before.hint("merge"), bounds, "left"))
     topped_up = cycles.where("unmoved").withColumns(
         {name: F.col(name) + amount(or_zero(f"added_{name}")) for name in totals}
     )
@@ -84,8 +84,8 @@ def revise_totals(
 def lessons_near(cycles: Cycles, lessons: DataFrame) -> DataFrame:
     """Thin the lessons, before they are shuffled, to those that might fall in the cycles.
 
-    The cycles' overall time span lets the scan skip files. If the cycles are counted as few, their
-    students are broadcast as a filter too; otherwise the join itself does that work.
+    The cycles' overall time span lets the scan skip files, and a filter of bounded size drops most
+    lessons that are near no cycle of their student.
     """
     count, first, last = cycles.frame.selectExpr(
         "count(*)", "string(min(cycle_start_ts))", "string(max(cycle_end_ts))"
@@ -93,10 +93,10 @@ def lessons_near(cycles: Cycles, lessons: DataFrame) -> DataFrame:
     if count == 0:
         return lessons.where(F.lit(False))
     lessons = lessons.where(F.col("booking_ts").between(instant(first), instant(last)))
-    if count > MAX_BROADCAST_STUDENTS:
-        return lessons
-    students = F.broadcast(cycles.frame.select("student_id").distinct())
-    return lessons.join(students, "student_id", "semi")
+    blocks = F.sequence(block_of("cycle_start_ts", NEAR_DAYS), block_of("cycle_end_ts", NEAR_DAYS))
+    places = cycles.frame.select("student_id", F.explode(blocks).alias("_block"))
+    placed = lessons.withColumn("_block", block_of("booking_ts", NEAR_DAYS))
+    return thinned_to(placed, places, 2 * count).drop("_block")
 
 
 def _days_covered(cycles: Cycles, days: list[date | None]) -> list[date]:

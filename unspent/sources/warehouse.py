@@ -194,7 +194,10 @@ class Table:
 
         Only partitions that hold such a row are rewritten. Unless they are given as `values`, all
         stored keys are searched for them and `keys` is read twice.
+
+        The keys are never broadcast: Spark underrates the size of a column cut from wide rows.
         """
+        keys = keys.hint("merge")
         if not self.exists():
             self.replace(rows, progress)
         elif self._partition_by is None:
