@@ -1,12 +1,15 @@
 """Streams give the batch result whatever the arrival order, even if stopped inside a batch."""
 
+import re
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
 from tests.comparison import assert_same, expected
+from tests.plans import watching_plans
 from tests.rows import by_key, frame, student
+from unspent.operators import ordered
 from unspent.operators.cycles import Cycles
 from unspent.sources.csv_feeds import restore_files
 from unspent.sources.raw import Load, loads_cut_at, read_raw
@@ -100,6 +103,23 @@ def test_a_late_row_makes_no_batch_touch_the_months_between(spark, warehouse, tm
     assert versions.result().count() == 9
 
 
+@pytest.mark.parametrize(("max_window_rows", "is_sliced"), [(100, False), (3, True)])
+def test_alerts_keep_a_sum_per_instant_only_for_oversized_cycles(
+    spark, warehouse, tmp_path, monkeypatch, max_window_rows, is_sliced
+):
+    monkeypatch.setattr(ordered, "MAX_WINDOW_ROWS", max_window_rows)
+    cycles = Cycles.of(frame(spark, "raw_payments", [(n, n, "2026-04-01", 4, 10) for n in (1, 2)]))
+    job = PaceAlerts(warehouse, str(tmp_path / "landing"), cycles, Decimal("0.5"))
+    booked = [(1, 2, 3), (1, 2, -2), (1, 3, None), (1, 4, 2), (1, 4, 2), (2, 2, 3), (2, 2, 1)]
+    lessons = [(n, who, f"2026-04-0{day}", hours) for n, (who, day, hours) in enumerate(booked)]
+    plans = []
+    with watching_plans(plans.append):
+        alerts = land(job, raw_lessons=lessons)
+    assert by_key(alerts, "payment_id", "cycle_day", "hours_at_crossing") == {1: (4, 5), 2: (2, 4)}
+    per_instant = re.compile(r"HashAggregate\(keys=\[payment_id#\w+, booking_ts#")
+    assert any(map(per_instant.search, plans)) == is_sliced
+
+
 def test_lessons_clear_idle_payments_across_month_ends_from_nearby_months_alone(
     warehouse, tmp_path, unreadable
 ):

@@ -2,13 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from unspent.functions.amounts import amount
+from unspent.functions.amounts import amount, or_zero
 from unspent.operators.cycles import Cycles, cycle_day
-from unspent.operators.joins import join_salted
-from unspent.operators.ordered import oversized_keys, with_running_totals
+from unspent.operators.joins import join_null_safe, join_salted
+from unspent.operators.ordered import oversized_keys, with_sliced_totals
 from unspent.operators.usage import dated_by
 from unspent.settings import AS_OF
 from unspent.sources.scratch import materialize
@@ -51,21 +51,38 @@ def first_crossings(bookings: DataFrame, level: Column) -> DataFrame:
     `bookings` are lessons with their cycle's columns. Simultaneous ones count together, and the
     crossing stands even if cancellations take the hours back later. `hours_at_crossing` are the
     running hours then. Cycles that never cross have no row.
+
+    The bookings are read more than once, so they should be stored. Those of ordinary cycles are
+    shuffled and sorted once, and those of an oversized cycle never meet in one task.
     """
-    steps = materialize(
-        bookings.groupBy("payment_id", "booking_ts", level.alias("level")).agg(
-            F.sum("hours_booked").alias("hours")
-        )
+    cycle = ["payment_id"]
+    # A range frame takes in all simultaneous bookings, so they need not be summed beforehand.
+    so_far = (
+        Window.partitionBy(*cycle)
+        .orderBy("booking_ts")
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    running = with_running_totals(
-        steps,
-        ["payment_id"],
-        ["booking_ts"],
-        {"running_hours": F.col("hours")},
-        oversized_keys(steps, ["payment_id"], F.count("*")),
+    running = {"running_hours": F.sum(or_zero("hours_booked")).over(so_far)}
+
+    def of_ordinary(rows: DataFrame) -> DataFrame:
+        return _first_above(rows.withColumns(running), level)
+
+    oversized = oversized_keys(bookings, cycle, F.count("*"))
+    if oversized is None:
+        return of_ordinary(bookings)
+    steps = (
+        join_null_safe(bookings, oversized, cycle, "semi")
+        .groupBy(*cycle, "booking_ts", level.alias("level"))
+        .agg(F.sum("hours_booked").alias("hours"))
     )
+    sliced = with_sliced_totals(steps, cycle, ["booking_ts"], {"running_hours": F.col("hours")})
+    ordinary = join_null_safe(bookings, oversized, cycle, "anti")
+    return of_ordinary(ordinary).unionByName(_first_above(sliced, F.col("level")))
+
+
+def _first_above(running: DataFrame, level: Column) -> DataFrame:
     return (
-        running.where("running_hours > level")
+        running.where(F.col("running_hours") > level)
         .groupBy("payment_id")
         .agg(
             F.min("booking_ts").alias("crossed_ts"),

@@ -80,7 +80,8 @@ def overbooked_cycles(payments: DataFrame, lessons: DataFrame) -> DataFrame:
     cycles = Cycles.of(payments).where("hours_purchased >= 0")
     usage = measure_usage(cycles, lessons).select(*cycles.frame.columns, "hours_booked_in_cycle")
     overbooked = materialize(usage.where("hours_booked_in_cycle > hours_purchased"))
-    bookings = cycles.restricted_to(overbooked).match(lessons)
+    needed = ("payment_id", "hours_purchased", "booking_ts", "hours_booked")
+    bookings = materialize(cycles.restricted_to(overbooked).match(lessons).select(*needed))
     crossings = first_crossings(bookings, F.col("hours_purchased"))
     excess = amount("hours_booked_in_cycle - hours_purchased")
     return overbooked.join(crossings, "payment_id").select(

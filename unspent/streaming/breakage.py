@@ -11,7 +11,7 @@ from unspent.functions.times import day_of, days, month_of
 from unspent.operators.bookings import first_crossings
 from unspent.operators.cycles import SUCCESSOR_COLUMNS, Cycles, cycle_day
 from unspent.operators.estimates import with_estimate
-from unspent.operators.joins import join_salted
+from unspent.operators.joins import join_salted, thinned_to
 from unspent.operators.revision import revise_totals, touched_cycles
 from unspent.operators.usage import closed_by, dated_by, measure_usage, with_breakage
 from unspent.settings import AS_OF, RENEWAL_DAYS
@@ -199,7 +199,9 @@ class PaceAlerts(StreamJob):
 
         touched = materialize(matched.select(*cycle, *origin).distinct())
         months = self.bookings.partitions_of(touched)
-        history = self.bookings.read_partitions(months).join(touched, "payment_id", "semi")
+        # An exact join here would send all bookings of a pooled account's cycle to one task.
+        keys = touched.select("payment_id")
+        history = thinned_to(self.bookings.read_partitions(months), keys, keys.count())
         crossings = first_crossings(history, amount("hours_purchased") * self.expected_share)
         alerts = crossings.join(touched, "payment_id").select(
             "payment_id",
@@ -210,7 +212,7 @@ class PaceAlerts(StreamJob):
             "hours_purchased",
             "payment_month",
         )
-        self.alerts.upsert(alerts, touched.select("payment_id"), batch.progress, months)
+        self.alerts.upsert(alerts, keys, batch.progress, months)
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("payment_month")
