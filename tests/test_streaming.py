@@ -120,6 +120,17 @@ def test_alerts_keep_a_sum_per_instant_only_for_oversized_cycles(
     assert any(map(per_instant.search, plans)) == is_sliced
 
 
+def test_closing_cycles_logs_only_needed_columns_and_writes_months_unshuffled(warehouse, tmp_path):
+    job, plans = CycleClose(warehouse, str(tmp_path / "landing")), []
+    lessons = [(1, 1, "2026-01-02", 1), (2, 1, "2026-01-20", 2)]
+    with watching_plans(plans.append):
+        land(job, raw_payments=[(1, 1, "2026-01-01", 4, 10)], raw_lessons=lessons)
+        closed = land(job, raw_payments=[(2, 1, "2026-01-10", 4, 10)])
+    assert by_key(closed, "payment_id", "breakage_usd") == {1: 30, 2: 20}
+    assert not {"lesson_id", "loaded_ts"} & set(job.lessons.read().columns)
+    assert not any(re.search(r"\(payment_month#.*REBALANCE", plan) for plan in plans)
+
+
 def test_lessons_clear_idle_payments_across_month_ends_from_nearby_months_alone(
     warehouse, tmp_path, unreadable
 ):

@@ -95,6 +95,10 @@ class Cycles:
         """Add columns once per cycle, so that they need not be worked out per lesson."""
         return replace(self, frame=self.frame.withColumns(columns))
 
+    def without(self, *columns: str) -> "Cycles":
+        """Drop columns that a job does not need, so that they are not stored with the cycles."""
+        return replace(self, frame=self.frame.drop(*columns))
+
     def for_student_joins(self, tables: Tables) -> Tables:
         """The tables, without payments to search for hot keys if no history here is long."""
         return tables._replace(payments=None) if self.long_histories is None else tables

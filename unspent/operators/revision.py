@@ -38,17 +38,18 @@ def touched_cycles(
     students = new_payments.select("student_id").union(changes.select("student_id")).distinct()
     cycles = Cycles.of(materialize(payments_of(payments, students, like=payments)), cycle_days)
     hours = changes.drop("student_id", "booking_ts").columns
-    sums = {f"added_{name}": F.sum(name) for name in hours}
-    new_ids = new_payments.select("payment_id", F.lit(True)).distinct()
-    touched = (
-        cycles.with_totals(changes, change_count=F.count("*"), **sums)
-        .withColumn("ended_by", F.coalesce("next_payment_id", "payment_id"))
-        .join(new_ids.toDF("payment_id", "is_new"), "payment_id", "left")
-        .join(new_ids.toDF("ended_by", "has_new_end"), "ended_by", "left")
-        .where("change_count > 0 OR is_new OR has_new_end")
-        .drop("change_count", "ended_by", "is_new", "has_new_end")
-        .withColumn("payment_month", month_of("cycle_start_ts"))
-    )
+    sums = [F.sum(name).alias(f"added_{name}") for name in hours]
+    cycles = cycles.without("next_payment_ts").stored()
+    # The touched cycles are found by id alone, so that whole cycles are shuffled only once.
+    opened = new_payments.select("payment_id")
+    ended = cycles.frame.join(opened.toDF("next_payment_id"), "next_payment_id", "semi")
+    causes = cycles.match(changes).select("payment_id", *hours)
+    causes = causes.unionByName(opened.union(ended.select("payment_id")), allowMissingColumns=True)
+    added = causes.groupBy("payment_id").agg(*sums).hint("merge")
+    touched = cycles.frame.join(added, "payment_id")
+    unnamed = ended.where("payment_id IS NULL")
+    touched = touched.unionByName(unnamed, allowMissingColumns=True).drop("next_payment_id")
+    touched = touched.withColumn("payment_month", month_of("cycle_start_ts"))
     return cycles.restricted_to(materialize(touched))
 
 

@@ -32,6 +32,11 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Every so many changes, the partitions that lie in several folders are read and written anew.
 MERGE_EVERY = 8
 
+# Options for large tables. One that is stored by month has so few partitions that each task can
+# write its rows where they are, which saves a shuffle of all of them on every change.
+LARGE = {"compression": "zstd"}
+LARGE_BY_MONTH = {**LARGE, "gather": False}
+
 Progress = Mapping[str, Any]
 
 
@@ -60,6 +65,7 @@ class Table:
 
     Rows are shuffled by partition before a write, which gives a small partition one file and
     spreads a large one over many tasks. `gather=False` saves that where writes fill few partitions.
+    `compression` names the Parquet codec of new files, in place of the session's.
     """
 
     def __init__(
@@ -69,12 +75,14 @@ class Table:
         partition_by: str | None = None,
         description: str = "",
         gather: bool = True,
+        compression: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self._partition_by = partition_by
         self._description = description
         self._gather = gather
+        self._file_options = NO_SUCCESS_FILE | ({"compression": compression} if compression else {})
         self._folder = Folder(spark, path)
         self._latest: Version | None = None
 
@@ -248,13 +256,13 @@ class Table:
         name = f"write=v{number}-{uuid.uuid4().hex}"
         path, column = f"{self.path}/data/{name}", self._partition_by
         if column is None:
-            rows.write.options(**NO_SUCCESS_FILE).parquet(path)
+            rows.write.options(**self._file_options).parquet(path)
             return [name]
         if column not in rows.columns:
             rows = rows.withColumn(column, F.trunc(column.replace("_month", "_date"), "month"))
         if self._gather:
             rows = rows.hint("rebalance", column)
-        rows.write.options(**NO_SUCCESS_FILE).partitionBy(column).parquet(path)
+        rows.write.options(**self._file_options).partitionBy(column).parquet(path)
         return self._leaves(name)
 
     def _leaves(self, name: str) -> list[str]:

@@ -16,7 +16,7 @@ from unspent.operators.revision import revise_totals, touched_cycles
 from unspent.operators.usage import closed_by, dated_by, measure_usage, with_breakage
 from unspent.settings import AS_OF, RENEWAL_DAYS
 from unspent.sources.scratch import materialize
-from unspent.sources.warehouse import MERGE_EVERY, Warehouse
+from unspent.sources.warehouse import LARGE, LARGE_BY_MONTH, MERGE_EVERY, Warehouse
 from unspent.streaming.job import Batch, StreamJob, months_near
 
 
@@ -34,12 +34,13 @@ class CycleClose(StreamJob):
     def __init__(self, warehouse: Warehouse, landing: str, as_of: date = AS_OF):
         super().__init__(warehouse, landing)
         self.as_of = as_of
-        self.payments = self.table("payments")
-        self.lessons = self.table("lessons", "booking_date")
-        self.closed = self.table("closed_cycles", "payment_month")
+        self.payments = self.table("payments", **LARGE)
+        self.lessons = self.table("lessons", "booking_date", **LARGE)
+        self.closed = self.table("closed_cycles", "payment_month", **LARGE_BY_MONTH)
 
     def apply(self, batch: Batch) -> None:
-        new_payments, new_lessons = batch.of("raw_payments"), batch.of("raw_lessons")
+        new_payments = batch.of("raw_payments").drop("loaded_ts")
+        new_lessons = batch.of("raw_lessons").select("student_id", "booking_ts", "hours_booked")
         batch.append_to(self.payments, new_payments)
         batch.append_to(self.lessons, new_lessons.withColumn("booking_date", day_of("booking_ts")))
         if not batch.is_new_to(self.closed):
@@ -48,7 +49,8 @@ class CycleClose(StreamJob):
         progress = {**batch.progress, "as_of": self.as_of.isoformat()}
         if self.closed.progress().get("as_of") != progress["as_of"]:
             # The first batch, or the first since the snapshot day was moved.
-            usage = measure_usage(Cycles.of(payments).where(is_closed), self.lessons.read())
+            cycles = Cycles.of(payments).where(is_closed).without(*SUCCESSOR_COLUMNS)
+            usage = measure_usage(cycles, self.lessons.read())
             self.closed.replace(self._as_stored(usage), progress)
             return
         changes = new_lessons.selectExpr(

@@ -131,13 +131,13 @@ class StreamJob(ABC):
         """
         for load in loads:
             for name, rows in tables.items():
-                load.of(rows).write.mode("append").parquet(f"{self.landing}/{name}")
+                load.of(rows).write.parquet(f"{self.landing}/{name}", "append", compression="zstd")
             self.catch_up()
         return self.result()
 
-    def table(self, name: str, partition_by: str | None = None) -> Table:
-        """One of the job's tables."""
-        return self.warehouse.table(self.layer, name, partition_by)
+    def table(self, name: str, partition_by: str | None = None, **options: object) -> Table:
+        """One of the job's tables. `options` are those of `Table`."""
+        return self.warehouse.table(self.layer, name, partition_by, **options)
 
     @classmethod
     def stored_settings(cls, warehouse: Warehouse) -> dict[str, str | None]:
