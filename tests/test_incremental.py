@@ -59,6 +59,23 @@ def test_lesson_loads_merge_in_any_order_and_only_once(
         lessons.merge(odd_tables.lessons, [Load(since=datetime(2026, 1, 1))])
 
 
+def test_a_lesson_load_is_merged_in_one_shuffle(spark, warehouse):
+    first = [(n, 1, f"2025-0{month}-02", 1) for n, month in ((1, 1), (2, 1), (3, 2))]
+    raw = frame(spark, "raw_lessons", [*first, (1, 1, "2025-03-02", 2, "2026-02-01")])
+    lessons, plans = LatestLessons(warehouse), []
+    lessons.merge(raw, LOADS[:1])
+    february = files_of(lessons.table, "2025-02-01")
+    with watching_plans(plans.append):
+        lessons.merge(raw, LOADS)
+    assert by_key(lessons.read(), "lesson_id", "booking_date", "delivery_count") == {
+        1: (date(2025, 3, 2), 2),
+        2: (date(2025, 1, 2), 1),
+        3: (date(2025, 2, 2), 1),
+    }
+    assert files_of(lessons.table, "2025-02-01") == february
+    assert "Join" not in plans[-1] and "REBALANCE" not in plans[-1]
+
+
 def test_payment_updates_survive_a_stop_between_their_two_tables(
     spark, warehouse, odd_source, odd_tables, stopped_before
 ):

@@ -14,7 +14,7 @@ from unspent.operators.staging import stage_lessons
 from unspent.operators.updates import corrected, deciding_updates, uncorrected
 from unspent.sources.raw import Load
 from unspent.sources.scratch import materialize, self_contained_step
-from unspent.sources.warehouse import Progress, Table, Warehouse
+from unspent.sources.warehouse import LARGE_BY_MONTH, Progress, Table, Warehouse
 
 # Of a lesson's deliveries, the one that is greatest in this order stands. Null is lowest.
 LESSON_PRECEDENCE = ("loaded_ts", "booking_ts", "hours_booked", "student_id")
@@ -25,7 +25,11 @@ class LatestLessons:
 
     def __init__(self, warehouse: Warehouse):
         self.table = warehouse.table(
-            "current", "lessons", "booking_month", description="The latest version of each lesson."
+            "current",
+            "lessons",
+            "booking_month",
+            description="The latest version of each lesson.",
+            **LARGE_BY_MONTH,
         )
 
     def read(self) -> DataFrame:
@@ -47,12 +51,13 @@ class LatestLessons:
             self.table.replace(self._latest(versions), progress)
             return
         # A redelivery may move a lesson, so only its id tells in which month it is stored.
-        ids = materialize(deliveries.select("lesson_id").distinct())
+        ids = deliveries.select("lesson_id").distinct().hint("merge")
         months = self.table.partitions_of(self.table.read().join(ids, "lesson_id", "semi"))
         stored = self.table.read_partitions(months)
-        known = stored.join(ids, "lesson_id", "semi").drop("booking_month")
+        # A lesson without a new delivery is its own latest version, so one shuffle merges them all.
+        known = stored.where("lesson_id IS NOT NULL").drop("booking_month")
         rows = self._latest(versions.unionByName(known))
-        kept = stored.join(ids, "lesson_id", "anti")
+        kept = stored.where("lesson_id IS NULL")
         self.table.replace_partitions(rows.unionByName(kept), months, progress)
 
     @staticmethod
