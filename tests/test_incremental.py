@@ -138,6 +138,18 @@ def test_a_refresh_and_its_checks_broadcast_no_lists_of_keys(spark, warehouse):
     assert not any(map(key_list.search, plans))
 
 
+def test_a_build_and_a_refresh_write_months_unshuffled_and_compressed(spark, warehouse):
+    payments, lessons = [(1, 1, "2026-03-01", 4, 10)], [(1, 1, "2026-03-12", 1, "2026-04-12")]
+    plans = []
+    with watching_plans(plans.append):
+        build(tables(spark, [student(1)], payments), warehouse, date(2026, 4, 10))
+        refresh(tables(spark, [student(1)], payments, lessons), warehouse, AS_OF)
+    assert by_key(MART.table(warehouse).read(), "payment_id", "revenue") == {1: 30}
+    assert not any(re.search(r"\(payment_month#.*REBALANCE", plan) for plan in plans)
+    for model in MODELS.values():
+        assert files_of(model.table(warehouse), ".zstd.") == files_of(model.table(warehouse))
+
+
 def test_build_reload_and_refresh_end_in_the_tables_of_a_full_build(
     spark, warehouse, odd_source, odd_tables, tmp_path
 ):

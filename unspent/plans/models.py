@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from unspent.sources.warehouse import Table, Version, Warehouse
+from unspent.sources.warehouse import LARGE, LARGE_BY_MONTH, Table, Version, Warehouse
 
 # A column means the same in every table that has it.
 COLUMN_DESCRIPTIONS = {
@@ -66,8 +66,9 @@ class Model:
 
     def table(self, warehouse: Warehouse) -> Table:
         """Where the model is stored in a warehouse."""
+        options = LARGE_BY_MONTH if self.partition_by == "payment_month" else LARGE
         return warehouse.table(
-            self.layer, self.name, self.partition_by, description=self.description
+            self.layer, self.name, self.partition_by, description=self.description, **options
         )
 
     def draft(self, warehouse: Warehouse, rows: DataFrame, **origin: object) -> Version:

@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unspent.functions.times import every, month_of
-from unspent.operators.cycles import INTERVAL
+from unspent.operators.cycles import INTERVAL, SUCCESSOR_COLUMNS, Cycles
 from unspent.operators.joins import payments_of
 from unspent.operators.revision import revise_totals, touched_cycles
-from unspent.operators.usage import booked_hours, closed_by, cycle_usage, dated_by, with_breakage
+from unspent.operators.usage import booked_hours, closed_by, dated_by, measure_usage, with_breakage
 from unspent.plans.models import STAGING, STG_LESSONS, STG_PAYMENTS
 from unspent.plans.staging import held_by
 from unspent.sources.raw import Tables
-from unspent.sources.warehouse import Progress, Warehouse
+from unspent.sources.warehouse import LARGE_BY_MONTH, Progress, Warehouse
 
 HOURS = ("hours_booked_in_cycle", "hours_booked_to_as_of_date")
 
@@ -29,7 +29,11 @@ class StoredUsage:
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self.table = warehouse.table(
-            "intermediate", "cycle_usage", "payment_month", description="Hours booked per cycle."
+            "intermediate",
+            "cycle_usage",
+            "payment_month",
+            description="Hours booked per cycle.",
+            **LARGE_BY_MONTH,
         )
 
     @property
@@ -57,7 +61,8 @@ class StoredUsage:
     def rebuild(self, staged: Tables, as_of: date, cycle_days: int) -> None:
         """Count all cycles from the stored staging layer."""
         progress = self._next(as_of, cycle_days)
-        usage = cycle_usage(staged.payments, staged.lessons, as_of, cycle_days)
+        cycles = Cycles.of(staged.payments, cycle_days).without(*SUCCESSOR_COLUMNS)
+        usage = measure_usage(cycles, staged.lessons, as_of)
         progress |= {"rebuilt_in": progress["revision"], "revised_months": {}}
         self.table.replace(_as_stored(usage, progress["revision"]), progress)
 

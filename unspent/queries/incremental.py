@@ -76,7 +76,7 @@ def mart_incremental_refresh(spark: SparkSession, source: str, as_of: date = AS_
         "payment_id", "type AS previous_type", "revenue AS previous_revenue"
     )
     refresh(raw, warehouse, as_of)
-    return mart.read().join(previous, "payment_id", "left")
+    return mart.read().join(previous.hint("merge"), "payment_id", "left")
 
 
 def keep_warehouse_current(
