@@ -129,13 +129,15 @@ def test_a_refresh_and_its_checks_broadcast_no_lists_of_keys(spark, warehouse):
     payments, lessons = [(1, 1, "2026-03-01", 4, 10)], [(1, 1, "2026-03-12", 1)]
     refresh(tables(spark, [student(1)], payments, lessons), warehouse, date(2026, 4, 10))
     payments += [(2, 1, "2026-03-10", 4, 10, "2026-04-12")]
-    plans = []
+    students, plans = [student(1), (*student(2), "2026-04-12")], []
     with watching_plans(plans.append):
-        refresh(tables(spark, [student(1)], payments, lessons), warehouse, AS_OF)
+        refresh(tables(spark, students, payments, lessons), warehouse, AS_OF)
         status = reader_status(lambda model: model.table(warehouse).read())
         assert by_key(status, "model", "total_usd", "check_failures")[MART.name] == (70, 0)
-    key_list = re.compile(r"BroadcastHashJoin \[(payment|student)_id#.*Left(Anti|Semi)")
+    key_list = re.compile(r"BroadcastHashJoin \[(payment|next_payment|student)_id#.*Left(Anti|Semi)")
     assert not any(map(key_list.search, plans))
+    of_new_students = next(plan for plan in plans if "Join [coalesce(student_id" in plan)
+    assert "Broadcast" not in of_new_students
 
 
 def test_a_build_and_a_refresh_write_months_unshuffled_and_compressed(spark, warehouse):

@@ -42,7 +42,8 @@ def touched_cycles(
     cycles = cycles.without("next_payment_ts").stored()
     # The touched cycles are found by id alone, so that whole cycles are shuffled only once.
     opened = new_payments.select("payment_id")
-    ended = cycles.frame.join(opened.toDF("next_payment_id"), "next_payment_id", "semi")
+    successors = opened.toDF("next_payment_id").hint("merge")
+    ended = cycles.frame.join(successors, "next_payment_id", "semi")
     causes = cycles.match(changes).select("payment_id", *hours)
     causes = causes.unionByName(opened.union(ended.select("payment_id")), allowMissingColumns=True)
     added = causes.groupBy("payment_id").agg(*sums).hint("merge")

@@ -18,6 +18,7 @@ from unspent.operators.usage import booked_hours, closed_by, dated_by, measure_u
 from unspent.plans.models import STAGING, STG_LESSONS, STG_PAYMENTS
 from unspent.plans.staging import held_by
 from unspent.sources.raw import Tables
+from unspent.sources.scratch import materialize
 from unspent.sources.warehouse import LARGE_BY_MONTH, Progress, Warehouse
 
 HOURS = ("hours_booked_in_cycle", "hours_booked_to_as_of_date")
@@ -94,8 +95,9 @@ class StoredUsage:
         changes = arrived.union(passed).toDF(*place, *HOURS)
         # A student who arrives late changes no hours, but all rows that are made from their cycles.
         keys = ("payment_id", "student_id")
-        of_new_students = payments_of(payments, new.students.select("student_id"), like=payments)
-        restamped = new.payments.select(*keys).union(of_new_students.select(*keys))
+        new_students = new.students.select("student_id").hint("merge")
+        of_new_students = payments_of(payments, new_students, like=payments)
+        restamped = materialize(new.payments.select(*keys).union(of_new_students.select(*keys)))
 
         touched = touched_cycles(payments, restamped, changes, seen["cycle_days"])
         rows, ids, months = revise_totals(touched, self.table, lessons, booked_hours(as_of))
